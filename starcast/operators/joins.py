@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.literals import integer_map
 from starcast.operators.scratch import materialize
-
-BROADCAST_LIMIT = "spark.starcast.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 32 * 2**20
+from starcast.operators.sizing import fits_broadcast
 
 # The key sample is sized so that one shuffle partition's fair share is this many sampled rows.
 _SAMPLE_PER_PARTITION = 400
@@ -34,12 +32,6 @@ class Lookup:
         return (self.on,) if isinstance(self.on, str) else tuple(self.on)
 
 
-def fits_broadcast(dimension: DataFrame) -> bool:
-    """Whether the size that Spark derives from the dimension's files is within the limit."""
-    limit = int(dimension.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
-    return int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < limit
-
-
 def lookup_join(rows: DataFrame, *lookups: Lookup, stored: bool = False) -> DataFrame:
     """Join the rows to each dimension in turn; see `LargeTable`."""
     return LargeTable(rows, stored).join(*lookups)

@@ -35,9 +35,11 @@ def stored_facts(store: Store) -> DataFrame:
 def staged_facts(staging: Staging, *votes: str) -> DataFrame:
     """The facts that a refresh would store, with only the named votes, without building the star.
 
-    The review feed is parsed once, into a narrow scratch table.
+    The review feed is parsed once, into a narrow scratch table. Repeated climate days, business
+    names and review texts multiply a review's stored facts. Here they multiply `copies` instead,
+    so the work does not grow with the number of repeats.
     """
-    ratings = usable_ratings(review_outlines(staging.review, "star", *votes), staging)
+    ratings = with_conditions(review_outlines(staging.review, "star", *votes), staging)
     return weighted_facts(materialize(ratings, "ratings"), staging)
 
 
@@ -48,44 +50,39 @@ def review_outlines(review: StagedFeed, *measures: str) -> DataFrame:
     return typed.drop("line").withColumns(outline)
 
 
-def usable_ratings(reviews: DataFrame, staging: Staging) -> DataFrame:
-    """The reviews that have an id and were written on a day with weather."""
-    identified = reviews.where("review_id IS NOT NULL").drop("is_broken")
-    return climate.on_days_with_weather(identified, staging)
+def with_conditions(outlines: DataFrame, staging: Staging) -> DataFrame:
+    """The outlines that have an id, once per row that the weather dimension has for their day.
 
-
-def weighted_facts(ratings: DataFrame, staging: Staging) -> DataFrame:
-    """Turn stored, usable review outlines into facts.
-
-    Repeated climate days, business names and review texts multiply a review's facts. Here they
-    multiply `copies` instead, so the work does not grow with the number of repeats.
+    `copies` is the number of pairs of climate rows on that day.
     """
-    matched = match_staged_dimensions(
-        ratings,
-        staging,
+    matched = climate.join_on_day(
+        outlines.where("review_id IS NOT NULL"),
         _distinct_readings(staging.temperature).withColumnsRenamed(star.TEMPERATURE_COLUMNS),
         _distinct_readings(staging.precipitation),
     )
-    factors = ("temperature_rows", "precipitation_rows", "name_count", "text_count")
-    facts = matched.where("name_count > 0").withColumn("copies", F.expr(" * ".join(factors)))
-    return facts.drop(*factors)
-
-
-def match_staged_dimensions(ratings: DataFrame, staging: Staging, *daily: DataFrame) -> DataFrame:
-    """`star.match_dimensions` for stored, usable outlines, also joining `daily` tables by date."""
-    return star.match_dimensions(
-        ratings.drop("text"),
-        star.dim_business(staging.business.records("business_id", "name")),
-        star.dim_review(ratings),
-        *(Lookup(table, "date") for table in daily),
-    )
+    weighted = matched.withColumn("copies", F.expr("temperature_rows * precipitation_rows"))
+    return weighted.drop("is_broken", "temperature_rows", "precipitation_rows")
+
+
+def weighted_facts(ratings: DataFrame, staging: Staging) -> DataFrame:
+    """Turn the stored result of `with_conditions` into facts."""
+    known = match_staged_dimensions(ratings, staging).where("name_count > 0")
+    weighted = known.withColumn("copies", F.expr("copies * name_count * text_count"))
+    return weighted.drop("name_count", "text_count")
+
+
+def match_staged_dimensions(ratings: DataFrame, staging: Staging) -> DataFrame:
+    """`star.match_dimensions` for the stored outlines of all reviews with an id and weather."""
+    businesses = star.dim_business(staging.business.records("business_id", "name"))
+    return star.match_dimensions(ratings.drop("text"), businesses, star.dim_review(ratings))
 
 
 def unmultiplied_facts(staging: Staging) -> DataFrame:
     """One fact per review document whose dimension rows exist, however many of them there are."""
     typed = staging.review.records("review_id", "business_id", "date", "star", *VOTES)
+    ratings = climate.on_days_with_weather(typed.where("review_id IS NOT NULL"), staging)
     known = Lookup(known_businesses(staging), "business_id", "left_semi")
-    return lookup_join(usable_ratings(typed, staging), known).selectExpr(
+    return lookup_join(ratings, known).selectExpr(
         "review_id", "business_id", "date(date) AS date", "cool", "funny", "star", "useful"
     )
 

@@ -48,7 +48,7 @@ def flow_counts(staging: Staging) -> DataFrame:
             ),
             _stages(
                 "review",
-                facts.weighted_facts(facts.usable_ratings(reviews, staging), staging),
+                facts.weighted_facts(facts.with_conditions(reviews, staging), staging),
                 facts=weighted.count(),
             ),
         ]
@@ -85,7 +85,7 @@ def weather_gaps(staging: Staging) -> DataFrame:
 
 def fact_fanout(staging: Staging) -> DataFrame:
     """The reviews that become several facts, with the counts and flags that explain why."""
-    ratings = facts.usable_ratings(facts.review_outlines(staging.review), staging)
+    outlines = facts.review_outlines(staging.review).where("review_id IS NOT NULL")
     temperature, precipitation = (
         climate.readings(staging[feed])
         .groupBy("date")
@@ -95,9 +95,8 @@ def fact_fanout(staging: Staging) -> DataFrame:
         )
         for feed in (feeds.TEMPERATURE, feeds.PRECIPITATION)
     )
-    documents = facts.match_staged_dimensions(
-        materialize(ratings, "ratings"), staging, temperature, precipitation
-    )
+    ratings = materialize(climate.join_on_day(outlines, temperature, precipitation), "ratings")
+    documents = facts.match_staged_dimensions(ratings, staging)
     climate_pairs = "temperature_rows * precipitation_rows"
     dimension_rows = "temperature_variants * precipitation_variants * name_count * text_count"
     return (

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starcast.operators.documents import parse_lines, struct_type
 from starcast.operators.reshape import union_all
 from starcast.operators.scratch import materialize
+from starcast.operators.sizing import use_idle_cores
 from starcast.sources import feeds
 from starcast.sources.feeds import Feed, Field
 
@@ -38,16 +39,15 @@ class StagedFeed:
 
     def typed_lines(self, *names: str) -> DataFrame:
         """Like `lines`, with the fields as typed values; unreadable values are null."""
-        values = (self.feed.field(name).value.alias(name) for name in names)
-        return self.lines(*names).select("line", "is_broken", *values)
+        return self.lines(*names).select("line", "is_broken", *self._typed(names))
 
     def documents(self, *names: str) -> DataFrame:
         """Just the named fields as text, one row per document."""
-        return self.lines(*names).where("NOT is_broken").drop("line", "is_broken")
+        return self.lines(*names).where("NOT is_broken").selectExpr(*names)
 
     def records(self, *names: str) -> DataFrame:
         """Just the named fields as typed values, one row per document."""
-        return self.typed_lines(*names).where("NOT is_broken").drop("line", "is_broken")
+        return self.lines(*names).where("NOT is_broken").select(self._typed(names))
 
     def parsed_once(self) -> "StagedFeed":
         """The same feed with all fields parsed now, for a job that reads it many times.
@@ -60,6 +60,9 @@ class StagedFeed:
         )
         return _ParsedFeed(self.feed, self.rows, materialize(parsed, self.feed.name))
 
+    def _typed(self, names: tuple[str, ...]) -> list[Column]:
+        return [self.feed.field(name).value.alias(name) for name in names]
+
 
 class _ParsedFeed(StagedFeed):
     def __init__(self, feed: Feed, rows: DataFrame, parsed: DataFrame):
@@ -102,7 +105,7 @@ class Staging:
     def __getitem__(self, feed: Feed) -> StagedFeed:
         if feed not in self._rows:
             path = table_path(self.staging_dir, feed)
-            self._rows[feed] = self.spark.read.schema(feed.schema).parquet(path)
+            self._rows[feed] = use_idle_cores(self.spark.read.schema(feed.schema).parquet(path))
         return StagedFeed(feed, self._rows[feed])
 
     def reopened(self) -> "Staging":
