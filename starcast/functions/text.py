@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,4 +50,6 @@ def mentions_any(text: Column, words: Sequence[str]) -> Column:
     if not words or not all(word.isascii() and word.isalpha() for word in words):
         raise ValueError(f"expected one or more words of ASCII letters, got {words!r}")
     pattern = f"(?i)(?<![a-z])(?:{'|'.join(words)})(?![a-z])"
-    return F.coalesce(text.rlike(pattern), F.lit(False))
+    # A plain substring search is several times faster, and rules out most texts.
+    found = reduce(or_, (F.lower(text).contains(word.lower()) for word in words))
+    return F.coalesce(found & text.rlike(pattern), F.lit(False))

@@ -68,7 +68,7 @@ def review_statuses(store: Store) -> DataFrame:
 
 
 def _waiting(ledger: Ledger) -> DataFrame:
-    is_latest = F.col("step") == max(ledger.steps, default=0)
+    is_latest = F.col("step") == ledger.last_step
     return ledger.read(WAITING_REVIEW).where(is_latest).drop("step")
 
 
@@ -84,7 +84,7 @@ def _without_weather(reviews: DataFrame, staging: Staging) -> DataFrame:
 def _commit(
     store: Store, ledger: Ledger, admitted: DataFrame, waiting: DataFrame, **details
 ) -> None:
-    step = max(ledger.steps, default=0) + 1
+    step = ledger.last_step + 1
     with spark_jobs(store.spark, 2) as start:
         added = start(store.replace_partition, WEATHER_REVIEW, step, admitted)
         held = start(store.replace_partition, WAITING_REVIEW, step, waiting)

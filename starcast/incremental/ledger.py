@@ -23,6 +23,11 @@ class Ledger:
         numbers = (int(name.removesuffix(".json")) for name in names)
         self.steps = {step: files.read_marker(store.spark, self._path(step)) for step in numbers}
 
+    @property
+    def last_step(self) -> int:
+        """The highest finished step; 0 if there is none."""
+        return max(self.steps, default=0)
+
     def record(self, step: int, **details) -> None:
         files.write_marker(self._store.spark, self._path(step), details)
         self.steps[step] = details

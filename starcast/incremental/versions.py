@@ -2,6 +2,9 @@
 
 The current version is the document with the latest date; among equal dates it is the one with
 the greatest line. That is a maximum, so neither the order of deliveries nor a repeat matters.
+
+Edits are scattered over all stored files, and rewriting those files would rewrite the table. A
+merge therefore appends its versions and lists the rows that they retire; readers skip these.
 """
 
 from pyspark.sql import DataFrame
@@ -9,85 +12,95 @@ from pyspark.sql import functions as F
 
 from starcast.functions.text import digest
 from starcast.incremental import NAMESPACE
+from starcast.incremental.ledger import Ledger
 from starcast.model import Table
-from starcast.operators.reshape import union_all
+from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.scratch import materialize_with_totals
+from starcast.operators.sizing import measured
 from starcast.sources.staging import StagedFeed
 from starcast.sources.store import Store
 
-# A review stays in the segment that its first delivery opened, so an update touches one segment.
-CURRENT_REVIEW = Table(
+REVIEW_VERSION = Table(
     NAMESPACE,
-    "current_review",
+    "review_version",
     """review_id string, business_id string, user_id string, date timestamp_ntz, star bigint,
-       useful bigint, text string, line string, line_digest binary, segment int""",
-    natural_key="review_id",
-    partition_by="segment",
+       useful bigint, text string, line string, line_digest binary, step int""",
+    partition_by="step",
+)
+RETIRED_VERSION = Table(
+    NAMESPACE,
+    "retired_version",
+    "review_id string, step int, retired_in int",
+    partition_by="retired_in",
 )
 _FIELDS = ("review_id", "business_id", "user_id", "date", "star", "useful", "text")
+_LEDGER = "version_steps"
 
 
-def merge_delivery(review: StagedFeed, store: Store) -> None:
+def merge_delivery(review: StagedFeed, store: Store) -> bool:
     """Insert the delivery's new reviews and update the stored ones that it supersedes.
 
-    Stored reviews are matched by their id, date and digest alone. Only segments in which a review
-    may be superseded are rewritten; a delivery that brings nothing new writes nothing.
+    The whole merge takes effect at once. Returns False if it would change nothing.
     """
-    incoming = _latest_lines(review.typed_lines("review_id", "date").where("review_id IS NOT NULL"))
-    segments = [int(segment) for segment in store.partitions(CURRENT_REVIEW)]
-    new_segment = max(segments, default=0) + 1
-    if not segments:
-        store.replace_partition(CURRENT_REVIEW, new_segment, _table_rows(incoming, review))
-        return
-
-    incoming, sent = materialize_with_totals(incoming, "delivery", F.count("*").alias("reviews"))
-    stored = store.read(CURRENT_REVIEW)
-    matches, known = materialize_with_totals(
-        _match(incoming, stored),
-        "matches",
-        F.count("*").alias("reviews"),
-        F.expr("collect_set(if(is_contested, segment, NULL)) AS segments"),
-    )
-    changes = []
-    if sent["reviews"] > known["reviews"]:
-        inserted = incoming.join(matches, "review_id", "left_anti")
-        changes.append(_table_rows(inserted, review).withColumn("segment", F.lit(new_segment)))
-    if known["segments"]:
-        contested = matches.where("is_contested").select("review_id", "segment")
-        touched = stored.where(F.col("segment").isin(known["segments"]))
-        rivals = union_all([touched, incoming]).join(contested, "review_id", "left_semi")
-        changes.append(_table_rows(_latest_lines(rivals), review).join(contested, "review_id"))
-        changes.append(touched.join(contested, "review_id", "left_anti"))
-    if changes:
-        store.replace_partitions(CURRENT_REVIEW, union_all(changes))
+    ledger = Ledger(store, _LEDGER)
+    step = ledger.last_step + 1
+    offered_count = store.replace_partition(REVIEW_VERSION, step, _latest_versions(review))
+    matched_count = updated_count = 0
+    if ledger.steps:
+        offered = store.read(REVIEW_VERSION).where(F.col("step") == step)
+        losers = _losing_versions(_current_versions(ledger), offered)
+        matched_count = store.replace_partition(RETIRED_VERSION, step, losers)
+        retired = store.read(RETIRED_VERSION).where(F.col("retired_in") == step)
+        updated_count = retired.where("step < retired_in").count()
+    inserted_count = offered_count - matched_count
+    if not inserted_count and not updated_count:
+        return False
+    ledger.record(step, inserted_count=inserted_count, updated_count=updated_count)
+    return True
 
 
 def current_reviews(store: Store) -> DataFrame:
     """One row per review id, from its current version."""
-    return store.read(CURRENT_REVIEW).select(*_FIELDS)
+    return _current_versions(Ledger(store, _LEDGER)).select(*_FIELDS)
 
 
-def _latest_lines(versions: DataFrame) -> DataFrame:
-    latest = versions.groupBy("review_id").agg(F.expr("max(struct(date, line)) AS latest"))
-    return latest.select("review_id", "latest.*")
+def _current_versions(ledger: Ledger) -> DataFrame:
+    retired = Lookup(ledger.read(RETIRED_VERSION), ["review_id", "step"], "left_anti")
+    return lookup_join(ledger.read(REVIEW_VERSION), retired, stored=True)
 
 
-def _table_rows(latest: DataFrame, review: StagedFeed) -> DataFrame:
-    """Parse the winning lines in full, which keeps a second copy of the text out of the shuffle."""
+def _latest_versions(review: StagedFeed) -> DataFrame:
+    """The delivery's latest version of each review. Only lines are shuffled, not texts as well."""
+    latest = (
+        review.typed_lines("review_id", "date")
+        .where("review_id IS NOT NULL")
+        .groupBy("review_id")
+        .agg(F.expr("max(struct(date, line)).line AS line"))
+    )
     typed = StagedFeed(review.feed, latest.select("line")).typed_lines(*_FIELDS)
     return typed.select(*_FIELDS, "line", digest(F.col("line")).alias("line_digest"))
 
 
-def _match(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming reviews that are stored already: where, and whether theirs may be newer."""
-    sent = incoming.select("review_id", "date", digest(F.col("line")))
-    is_older = "sent_date < date OR (sent_date IS NULL AND date IS NOT NULL)"
-    return (
-        sent.toDF("review_id", "sent_date", "sent_digest")
-        .join(stored, "review_id")
-        .selectExpr(
-            "review_id",
-            "segment",
-            f"sent_digest != line_digest AND ({is_older}) IS NOT TRUE AS is_contested",
-        )
+def _losing_versions(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """For each review on both sides, the `review_id` and `step` of the version that must go.
+
+    Dates and digests decide nearly all cases. Lines are read only to break a tie.
+    """
+    keys = ("review_id", "date", "line_digest", "step")
+    offers = offered.select(*keys).toDF("review_id", "new_date", "new_digest", "new_step")
+    is_tie = "new_date <=> date AND new_digest != line_digest"
+    is_newer = "new_date > date OR (date IS NULL AND new_date IS NOT NULL)"
+    matches, totals = materialize_with_totals(
+        lookup_join(stored.select(*keys), Lookup(offers, "review_id")),
+        "matches",
+        F.expr(f"collect_set(if({is_tie}, step, NULL)) AS tied_steps"),
+    )
+    by_date = matches.where(f"NOT ({is_tie})").selectExpr(
+        "review_id", f"if({is_newer}, step, new_step) AS step"
     )
+    if not totals["tied_steps"]:
+        return by_date
+    rivals = stored.where(F.col("step").isin(totals["tied_steps"])).unionByName(offered)
+    tied = Lookup(measured(matches.where(is_tie).select("review_id")), "review_id", "left_semi")
+    by_line = lookup_join(rivals.select("review_id", "step", "line"), tied).groupBy("review_id")
+    return by_date.union(by_line.agg(F.min_by("step", "line")))

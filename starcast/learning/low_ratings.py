@@ -1,65 +1,96 @@
-"""Spotting low ratings from a review's text and its day's weather."""
+"""Spotting low ratings from a review's text and its day's weather.
+
+The model is naive Bayes over all words of the text, with the precipitation and temperature bands
+as two more words. Training it is one aggregation, where a gradient method would cache the texts
+and pass over them many times. Naive Bayes ranks well but is far too sure of itself, so a logistic
+curve turns its score into a probability (Platt, 1999).
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.literals import integer_array
 from starcast.functions.weather import temperature_band
-from starcast.operators.scratch import materialize_with_totals, scratch_dir
+from starcast.operators.scratch import materialize
 
-_FEATURE_COUNT = 2**16
-_MAX_ITERATIONS = 20
-# The penalty is this much in total, so that its pull fades as the training set grows.
-_PRIOR_STRENGTH = 20.0
+# Words are hashed into this many buckets, which bounds the model whatever the vocabulary.
+_BUCKETS = 2**16
+# Each bucket starts as if it had been seen this often, divided between the classes like all words.
+_SMOOTHING = 100.0
+# Weights are whole multiples of this log-odds, so that scores add up exactly in any order.
+_WEIGHT_UNIT = 0.001
+# One in this many training texts fits the curve; the others give the word weights.
+_CALIBRATION_SHARE = 5
 
 
 def predict_low_ratings(reviews: DataFrame, first_held_out: date) -> DataFrame:
     """Train on the reviews before `first_held_out`; give later ones the `probability` of `is_low`.
 
-    The model is a logistic regression over hashed counts of all words of the text, with the
-    precipitation and temperature bands as two more words. If the training reviews are all low,
-    all high or absent, there is nothing to tell apart and the probability is their smoothed share.
+    If the training reviews are all low, all high or absent, there is nothing to tell apart and
+    the probability is their smoothed share of low ones.
     """
+    rated = reviews.where("star IS NOT NULL").withColumn("is_low", F.expr("star <= 2"))
     is_training = F.col("date").cast("date") < first_held_out
-    examples, totals = materialize_with_totals(
-        _examples(reviews),
-        "examples",
-        F.count_if(is_training).alias("reviews"),
-        F.count_if(is_training & F.col("is_low")).alias("low"),
-    )
-    held_out = examples.where(~is_training)
-    if totals["low"] in (0, totals["reviews"]):
-        probability = F.lit((totals["low"] + 1) / (totals["reviews"] + 2))
-    else:
-        held_out = _train(examples.where(is_training), totals["reviews"]).transform(held_out)
-        probability = vector_to_array(F.col("probability"))[1]
-    return held_out.select("review_id", "date", "is_low", probability.alias("probability"))
-
-
-def _train(examples: DataFrame, example_count: int) -> LogisticRegressionModel:
-    classifier = LogisticRegression(
-        regParam=_PRIOR_STRENGTH / example_count, standardization=False, maxIter=_MAX_ITERATIONS
-    )
-    fitted = classifier.fit(examples.selectExpr("double(is_low) AS label", "features"))
-    # A fresh model holds its training summary and through it the session, which cannot be sent to
-    # executors once it has observed a query. A saved model is the coefficients alone.
-    path = scratch_dir(examples.sparkSession, "model")
-    fitted.save(path)
-    return LogisticRegressionModel.load(path)
+    # Splitting by text keeps copies of a review on one side, where they cannot flatter the score.
+    is_counted = is_training & (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) > 0)
+
+    weights = integer_array(_word_weights(rated.where(is_counted)))
+    total = F.aggregate(_words(), F.expr("0L"), lambda sum_, word: sum_ + weights[_bucket(word)])
+    # Evidence grows more slowly than the number of words, which repeat each other's meaning.
+    score = F.asinh(total * _WEIGHT_UNIT).alias("score")
+    others = rated.where(~is_counted).select("review_id", "date", "is_low", score)
+    scored = materialize(others, "scores")
 
+    intercept, slope = _fit_curve(scored.where(is_training))
+    probability = 1 / (1 + F.exp(-intercept - slope * F.col("score")))
+    return scored.where(~is_training).withColumn("probability", probability).drop("score")
 
-def _examples(reviews: DataFrame) -> DataFrame:
-    words = F.expr(r"regexp_extract_all(lower(coalesce(text, '')), r'\p{L}+', 0)")
+
+def _words() -> Column:
     weather = F.array(
         F.concat_ws("=", F.lit("precipitation"), "band"),
         F.concat_ws("=", F.lit("temperature"), temperature_band()),
     )
-    worded = reviews.where("star IS NOT NULL").select(
-        "review_id", "date", F.expr("star <= 2 AS is_low"), F.concat(words, weather).alias("words")
-    )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURE_COUNT)
-    return hashing.transform(worded).drop("words")
+    return F.concat(F.expr(r"regexp_extract_all(lower(coalesce(text, '')), r'\p{L}+', 0)"), weather)
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(_BUCKETS))
+
+
+def _word_weights(reviews: DataFrame) -> list[int]:
+    """Per bucket, the log of how much more common its words are in low reviews than in others."""
+    words = reviews.select("is_low", F.explode(_words()).alias("word"))
+    buckets, low, other = _class_counts(words, _bucket(F.col("word")))
+    weights = np.zeros(_BUCKETS)
+    if low.any() and other.any():
+        floor = _SMOOTHING / (low.sum() + other.sum())
+        odds = (low / low.sum() + floor) / (other / other.sum() + floor)
+        weights[buckets.astype(int)] = np.log(odds)
+    return np.rint(weights / _WEIGHT_UNIT).astype(int).tolist()
+
+
+def _fit_curve(scored: DataFrame) -> list[float]:
+    """The intercept and slope of the log-odds of `is_low` over `score`, by Newton's method.
+
+    It works on a histogram of the scores, which their logarithmic scale keeps to a few thousand
+    bins. A unit penalty keeps the fit finite where the score separates the classes perfectly.
+    """
+    scores, low, other = _class_counts(scored, F.round("score", 2))
+    design = np.column_stack([np.ones_like(scores), scores])
+    reviews, fit = low + other, np.zeros(2)
+    for _ in range(25):
+        chance = (1 + np.tanh(design @ fit / 2)) / 2
+        gradient = design.T @ (low - reviews * chance) - fit
+        curvature = (design.T * reviews * chance * (1 - chance)) @ design + np.eye(2)
+        fit += np.linalg.solve(curvature, gradient)
+    return fit.tolist()
+
+
+def _class_counts(rows: DataFrame, key: Column) -> np.ndarray:
+    """Three arrays: the values of a bounded numeric key, and their low and their other rows."""
+    counts = rows.groupBy(key).agg(F.count_if("is_low"), F.count_if(~F.col("is_low")))
+    return np.array(sorted(counts.collect()), dtype=float).reshape(-1, 3).T

@@ -1,7 +1,7 @@
 """Entry points for reports and analyses: each takes a session and the staging folder.
 
-Two of them build the star and read it. The others compute the same facts straight from staging;
-to run one of those on a stored star, call its analysis with `stored_facts(store)`.
+Those that work on rating facts also take a `store_dir`, and then read the facts of the star stored
+there. Without it they compute the same facts from staging.
 """
 
 from collections.abc import Sequence
@@ -15,11 +15,12 @@ from starcast.olap import authors, estimates, reports, segments, visits, weather
 from starcast.olap.cube import name_levels, summarize
 from starcast.plans import activity, businesses, climate, users
 from starcast.plans.activity import reviews_with_weather
-from starcast.plans.facts import staged_facts, stored_facts
-from starcast.plans.loads import STAR_TABLES
-from starcast.plans.refresh import build_tables
+from starcast.plans.facts import rating_facts, stored_facts
+from starcast.plans.loads import ALL_TABLES, STAR_TABLES
+from starcast.plans.refresh import stored_or_built
 from starcast.sources.feeds import VOTES
 from starcast.sources.staging import Staging
+from starcast.sources.store import Store
 
 FEATURED_BUSINESS = "Hx7qLm2VcR9tBn4KdW0sZg"
 
@@ -27,56 +28,76 @@ FEATURED_BUSINESS = "Hx7qLm2VcR9tBn4KdW0sZg"
 def report_business(
     spark: SparkSession,
     staging_dir: str,
-    business_id: str = FEATURED_BUSINESS,
     store_dir: str | None = None,
+    business_id: str = FEATURED_BUSINESS,
 ) -> DataFrame:
-    """Build the star, then list every rating of one business beside that day's weather."""
-    store = build_tables(spark, staging_dir, store_dir, STAR_TABLES)
+    """Every rating of one business beside that day's weather, from the star."""
+    store = stored_or_built(spark, staging_dir, store_dir, STAR_TABLES)
     return reports.business_report(store, business_id)
 
 
 def olap_adhoc_query(
     spark: SparkSession,
     staging_dir: str,
+    store_dir: str | None = None,
     by: Sequence[str] = ("year", "quarter", "band"),
     measures: Sequence[str] = ("fact_count", "avg_star", "low_count", "useful_sum"),
     where: str | None = None,
     subtotals: str | None = "rollup",
-    store_dir: str | None = None,
 ) -> DataFrame:
-    """Build the star, then answer the caller's own question of it; see `cube.summarize`."""
-    store = build_tables(spark, staging_dir, store_dir, STAR_TABLES)
+    """The caller's own aggregation, drill-down, slice or dice of the star.
+
+    `starcast.olap.cube` lists the dimensions and measures, and explains the arguments.
+    """
+    store = stored_or_built(spark, staging_dir, store_dir, STAR_TABLES)
     return summarize(stored_facts(store), by, measures, where, subtotals)
 
 
-def olap_rating_by_weather(spark: SparkSession, staging_dir: str) -> DataFrame:
+def run_sql(spark: SparkSession, store_dir: str, statement: str) -> DataFrame:
+    """Run the caller's SQL over the stored tables, named like `ods.review` or `warehouse.dim_date`.
+
+    The tables are entered in the session's catalog, where they stay for later statements.
+    """
+    store = Store(spark, store_dir)
+    store.register(filter(store.is_finished, ALL_TABLES))
+    return spark.sql(statement)
+
+
+def olap_rating_by_weather(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Ratings and votes by precipitation band and five-degree band of the day's maximum."""
-    facts = staged_facts(Staging(spark, staging_dir), *VOTES)
+    facts = rating_facts(Staging(spark, staging_dir), store_dir, *VOTES)
     measures = ["fact_count", "avg_star", "useful_sum", "funny_sum", "cool_sum"]
     return summarize(facts, ["band", "temperature_band"], measures)
 
 
-def olap_drilldown_date(spark: SparkSession, staging_dir: str) -> DataFrame:
+def olap_drilldown_date(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Ratings and weather in total and per year, month and day."""
-    facts = staged_facts(Staging(spark, staging_dir))
+    facts = rating_facts(Staging(spark, staging_dir), store_dir)
     hierarchy = ["year", "month", "day"]
     measures = ["fact_count", "wet_count", "avg_star", "avg_temperature_max"]
     return name_levels(summarize(facts, hierarchy, measures, subtotals="rollup"), hierarchy)
 
 
-def olap_cube(spark: SparkSession, staging_dir: str) -> DataFrame:
+def olap_cube(spark: SparkSession, staging_dir: str, store_dir: str | None = None) -> DataFrame:
     """Facts by precipitation band, year and star, with every subtotal."""
-    facts = staged_facts(Staging(spark, staging_dir), "useful")
+    facts = rating_facts(Staging(spark, staging_dir), store_dir, "useful")
     measures = ["fact_count", "business_count", "useful_sum"]
     return summarize(facts, ["band", "year", "star"], measures, subtotals="cube")
 
 
 def olap_slice(
-    spark: SparkSession, staging_dir: str, min_precipitation: int = HEAVY_MILLIMETRES
+    spark: SparkSession,
+    staging_dir: str,
+    store_dir: str | None = None,
+    min_precipitation: int = HEAVY_MILLIMETRES,
 ) -> DataFrame:
     """How each business was rated per year on days of heavy precipitation."""
     return summarize(
-        staged_facts(Staging(spark, staging_dir)),
+        rating_facts(Staging(spark, staging_dir), store_dir),
         ["business_id", "year"],
         ["fact_count", "low_count", "avg_star", "avg_precipitation"],
         where=F.col("precipitation") >= min_precipitation,
@@ -86,6 +107,7 @@ def olap_slice(
 def olap_dice(
     spark: SparkSession,
     staging_dir: str,
+    store_dir: str | None = None,
     years: tuple[int, int] = (2016, 2020),
     months: tuple[int, int] = (6, 8),
     min_temperature: int = 25,
@@ -93,7 +115,7 @@ def olap_dice(
 ) -> DataFrame:
     """The spread of stars on warm, dry summer days. All bounds are included."""
     return summarize(
-        staged_facts(Staging(spark, staging_dir), "useful"),
+        rating_facts(Staging(spark, staging_dir), store_dir, "useful"),
         ["year", "month", "star"],
         ["fact_count", "business_count", "useful_sum"],
         where=F.col("year").between(*years)
@@ -103,71 +125,113 @@ def olap_dice(
     )
 
 
-def olap_stars_by_temperature_anomaly(spark: SparkSession, staging_dir: str) -> DataFrame:
+def olap_stars_by_temperature_anomaly(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """A cross-table of stars against colder, usual and warmer days, per calendar month."""
+    facts = rating_facts(Staging(spark, staging_dir), store_dir)
     measures = ["star_1", "star_2", "star_3", "star_4", "star_5", "star_other"]
-    return summarize(staged_facts(Staging(spark, staging_dir)), ["month", "anomaly"], measures)
+    return summarize(facts, ["month", "anomaly"], measures)
 
 
-def olap_weather_correlation(spark: SparkSession, staging_dir: str) -> DataFrame:
+def olap_weather_correlation(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """How strongly stars move with temperature and precipitation in each year."""
-    return weather_effects.yearly_correlations(staged_facts(Staging(spark, staging_dir)))
+    return weather_effects.yearly_correlations(rating_facts(Staging(spark, staging_dir), store_dir))
 
 
-def olap_wet_spell_rating(spark: SparkSession, staging_dir: str) -> DataFrame:
+def olap_wet_spell_rating(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Whether ratings sink as a run of wet days goes on."""
     staging = Staging(spark, staging_dir)
     conditions = climate.climate_days(staging).where(climate.HAS_WEATHER)
-    return weather_effects.wet_spell_ratings(staged_facts(staging), conditions)
+    return weather_effects.wet_spell_ratings(rating_facts(staging, store_dir), conditions)
+
+
+def olap_weather_lag(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None, max_lag: int = 7
+) -> DataFrame:
+    """Ratings by the precipitation some days before the review, when the visit may have been."""
+    staging = Staging(spark, staging_dir)
+    days = climate.precipitation_days(staging)
+    return weather_effects.lagged_ratings(rating_facts(staging, store_dir), days, max_lag)
 
 
-def olap_rating_trend(spark: SparkSession, staging_dir: str, days: int = 30) -> DataFrame:
+def olap_rating_trend(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None, days: int = 30
+) -> DataFrame:
     """Each business's daily rating beside its trailing rating and the day's precipitation."""
-    return reports.rating_trend(staged_facts(Staging(spark, staging_dir)), days)
+    return reports.rating_trend(rating_facts(Staging(spark, staging_dir), store_dir), days)
 
 
-def olap_business_rain_effect(spark: SparkSession, staging_dir: str) -> DataFrame:
+def olap_business_rain_effect(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """How each business's rating differs between wet and dry days, and how sure that is."""
-    return reports.rain_effect(staged_facts(Staging(spark, staging_dir)))
+    return reports.rain_effect(rating_facts(Staging(spark, staging_dir), store_dir))
 
 
 def olap_top_businesses_by_weather(
-    spark: SparkSession, staging_dir: str, places: int = 10, min_facts: int = 5
+    spark: SparkSession,
+    staging_dir: str,
+    store_dir: str | None = None,
+    places: int = 10,
+    min_facts: int = 5,
 ) -> DataFrame:
     """The best-rated businesses in each precipitation band and year."""
     staging = Staging(spark, staging_dir)
     names = staging.business.records("business_id", "name").toDF("business_id", "business_name")
-    return reports.best_rated(staged_facts(staging), names, places, min_facts)
+    return reports.best_rated(rating_facts(staging, store_dir), names, places, min_facts)
 
 
-def olap_drilldown_place(spark: SparkSession, staging_dir: str) -> DataFrame:
+def olap_drilldown_place(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Wet-day and dry-day ratings in total, per state and per city."""
     staging = Staging(spark, staging_dir)
     addresses = staging.business.records("business_id", "state", "city")
-    return segments.ratings_by_place(staged_facts(staging), addresses)
+    return segments.ratings_by_place(rating_facts(staging, store_dir), addresses)
 
 
-def olap_category_weather(spark: SparkSession, staging_dir: str) -> DataFrame:
+def olap_category_weather(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Wet-day and dry-day ratings for every business category."""
     staging = Staging(spark, staging_dir)
     listed = businesses.listed_categories(staging.business)
-    return segments.ratings_by_category(staged_facts(staging), listed)
+    return segments.ratings_by_category(rating_facts(staging, store_dir), listed)
+
+
+def olap_attribute_weather(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Wet-day and dry-day ratings for every value of every business attribute and flag."""
+    staging = Staging(spark, staging_dir)
+    attributes = businesses.attribute_rows(staging.business)
+    return segments.ratings_by_attribute(rating_facts(staging, store_dir), attributes)
 
 
-def olap_outdoor_seating_weather(spark: SparkSession, staging_dir: str) -> DataFrame:
+def olap_outdoor_seating_weather(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Whether rain weighs more on the ratings of businesses with outdoor seating."""
     staging = Staging(spark, staging_dir)
     attributes = businesses.scalar_attributes(staging.business, "outdoor_seating")
-    return segments.ratings_by_outdoor_seating(staged_facts(staging), attributes)
+    return segments.ratings_by_outdoor_seating(rating_facts(staging, store_dir), attributes)
 
 
 def olap_covid_offer_rating(
-    spark: SparkSession, staging_dir: str, pandemic_start: date = segments.PANDEMIC_START
+    spark: SparkSession,
+    staging_dir: str,
+    store_dir: str | None = None,
+    pandemic_start: date = segments.PANDEMIC_START,
 ) -> DataFrame:
     """Ratings before and during the pandemic for businesses with and without delivery."""
     staging = Staging(spark, staging_dir)
     offers = staging.covid.records("business_id", "delivery_or_take_out")
-    return segments.ratings_by_delivery(staged_facts(staging), offers, pandemic_start)
+    return segments.ratings_by_delivery(rating_facts(staging, store_dir), offers, pandemic_start)
 
 
 def olap_elite_weather(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -199,6 +263,13 @@ def olap_checkins_by_weather(spark: SparkSession, staging_dir: str) -> DataFrame
     return visits.checkins_by_weekday(visits.observed_days(checkins, days))
 
 
+def olap_business_rain_visits(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """How much of its usual traffic each business keeps on wet days."""
+    staging = Staging(spark, staging_dir)
+    checkins = activity.checkin_times(staging.checkin)
+    return visits.rain_sensitivity(checkins, climate.precipitation_days(staging))
+
+
 def olap_checkins_opening_hours(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Per business, how many of its check-ins fall within its stated opening hours."""
     staging = Staging(spark, staging_dir)

@@ -44,6 +44,8 @@ def rating_trend(facts: DataFrame, days: int = 30) -> DataFrame:
 
     The window runs over daily totals, so even the busiest business has only a row per day in it.
     """
+    if days < 1:
+        raise ValueError(f"days must be at least 1, got {days}")
     daily = facts.groupBy("business_id", "date").agg(
         F.max("precipitation").alias("precipitation"), *weighted.star_totals()
     )
@@ -118,6 +120,6 @@ def best_rated(
         F.col("position") <= places
     )
     least_names = names.groupBy("business_id").agg(F.min("business_name").alias("business_name"))
-    return leaders.join(least_names, "business_id").selectExpr(
+    return leaders.join(least_names, "business_id", "left").selectExpr(
         "band", "year", "position", "business_id", "business_name", "fact_count", "avg_star"
     )

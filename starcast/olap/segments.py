@@ -25,7 +25,8 @@ def ratings_by_place(facts: DataFrame, addresses: DataFrame) -> DataFrame:
     places = addresses.groupBy("business_id").agg(F.expr(f"min({place}) AS place"))
     rolled = (
         _wet_and_dry_totals(facts)
-        .join(places.select("business_id", "place.*"), "business_id")
+        .join(places.select("business_id", "place.*"), "business_id", "left")
+        .fillna("unknown", ["state", "city"])
         .rollup("state", "city")
         .agg(
             F.grouping_id().alias("rolled_up"),
@@ -41,18 +42,16 @@ def ratings_by_place(facts: DataFrame, addresses: DataFrame) -> DataFrame:
 def ratings_by_category(facts: DataFrame, listed: DataFrame) -> DataFrame:
     """Wet-day and dry-day ratings per category; `listed` has `business_id` and category `name`."""
     memberships = listed.where("name != ''").selectExpr("business_id", "name AS category")
-    return (
-        _wet_and_dry_totals(facts)
-        .join(memberships.distinct(), "business_id")
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("business_count"),
-            F.sum("fact_count").alias("fact_count"),
-            F.sum("wet_fact_count").alias("wet_count"),
-            F.sum("dry_fact_count").alias("dry_count"),
-            *_wet_and_dry_means(),
-        )
-    )
+    return _ratings_by_segment(facts, memberships)
+
+
+def ratings_by_attribute(facts: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Wet-day and dry-day ratings per `attribute`, `flag_key` and stated `value`.
+
+    The feed spells one value as `u'free'`, `'free'` or `Free`; these count together as `free`.
+    """
+    bare = F.lower(F.regexp_replace("value", r"(?s)\Au?'(.*)'\z", "$1"))
+    return _ratings_by_segment(facts, attributes.dropna(subset="value").withColumn("value", bare))
 
 
 def ratings_by_outdoor_seating(facts: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -69,6 +68,22 @@ def ratings_by_delivery(
     return _ratings_by_answer(facts.withColumn("period", period), answers, "period")
 
 
+def _ratings_by_segment(facts: DataFrame, memberships: DataFrame) -> DataFrame:
+    """A business counts once in each segment, which the other columns of `memberships` name."""
+    return (
+        _wet_and_dry_totals(facts)
+        .join(memberships.distinct(), "business_id")
+        .groupBy(*memberships.drop("business_id").columns)
+        .agg(
+            F.count("*").alias("business_count"),
+            F.sum("fact_count").alias("fact_count"),
+            F.sum("wet_fact_count").alias("wet_count"),
+            F.sum("dry_fact_count").alias("dry_count"),
+            *_wet_and_dry_means(),
+        )
+    )
+
+
 def _wet_and_dry_totals(facts: DataFrame) -> DataFrame:
     return facts.groupBy("business_id").agg(
         weighted.count().alias("fact_count"),

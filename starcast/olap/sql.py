@@ -86,6 +86,15 @@ SELECT coalesce(spell_day, 0)::INT AS spell_day, count(DISTINCT date) AS day_cou
 FROM facts LEFT JOIN spells USING (date) GROUP BY ALL
 """
 
+LAGGED_RATINGS_SQL = f"""{WITH_TABLES}
+SELECT lag_days, {BAND} AS band, count(*) AS fact_count, count(*) FILTER (star <= 2) AS low_count,
+       avg(star) AS avg_star
+FROM (SELECT star, lag_days, (SELECT max(precipitation) FROM precipitation_records p
+                              WHERE p.date = f.date - lag_days) AS precipitation
+      FROM (SELECT date, star, unnest(range(8))::INT AS lag_days FROM facts) f)
+GROUP BY ALL
+"""
+
 RATING_TREND_SQL = f"""{WITH_TABLES}
 SELECT DISTINCT business_id, date, count(*) OVER today AS fact_count,
        avg(star) OVER today AS avg_star, max(precipitation) OVER today AS precipitation,
@@ -137,6 +146,18 @@ FROM facts JOIN (SELECT DISTINCT * FROM listed_categories WHERE name != '') USIN
 GROUP BY name
 """
 
+RATINGS_BY_ATTRIBUTE_SQL = f"""{WITH_TABLES},
+stated AS (
+    SELECT business_id, key AS attribute, flag_key, value::VARCHAR AS value FROM group_flags
+    UNION
+    SELECT business_id, key, NULL, lower(regexp_replace(value, '^u?''(.*)''$', '\\1'))
+    FROM attribute_groups WHERE flags IS NULL AND value != 'None')
+SELECT attribute, flag_key, value, count(DISTINCT business_id) AS business_count,
+       count(*) AS fact_count, count(*) FILTER (precipitation >= 1) AS wet_count,
+       count(*) FILTER (precipitation <= 0) AS dry_count, {_WET_AND_DRY_MEANS}
+FROM facts JOIN stated USING (business_id) WHERE value IS NOT NULL GROUP BY ALL
+"""
+
 _ANSWER = """CASE WHEN business_id IN (SELECT business_id FROM answers WHERE answer) THEN 'yes'
             WHEN business_id IN (SELECT business_id FROM answers WHERE NOT answer) THEN 'no'
             ELSE 'unknown' END"""
@@ -192,6 +213,22 @@ SELECT isodow(date)::INT AS weekday, {BAND} AS band, count(*) AS day_count,
 FROM observed LEFT JOIN busy USING (date) GROUP BY ALL
 """
 
+RAIN_SENSITIVITY_SQL = f"""{WITH_TABLES},
+rain AS (
+    SELECT date, max(precipitation) >= 1 AS is_wet FROM precipitation_records
+    WHERE precipitation IS NOT NULL GROUP BY date),
+visited AS (
+    SELECT business_id, min(rain.date) AS first_day, max(rain.date) AS last_day,
+           count(*) FILTER (is_wet) AS wet_checkins, count(*) FILTER (NOT is_wet) AS dry_checkins
+    FROM checkin_records c JOIN rain ON rain.date = c.date::DATE
+    WHERE business_id IS NOT NULL GROUP BY business_id)
+SELECT business_id, count(*) FILTER (is_wet) AS wet_days, count(*) FILTER (NOT is_wet) AS dry_days,
+       wet_checkins, dry_checkins,
+       wet_checkins * dry_days / nullif(dry_checkins * wet_days, 0) AS wet_to_dry_ratio
+FROM visited JOIN rain ON date BETWEEN first_day AND last_day
+GROUP BY business_id, wet_checkins, dry_checkins
+"""
+
 CHECKINS_WITHIN_HOURS_SQL = f"""{WITH_TABLES},
 spans AS (
     SELECT * FROM opening_hours

@@ -45,11 +45,32 @@ def wet_spell_ratings(facts: DataFrame, conditions: DataFrame) -> DataFrame:
 
     `conditions` has the `date` and `precipitation` of all days with weather, reviewed or not.
     """
-    daily = facts.groupBy("date", "star").agg(weighted.count().alias("copies"))
-    in_spells = daily.join(_spell_days(conditions), "date", "left").fillna({"spell_day": 0})
+    spell_days = _spell_days(conditions)
+    in_spells = _daily_stars(facts).join(spell_days, "date", "left").fillna({"spell_day": 0})
     return summarize(in_spells, ["spell_day"], ["day_count", "fact_count", "avg_star"])
 
 
+def lagged_ratings(facts: DataFrame, precipitation_days: DataFrame, max_lag: int) -> DataFrame:
+    """Ratings by the `band` of the day `lag_days` before the review, for each lag up to `max_lag`.
+
+    A review is often written some days after the visit. The lag at which wet and dry days differ
+    most shows whose weather counts. Only daily totals are repeated per lag, not the facts.
+    """
+    if max_lag < 0:
+        raise ValueError(f"max_lag must not be negative, got {max_lag}")
+    lagged = (
+        _daily_stars(facts)
+        .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
+        .withColumn("date", F.date_sub("date", "lag_days"))
+        .join(precipitation_days, "date", "left")
+    )
+    return summarize(lagged, ["lag_days", "band"], ["fact_count", "low_count", "avg_star"])
+
+
+def _daily_stars(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("date", "star").agg(weighted.count().alias("copies"))
+
+
 def _spell_days(conditions: DataFrame) -> DataFrame:
     # One row per wet day, so the calendar bounds the windows. Within a run of consecutive days,
     # the date and the rank rise together and their difference names the run.

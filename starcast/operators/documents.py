@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {
@@ -18,17 +18,22 @@ def parse_lines(lines: DataFrame, document_type: str) -> DataFrame:
 
     A line is a document only if it is exactly one JSON object. `from_json` alone would overlook
     whatever follows the first value, so the line is parsed as the first element of an array whose
-    last element is known.
-
-    The result leaves the parser through a generator. Catalyst would otherwise copy the parse into
-    each filter that it pushes down, and every line would be parsed several times.
+    last element is known. Select from the result with `computed_once` before filtering it.
     """
     elements = F.from_json(
         F.expr("concat('[', line, ',null]')"), f"array<{document_type}>", _STRICT_JSON
     )
-    return lines.select("line", F.explode(F.array(elements)).alias("elements")).selectExpr(
-        "line", "if(size(elements) = 2 AND elements[1] IS NULL, elements[0], NULL) AS document"
-    )
+    document = F.expr("if(size(document) = 2 AND document[1] IS NULL, document[0], NULL)")
+    return lines.withColumn("document", elements).withColumn("document", document)
+
+
+def computed_once(*columns: Column | str) -> Column:
+    """Select named columns so that later filters and joins use their values as they are.
+
+    Catalyst copies a projection's expressions into each filter that it pushes down, which would
+    repeat a parse or a regular expression for every row. It pushes nothing into a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def struct_type(types: Mapping[str, str]) -> str:

@@ -40,9 +40,12 @@ def totals_as_rows(
     return rows.agg(F.array(*structs).alias("totals")).select(F.inline("totals"))
 
 
-def flatten_object(rows: DataFrame, column: str, key: str, value: str) -> DataFrame:
-    """Replace a map column by one row per entry. A null or empty map gives no row."""
-    return rows.select("*", F.explode(column).alias(key, value)).drop(column)
+def flatten_object(rows: DataFrame, kept: str, entries: Column | str, *names: str) -> DataFrame:
+    """The `kept` column with one row per entry of a map, whose key and value get the `names`.
+
+    A null or empty map gives no row.
+    """
+    return rows.select(kept, F.explode(entries).alias(*names))
 
 
 def pivot_max(rows: DataFrame, by: str, key: str, value: str, keys: Iterable[str]) -> DataFrame:

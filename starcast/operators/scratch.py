@@ -24,7 +24,8 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, now, and read them from a scratch table from here on."""
     path = scratch_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
+    # Without dictionaries the write is faster, and the files' size is close to that in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

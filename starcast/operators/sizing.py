@@ -1,7 +1,9 @@
-"""Decisions that depend on how large a table is, made without reading it."""
+"""Decisions that depend on how large a table is."""
 
 from pyspark.sql import DataFrame
 
+from starcast.operators.scratch import materialize
+
 BROADCAST_LIMIT = "spark.starcast.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
@@ -11,7 +13,10 @@ _BYTES_WORTH_A_TASK = 2**19
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's optimizer derives from the files under the rows."""
+    """The size that Spark's optimizer derives from the files under the rows.
+
+    It gives no credit for filters or aggregations, so it errs on the large side for both.
+    """
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -20,6 +25,14 @@ def fits_broadcast(dimension: DataFrame) -> bool:
     return estimated_bytes(dimension) < int(limit)
 
 
+def measured(dimension: DataFrame) -> DataFrame:
+    """A dimension that is far smaller than its source, stored first if it looks too large.
+
+    Its own files then decide whether it is broadcast, which can spare the large side a shuffle.
+    """
+    return dimension if fits_broadcast(dimension) else materialize(dimension, "dimension")
+
+
 def use_idle_cores(scan: DataFrame) -> DataFrame:
     """Spread a table whose files are too small to occupy the cluster. Others are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

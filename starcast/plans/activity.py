@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from starcast import model
 from starcast.functions.values import timestamp
 from starcast.functions.weather import band
-from starcast.operators.reshape import split_to_rows_evenly
+from starcast.operators.documents import computed_once
 from starcast.plans.climate import join_on_day, with_weather
 from starcast.sources.staging import StagedFeed, Staging
 
 
 def reviews(review: StagedFeed, temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
     """Typed reviews with the ids of their day's climate rows. Days without weather are lost."""
-    typed = review.records(*(field.name for field in review.feed.fields))
+    typed = review.records(*review.feed.field_names)
     return _with_climate_ids(typed, temperature, precipitation)
 
 
@@ -27,9 +27,8 @@ def reviews_with_weather(staging: Staging, *fields: str) -> DataFrame:
 
 def checkin_pieces(checkin: StagedFeed) -> DataFrame:
     """`business_id` and `date` for each piece of a check-in list; null for an unreadable piece."""
-    listed = split_to_rows_evenly(checkin.records("business_id", "dates"), "dates")
-    # The generator keeps later filters on `date` from reading each piece a second time.
-    return listed.select("business_id", F.explode(F.array(timestamp(F.col("dates")))).alias("date"))
+    listed = checkin.pieces("business_id", "dates")
+    return listed.select("business_id", computed_once(timestamp(F.col("dates")).alias("date")))
 
 
 def checkin_times(checkin: StagedFeed) -> DataFrame:

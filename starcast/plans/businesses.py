@@ -50,10 +50,9 @@ def group_flags(business: StagedFeed, group: str) -> DataFrame:
 
     True wins over false where documents disagree. A flag that no document states is null.
     """
-    groups = business.records("business_id", "attributes").select(
-        "business_id", flag_group(F.col("attributes")[group]).alias("flags")
-    )
-    entries = flatten_object(groups, "flags", "flag", "is_set")
+    documents = business.records("business_id", "attributes")
+    flags = flag_group(F.col("attributes")[group])
+    entries = flatten_object(documents, "business_id", flags, "flag", "is_set")
     return pivot_max(entries, "business_id", "flag", "is_set", FLAG_GROUPS[group])
 
 
@@ -88,7 +87,7 @@ def scalar_attributes(business: StagedFeed, *names: str) -> DataFrame:
 def attribute_rows(business: StagedFeed) -> DataFrame:
     """Every attribute, declared or not, as key and value rows; a flag group gives one per flag."""
     documents = business.records("business_id", "attributes")
-    attributes = flatten_object(documents, "attributes", "attribute", "text")
+    attributes = flatten_object(documents, "business_id", "attributes", "attribute", "text")
     text = F.col("text")
     entry_type = "array<struct<flag_key: string, value: string>>"
     of_group = F.map_entries(flag_group(text)).cast(entry_type)
@@ -98,7 +97,8 @@ def attribute_rows(business: StagedFeed) -> DataFrame:
 
 def stated_hours(business: StagedFeed) -> DataFrame:
     """One row per entry of `hours`: the day in capitals, and the `opens` and `closes` texts."""
-    entries = flatten_object(business.records("business_id", "hours"), "hours", "day", "span")
+    documents = business.records("business_id", "hours")
+    entries = flatten_object(documents, "business_id", "hours", "day", "span")
     ends = pieces(F.col("span"), "-")
     return entries.select(
         "business_id",

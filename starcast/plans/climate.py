@@ -12,7 +12,7 @@ HAS_WEATHER = "temperature_rows > 0 AND precipitation_rows > 0"
 
 def readings(climate: StagedFeed) -> DataFrame:
     """Every row of a climate feed, with a real date and whole numbers."""
-    return climate.records(*(field.name for field in climate.feed.fields))
+    return climate.records(*climate.feed.field_names)
 
 
 def join_on_day(rows: DataFrame, *daily: DataFrame, how: str = "inner") -> DataFrame:

@@ -12,12 +12,20 @@ from starcast import model
 from starcast.functions.text import digest
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.scratch import materialize
+from starcast.operators.sizing import measured
 from starcast.plans import climate, star
 from starcast.sources.feeds import VOTES
 from starcast.sources.staging import StagedFeed, Staging
 from starcast.sources.store import Store
 
 
+def rating_facts(staging: Staging, store_dir: str | None, *votes: str) -> DataFrame:
+    """The facts of the star under `store_dir`, or without one those straight from staging."""
+    if store_dir:
+        return stored_facts(Store(staging.spark, store_dir))
+    return staged_facts(staging, *votes)
+
+
 def stored_facts(store: Store) -> DataFrame:
     """The facts of a stored star, which also have their own id and those of their dimensions."""
     dates = store.read(model.DIM_DATE).withColumnRenamed("id", "date_id")
@@ -89,7 +97,7 @@ def unmultiplied_facts(staging: Staging) -> DataFrame:
 
 def known_businesses(staging: Staging) -> DataFrame:
     """Each `business_id` of the business feed, once."""
-    return staging.business.records("business_id").distinct()
+    return measured(staging.business.records("business_id").distinct())
 
 
 def _distinct_readings(feed: StagedFeed) -> DataFrame:

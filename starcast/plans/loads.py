@@ -12,7 +12,7 @@ from starcast.operators.keys import number_days, number_rows
 from starcast.plans import activity, businesses, climate, star, users
 from starcast.sources import feeds
 from starcast.sources.feeds import Feed
-from starcast.sources.staging import broken_lines
+from starcast.sources.staging import StagedFeed, broken_lines
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,11 @@ class Load:
     def inputs(self) -> list[Table]:
         return [source for source in self.sources if isinstance(source, Table)]
 
+    def rows(self, *sources: StagedFeed | DataFrame) -> DataFrame:
+        """The table's rows, numbered if it has a surrogate key."""
+        rows, key = self.build(*sources), self.table.surrogate_key
+        return self.number(rows, key) if key else rows
+
 
 def _flag_load(table: Table, group: str) -> Load:
     return Load(table, partial(businesses.group_flags, group=group), (feeds.BUSINESS,))
@@ -86,12 +91,21 @@ REJECT_LOAD = Load(model.REJECTED_LINE, broken_lines, feeds.JSON_FEEDS)
 OPERATIONAL_TABLES = tuple(load.table for load in OPERATIONAL_LOADS)
 STAR_TABLES = tuple(load.table for load in STAR_LOADS)
 ALL_TABLES = OPERATIONAL_TABLES + STAR_TABLES
+LOAD_OF = {load.table: load for load in OPERATIONAL_LOADS + STAR_LOADS}
+
+
+def table_named(name: str) -> Table:
+    """The operational or star table of that name."""
+    tables = {table.name: table for table in ALL_TABLES}
+    if name not in tables:
+        raise ValueError(f"unknown table {name!r}; choose from {', '.join(tables)}")
+    return tables[name]
 
 
 def loads_for(tables: Iterable[Table]) -> list[Load]:
     """The loads of the given tables and of all tables that they are built from."""
     wanted, chosen = set(tables), []
-    for load in reversed(OPERATIONAL_LOADS + STAR_LOADS):
+    for load in reversed(LOAD_OF.values()):
         if load.table in wanted:
             chosen.insert(0, load)
             wanted.update(load.inputs)

@@ -1,7 +1,8 @@
 """Entry points for the loads: each takes a session and the staging folder.
 
-Those that write do so under `store_dir`, by default a scratch folder. They also write the tables
-that theirs is built from, and answer from what was written.
+Those that write do so under `store_dir`, by default a scratch folder, and answer from what they
+wrote. A load also writes the tables whose ids it refers to. Since it numbers all of them anew,
+keep a store that others read up to date with a whole refresh rather than with single loads.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from starcast.model import Table
 from starcast.olap.reports import yearly_business_summary
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.keys import number_rows_in_order
-from starcast.plans import activity, businesses, facts, gate, refresh
-from starcast.plans.loads import ALL_TABLES, OPERATIONAL_TABLES, STAR_TABLES
+from starcast.plans import activity, businesses, climate, facts, gate, refresh
+from starcast.plans.loads import ALL_TABLES, LOAD_OF, OPERATIONAL_TABLES, STAR_TABLES
 from starcast.quality.constraints import row_counts
 from starcast.quality.validation import validate_tables
 from starcast.sources.staging import Staging
@@ -133,25 +134,30 @@ def load_checkin(spark: SparkSession, staging_dir: str, store_dir: str | None =
 
 
 def dim_business(spark: SparkSession, staging_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The business dimension."""
-    return _load(spark, staging_dir, store_dir, model.DIM_BUSINESS)
+    """The business dimension: the distinct pairs of business id and name."""
+    business = Staging(spark, staging_dir).business.records("business_id", "name")
+    return _load_dimension(Store(spark, store_dir), model.DIM_BUSINESS, business)
 
 
 def dim_date(spark: SparkSession, staging_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The date dimension, numbered in date order."""
-    return _load(spark, staging_dir, store_dir, model.DIM_DATE)
+    """The date dimension: the days of the loaded reviews, numbered in date order."""
+    review = activity.reviews_with_weather(Staging(spark, staging_dir))
+    return _load_dimension(Store(spark, store_dir), model.DIM_DATE, review)
 
 
 def dim_review(spark: SparkSession, staging_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The review dimension, which holds the texts."""
-    return _load(spark, staging_dir, store_dir, model.DIM_REVIEW)
+    """The review dimension: the distinct pairs of review id and text."""
+    review = activity.reviews_with_weather(Staging(spark, staging_dir), "review_id", "text")
+    return _load_dimension(Store(spark, store_dir), model.DIM_REVIEW, review)
 
 
 def dim_atmospheric_condition(
     spark: SparkSession, staging_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """The weather dimension."""
-    return _load(spark, staging_dir, store_dir, model.DIM_ATMOSPHERIC_CONDITION)
+    """The weather dimension: the distinct readings of the days that both climate feeds cover."""
+    staging = Staging(spark, staging_dir)
+    readings = map(climate.readings, (staging.temperature, staging.precipitation))
+    return _load_dimension(Store(spark, store_dir), model.DIM_ATMOSPHERIC_CONDITION, *readings)
 
 
 def fact_rating(spark: SparkSession, staging_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -203,8 +209,12 @@ def ods_full_load(spark: SparkSession, staging_dir: str, store_dir: str | None =
 def warehouse_full_build(
     spark: SparkSession, staging_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the star and the four operational tables under it, and count the star's rows."""
-    store = refresh.build_tables(spark, staging_dir, store_dir, STAR_TABLES)
+    """Rebuild the star from the stored operational tables, and count the rows of its tables.
+
+    If the store lacks them, they are loaded from staging first.
+    """
+    store = Store(spark, store_dir)
+    refresh.refresh_star(Staging(spark, staging_dir), store)
     return row_counts(store.read_all(STAR_TABLES))
 
 
@@ -225,6 +235,12 @@ def _load(spark: SparkSession, staging_dir: str, store_dir: str | None, table: T
     return refresh.build_tables(spark, staging_dir, store_dir, [table]).read(table)
 
 
+def _load_dimension(store: Store, table: Table, *operational: DataFrame) -> DataFrame:
+    """Write a dimension from just the operational columns it needs, straight from staging."""
+    store.replace(table, LOAD_OF[table].rows(*operational))
+    return store.read(table)
+
+
 def _load_with_readings(
     spark: SparkSession, staging_dir: str, store_dir: str | None, table: Table
 ) -> DataFrame:

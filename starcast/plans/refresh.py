@@ -9,7 +9,14 @@ from pyspark.sql import SparkSession
 
 from starcast.model import Table
 from starcast.operators.concurrency import spark_jobs
-from starcast.plans.loads import OPERATIONAL_LOADS, REJECT_LOAD, STAR_LOADS, Load, loads_for
+from starcast.plans.loads import (
+    OPERATIONAL_LOADS,
+    REJECT_LOAD,
+    STAR_LOADS,
+    STAR_TABLES,
+    Load,
+    loads_for,
+)
 from starcast.sources.feeds import Feed
 from starcast.sources.staging import StagedFeed, Staging
 from starcast.sources.store import Store
@@ -25,9 +32,14 @@ def refresh_operational(staging: Staging, store: Store, run_id: str | None = Non
     return run_loads((*OPERATIONAL_LOADS, REJECT_LOAD), store, staging, run_id)
 
 
-def refresh_star(store: Store, run_id: str | None = None) -> list[Table]:
-    """Rebuild the star from the stored operational tables."""
-    return run_loads(STAR_LOADS, store, run_id=run_id)
+def refresh_star(staging: Staging, store: Store, run_id: str | None = None) -> list[Table]:
+    """Rebuild the star from the four operational tables under it, loading these if one is missing.
+
+    They are loaded together because reviews hold the ids of climate rows.
+    """
+    loads = loads_for(STAR_TABLES)
+    is_ready = all(store.is_finished(load.table) for load in loads if load not in STAR_LOADS)
+    return run_loads(STAR_LOADS if is_ready else loads, store, staging, run_id)
 
 
 def refresh_all(staging: Staging, store: Store, run_id: str | None = None) -> list[Table]:
@@ -44,6 +56,13 @@ def build_tables(
     return store
 
 
+def stored_or_built(
+    spark: SparkSession, staging_dir: str, store_dir: str | None, tables: Iterable[Table]
+) -> Store:
+    """The store under `store_dir` as it is, or without one a scratch store with the tables."""
+    return Store(spark, store_dir) if store_dir else build_tables(spark, staging_dir, None, tables)
+
+
 def run_loads(
     loads: Sequence[Load], store: Store, staging: Staging | None = None, run_id: str | None = None
 ) -> list[Table]:
@@ -67,9 +86,7 @@ def run_loads(
         return outcome if isinstance(source, Feed) else store.read(source)
 
     def run(load: Load) -> None:
-        rows = load.build(*map(await_source, load.sources))
-        if load.table.surrogate_key:
-            rows = load.number(rows, load.table.surrogate_key)
+        rows = load.rows(*map(await_source, load.sources))
         store.replace(load.table, rows, run_id=run_id, inputs=_input_versions(load, store))
         _log.info("finished %s", load.table)
 

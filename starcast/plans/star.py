@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starcast import model
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.reshape import repeat_rows
+from starcast.operators.sizing import measured
 from starcast.sources.feeds import VOTES
 
 TEMPERATURE_COLUMNS = {
@@ -69,8 +70,8 @@ def match_dimensions(
     matched = lookup_join(
         ratings,
         *others,
-        Lookup(names, "business_id", "left"),
-        Lookup(versions.where("text_count > 1"), "review_id", "left"),
+        Lookup(measured(names), "business_id", "left"),
+        Lookup(measured(versions.where("text_count > 1")), "review_id", "left"),
         stored=True,
     )
     return matched.fillna({"name_count": 0, "text_count": 1})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast import model
 from starcast.functions.values import whole_number
-from starcast.operators.reshape import split_to_rows, split_to_rows_evenly
+from starcast.operators.reshape import split_to_rows
 from starcast.sources.staging import StagedFeed
 
 
@@ -25,5 +25,4 @@ def listed_friends(user: StagedFeed) -> DataFrame:
 
     `starcast.social` cleans these into links between known users.
     """
-    lists = user.records("user_id", "friends").toDF("user_id_1", "user_id_2")
-    return split_to_rows_evenly(lists, "user_id_2")
+    return user.pieces("user_id", "friends").toDF("user_id_1", "user_id_2")

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.literals import integer_array
 from starcast.model import Table
 from starcast.operators.reshape import literal_rows, union_all
 
@@ -57,31 +58,40 @@ def orphan_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
     the number of distinct missing keys as `orphan_key_count`. A null points nowhere and is no
     orphan. Keys are counted before the join, so a popular parent meets one row per foreign key.
     """
-    parents: dict[str, Table] = {}
-    uses = []
-    for table, rows in tables.items():
-        pointers = []
-        for column in (column for column in table.foreign_keys if column in rows.columns):
-            name, parent = f"{table.name}.{column}", table.foreign_keys[column]
-            parents[name] = parent
-            pointers.append(f"struct('{name}', '{parent.name}', string({column}) AS key)")
-        if pointers:
-            stacked = f"inline(array({', '.join(pointers)})) AS (reference, parent, key)"
-            uses.append(rows.selectExpr(stacked))
-
-    used = union_all(uses).groupBy("reference", "parent", "key")
-    existing = union_all(
-        tables[parent].selectExpr(
-            f"'{parent.name}' AS parent", f"string({parent.primary_key}) AS key", "true AS is_found"
+    links = [
+        (table, column, parent)
+        for table, rows in tables.items()
+        for column, parent in table.foreign_keys.items()
+        if column in rows.columns
+    ]
+    references = [f"{table.name}.{column}" for table, column, _ in links]
+    parents = list(dict.fromkeys(parent for _, _, parent in links))
+
+    # Links and parents travel as their positions in these lists, which is lighter than by name.
+    def keys_used_by(child: Table) -> DataFrame:
+        keys = ", ".join(
+            f"struct({link} AS link, string({column}) AS key)"
+            for link, (table, column, _) in enumerate(links)
+            if table is child
         )
-        for parent in dict.fromkeys(parents.values())
+        return tables[child].selectExpr(f"inline(array({keys}))")
+
+    existing = union_all(
+        tables[parent].selectExpr(f"{position} AS parent", f"string({parent.primary_key}) AS key")
+        for position, parent in enumerate(parents)
     )
-    matched = used.agg(F.count("*").alias("row_count")).join(
-        existing.distinct(), ["parent", "key"], "left"
+    parent_positions = integer_array([parents.index(parent) for _, _, parent in links])
+    matched = (
+        union_all(map(keys_used_by, dict.fromkeys(table for table, _, _ in links)))
+        .groupBy("link", "key")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("parent", parent_positions[F.col("link")])
+        .join(existing.distinct().withColumn("is_found", F.lit(True)), ["parent", "key"], "left")
+        .withColumn("reference", F.lit(references)[F.col("link")])
     )
     is_orphan = "key IS NOT NULL AND is_found IS NULL"
     return (
-        _with_zero_rows(matched, "reference", parents)
+        _with_zero_rows(matched, "reference", references)
         .groupBy("reference")
         .agg(
             F.expr("sum(row_count) AS row_count"),

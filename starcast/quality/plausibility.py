@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.values import number, whole_number
+from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.reshape import totals_as_rows, union_all
+from starcast.operators.scratch import materialize
+from starcast.operators.sizing import measured
 from starcast.sources import feeds
 from starcast.sources.feeds import Feed, Field
-from starcast.sources.staging import Staging
+from starcast.sources.staging import StagedFeed, Staging
 
 # The typed fields that reports depend on.
 _WATCHED_FIELDS = {
@@ -66,6 +69,30 @@ def range_violations(staging: Staging) -> DataFrame:
     return union_all(of_feed(feed, *rules) for feed, rules in _RANGE_RULES.items())
 
 
+def conflicting_values(staged: StagedFeed, key: str) -> DataFrame:
+    """Per key and `field` with several stated values: their number, the least and the greatest.
+
+    A re-sent document does no harm, but each of these makes a load choose or multiply. Values are
+    compared once typed, so `4` agrees with `"4.0"`, and are shown as text.
+    """
+    names = [field.name for field in staged.feed.fields if not field.is_object]
+    texts = (F.col(name).cast("string") for name in names)
+    records = materialize(staged.records(*names).select(*texts), staged.feed.name)
+    repeated = measured(records.groupBy(key).count().where("count > 1"))
+    return (
+        lookup_join(records, Lookup(repeated, key, "left_semi"), stored=True)
+        .unpivot(key, None, "field", "value")
+        .dropna()
+        .groupBy(key, "field")
+        .agg(
+            F.count_distinct("value").alias("value_count"),
+            F.min("value").alias("least_value"),
+            F.max("value").alias("greatest_value"),
+        )
+        .where("value_count > 1")
+    )
+
+
 def _loss_counts(field: Field) -> dict[str, Column]:
     has_fraction = number(field.text) % 1 != 0 if field.reader is whole_number else F.lit(False)
     return {

@@ -5,29 +5,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from starcast.functions.text import digest
-from starcast.operators.documents import parse_lines
+from starcast.operators.documents import computed_once, parse_lines
 from starcast.operators.reshape import flatten_object, literal_rows, union_all
 from starcast.sources.staging import StagedFeed
 
 _DIGEST_BYTES = 32
 
-# A JSON value's first character tells its type.
-_JSON_TYPE = """CASE left(coalesce(to_json(value), 'null'), 1)
-                     WHEN '"' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
-                     WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
-                     ELSE 'number' END"""
+_JSON_TYPE = """CASE substring_index(coalesce(spark_type, 'VOID'), '<', 1)
+                     WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                     WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+                     WHEN 'VOID' THEN 'null' ELSE 'number' END"""
 
 
 def json_keys(*staged: StagedFeed) -> DataFrame:
     """How many documents of each feed have each top-level key, by the type it is written in."""
-    documents = union_all(
-        parse_lines(each.rows.toDF("line"), "map<string,variant>").selectExpr(
-            f"'{each.feed.name}' AS feed", "document"
-        )
-        for each in staged
+    lines = union_all(
+        each.rows.toDF("line").withColumn("feed", F.lit(each.feed.name)) for each in staged
     )
+    documents = parse_lines(lines, "map<string,variant>").select("feed", computed_once("document"))
     return (
-        flatten_object(documents, "document", "json_key", "value")
+        flatten_object(documents, "feed", "document", "json_key", "value")
+        .withColumn("spark_type", F.schema_of_variant("value"))
         .groupBy("feed", "json_key", F.expr(f"{_JSON_TYPE} AS json_type"))
         .agg(F.count("*").alias("document_count"))
     )

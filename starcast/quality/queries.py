@@ -1,6 +1,7 @@
 """Entry points for audits, validation and profiles: each takes a session and the staging folder.
 
-Those that write do so under `store_dir`, by default a scratch folder.
+Those that check stored tables read them under `store_dir` and record their findings there. Without
+it they first build the tables from staging, in a scratch folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from starcast import model
 from starcast.plans import activity, users
 from starcast.plans.activity import reviews_with_weather
 from starcast.plans.climate import with_weather
-from starcast.plans.loads import ALL_TABLES, STAR_TABLES
-from starcast.plans.refresh import build_tables
+from starcast.plans.facts import staged_facts, stored_facts
+from starcast.plans.loads import ALL_TABLES, STAR_TABLES, table_named
+from starcast.plans.refresh import stored_or_built
 from starcast.quality import (
     conformance,
     constraints,
@@ -20,7 +22,7 @@ from starcast.quality import (
     reconciliation,
     validation,
 )
-from starcast.sources.feeds import JSON_FEEDS
+from starcast.sources.feeds import JSON_FEEDS, VOTES
 from starcast.sources.staging import Staging
 from starcast.sources.store import Store
 
@@ -28,21 +30,35 @@ from starcast.sources.store import Store
 def validate_warehouse(
     spark: SparkSession, staging_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Build the star, then check its keys, foreign keys, grain and stars."""
-    return validation.validate_star(build_tables(spark, staging_dir, store_dir, STAR_TABLES))
+    """Check the star's keys, foreign keys, grain and stars, and record which checks pass."""
+    return validation.validate_star(stored_or_built(spark, staging_dir, store_dir, STAR_TABLES))
 
 
 def schema_conformance(
     spark: SparkSession, staging_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Build all 23 tables, then compare each stored column with its declaration.
+    """Compare each column of the 23 stored tables with its declaration.
 
     Raises `SchemaMismatch` if a table differs.
     """
-    store = build_tables(spark, staging_dir, store_dir, ALL_TABLES)
+    store = stored_or_built(spark, staging_dir, store_dir, ALL_TABLES)
     return conformance.require_declared_schemas(store, ALL_TABLES)
 
 
+def audit_star_drift(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Day by day, whether the stored facts still are those that staging would give."""
+    store = stored_or_built(spark, staging_dir, store_dir, STAR_TABLES)
+    expected = staged_facts(Staging(spark, staging_dir), *VOTES)
+    return reconciliation.daily_drift(stored_facts(store), expected)
+
+
+def audit_business_conflicts(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """The fields in which documents with the same business id contradict each other."""
+    return plausibility.conflicting_values(Staging(spark, staging_dir).business, "business_id")
+
+
 def audit_row_counts(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Row counts from staging to the facts, showing where rows are lost or multiplied."""
     return reconciliation.flow_counts(Staging(spark, staging_dir))
@@ -122,3 +138,12 @@ def profile_review_table(spark: SparkSession, staging_dir: str) -> DataFrame:
     fields = ("review_id", "business_id", "user_id", "text", "cool", "funny", "star", "useful")
     reviews = reviews_with_weather(Staging(spark, staging_dir), *fields)
     return profiles.column_profile(reviews.selectExpr(*fields, "date"))
+
+
+def profile_stored_table(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None, table_name: str = "user"
+) -> DataFrame:
+    """Nulls, distinct values and ranges of every column of one operational or star table."""
+    table = table_named(table_name)
+    store = stored_or_built(spark, staging_dir, store_dir, [table])
+    return profiles.column_profile(store.read(table))

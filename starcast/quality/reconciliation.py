@@ -1,58 +1,76 @@
 """Audits of where rows are lost or multiplied between staging and the facts.
 
-They read staging alone, so they can run before a refresh as well as explain one.
+Most read staging alone, so they can run before a refresh as well as explain one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions import weighted
 from starcast.operators.joins import Lookup, lookup_join
-from starcast.operators.reshape import totals_as_rows, union_all
+from starcast.operators.reshape import literal_rows, union_all
 from starcast.operators.scratch import materialize
 from starcast.plans import activity, climate, facts
 from starcast.plans.climate import HAS_WEATHER
 from starcast.sources import feeds
 from starcast.sources.staging import Staging
 
+_PLAIN_FEEDS = (feeds.BUSINESS, feeds.USER, feeds.TIP, feeds.COVID)
+_STAGES = {
+    **{feed.name: ("lines", "documents", "operational") for feed in _PLAIN_FEEDS},
+    "checkin": ("lines", "documents", "pieces", "dated", "with_weather", "operational"),
+    "review": ("lines", "documents", "dated", "with_weather", "operational", "facts"),
+}
+
 
 def flow_counts(staging: Staging) -> DataFrame:
-    """The `row_count` of each feed's `flow` at each `stage` on its way into the tables."""
+    """The `row_count` of each feed's `flow` at each `stage` on its way into the tables.
+
+    Every row states what it adds to each stage, and one aggregation adds up all flows.
+    """
     days = climate.climate_days(staging).where(HAS_WEATHER)
     pairs = days.selectExpr("date", "temperature_rows * precipitation_rows AS copies")
     reviews = materialize(facts.review_outlines(staging.review), "reviews")
     pieces = activity.checkin_pieces(staging.checkin)
+    rating_facts = facts.weighted_facts(facts.with_conditions(reviews, staging), staging)
+
+    def shares(flow: str, rows: DataFrame, **stages: str) -> DataFrame:
+        added = (f"bigint({share}) AS {stage}" for stage, share in stages.items())
+        return rows.selectExpr(f"'{flow}' AS flow", *added)
+
+    def weather_shares(flow: str, rows: DataFrame, **stages: str) -> DataFrame:
+        return shares(
+            flow,
+            climate.join_on_day(rows, pairs, how="left"),
+            dated="date IS NOT NULL",
+            with_weather="copies IS NOT NULL",
+            operational="copies",
+            **stages,
+        )
 
-    every_row, documents = F.count("*"), F.expr("count_if(NOT is_broken)")
-    parsing = {"lines": every_row, "documents": documents}
-    weather = {
-        "dated": F.count("date"),
-        "with_weather": F.count("copies"),
-        "operational": weighted.count(),
-    }
-    return union_all(
+    parsing = {"lines": "1", "documents": "NOT is_broken"}
+    added = union_all(
         [
             *(
-                _stages(feed.name, staging[feed].lines(), **parsing, operational=documents)
-                for feed in (feeds.BUSINESS, feeds.USER, feeds.TIP, feeds.COVID)
-            ),
-            _stages("checkin", staging.checkin.lines(), **parsing),
-            _stages(
-                "checkin",
-                climate.join_on_day(pieces, pairs, how="left"),
-                pieces=every_row,
-                **weather,
-            ),
-            _stages(
-                "review", climate.join_on_day(reviews, pairs, how="left"), **parsing, **weather
-            ),
-            _stages(
-                "review",
-                facts.weighted_facts(facts.with_conditions(reviews, staging), staging),
-                facts=weighted.count(),
+                shares(feed.name, staging[feed].lines(), **parsing, operational="NOT is_broken")
+                for feed in _PLAIN_FEEDS
             ),
+            shares("checkin", staging.checkin.lines(), **parsing),
+            weather_shares("checkin", pieces, pieces="1"),
+            weather_shares("review", reviews, **parsing),
+            shares("review", rating_facts, facts="copies"),
         ]
     )
+    # Zeros make an empty feed's stages show up; the stages that a flow does not have stay null.
+    zeros = [{"flow": flow, **dict.fromkeys(stages, 0)} for flow, stages in _STAGES.items()]
+    stages = added.drop("flow").columns
+    return (
+        added.union(literal_rows(staging.spark, zeros, added.schema.simpleString()))
+        .groupBy("flow")
+        .agg(*(F.sum(stage).alias(stage) for stage in stages))
+        .unpivot("flow", stages, "stage", "row_count")
+        .where("row_count IS NOT NULL")
+    )
 
 
 def weather_gaps(staging: Staging) -> DataFrame:
@@ -134,6 +152,30 @@ def business_totals(staging: Staging) -> DataFrame:
     )
 
 
-def _stages(flow: str, rows: DataFrame, **stages: Column) -> DataFrame:
-    totals = {stage: {"row_count": count} for stage, count in stages.items()}
-    return totals_as_rows(rows, "stage", totals).selectExpr(f"'{flow}' AS flow", "*")
+def daily_drift(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per `date`, the stored and the staged facts' counts, and whether the facts are `in_step`.
+
+    Besides the count, a sum of row hashes must agree, which also exposes a changed star or
+    reading. No fact is joined or shuffled.
+    """
+    compared = sorted(set(staged.columns) - {"copies"})
+    # The hash skips nulls, so it is told which values are null.
+    row_hash = F.xxhash64(*compared, *map(F.isnull, compared))
+    checksum = F.sum(row_hash.cast("decimal(19)") * F.col("copies"))
+
+    def totals(side: str, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("date").agg(
+            weighted.count().alias(f"{side}_count"), checksum.alias(f"{side}_checksum")
+        )
+
+    return (
+        totals("stored", stored)
+        .join(totals("staged", staged), "date", "full")
+        .fillna(0, ["stored_count", "staged_count"])
+        .selectExpr(
+            "date",
+            "stored_count",
+            "staged_count",
+            "stored_count = staged_count AND stored_checksum <=> staged_checksum AS in_step",
+        )
+    )

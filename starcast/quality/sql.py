@@ -1,7 +1,10 @@
 """The audits, checks and profiles in DuckDB SQL, for the tests."""
 
-from starcast.plans.sql import WITH_TABLES
-from starcast.sources.sql import LINE_COLUMNS, day, number, text, timestamp
+from collections.abc import Sequence
+
+from starcast.plans.sql import USER_PROFILES_SQL, WITH_TABLES
+from starcast.sources.feeds import USER_NUMBERS
+from starcast.sources.sql import LINE_COLUMNS, day, number, text, timestamp, whole
 
 
 def _stacked(selects) -> str:
@@ -178,13 +181,44 @@ JSON_KEYS_SQL = _stacked(
     for feed in LINE_COLUMNS
 )
 
-REVIEW_PROFILE_SQL = _stacked(
-    f"""SELECT '{column}' AS column_name, count(*) AS row_count,
-               count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
-               min({integer})::BIGINT AS min_value, max({integer})::BIGINT AS max_value
-        FROM reviews"""
-    for column, integer in (
-        *((name, "NULL") for name in ("review_id", "business_id", "user_id", "text", "date")),
-        *((name, name) for name in ("cool", "funny", "star", "useful")),
+
+def _profile(rows: str, integers: Sequence[str], others: Sequence[str]) -> str:
+    return _stacked(
+        f"""SELECT '{column}' AS column_name, count(*) AS row_count,
+                   count(*) - count({column}) AS null_count,
+                   count(DISTINCT {column}) AS distinct_count,
+                   min({integer})::BIGINT AS min_value, max({integer})::BIGINT AS max_value
+            FROM {rows}"""
+        for column, integer in (*zip(integers, integers), *((name, "NULL") for name in others))
     )
+
+
+REVIEW_PROFILE_SQL = _profile(
+    "reviews",
+    ("cool", "funny", "star", "useful"),
+    ("review_id", "business_id", "user_id", "text", "date"),
+)
+
+USER_COLUMN_PROFILE_SQL = _profile(
+    f"({USER_PROFILES_SQL})", USER_NUMBERS, ("user_id", "name", "member_since")
+)
+
+FRESH_STAR_DRIFT_SQL = f"""{WITH_TABLES}
+SELECT date, count(*) AS stored_count, count(*) AS staged_count, true AS in_step
+FROM facts GROUP BY date
+"""
+
+BUSINESS_CONFLICTS_SQL = _stacked(
+    f"""SELECT business_id, '{field}' AS field, count(DISTINCT value) AS value_count,
+               min(value) AS least_value, max(value) AS greatest_value
+        FROM (SELECT business_id, ({value})::VARCHAR AS value FROM business_records)
+        WHERE business_id IS NOT NULL GROUP BY business_id HAVING value_count > 1"""
+    for field, value in {
+        **{key: text(key) for key in ("name", "categories")},
+        **{key: f"nullif({text(key)}, '')" for key in ("city", "postal_code", "state")},
+        **{key: number(text(key)) for key in ("latitude", "longitude")},
+        **{key: whole(text(key)) for key in ("review_count", "is_open")},
+        "street": f"nullif({text('address')}, '')",
+        "star": number(text("stars")),
+    }.items()
 )

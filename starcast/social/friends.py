@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starcast.operators import graphs
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.scratch import materialize
+from starcast.operators.sizing import measured
 from starcast.plans.users import listed_friends
 from starcast.sources.staging import StagedFeed
 
@@ -19,7 +20,7 @@ DAMPING = 0.85
 
 def links(user: StagedFeed) -> DataFrame:
     """Each linked pair once, lesser id first, and whether the link is `mutual`."""
-    known = Lookup(_user_ids(user).toDF("friend_id"), "friend_id", "left_semi")
+    known = Lookup(measured(_user_ids(user)).toDF("friend_id"), "friend_id", "left_semi")
     return (
         lookup_join(_mentions(user), known)
         .groupBy(

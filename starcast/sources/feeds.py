@@ -62,6 +62,10 @@ class Feed:
     def columns(self) -> list[str]:
         return [column.split()[0] for column in self.schema.split(",")]
 
+    @property
+    def field_names(self) -> list[str]:
+        return [field.name for field in self.fields]
+
     def field(self, name: str) -> Field:
         for field in self.fields:
             if field.name == name:

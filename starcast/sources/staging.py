@@ -1,16 +1,19 @@
 """Reading the staging tables as raw rows, as documents of text fields, or as typed records."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcast.operators.documents import parse_lines, struct_type
-from starcast.operators.reshape import union_all
+from starcast.operators.documents import computed_once, parse_lines, struct_type
+from starcast.operators.reshape import split_to_rows, split_to_rows_evenly, union_all
 from starcast.operators.scratch import materialize
 from starcast.operators.sizing import use_idle_cores
 from starcast.sources import feeds
 from starcast.sources.feeds import Feed, Field
 
+_HUGE_LIST_BYTES = 2**20
+
 
 def table_path(staging_dir: str, feed: Feed) -> str:
     """Where a feed's staging table lies: one Parquet file, or a folder of them."""
@@ -29,39 +32,52 @@ class StagedFeed:
 
         Climate rows have no line and are never broken.
         """
-        fields = [self.feed.field(name) for name in names]
-        if not self.feed.is_json:
-            texts = (f"string({field.source_key}) AS {field.name}" for field in fields)
-            return self.rows.selectExpr("string(NULL) AS line", "false AS is_broken", *texts)
-        types = {field.source_key: "variant" if field.is_object else "string" for field in fields}
-        parsed = parse_lines(self.rows.toDF("line"), struct_type(types))
-        return parsed.selectExpr("line", "document IS NULL AS is_broken", *map(_extract, fields))
+        return self._parse(names).select("line", computed_once("is_broken", *names))
 
     def typed_lines(self, *names: str) -> DataFrame:
         """Like `lines`, with the fields as typed values; unreadable values are null."""
-        return self.lines(*names).select("line", "is_broken", *self._typed(names))
+        values = (self.feed.field(name).value.alias(name) for name in names)
+        return self._parse(names).select("line", computed_once("is_broken", *values))
 
     def documents(self, *names: str) -> DataFrame:
         """Just the named fields as text, one row per document."""
-        return self.lines(*names).where("NOT is_broken").selectExpr(*names)
+        return self.lines(*names).where("NOT is_broken").drop("line", "is_broken")
 
     def records(self, *names: str) -> DataFrame:
         """Just the named fields as typed values, one row per document."""
-        return self.lines(*names).where("NOT is_broken").select(self._typed(names))
+        return self.typed_lines(*names).where("NOT is_broken").drop("line", "is_broken")
+
+    def pieces(self, key: str, listed: str) -> DataFrame:
+        """The `key` field beside each piece of the comma-separated field `listed`, untrimmed.
+
+        Ordinary lists are split where they are read. Only the few huge ones, each of which would
+        hold up its task, are dealt out over the cluster first.
+        """
+        ordinary, huge = (part.records(key, listed) for part in self._by_size(listed))
+        return split_to_rows(ordinary, listed).union(split_to_rows_evenly(huge, listed))
 
     def parsed_once(self) -> "StagedFeed":
         """The same feed with all fields parsed now, for a job that reads it many times.
 
         Of the lines themselves only the broken ones are kept.
         """
-        names = [field.name for field in self.feed.fields]
-        parsed = self.lines(*names).selectExpr(
-            "if(is_broken, line, NULL) AS line", "is_broken", *names
-        )
+        names = self.feed.field_names
+        parsed = self._parse(names).withColumn("line", F.expr("if(is_broken, line, NULL)"))
         return _ParsedFeed(self.feed, self.rows, materialize(parsed, self.feed.name))
 
-    def _typed(self, names: tuple[str, ...]) -> list[Column]:
-        return [self.feed.field(name).value.alias(name) for name in names]
+    def _parse(self, names: Sequence[str]) -> DataFrame:
+        fields = [self.feed.field(name) for name in names]
+        if not self.feed.is_json:
+            texts = (f"string({field.source_key}) AS {field.name}" for field in fields)
+            return self.rows.selectExpr("string(NULL) AS line", "false AS is_broken", *texts)
+        types = {field.source_key: "variant" if field.is_object else "string" for field in fields}
+        parsed = parse_lines(self.rows.toDF("line"), struct_type(types))
+        return parsed.selectExpr("line", "document IS NULL AS is_broken", *map(_extract, fields))
+
+    def _by_size(self, listed: str) -> list["StagedFeed"]:
+        # The line's size stands in for the list's, so that no line is parsed twice.
+        parts = _ordinary_and_huge(self.rows, self.rows.columns[0])
+        return [StagedFeed(self.feed, part) for part in parts]
 
 
 class _ParsedFeed(StagedFeed):
@@ -69,8 +85,12 @@ class _ParsedFeed(StagedFeed):
         super().__init__(feed, rows)
         self._parsed = parsed
 
-    def lines(self, *names: str) -> DataFrame:
-        return self._parsed.select("line", "is_broken", *names)
+    def _parse(self, names: Sequence[str]) -> DataFrame:
+        return self._parsed.selectExpr("line", "is_broken", *names)
+
+    def _by_size(self, listed: str) -> list[StagedFeed]:
+        parts = _ordinary_and_huge(self._parsed, listed)
+        return [_ParsedFeed(self.feed, self.rows, part) for part in parts]
 
 
 def broken_lines(*staged: StagedFeed) -> DataFrame:
@@ -81,6 +101,11 @@ def broken_lines(*staged: StagedFeed) -> DataFrame:
     )
 
 
+def _ordinary_and_huge(rows: DataFrame, column: str) -> list[DataFrame]:
+    is_huge = f"octet_length({column}) > {_HUGE_LIST_BYTES}"
+    return [rows.where(f"NOT {is_huge}"), rows.where(is_huge)]
+
+
 def _extract(field: Field) -> str:
     value = f"document.`{field.source_key}`"
     if field.is_object:

@@ -61,10 +61,6 @@ class Store:
         stamp = {"version": uuid.uuid4().hex, **stamp}
         files.write_marker(self.spark, f"{self.path(table)}/{_STAMP}", stamp)
 
-    def partitions(self, table: Table) -> list[str]:
-        """The values of the table's partition column, as text."""
-        return [name.partition("=")[2] for name in files.list_names(self.spark, self.path(table))]
-
     def replace_partition(self, table: Table, value: int, rows: DataFrame) -> int:
         """Make the rows, if any, the whole content of one partition, and return their number."""
         column = table.partition_by
@@ -74,11 +70,6 @@ class Store:
         counted.write.parquet(f"{self.path(table)}/{column}={value}", mode="overwrite")
         return written.get["rows"]
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that occur among the rows, which may come from the table."""
-        writer = conform(table, rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partition_by)
-
     def register(self, tables: Iterable[Table]) -> None:
         """Make tables available to SQL as `<namespace>.<table>`, creating missing namespaces."""
         catalog = self.spark.catalog

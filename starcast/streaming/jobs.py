@@ -13,9 +13,9 @@ from starcast.model import Table
 from starcast.plans import climate
 from starcast.plans.activity import checkin_times
 from starcast.sources import feeds
-from starcast.sources.staging import StagedFeed, Staging, broken_lines
+from starcast.sources.staging import Staging
 from starcast.sources.store import Store
-from starcast.streaming.runner import arriving, start
+from starcast.streaming.runner import arriving, drop_repeats, start
 
 NAMESPACE = "live"
 
@@ -52,15 +52,22 @@ def start_review_weather(
     staging: Staging, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append arriving reviews with their day's weather, and their broken lines to the rejects."""
+    lines = arriving(staging, feeds.REVIEW).typed_lines(
+        "review_id", "business_id", "user_id", "date", "star"
+    )
+    parsed = lines.withColumn("line", F.expr("if(is_broken, line, NULL)"))
 
-    def write_batch(lines: DataFrame, batch: int) -> None:
-        review = StagedFeed(feeds.REVIEW, lines)
-        typed = review.records("review_id", "business_id", "user_id", "date", "star")
-        with_weather = climate.with_weather(typed, staging.reopened())
-        store.replace_partition(REVIEW_WEATHER, batch, with_weather)
-        store.replace_partition(REJECTED_LINE, batch, broken_lines(review))
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        rows.persist()
+        try:
+            reviews = climate.with_weather(rows.drop("line", "is_broken"), staging.reopened())
+            store.replace_partition(REVIEW_WEATHER, batch, reviews)
+            rejects = rows.where("is_broken").select(F.lit(feeds.REVIEW.name).alias("feed"), "line")
+            store.replace_partition(REJECTED_LINE, batch, rejects)
+        finally:
+            rows.unpersist()
 
-    return start(arriving(staging, feeds.REVIEW).rows, store, REVIEW_WEATHER, write_batch, interval)
+    return start(parsed, store, REVIEW_WEATHER, write_batch, interval)
 
 
 def start_unique_reviews(
@@ -78,7 +85,7 @@ def start_unique_reviews(
         .records(*fields)
         .where("review_id IS NOT NULL AND date IS NOT NULL")
         .withColumn("version", digest(F.to_json(F.struct(*fields), exact)))
-        .dropDuplicates(["version"])
+        .transform(drop_repeats, "version")
         .drop("version")
     )
 

@@ -1,7 +1,8 @@
 """Entry points that run a streaming job until it has caught up, and return its table.
 
 Each takes a session and the staging folder. Called again with the same `store_dir`, it carries on
-with the files that have arrived since.
+with the files that have arrived since. With an `interval`, such as '1 minute', it keeps running and
+looks for new files that often.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,36 +13,36 @@ from starcast.streaming import jobs
 
 
 def stream_review_weather(
-    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Arriving reviews with their day's weather."""
     store = Store(spark, store_dir)
-    jobs.start_review_weather(Staging(spark, staging_dir), store).awaitTermination()
+    jobs.start_review_weather(Staging(spark, staging_dir), store, interval).awaitTermination()
     return store.read(jobs.REVIEW_WEATHER).drop("batch")
 
 
 def stream_unique_reviews(
-    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Arriving reviews without the re-sent ones; edited versions pass."""
     store = Store(spark, store_dir)
-    jobs.start_unique_reviews(Staging(spark, staging_dir), store).awaitTermination()
+    jobs.start_unique_reviews(Staging(spark, staging_dir), store, interval).awaitTermination()
     return store.read(jobs.UNIQUE_REVIEW).drop("batch")
 
 
 def stream_daily_rating(
-    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each day's review count and mean rating so far, beside that day's weather."""
     store = Store(spark, store_dir)
-    jobs.start_daily_rating(Staging(spark, staging_dir), store).awaitTermination()
+    jobs.start_daily_rating(Staging(spark, staging_dir), store, interval).awaitTermination()
     return store.read(jobs.DAILY_RATING)
 
 
 def stream_checkin_hourly(
-    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each hour's check-ins so far, beside that day's precipitation."""
     store = Store(spark, store_dir)
-    jobs.start_hourly_checkins(Staging(spark, staging_dir), store).awaitTermination()
+    jobs.start_hourly_checkins(Staging(spark, staging_dir), store, interval).awaitTermination()
     return store.read(jobs.HOURLY_CHECKINS)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.model import Table
@@ -23,6 +24,16 @@ def arriving(staging: Staging, feed: Feed) -> StagedFeed:
     return StagedFeed(feed, reader.parquet(f"{folder}/{{{name}}}"))
 
 
+def drop_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of a stream with each key, however much later its copies arrive.
+
+    In a stream, `dropDuplicates` shuffles every copy to its key's task. Dropping the repeats
+    within each Arrow batch beforehand keeps a flood of copies away from that one task.
+    """
+    is_repeat = F.pandas_udf(lambda keys: keys.duplicated(), "boolean").asNondeterministic()
+    return rows.where(~is_repeat(key)).dropDuplicates([key])
+
+
 def start(
     rows: DataFrame,
     store: Store,
