@@ -137,7 +137,7 @@ REVIEW = [
     _review("edited", "2020-06-06 09:00:00", 3, text="Written on a day without weather."),
     _review("edited", "2020-06-01 09:00:00", 3, business_id="nowhere", text=None),
     _review("tied", "2021-01-03 09:00:00", 3, text="é", user_id="u2"),
-    _review("tied", "2021-01-03 09:00:00", 3, text="\U0001f327 rainy \n", user_id="u2"),
+    _review("tied", "2021-01-03 09:00:00", 3, text="\U0001f327 rainy\u2028\n", user_id="u2"),
     _review("multiplied", "2020-06-04 23:59:59", 2, business_id="b2", user_id="u2", text=""),
     _review("no star", "2020-06-05 00:00:00", "n/a", useful=None, funny=-1, user_id=None),
     _review("ten stars", "2020-06-07 12:00:00", 10, business_id="b3", user_id=""),

@@ -1,6 +1,9 @@
 import pytest
 
+from starcast.plans.refresh import refresh_all
 from starcast.session import build_session
+from starcast.sources.staging import Staging
+from starcast.sources.store import Store
 from tests import awkward_data
 from tests.support import sample_data, write_staging
 
@@ -10,6 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -42,3 +46,16 @@ def sample_dir() -> str:
 def staging_dir(request) -> str:
     """Each kind of staging folder in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def awkward_store(spark, awkward_dir, tmp_path_factory) -> Store:
+    """All tables, built once from the awkward feeds. Tests only read it."""
+    built = Store(spark, str(tmp_path_factory.mktemp("awkward-store")))
+    refresh_all(Staging(spark, awkward_dir), built)
+    return built

@@ -1,10 +1,11 @@
 """Helpers shared by the tests: writing small staging folders and comparing results."""
 
+import io
 import json
 import os
 import uuid
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,9 +13,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from starcast.operators.reshape import literal_rows
+from starcast.operators.sizing import BROADCAST_LIMIT
 from starcast.sources import feeds
 from starcast.sources.staging import table_path
 
+NOTHING_IS_SMALL = {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -31,6 +36,20 @@ def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def table_of(spark, schema: str, rows):
+    """A DataFrame of the given tuples."""
+    names = [column.split()[0] for column in schema.split(",")]
+    return literal_rows(spark, [dict(zip(names, row)) for row in rows], schema)
+
+
+def weather_on(*days: int) -> dict[str, list[tuple]]:
+    """Both climate feeds, with one row for each day given as yyyymmdd."""
+    return {
+        "temperature": [(day, 10.0, 20.0, 11.0, 21.0) for day in days],
+        "precipitation": [(str(day), "3", "2") for day in days],
+    }
+
+
 def write_staging(folder, **rows_by_feed) -> str:
     """Make a staging folder; feeds that are not named are empty."""
     for feed in feeds.ALL_FEEDS:
@@ -48,7 +67,9 @@ def add_staging_file(folder, feed, rows) -> None:
     table = Path(table_path(str(folder), feed))
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), table / f"{uuid.uuid4().hex}.parquet")
+    # Written under a hidden name first, because a running stream may be watching the folder.
+    pq.write_table(pa.Table.from_pylist(records, schema), table / ".draft")
+    (table / ".draft").rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def run_sql(sql: str, staging_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
@@ -90,6 +111,13 @@ def bag(rows, *columns: str) -> Counter:
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def plan_of(rows) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark, values: dict):
     """Change session settings for the length of a block."""

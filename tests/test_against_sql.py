@@ -2,98 +2,11 @@
 
 import pytest
 
-from starcast.learning import queries as learning
-from starcast.learning import sql as learning_sql
-from starcast.olap import queries as olap
-from starcast.olap import sql as olap_sql
 from starcast.plans import queries as loads
 from starcast.plans import sql as loads_sql
-from starcast.quality import queries as quality
-from starcast.quality import sql as quality_sql
-from starcast.social import queries as social
-from starcast.social import sql as social_sql
-from starcast.streaming import queries as streaming
-from starcast.streaming import sql as streaming_sql
+from tests.statements import FULLY_STATED, NUMBERED_IN_ANY_ORDER
 from tests.support import assert_matches_sql, assert_numbered
 
-FULLY_STATED = {
-    loads.load_precipitation: loads_sql.PRECIPITATION_SQL,
-    loads.load_temperature: loads_sql.TEMPERATURE_SQL,
-    loads.load_business: loads_sql.BUSINESSES_SQL,
-    loads.load_user: loads_sql.USER_PROFILES_SQL,
-    loads.dim_business: loads_sql.BUSINESS_DIMENSION_SQL,
-    loads.dim_date: loads_sql.DATE_DIMENSION_SQL,
-    loads.dim_review: loads_sql.REVIEW_DIMENSION_SQL,
-    loads.dim_atmospheric_condition: loads_sql.WEATHER_DIMENSION_SQL,
-    loads.fact_rating_semi: loads_sql.UNMULTIPLIED_FACTS_SQL,
-    loads.surrogate_key_checkins: loads_sql.NUMBERED_CHECKINS_SQL,
-    loads.attr_default_false: loads_sql.FLAGS_WITH_DEFAULTS_SQL,
-    loads.flatten_business_attributes: loads_sql.ATTRIBUTE_ROWS_SQL,
-    loads.strict_load_gate: loads_sql.FEED_VERDICTS_SQL,
-    loads.ods_full_load: loads_sql.OPERATIONAL_ROW_COUNTS_SQL,
-    loads.warehouse_full_build: loads_sql.STAR_ROW_COUNTS_SQL,
-    loads.end_to_end_refresh: loads_sql.YEARLY_BUSINESS_SUMMARY_SQL,
-    quality.validate_warehouse: quality_sql.STAR_CHECKS_SQL,
-    quality.audit_row_counts: quality_sql.FLOW_COUNTS_SQL,
-    quality.audit_weather_gaps: quality_sql.WEATHER_GAPS_SQL,
-    quality.audit_fact_fanout: quality_sql.FACT_FANOUT_SQL,
-    quality.audit_business_totals: quality_sql.BUSINESS_TOTALS_SQL,
-    quality.audit_pk_duplicates: quality_sql.DUPLICATE_KEYS_SQL,
-    quality.audit_fk_orphans: quality_sql.ORPHAN_COUNTS_SQL,
-    quality.audit_coercion_loss: quality_sql.COERCION_LOSSES_SQL,
-    quality.audit_value_ranges: quality_sql.RANGE_VIOLATIONS_SQL,
-    quality.quarantine_reviews: quality_sql.QUARANTINED_REVIEWS_SQL,
-    quality.profile_json_keys: quality_sql.JSON_KEYS_SQL,
-    quality.profile_review_table: quality_sql.REVIEW_PROFILE_SQL,
-    olap.report_business: olap_sql.BUSINESS_REPORT_SQL,
-    olap.olap_adhoc_query: olap_sql.QUARTERLY_ROLLUP_SQL,
-    olap.olap_rating_by_weather: olap_sql.RATING_BY_WEATHER_SQL,
-    olap.olap_drilldown_date: olap_sql.DATE_DRILLDOWN_SQL,
-    olap.olap_cube: olap_sql.RATING_CUBE_SQL,
-    olap.olap_slice: olap_sql.HEAVY_PRECIPITATION_SLICE_SQL,
-    olap.olap_dice: olap_sql.SUMMER_DICE_SQL,
-    olap.olap_stars_by_temperature_anomaly: olap_sql.STARS_BY_ANOMALY_SQL,
-    olap.olap_weather_correlation: olap_sql.YEARLY_CORRELATIONS_SQL,
-    olap.olap_wet_spell_rating: olap_sql.WET_SPELL_RATINGS_SQL,
-    olap.olap_rating_trend: olap_sql.RATING_TREND_SQL,
-    olap.olap_business_rain_effect: olap_sql.RAIN_EFFECT_SQL,
-    olap.olap_top_businesses_by_weather: olap_sql.BEST_RATED_SQL,
-    olap.olap_drilldown_place: olap_sql.RATINGS_BY_PLACE_SQL,
-    olap.olap_category_weather: olap_sql.RATINGS_BY_CATEGORY_SQL,
-    olap.olap_outdoor_seating_weather: olap_sql.RATINGS_BY_SEATING_SQL,
-    olap.olap_covid_offer_rating: olap_sql.RATINGS_BY_DELIVERY_SQL,
-    olap.olap_elite_weather: olap_sql.ELITE_RATINGS_SQL,
-    olap.olap_user_weather_shift: olap_sql.SHIFT_FROM_USUAL_SQL,
-    olap.olap_weather_mentions: olap_sql.RATINGS_BY_MENTION_SQL,
-    olap.olap_checkins_by_weather: olap_sql.CHECKINS_BY_WEEKDAY_SQL,
-    olap.olap_checkins_opening_hours: olap_sql.CHECKINS_WITHIN_HOURS_SQL,
-    olap.olap_business_month_activity: olap_sql.MONTHLY_ACTIVITY_SQL,
-    olap.approx_review_length_quantiles: olap_sql.TEXT_LENGTH_QUANTILES_SQL,
-    olap.approx_busiest_businesses: olap_sql.BUSIEST_BUSINESSES_SQL,
-    streaming.stream_review_weather: streaming_sql.REVIEW_WEATHER_SQL,
-    streaming.stream_unique_reviews: streaming_sql.UNIQUE_REVIEWS_SQL,
-    streaming.stream_daily_rating: streaming_sql.DAILY_RATING_SQL,
-    streaming.stream_checkin_hourly: streaming_sql.HOURLY_CHECKINS_SQL,
-    social.friend_links: social_sql.LINKS_SQL,
-    social.friend_components: social_sql.CIRCLES_SQL,
-    social.friend_influence: social_sql.INFLUENCE_SQL,
-    learning.rating_effects: learning_sql.RATING_EFFECTS_SQL,
-}
-
-NUMBERED_IN_ANY_ORDER = {
-    loads.load_address: loads_sql.ADDRESSES_SQL,
-    loads.load_category: loads_sql.CATEGORIES_SQL,
-    loads.load_ambience_attribute: loads_sql.AMBIENCE_FLAGS_SQL,
-    loads.load_good_for_meal_attribute: loads_sql.MEAL_FLAGS_SQL,
-    loads.load_business_parking_attribute: loads_sql.PARKING_FLAGS_SQL,
-    loads.load_other_attribute: loads_sql.SCALAR_ATTRIBUTES_SQL,
-    loads.load_open_and_close_time: loads_sql.OPENING_HOURS_SQL,
-    loads.load_covid: loads_sql.PANDEMIC_OFFERS_SQL,
-    loads.load_user_elite: loads_sql.ELITE_YEARS_SQL,
-    loads.load_user_friend: loads_sql.LISTED_FRIENDS_SQL,
-    loads.load_tip: loads_sql.TIPS_SQL,
-}
-
 
 @pytest.mark.parametrize("query", FULLY_STATED)
 def test_result_equals_sql(spark, staging_dir, query):
