@@ -14,17 +14,18 @@ from starcast.functions.text import digest
 from starcast.incremental import NAMESPACE
 from starcast.incremental.ledger import Ledger
 from starcast.model import Table
-from starcast.operators.joins import Lookup, lookup_join
+from starcast.operators.documents import parse_lines
 from starcast.operators.scratch import materialize_with_totals
-from starcast.operators.sizing import measured
+from starcast.operators.sizing import broadcast_if_small, measured
 from starcast.sources.staging import StagedFeed
 from starcast.sources.store import Store
 
+# The line must be kept to break later ties. It holds the text, which is not stored a second time.
 REVIEW_VERSION = Table(
     NAMESPACE,
     "review_version",
     """review_id string, business_id string, user_id string, date timestamp_ntz, star bigint,
-       useful bigint, text string, line string, line_digest binary, step int""",
+       useful bigint, line string, line_digest binary, step int""",
     partition_by="step",
 )
 RETIRED_VERSION = Table(
@@ -33,7 +34,7 @@ RETIRED_VERSION = Table(
     "review_id string, step int, retired_in int",
     partition_by="retired_in",
 )
-_FIELDS = ("review_id", "business_id", "user_id", "date", "star", "useful", "text")
+_FIELDS = ("review_id", "business_id", "user_id", "date", "star", "useful")
 _LEDGER = "version_steps"
 
 
@@ -61,37 +62,35 @@ def merge_delivery(review: StagedFeed, store: Store) -> bool:
 
 def current_reviews(store: Store) -> DataFrame:
     """One row per review id, from its current version."""
-    return _current_versions(Ledger(store, _LEDGER)).select(*_FIELDS)
+    current = _current_versions(Ledger(store, _LEDGER))
+    return parse_lines(current, "struct<text: string>").select(*_FIELDS, "document.text")
 
 
 def _current_versions(ledger: Ledger) -> DataFrame:
-    retired = Lookup(ledger.read(RETIRED_VERSION), ["review_id", "step"], "left_anti")
-    return lookup_join(ledger.read(REVIEW_VERSION), retired, stored=True)
+    retired = broadcast_if_small(ledger.read(RETIRED_VERSION))
+    return ledger.read(REVIEW_VERSION).join(retired, ["review_id", "step"], "left_anti")
 
 
 def _latest_versions(review: StagedFeed) -> DataFrame:
-    """The delivery's latest version of each review. Only lines are shuffled, not texts as well."""
-    latest = (
-        review.typed_lines("review_id", "date")
-        .where("review_id IS NOT NULL")
-        .groupBy("review_id")
-        .agg(F.expr("max(struct(date, line)).line AS line"))
-    )
-    typed = StagedFeed(review.feed, latest.select("line")).typed_lines(*_FIELDS)
-    return typed.select(*_FIELDS, "line", digest(F.col("line")).alias("line_digest"))
+    """The delivery's latest version of each review. Copies combine before the shuffle."""
+    typed = review.typed_lines(*_FIELDS).where("review_id IS NOT NULL")
+    version = F.struct("date", "line", "business_id", "user_id", "star", "useful")
+    latest = typed.groupBy("review_id").agg(F.max(version).alias("version"))
+    return latest.select("review_id", "version.*").withColumn("line_digest", digest(F.col("line")))
 
 
 def _losing_versions(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """For each review on both sides, the `review_id` and `step` of the version that must go.
 
-    Dates and digests decide nearly all cases. Lines are read only to break a tie.
+    Each side holds a review once, so no key is hot. Dates and digests decide nearly all cases;
+    lines are read only to break a tie.
     """
     keys = ("review_id", "date", "line_digest", "step")
     offers = offered.select(*keys).toDF("review_id", "new_date", "new_digest", "new_step")
     is_tie = "new_date <=> date AND new_digest != line_digest"
     is_newer = "new_date > date OR (date IS NULL AND new_date IS NOT NULL)"
     matches, totals = materialize_with_totals(
-        lookup_join(stored.select(*keys), Lookup(offers, "review_id")),
+        stored.select(*keys).join(broadcast_if_small(offers), "review_id"),
         "matches",
         F.expr(f"collect_set(if({is_tie}, step, NULL)) AS tied_steps"),
     )
@@ -100,7 +99,7 @@ def _losing_versions(stored: DataFrame, offered: DataFrame) -> DataFrame:
     )
     if not totals["tied_steps"]:
         return by_date
+    tied = broadcast_if_small(measured(matches.where(is_tie).select("review_id")))
     rivals = stored.where(F.col("step").isin(totals["tied_steps"])).unionByName(offered)
-    tied = Lookup(measured(matches.where(is_tie).select("review_id")), "review_id", "left_semi")
-    by_line = lookup_join(rivals.select("review_id", "step", "line"), tied).groupBy("review_id")
-    return by_date.union(by_line.agg(F.min_by("step", "line")))
+    by_line = rivals.join(tied, "review_id").groupBy("review_id").agg(F.min_by("step", "line"))
+    return by_date.union(by_line)

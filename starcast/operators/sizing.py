@@ -1,6 +1,7 @@
 """Decisions that depend on how large a table is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.operators.scratch import materialize
 
@@ -25,6 +26,11 @@ def fits_broadcast(dimension: DataFrame) -> bool:
     return estimated_bytes(dimension) < int(limit)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """For a join without hot keys; `lookup_join` is for those that may have some."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def measured(dimension: DataFrame) -> DataFrame:
     """A dimension that is far smaller than its source, stored first if it looks too large.
 

@@ -86,7 +86,7 @@ def orphan_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
         .groupBy("link", "key")
         .agg(F.count("*").alias("row_count"))
         .withColumn("parent", parent_positions[F.col("link")])
-        .join(existing.distinct().withColumn("is_found", F.lit(True)), ["parent", "key"], "left")
+        .join(existing.distinct().withColumn("is_found", F.lit(True)), ["key", "parent"], "left")
         .withColumn("reference", F.lit(references)[F.col("link")])
     )
     is_orphan = "key IS NOT NULL AND is_found IS NULL"
