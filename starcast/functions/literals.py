@@ -1,15 +1,12 @@
-"""Constant collections that reach the JVM in one call, however many elements they have."""
+"""Constants that reach the JVM in one call, however many elements they have."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def integer_array(values: Sequence[int]) -> Column:
+def integer_array(values: Iterable[int]) -> Column:
+    """Like `F.lit(list(values))`, which would make a call and an expression per element."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
-
-
-def integer_map(values: Mapping[int, int]) -> Column:
-    return F.map_from_arrays(integer_array(list(values)), integer_array(list(values.values())))

@@ -7,7 +7,7 @@ Edits are scattered over all stored files, and rewriting those files would rewri
 merge therefore appends its versions and lists the rows that they retire; readers skip these.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starcast.functions.text import digest
@@ -50,9 +50,10 @@ def merge_delivery(review: StagedFeed, store: Store) -> bool:
     if ledger.steps:
         offered = store.read(REVIEW_VERSION).where(F.col("step") == step)
         losers = _losing_versions(_current_versions(ledger), offered)
-        matched_count = store.replace_partition(RETIRED_VERSION, step, losers)
-        retired = store.read(RETIRED_VERSION).where(F.col("retired_in") == step)
-        updated_count = retired.where("step < retired_in").count()
+        updates = Observation()
+        retired = losers.observe(updates, F.count_if(F.col("step") < step).alias("count"))
+        matched_count = store.replace_partition(RETIRED_VERSION, step, retired)
+        updated_count = updates.get["count"]
     inserted_count = offered_count - matched_count
     if not inserted_count and not updated_count:
         return False

@@ -1,10 +1,10 @@
 """An additive model of stars: the mean, plus effects of the business, the user and the weather."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weather import BANDS
-from starcast.operators.joins import LargeTable, Lookup
+from starcast.operators.joins import RepeatedLookup
 from starcast.operators.reshape import literal_rows, union_all
 from starcast.operators.scratch import materialize, materialize_with_totals
 
@@ -26,34 +26,30 @@ def fit_effects(
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
-    complete = reviews.selectExpr("business_id", "user_id", "band", "double(star)").dropna()
-    stored, totals = materialize_with_totals(
-        complete,
-        "stars",
-        F.expr("coalesce(avg(star), 0) AS mean"),
-        *(F.expr(f"count_if(band = '{band}') AS {band}") for band in BANDS),
-    )
-    stars = LargeTable(stored.withColumn("surplus", F.col("star") - totals["mean"]), stored=True)
-
-    band_effects = dict.fromkeys(BANDS, 0.0)
-    users = None
-    for _ in range(iterations):
-        businesses = _refit(stars, "business_id", users, band_effects, shrinkage)
-        businesses = materialize(businesses.drop(*BANDS), "business-effects")
-        users, unexplained = materialize_with_totals(
-            _refit(stars, "user_id", businesses, band_effects, shrinkage),
-            "user-effects",
-            *(F.expr(f"coalesce(sum({band}), 0) AS {band}") for band in BANDS),
-        )
-        band_effects = {
-            band: unexplained[band] / (totals[band] + shrinkage) if totals[band] else 0.0
-            for band in BANDS
-        }
+    stars, band_counts = _centred_stars(reviews)
+    band_effects = [0.0] * len(BANDS)
+    unexplained_totals = [F.expr(f"coalesce(sum({band}), 0) AS {band}") for band in BANDS]
+    rest = stars
+    with (
+        RepeatedLookup(stars, "business_id") as by_business,
+        RepeatedLookup(stars, "user_id") as by_user,
+    ):
+        for done in range(1, iterations + 1):
+            businesses = _refit(rest, "business_id", band_effects, shrinkage)
+            businesses = materialize(businesses.drop(*BANDS), "business-effects")
+            users = _refit(_without(by_business, businesses), "user_id", band_effects, shrinkage)
+            users, unexplained = materialize_with_totals(users, "user-effects", *unexplained_totals)
+            band_effects = [
+                unexplained[band] / (count + shrinkage) if count else 0.0
+                for band, count in band_counts.items()
+            ]
+            if done < iterations:
+                rest = _without(by_user, users)
 
     bands = [
-        {"kind": "band", "member": band, "review_count": totals[band], "effect": effect}
-        for band, effect in band_effects.items()
-        if totals[band]
+        {"kind": "band", "member": band, "review_count": count, "effect": effect}
+        for (band, count), effect in zip(band_counts.items(), band_effects)
+        if count
     ]
     schema = "kind string, member string, review_count bigint, effect double"
     members = (
@@ -63,30 +59,38 @@ def fit_effects(
     return union_all([*members, literal_rows(reviews.sparkSession, bands, schema)])
 
 
-def _refit(
-    stars: LargeTable,
-    key: str,
-    others: DataFrame | None,
-    band_effects: dict[str, float],
-    shrinkage: float,
-) -> DataFrame:
-    """New effects per `key`, given those of the other kind, which are keyed by their first column.
+def _centred_stars(reviews: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The complete reviews, stored, and their number per band.
+
+    Their `surplus` is the star minus the mean star, and their `band` its position in `BANDS`.
+    """
+    position = (F.array_position(F.lit(list(BANDS)), F.col("band")) - 1).cast("int")
+    stored, totals = materialize_with_totals(
+        reviews.select("business_id", "user_id", position.alias("band"), "star").dropna(),
+        "stars",
+        F.expr("coalesce(avg(star), 0) AS mean"),
+        *(F.expr(f"count_if(band = {index}) AS {band}") for index, band in enumerate(BANDS)),
+    )
+    centred = stored.withColumn("surplus", F.col("star") - totals["mean"]).drop("star")
+    return centred, {band: totals[band] for band in BANDS}
+
+
+def _without(stars: RepeatedLookup, effects: DataFrame) -> DataFrame:
+    """The stars with one kind of effect taken off their `surplus`."""
+    joined = stars.join(effects.drop("review_count", *BANDS))
+    return joined.selectExpr("business_id", "user_id", "band", "surplus - effect AS surplus")
+
+
+def _refit(rest: DataFrame, key: str, band_effects: list[float], shrinkage: float) -> DataFrame:
+    """New effects per `key`, from stars that are rid of the other kind's effects already.
 
     One more column per band holds what business and user effects leave unexplained in it.
     """
-    if others is None:
-        rest = stars.join().withColumnRenamed("surplus", "rest")
-    else:
-        other_key = others.columns[0]
-        joined = stars.join(Lookup(others.select(other_key, "effect"), other_key))
-        rest = joined.selectExpr(key, "band", "surplus - effect AS rest")
-    band_effect = " ".join(f"WHEN '{band}' THEN {each!r}D" for band, each in band_effects.items())
-    effect = f"sum(rest - CASE band {band_effect} END) / (count(*) + {shrinkage})"
-
-    def unexplained(band: str) -> Column:
-        in_band = f"band = '{band}'"
-        return F.expr(f"sum(if({in_band}, rest, 0)) - count_if({in_band}) * ({effect}) AS {band}")
-
-    return rest.groupBy(key).agg(
-        F.expr("count(*) AS review_count"), F.expr(f"{effect} AS effect"), *map(unexplained, BANDS)
+    band_effect = f"array({', '.join(f'{each!r}D' for each in band_effects)})[band]"
+    effect = f"sum(surplus - {band_effect}) / (count(*) + {shrinkage})"
+    unexplained = (
+        f"sum(if(band = {index}, surplus, 0)) - count_if(band = {index}) * ({effect}) AS {band}"
+        for index, band in enumerate(BANDS)
     )
+    aggregates = ("count(*) AS review_count", f"{effect} AS effect", *unexplained)
+    return rest.groupBy(key).agg(*map(F.expr, aggregates))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.concurrency import spark_jobs
-from starcast.operators.joins import LargeTable, Lookup, lookup_join
+from starcast.operators.joins import Lookup, RepeatedLookup, lookup_join
 from starcast.operators.scratch import materialize, materialize_with_totals
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -45,21 +45,16 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """`node`, `degree` and `score` of each node with edges; every score starts at 1."""
     arcs = _both_ways(edges)
-    outgoing = LargeTable(arcs, stored=True)
-    scores = arcs.groupBy("node").agg(F.count("*").alias("degree"), F.lit(1.0).alias("score"))
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
-        shares = Lookup(scores.selectExpr("node", "score / degree AS share"), "node")
-        # Each edge runs both ways, so the shares that reach a node also count its degree.
-        scores = (
-            outgoing.join(shares)
-            .groupBy(F.expr("neighbour AS node"))
-            .agg(
-                F.expr("count(*) AS degree"),
-                F.expr(f"1 - {damping:f} + {damping:f} * sum(share) AS score"),
-            )
-        )
+    degree = F.count("*").alias("degree")
+    score = (1 - damping + damping * F.sum("share")).alias("score")
+    scores = arcs.groupBy("node").agg(degree, F.lit(1.0).alias("score"))
+    with RepeatedLookup(arcs, "node") as outgoing:
+        for done in range(1, iterations + 1):
+            shares = outgoing.join(scores.selectExpr("node", "score / degree AS share"))
+            # Each edge runs both ways, so the shares that reach a node also count its degree.
+            scores = shares.groupBy(F.expr("neighbour AS node")).agg(degree, score)
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                scores = materialize(scores, "scores")
     return scores
 
 

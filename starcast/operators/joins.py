@@ -1,18 +1,31 @@
-"""Joins of a large table to its dimensions that stay balanced when a few keys dominate."""
+"""Joins of a large table to its dimensions that stay balanced when a few keys dominate.
+
+A dimension that passes the size check is broadcast, and the rows stay where they are. Any other is
+joined through a shuffle in which the rows of each hot key are spread over as many salts as its
+share calls for, and only that key's dimension rows are copied to them. A sample decides which keys
+are hot; it affects the balance, never the result.
+
+Spark's own skew handling does not replace this: it passes over a join whose dimension was just
+aggregated by the same key, as most of these are.
+"""
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.literals import integer_map
+from starcast.operators.reshape import literal_rows
 from starcast.operators.scratch import materialize
 from starcast.operators.sizing import fits_broadcast
 
-# The key sample is sized so that one shuffle partition's fair share is this many sampled rows.
-_SAMPLE_PER_PARTITION = 400
+# A salt takes at most a quarter of a shuffle partition's share, and is this many sampled rows.
+_SALTS_PER_PARTITION = 4
+_SAMPLE_PER_SALT = 100
+# This bounds the list of hot keys, which is collected and broadcast.
+_MOST_SALTS = 50_000
 
 
 @dataclass(frozen=True)
@@ -28,75 +41,107 @@ class Lookup:
             raise ValueError(f"a lookup cannot be a {self.how} join")
 
     @property
-    def keys(self) -> tuple[str, ...]:
-        return (self.on,) if isinstance(self.on, str) else tuple(self.on)
+    def keys(self) -> list[str]:
+        return [self.on] if isinstance(self.on, str) else list(self.on)
 
 
 def lookup_join(rows: DataFrame, *lookups: Lookup, stored: bool = False) -> DataFrame:
-    """Join the rows to each dimension in turn; see `LargeTable`."""
-    return LargeTable(rows, stored).join(*lookups)
-
-
-class LargeTable:
-    """The large side of lookup joins. Keep one around to join the same rows many times.
+    """Join the rows to each dimension in turn. All keys must be columns of the rows.
 
-    A dimension that passes the size check is broadcast, and the rows stay where they are. Any
-    other is joined through a shuffle in which the rows of each hot key are spread over as many
-    salts as its share calls for, and only that key's dimension rows are copied to them. A sample
-    decides which keys are hot; it affects the balance, never the result.
-
-    Sampling reads the rows again, so they are first written to a scratch table, unless `stored`
-    says that they come straight from a table already.
+    Sampling for a large dimension reads the rows again, so they are then written to a scratch
+    table first, unless `stored` says that they come straight from a table already.
+    """
+    small = [fits_broadcast(lookup.dimension) for lookup in lookups]
+    joined = rows
+    if not all(small):
+        rows = rows if stored else materialize(rows, "lookup")
+        joined = _with_seed(rows)
+    for lookup, is_small in zip(lookups, small):
+        if is_small:
+            joined = joined.join(F.broadcast(lookup.dimension), lookup.keys, lookup.how)
+        else:
+            salting = _Salting(rows, lookup.keys)
+            joined = salting.join(salting.spread(joined), lookup.dimension, lookup.how)
+    return joined.drop("_seed")
+
+
+class RepeatedLookup(AbstractContextManager):
+    """Inner joins of stored rows to one version of a dimension after another, as iterations need.
+
+    Versions differ in their values only, so the first one's size decides for all. If it is large,
+    the rows are shuffled and sorted once and stay cached until the `with` block ends. From then
+    on, each join shuffles only the dimension.
     """
 
-    def __init__(self, rows: DataFrame, stored: bool = False):
+    def __init__(self, rows: DataFrame, key: str):
         self._rows = rows
-        self._stored = stored
-        self._salt_counts: dict[tuple[str, ...], dict[int, int]] = {}
-
-    def join(self, *lookups: Lookup) -> DataFrame:
-        """Join to dimensions whose keys are all columns of the rows."""
-        small = [fits_broadcast(lookup.dimension) for lookup in lookups]
-        # A stream cannot be sampled; its trigger bounds what one task can receive.
-        salting = not all(small) and not self._rows.isStreaming
-        joined = self._with_salt_seed() if salting else self._rows
-        for lookup, is_small in zip(lookups, small):
-            if is_small:
-                joined = joined.join(F.broadcast(lookup.dimension), list(lookup.keys), lookup.how)
-            elif salting and self._hot_keys(lookup.keys):
-                joined = _salted_join(joined, lookup, self._hot_keys(lookup.keys))
-            else:
-                joined = joined.join(lookup.dimension, list(lookup.keys), lookup.how)
-        return joined.drop("_seed") if salting else joined
-
-    def _with_salt_seed(self) -> DataFrame:
-        if not self._stored:
-            self._rows, self._stored = materialize(self._rows, "lookup"), True
-        # A stored row's position tells equal rows apart and is the same when a task is retried.
-        return self._rows.withColumn("_seed", F.xxhash64(F.monotonically_increasing_id()))
-
-    def _hot_keys(self, keys: tuple[str, ...]) -> dict[int, int]:
-        if keys not in self._salt_counts:
-            self._salt_counts[keys] = _sample_salt_counts(self._rows, F.xxhash64(*keys))
-        return self._salt_counts[keys]
-
-
-def _sample_salt_counts(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """For each key above a quarter of a partition's share, the salts that cut it down to that.
-
-    So at most about four keys per shuffle partition are collected, whatever the table's size.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, partitions * _SAMPLE_PER_PARTITION / max(rows.count(), 1))
-    per_salt = _SAMPLE_PER_PARTITION // 4
-    hot = rows.sample(fraction, seed=0).groupBy(key_hash).count().where(f"count > {per_salt}")
-    return {hashed: math.ceil(sampled / per_salt) for hashed, sampled in hot.collect()}
-
-
-def _salted_join(rows: DataFrame, lookup: Lookup, salt_counts: dict[int, int]) -> DataFrame:
-    # Both sides hash the key in the rows' types: an int and an equal bigint hash differently.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in lookup.keys))
-    salts = F.coalesce(integer_map(salt_counts)[key_hash], F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod("_seed", salts))
-    copied = lookup.dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*lookup.keys, "_salt"], lookup.how).drop("_salt")
+        self._key = key
+        self._is_decided = False
+        self._salting: _Salting | None = None
+
+    def join(self, dimension: DataFrame) -> DataFrame:
+        if not self._is_decided and not fits_broadcast(dimension):
+            self._arrange_rows()
+        self._is_decided = True
+        if self._salting is None:
+            return self._rows.join(F.broadcast(dimension), self._key)
+        return self._salting.join(self._rows, dimension.hint("merge"), "inner")
+
+    def __exit__(self, *error) -> None:
+        if self._salting is not None:
+            self._rows.unpersist()
+
+    def _arrange_rows(self) -> None:
+        self._salting = _Salting(self._rows, [self._key])
+        spread = self._salting.spread(_with_seed(self._rows)).drop("_seed")
+        partitioned = spread.repartition(_shuffle_partitions(spread), *self._salting.keys)
+        self._rows = partitioned.sortWithinPartitions(self._salting.keys).persist()
+
+
+class _Salting:
+    """The hot keys of stored rows. If there are any, the join `keys` include a salt."""
+
+    def __init__(self, rows: DataFrame, keys: list[str]):
+        # Both sides hash the key in the rows' types: an int and an equal bigint hash differently.
+        self._hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        self._hot = self._sample_hot_keys(rows)
+        self.keys = keys if self._hot is None else [*keys, "_salt"]
+
+    def spread(self, seeded: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts."""
+        return self._salted(seeded, "pmod(_seed, _salts)")
+
+    def join(self, spread: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
+        """Join to the dimension, with each of its rows copied to all salts of its key."""
+        copied = self._salted(dimension, "explode(sequence(0, _salts - 1))")
+        return spread.join(copied, self.keys, how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: str) -> DataFrame:
+        if self._hot is None:
+            return side
+        return (
+            side.withColumn("_hash", self._hash)
+            .join(F.broadcast(self._hot), "_hash", "left")
+            .fillna({"_salts": 1})
+            .withColumn("_salt", F.expr(salt))
+            .drop("_hash", "_salts")
+        )
+
+    def _sample_hot_keys(self, rows: DataFrame) -> DataFrame | None:
+        salts = min(_shuffle_partitions(rows) * _SALTS_PER_PARTITION, _MOST_SALTS)
+        sample = rows.sample(min(1.0, salts * _SAMPLE_PER_SALT / max(rows.count(), 1)), seed=0)
+        frequent = sample.groupBy(self._hash).count().where(F.col("count") > _SAMPLE_PER_SALT)
+        hot = [
+            {"_hash": hashed, "_salts": math.ceil(sampled / _SAMPLE_PER_SALT)}
+            for hashed, sampled in frequent.collect()
+        ]
+        return literal_rows(rows.sparkSession, hot, "_hash bigint, _salts bigint") if hot else None
+
+
+def _with_seed(stored: DataFrame) -> DataFrame:
+    # A stored row's position tells equal rows apart and is the same when a task is retried.
+    return stored.withColumn("_seed", F.xxhash64(F.monotonically_increasing_id()))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -24,7 +24,7 @@ def number_rows(rows: DataFrame, name: str = "id", start: int = 1, step: int = 1
     partition = F.expr(f"int(shiftright(_place, {_ROW_BITS}))")
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
-    position = integer_array(list(offsets))[partition] + F.expr(f"_place % {2**_ROW_BITS}")
+    position = integer_array(offsets)[partition] + F.expr(f"_place % {2**_ROW_BITS}")
     return placed.select((position * step + start).alias(name), *rows.columns)
 
 

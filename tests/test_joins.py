@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import Lookup, lookup_join
+from starcast.operators.joins import Lookup, RepeatedLookup, lookup_join
 from starcast.operators.sizing import BROADCAST_LIMIT, fits_broadcast, measured
 from tests.support import NOTHING_IS_SMALL, bag, plan_of, settings
 
@@ -40,7 +40,19 @@ def test_only_a_dimension_within_the_limit_is_broadcast(spark, rows, dimension):
     lookup = Lookup(dimension.drop("part"), "key")
     assert "hashpartitioning" not in plan_of(lookup_join(rows, lookup))
     with settings(spark, NOTHING_IS_SMALL):
-        assert "Broadcast" not in plan_of(lookup_join(rows, lookup))
+        assert "SortMergeJoin Inner" in plan_of(lookup_join(rows, lookup))
+        assert "Broadcast" not in plan_of(lookup_join(spark.range(ROWS).toDF("key"), lookup))
+
+
+def test_repeated_lookups_shuffle_the_rows_once_and_release_them(spark, rows, dimension):
+    dimensions = [dimension.where(F.col("part") == part).select("key", "id") for part in (0, 1)]
+    with settings(spark, NOTHING_IS_SMALL), RepeatedLookup(rows, "key") as lookup:
+        for each in dimensions:
+            joined = lookup.join(each)
+            assert bag(joined) == bag(rows.join(each, "key"))
+            executed = plan_of(joined)
+            assert "Exchange" not in executed[: executed.index("InMemoryTableScan")]
+    assert "InMemoryTableScan" not in plan_of(joined.select("*"))
 
 
 def test_hot_and_null_keys_are_spread_over_the_tasks(spark, rows, dimension):

@@ -1,4 +1,6 @@
-"""The paths that only large tables take, forced onto small ones by forbidding all broadcasts."""
+"""The paths that only large tables take, forced onto small ones: no dimension is broadcast."""
+
+import re
 
 import pytest
 
@@ -44,8 +46,11 @@ def skewed_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("query", JOINING)
-def test_results_are_the_same_without_any_broadcast(spark, skewed_dir, query):
+def test_results_are_the_same_when_no_dimension_is_broadcast(spark, skewed_dir, query):
     with settings(spark, NOTHING_IS_SMALL):
         result = query(spark, skewed_dir)
         assert_matches_sql(result, FULLY_STATED[query], skewed_dir)
-    assert "Broadcast" not in plan_of(result) and "Cartesian" not in plan_of(result)
+    plan = plan_of(result)
+    broadcast_columns = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)
+    assert set(broadcast_columns) <= {"_hash"}, "only the bounded list of hot keys may be broadcast"
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
