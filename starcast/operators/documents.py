@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
     # A busy business's check-in list is one string, and must not be refused for its length.
     "maxStringLen": str(2**31 - 1),
 }
@@ -16,15 +17,18 @@ _STRICT_JSON = {
 def parse_lines(lines: DataFrame, document_type: str) -> DataFrame:
     """Give each `line` its `document`, a struct or map of the given type; null for a broken line.
 
-    A line is a document only if it is exactly one JSON object. `from_json` alone would overlook
-    whatever follows the first value, so the line is parsed as the first element of an array whose
-    last element is known. Select from the result with `computed_once` before filtering it.
+    A line is a document only if it is exactly one JSON object. A field that cannot be read as its
+    type is null. Select from the result with `computed_once` before filtering it.
     """
-    elements = F.from_json(
-        F.expr("concat('[', line, ',null]')"), f"array<{document_type}>", _STRICT_JSON
+    is_alone = F.expr("size(parsed.elements) = 2 AND parsed.elements[1] IS NULL")
+    # Spark salvages the other fields both after a value of the wrong type and after bad syntax
+    # inside a value. Reading the few faulty lines again, with no fields, tells the two apart.
+    is_sound = F.isnull("parsed.fault") | F.isnull(_parse_as_element("struct<>")["fault"])
+    return (
+        lines.withColumn("parsed", _parse_as_element(document_type))
+        .withColumn("document", F.when(is_alone & is_sound, F.expr("parsed.elements[0]")))
+        .drop("parsed")
     )
-    document = F.expr("if(size(document) = 2 AND document[1] IS NULL, document[0], NULL)")
-    return lines.withColumn("document", elements).withColumn("document", document)
 
 
 def computed_once(*columns: Column | str) -> Column:
@@ -39,3 +43,9 @@ def computed_once(*columns: Column | str) -> Column:
 def struct_type(types: Mapping[str, str]) -> str:
     """The document type that reads the given JSON keys as the given types and skips the rest."""
     return "struct<" + ", ".join(f"`{key}`: {type_}" for key, type_ in types.items()) + ">"
+
+
+def _parse_as_element(document_type: str) -> Column:
+    """Parse `line` as the first of two array elements; by itself, text after it would go unseen."""
+    wrapped = F.expr("""concat('{"elements":[', line, ',null]}')""")
+    return F.from_json(wrapped, f"elements array<{document_type}>, fault string", _STRICT_JSON)

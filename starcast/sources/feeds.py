@@ -33,6 +33,10 @@ class Field:
     def source_key(self) -> str:
         return self.key or self.name
 
+    @property
+    def raw_type(self) -> str:
+        return "map<string,string>" if self.is_object else "string"
+
     @cached_property
     def text(self) -> Column:
         """The field's text in a table of documents, null for the placeholder."""

@@ -10,7 +10,7 @@ from starcast.operators.reshape import split_to_rows, split_to_rows_evenly, unio
 from starcast.operators.scratch import materialize
 from starcast.operators.sizing import use_idle_cores
 from starcast.sources import feeds
-from starcast.sources.feeds import Feed, Field
+from starcast.sources.feeds import Feed
 
 _HUGE_LIST_BYTES = 2**20
 
@@ -70,9 +70,10 @@ class StagedFeed:
         if not self.feed.is_json:
             texts = (f"string({field.source_key}) AS {field.name}" for field in fields)
             return self.rows.selectExpr("string(NULL) AS line", "false AS is_broken", *texts)
-        types = {field.source_key: "variant" if field.is_object else "string" for field in fields}
+        types = {field.source_key: field.raw_type for field in fields}
         parsed = parse_lines(self.rows.toDF("line"), struct_type(types))
-        return parsed.selectExpr("line", "document IS NULL AS is_broken", *map(_extract, fields))
+        texts = (f"document.`{field.source_key}` AS {field.name}" for field in fields)
+        return parsed.selectExpr("line", "document IS NULL AS is_broken", *texts)
 
     def _by_size(self, listed: str) -> list["StagedFeed"]:
         # The line's size stands in for the list's, so that no line is parsed twice.
@@ -106,13 +107,6 @@ def _ordinary_and_huge(rows: DataFrame, column: str) -> list[DataFrame]:
     return [rows.where(f"NOT {is_huge}"), rows.where(is_huge)]
 
 
-def _extract(field: Field) -> str:
-    value = f"document.`{field.source_key}`"
-    if field.is_object:
-        value = f"try_cast({value} AS map<string,string>)"
-    return f"{value} AS {field.name}"
-
-
 class Staging:
     """The staging tables in a folder. `replaced` supplies some feeds in place of their tables."""
 

@@ -22,6 +22,39 @@ def test_only_exactly_one_json_object_is_a_document(spark, tmp_path):
     assert bag(tip.records("text")) == Counter([(None,), ("kept",)])
 
 
+@pytest.mark.parametrize("fields", [(), ("business_id", "name"), ("attributes", "hours")])
+def test_damaged_lines_are_judged_like_a_strict_parser_whichever_fields_are_read(
+    spark, tmp_path, fields
+):
+    def is_document(line: str) -> bool:
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    # A made-up document, cut or corrupted on purpose at every position.
+    line = json.dumps({"business_id": 'é"', "attributes": {"a": "\\"}, "hours": [1], "name": "é"})
+    damaged = {
+        line[:at] + noise + rest
+        for at in range(len(line))
+        for noise in ("", *'{}[]",:\\\tx')
+        for rest in ("", line[at + 1 :])
+    }
+    business = Staging(spark, write_staging(tmp_path, business=list(damaged))).business
+    verdicts = {row.line: not row.is_broken for row in business.lines(*fields).collect()}
+    assert verdicts == {line: is_document(line) for line in damaged}
+
+
+def test_only_a_json_object_is_read_as_one_and_its_values_keep_their_text(spark, tmp_path):
+    stated = [{"a": 2.0, "b": None, "c": {"z": 1, "y": True}}, '{"a": "1"}', "None", [{"a": 1}], 3]
+    lines = [{"attributes": each, "name": str(number)} for number, each in enumerate(stated)]
+    business = Staging(spark, write_staging(tmp_path, business=lines)).business
+    assert dict(business.records("name", "attributes").collect()) == {
+        "0": {"a": "2.0", "b": None, "c": '{"z":1,"y":true}'},
+        **dict.fromkeys("1234"),
+    }
+
+
 def test_any_json_value_in_a_text_field_stands_for_its_text(spark, tmp_path):
     lines = [{"text": 12}, {"text": True}, {"text": {"a": [1]}}, {"text": "é\n"}, {"Text": "no"}]
     tip = Staging(spark, write_staging(tmp_path, tip=lines)).tip
@@ -32,7 +65,8 @@ def test_any_json_value_in_a_text_field_stands_for_its_text(spark, tmp_path):
 def test_filters_do_not_repeat_the_parse_or_the_readers(spark, sample_dir):
     reviews = Staging(spark, sample_dir).review.records("star", "date")
     plan = plan_of(reviews.where("star > 2 AND date IS NOT NULL"))
-    assert plan.count("from_json") == 1
+    assert plan.count("StructField(stars") == 1
+    assert plan.count("from_json") == plan_of(reviews).count("from_json")
     assert plan.count("RLIKE") == 2
 
 
