@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(options.show)
+        result.show(options.show, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -24,6 +24,7 @@ _SMOOTHING = 100.0
 _WEIGHT_UNIT = 0.001
 # One in this many training texts fits the curve; the others give the word weights.
 _CALIBRATION_SHARE = 5
+_NEWTON_STEPS = 25
 
 
 def predict_low_ratings(reviews: DataFrame, first_held_out: date) -> DataFrame:
@@ -82,7 +83,7 @@ def _fit_curve(scored: DataFrame) -> list[float]:
     scores, low, other = _class_counts(scored, F.round("score", 2))
     design = np.column_stack([np.ones_like(scores), scores])
     reviews, fit = low + other, np.zeros(2)
-    for _ in range(25):
+    for _ in range(_NEWTON_STEPS):
         chance = (1 + np.tanh(design @ fit / 2)) / 2
         gradient = design.T @ (low - reviews * chance) - fit
         curvature = (design.T * reviews * chance * (1 - chance)) @ design + np.eye(2)

@@ -8,7 +8,7 @@ from starcast.learning import demand, effects, low_ratings, regression
 from starcast.olap.visits import observed_days
 from starcast.plans.activity import checkin_times, reviews_with_weather
 from starcast.plans.climate import climate_days
-from starcast.plans.facts import rating_facts
+from starcast.plans.summary import anonymous_facts
 from starcast.sources.staging import Staging
 
 FIRST_HELD_OUT = date(2021, 1, 1)
@@ -26,7 +26,7 @@ def learn_weather_regression(
     spark: SparkSession, staging_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """How many stars a degree, a millimetre and a weekend are worth."""
-    return regression.weather_coefficients(rating_facts(Staging(spark, staging_dir), store_dir))
+    return regression.weather_coefficients(anonymous_facts(Staging(spark, staging_dir), store_dir))
 
 
 def learn_checkin_demand(

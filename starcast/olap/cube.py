@@ -78,6 +78,11 @@ def summarize(
     return grouped.agg(rolled_up, *aggregates).select("rolled_up", *by, *measures)
 
 
+def needs_ids(by: Sequence[str], measures: Sequence[str], where: str | None) -> bool:
+    """Whether a question may use one of the facts' ids, which the rating summary leaves out."""
+    return "business_count" in measures or "_id" in " ".join([*by, where or ""]).lower()
+
+
 def name_levels(rolled: DataFrame, hierarchy: Sequence[str]) -> DataFrame:
     """Replace a roll-up's `rolled_up` by `level`: the finest dimension left, or 'total'."""
     levels = F.lit([*reversed(hierarchy), "total"])

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from starcast.functions.weather import HEAVY_MILLIMETRES
 from starcast.olap import authors, estimates, reports, segments, visits, weather_effects
-from starcast.olap.cube import name_levels, summarize
+from starcast.olap.cube import name_levels, needs_ids, summarize
 from starcast.plans import activity, businesses, climate, users
 from starcast.plans.activity import reviews_with_weather
 from starcast.plans.facts import rating_facts, stored_facts
 from starcast.plans.loads import ALL_TABLES, STAR_TABLES
 from starcast.plans.refresh import stored_or_built
+from starcast.plans.summary import anonymous_facts, summarized_facts
 from starcast.sources.feeds import VOTES
 from starcast.sources.staging import Staging
 from starcast.sources.store import Store
@@ -47,10 +48,12 @@ def olap_adhoc_query(
 ) -> DataFrame:
     """The caller's own aggregation, drill-down, slice or dice of the star.
 
-    `starcast.olap.cube` lists the dimensions and measures, and explains the arguments.
+    `starcast.olap.cube` lists the dimensions and measures, and explains the arguments. Empty
+    `subtotals` mean none.
     """
     store = stored_or_built(spark, staging_dir, store_dir, STAR_TABLES)
-    return summarize(stored_facts(store), by, measures, where, subtotals)
+    facts = stored_facts(store) if needs_ids(by, measures, where) else summarized_facts(store)
+    return summarize(facts, by, measures, where, subtotals)
 
 
 def run_sql(spark: SparkSession, store_dir: str, statement: str) -> DataFrame:
@@ -67,7 +70,7 @@ def olap_rating_by_weather(
     spark: SparkSession, staging_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Ratings and votes by precipitation band and five-degree band of the day's maximum."""
-    facts = rating_facts(Staging(spark, staging_dir), store_dir, *VOTES)
+    facts = anonymous_facts(Staging(spark, staging_dir), store_dir, *VOTES)
     measures = ["fact_count", "avg_star", "useful_sum", "funny_sum", "cool_sum"]
     return summarize(facts, ["band", "temperature_band"], measures)
 
@@ -76,7 +79,7 @@ def olap_drilldown_date(
     spark: SparkSession, staging_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Ratings and weather in total and per year, month and day."""
-    facts = rating_facts(Staging(spark, staging_dir), store_dir)
+    facts = anonymous_facts(Staging(spark, staging_dir), store_dir)
     hierarchy = ["year", "month", "day"]
     measures = ["fact_count", "wet_count", "avg_star", "avg_temperature_max"]
     return name_levels(summarize(facts, hierarchy, measures, subtotals="rollup"), hierarchy)
@@ -129,7 +132,7 @@ def olap_stars_by_temperature_anomaly(
     spark: SparkSession, staging_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """A cross-table of stars against colder, usual and warmer days, per calendar month."""
-    facts = rating_facts(Staging(spark, staging_dir), store_dir)
+    facts = anonymous_facts(Staging(spark, staging_dir), store_dir)
     measures = ["star_1", "star_2", "star_3", "star_4", "star_5", "star_other"]
     return summarize(facts, ["month", "anomaly"], measures)
 
@@ -138,7 +141,8 @@ def olap_weather_correlation(
     spark: SparkSession, staging_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """How strongly stars move with temperature and precipitation in each year."""
-    return weather_effects.yearly_correlations(rating_facts(Staging(spark, staging_dir), store_dir))
+    facts = anonymous_facts(Staging(spark, staging_dir), store_dir)
+    return weather_effects.yearly_correlations(facts)
 
 
 def olap_wet_spell_rating(
@@ -147,7 +151,7 @@ def olap_wet_spell_rating(
     """Whether ratings sink as a run of wet days goes on."""
     staging = Staging(spark, staging_dir)
     conditions = climate.climate_days(staging).where(climate.HAS_WEATHER)
-    return weather_effects.wet_spell_ratings(rating_facts(staging, store_dir), conditions)
+    return weather_effects.wet_spell_ratings(anonymous_facts(staging, store_dir), conditions)
 
 
 def olap_weather_lag(
@@ -156,7 +160,7 @@ def olap_weather_lag(
     """Ratings by the precipitation some days before the review, when the visit may have been."""
     staging = Staging(spark, staging_dir)
     days = climate.precipitation_days(staging)
-    return weather_effects.lagged_ratings(rating_facts(staging, store_dir), days, max_lag)
+    return weather_effects.lagged_ratings(anonymous_facts(staging, store_dir), days, max_lag)
 
 
 def olap_rating_trend(

@@ -10,13 +10,13 @@ _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 # Spark gives a task at least this much of a file, which as compressed JSON takes a second to parse.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_WORTH_A_TASK = 2**19
+_BYTES_WORTH_A_TASK = 2**18
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's optimizer derives from the files under the rows.
 
-    It gives no credit for filters or aggregations, so it errs on the large side for both.
+    It counts bytes as stored, before decompression, and gives no credit for filters or groups.
     """
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -12,7 +12,7 @@ from starcast.model import Table
 from starcast.olap.reports import yearly_business_summary
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.keys import number_rows_in_order
-from starcast.plans import activity, businesses, climate, facts, gate, refresh
+from starcast.plans import activity, businesses, climate, facts, gate, refresh, summary
 from starcast.plans.loads import ALL_TABLES, LOAD_OF, OPERATIONAL_TABLES, STAR_TABLES
 from starcast.quality.constraints import row_counts
 from starcast.quality.validation import validate_tables
@@ -168,6 +168,15 @@ def fact_rating(spark: SparkSession, staging_dir: str, store_dir: str | None = N
     )
 
 
+def rating_summary(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Aggregate the stored star, so that questions about dates and weather need not scan it."""
+    store = refresh.stored_or_built(spark, staging_dir, store_dir, STAR_TABLES)
+    summary.write_summary(store)
+    return store.read(summary.RATING_SUMMARY)
+
+
 def fact_rating_semi(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Facts that repeated dimension keys cannot multiply: one per usable review document."""
     return facts.unmultiplied_facts(Staging(spark, staging_dir))
@@ -200,7 +209,7 @@ def strict_load_gate(
 
 
 def ods_full_load(spark: SparkSession, staging_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the operational layer, and count the rows of each of its tables."""
+    """Rebuild the 18 operational tables and the reject table, and count the former's rows."""
     store = Store(spark, store_dir)
     refresh.refresh_operational(Staging(spark, staging_dir), store)
     return row_counts(store.read_all(OPERATIONAL_TABLES))

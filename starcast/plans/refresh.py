@@ -112,4 +112,4 @@ def _unfinished(loads: Sequence[Load], store: Store, run_id: str) -> list[Load]:
 
 
 def _input_versions(load: Load, store: Store) -> dict[str, str | None]:
-    return {table.name: (store.stamp(table) or {}).get("version") for table in load.inputs}
+    return {table.name: store.version(table) for table in load.inputs}

@@ -214,6 +214,12 @@ SELECT business_id, review_id, cool, funny, star, useful, date, temperature_max,
 FROM facts
 """
 
+RATING_SUMMARY_SQL = f"""{WITH_TABLES}
+SELECT date, temperature_min, temperature_max, temperature_normal_min, temperature_normal_max,
+       precipitation, precipitation_normal, star, cool, funny, useful, count(*) AS copies
+FROM facts GROUP BY ALL
+"""
+
 UNMULTIPLIED_FACTS_SQL = f"{WITH_TABLES} SELECT * FROM unmultiplied_facts"
 
 

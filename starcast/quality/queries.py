@@ -1,7 +1,7 @@
 """Entry points for audits, validation and profiles: each takes a session and the staging folder.
 
 Those that check stored tables read them under `store_dir` and record their findings there. Without
-it they first build the tables from staging, in a scratch folder.
+it they first build the tables from staging, in a scratch folder. The others need only staging.
 """
 
 from pyspark.sql import DataFrame, SparkSession

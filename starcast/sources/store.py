@@ -25,8 +25,9 @@ class UnfinishedTable(RuntimeError):
 class Store:
     """Reads and writes declared tables under one folder; by default a scratch folder.
 
-    A table without partitions is always replaced whole and gets a stamp once its write has
-    finished. The stamp lies in the table's folder, so the next write voids it on starting.
+    A namespace is a subfolder, created with its first table. A table without partitions is always
+    replaced whole and gets a stamp once its write has finished. The stamp lies in the table's
+    folder, so the next write voids it on starting.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -40,6 +41,10 @@ class Store:
         """What the table's last write recorded, or None unless that write finished."""
         return files.read_marker(self.spark, f"{self.path(table)}/{_STAMP}")
 
+    def version(self, table: Table) -> str | None:
+        """A token that changes with every finished write of the table."""
+        return (self.stamp(table) or {}).get("version")
+
     def is_finished(self, table: Table) -> bool:
         return files.exists(self.spark, f"{self.path(table)}/{_STAMP}")
 
@@ -71,16 +76,22 @@ class Store:
         return written.get["rows"]
 
     def register(self, tables: Iterable[Table]) -> None:
-        """Make tables available to SQL as `<namespace>.<table>`, creating missing namespaces."""
+        """Make tables available to SQL as `<namespace>.<table>`, creating missing namespaces.
+
+        A name that the catalog already uses for another location is an error, not taken over.
+        """
         catalog = self.spark.catalog
         for table in tables:
             name = f"`{table.namespace}`.`{table.name}`"
             location = files.qualified(self.spark, self.path(table))
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.namespace}`")
-            if catalog.tableExists(name):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
-            else:
+            if not catalog.tableExists(name):
                 catalog.createTable(name, location, "parquet", StructType.fromDDL(table.schema))
+                continue
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+            known = (files.qualified(self.spark, row[1]) for row in details if row[0] == "Location")
+            if location not in known:
+                raise ValueError(f"the catalog already has a {table} that is not at {location}")
             catalog.refreshTable(name)
 
     def _no_rows(self, table: Table) -> DataFrame:

@@ -58,6 +58,7 @@ def start_review_weather(
     parsed = lines.withColumn("line", F.expr("if(is_broken, line, NULL)"))
 
     def write_batch(rows: DataFrame, batch: int) -> None:
+        # Cached rather than stored: scratch tables would pile up for as long as the stream runs.
         rows.persist()
         try:
             reviews = climate.with_weather(rows.drop("line", "is_broken"), staging.reopened())

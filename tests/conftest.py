@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from starcast.plans.refresh import refresh_all
@@ -5,13 +7,14 @@ from starcast.session import build_session
 from starcast.sources.staging import Staging
 from starcast.sources.store import Store
 from tests import awkward_data
-from tests.support import sample_data, write_staging
+from tests.support import STAGING_KINDS, sample_data, write_staging
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
@@ -42,7 +45,7 @@ def sample_dir() -> str:
     return sample_data("sf0.01")
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(params=STAGING_KINDS)
 def staging_dir(request) -> str:
     """Each kind of staging folder in turn."""
     return request.getfixturevalue(request.param)
@@ -59,3 +62,10 @@ def awkward_store(spark, awkward_dir, tmp_path_factory) -> Store:
     built = Store(spark, str(tmp_path_factory.mktemp("awkward-store")))
     refresh_all(Staging(spark, awkward_dir), built)
     return built
+
+
+@pytest.fixture
+def copy(awkward_store, store) -> Store:
+    """A copy of the awkward feeds' tables that a test may change."""
+    shutil.copytree(awkward_store.root, store.root)
+    return store

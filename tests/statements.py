@@ -23,6 +23,7 @@ FULLY_STATED = {
     loads.dim_review: loads_sql.REVIEW_DIMENSION_SQL,
     loads.dim_atmospheric_condition: loads_sql.WEATHER_DIMENSION_SQL,
     loads.fact_rating_semi: loads_sql.UNMULTIPLIED_FACTS_SQL,
+    loads.rating_summary: loads_sql.RATING_SUMMARY_SQL,
     loads.surrogate_key_checkins: loads_sql.NUMBERED_CHECKINS_SQL,
     loads.attr_default_false: loads_sql.FLAGS_WITH_DEFAULTS_SQL,
     loads.flatten_business_attributes: loads_sql.ATTRIBUTE_ROWS_SQL,

@@ -18,6 +18,7 @@ from starcast.operators.sizing import BROADCAST_LIMIT
 from starcast.sources import feeds
 from starcast.sources.staging import table_path
 
+STAGING_KINDS = ("sample_dir", "awkward_dir", "empty_dir")
 NOTHING_IS_SMALL = {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}

@@ -2,15 +2,22 @@
 
 import pytest
 
+from starcast.operators.concurrency import spark_jobs
 from starcast.plans import queries as loads
 from starcast.plans import sql as loads_sql
 from tests.statements import FULLY_STATED, NUMBERED_IN_ANY_ORDER
-from tests.support import assert_matches_sql, assert_numbered
+from tests.support import STAGING_KINDS, assert_matches_sql, assert_numbered
 
 
 @pytest.mark.parametrize("query", FULLY_STATED)
-def test_result_equals_sql(spark, staging_dir, query):
-    assert_matches_sql(query(spark, staging_dir), FULLY_STATED[query], staging_dir)
+def test_result_equals_sql_on_each_kind_of_data(spark, request, query):
+    def compare(staging_dir: str) -> None:
+        assert_matches_sql(query(spark, staging_dir), FULLY_STATED[query], staging_dir)
+
+    # Side by side, which also shows that jobs in one session do not disturb each other.
+    with spark_jobs(spark, len(STAGING_KINDS)) as start:
+        for kind in STAGING_KINDS:
+            start(compare, request.getfixturevalue(kind))
 
 
 @pytest.mark.parametrize("query", NUMBERED_IN_ANY_ORDER)

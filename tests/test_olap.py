@@ -9,7 +9,10 @@ import pytest
 from starcast.olap import estimates, queries, sql
 from starcast.olap.cube import summarize
 from starcast.plans.facts import stored_facts
+from starcast.plans.loads import STAR_TABLES
+from starcast.plans.refresh import build_tables
 from starcast.plans.sql import WITH_TABLES
+from starcast.plans.summary import write_summary
 from tests.statements import FULLY_STATED
 from tests.support import assert_matches_sql, bag, plan_of, run_sql
 
@@ -26,6 +29,37 @@ def test_a_stored_star_gives_the_same_answer(spark, awkward_dir, awkward_store,
     assert_matches_sql(result, FULLY_STATED[query], awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.olap_adhoc_query,
+        queries.olap_rating_by_weather,
+        queries.olap_drilldown_date,
+        queries.olap_stars_by_temperature_anomaly,
+        queries.olap_weather_correlation,
+        queries.olap_wet_spell_rating,
+        queries.olap_weather_lag,
+    ],
+)
+def test_the_summary_gives_the_same_answer_without_the_facts(spark, awkward_dir, copy, query):
+    write_summary(copy)
+    result = query(spark, awkward_dir, copy.root)
+    assert not any("fact_rating" in file for file in result.inputFiles())
+    assert_matches_sql(result, FULLY_STATED[query], awkward_dir)
+
+
+def test_the_summary_is_passed_over_when_it_is_too_coarse_or_stale(spark, empty_dir, copy):
+    def ask(measure: str, where: str | None = None) -> int:
+        question = ([], [measure], where, None)
+        return queries.olap_adhoc_query(spark, empty_dir, copy.root, *question).first()[0]
+
+    write_summary(copy)
+    assert ask("business_count") == 3
+    assert ask("fact_count", "BUSINESS_ID = 'b3'") == 2
+    build_tables(spark, empty_dir, copy.root, STAR_TABLES)
+    assert ask("fact_count") == 0
+
+
 def test_the_report_takes_any_business_and_filters_in_the_scan(spark, empty_dir, awkward_store):
     report = queries.report_business(spark, empty_dir, awkward_store.root, "b3")
     assert bag(report, "business_name", "star") == {(None, 10): 1, (None, 1): 1}
@@ -58,11 +92,13 @@ def test_a_malformed_question_is_refused(awkward_store, by, measures, subtotals,
         summarize(stored_facts(awkward_store), by, measures, subtotals=subtotals)
 
 
-def test_sql_sees_both_layers_by_name(spark, awkward_store):
+def test_sql_sees_both_layers_by_name_and_takes_no_name_over(spark, awkward_store, copy):
     statement = """SELECT count(*) FROM warehouse.fact_rating JOIN ods.business USING (business_id)
                    WHERE name = 'Two'"""
     for _ in range(2):
         assert queries.run_sql(spark, awkward_store.root, statement).first()[0] == 25
+    with pytest.raises(ValueError, match="already has"):
+        queries.run_sql(spark, copy.root, statement)
 
 
 def test_distinct_estimates_are_close_to_the_exact_counts(spark, staging_dir):

@@ -4,11 +4,12 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starcast.operators import keys, reshape
 from starcast.operators.concurrency import spark_jobs
-from starcast.operators.scratch import materialize
+from starcast.operators.scratch import materialize, materialize_with_totals
 from tests.support import assert_numbered, bag, settings, table_of
 
 
@@ -31,6 +32,21 @@ def test_numbers_stay_with_their_rows_when_read_again_in_other_splits(spark):
         assert bag(numbered.where("id > 0")) == first
 
 
+def test_tasks_that_fail_midway_leave_no_gap_and_are_counted_once(spark):
+    @F.udf("bigint")
+    def fails_at_first(value):
+        if value % 20_000 == 19_999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+        return value
+
+    rows = spark.range(40_000, numPartitions=2).select(fails_at_first("id").alias("value"))
+    numbered = keys.number_rows(rows)
+    assert_numbered(numbered, "id")
+    assert bag(numbered, "value") == Counter(zip(range(40_000)))
+    _, totals = materialize_with_totals(rows, "retried", F.count("value").alias("rows"))
+    assert totals == {"rows": 40_000}
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_ordered_numbering_is_a_global_sort_even_with_one_dominant_key(spark, partitions):
     names = ["same"] * 3000 + [None, "", "Z", "a", "\uffff", "\U0001f327"] * 50

@@ -1,6 +1,5 @@
 """The checks of stored tables must notice damage, not just pass a sound build."""
 
-import shutil
 from datetime import date
 
 import pytest
@@ -13,13 +12,6 @@ from starcast.sources.store import SchemaMismatch
 from tests.support import bag
 
 
-@pytest.fixture
-def copy(awkward_store, store):
-    """A copy of the awkward feeds' tables that a test may damage."""
-    shutil.copytree(awkward_store.root, store.root)
-    return store
-
-
 def test_a_sound_build_has_its_declared_columns(spark, awkward_dir, awkward_store):
     report = queries.schema_conformance(spark, awkward_dir, awkward_store.root)
     assert set(bag(report, "table_name", "position", "stored_name", "conforms")) == {
