@@ -48,8 +48,7 @@ def merge_delivery(review: StagedFeed, store: Store) -> bool:
     offered_count = store.replace_partition(REVIEW_VERSION, step, _latest_versions(review))
     matched_count = updated_count = 0
     if ledger.steps:
-        offered = store.read(REVIEW_VERSION).where(F.col("step") == step)
-        losers = _losing_versions(_current_versions(ledger), offered)
+        losers = _losing_versions(store.read(REVIEW_VERSION), _current_versions(ledger), step)
         updates = Observation()
         retired = losers.observe(updates, F.count_if(F.col("step") < step).alias("count"))
         matched_count = store.replace_partition(RETIRED_VERSION, step, retired)
@@ -80,18 +79,20 @@ def _latest_versions(review: StagedFeed) -> DataFrame:
     return latest.select("review_id", "version.*").withColumn("line_digest", digest(F.col("line")))
 
 
-def _losing_versions(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """For each review on both sides, the `review_id` and `step` of the version that must go.
+def _losing_versions(versions: DataFrame, current: DataFrame, new_step: int) -> DataFrame:
+    """For each current review that the new step offers too, the `step` whose version must go.
 
     Each side holds a review once, so no key is hot. Dates and digests decide nearly all cases;
     lines are read only to break a tie.
     """
-    keys = ("review_id", "date", "line_digest", "step")
-    offers = offered.select(*keys).toDF("review_id", "new_date", "new_digest", "new_step")
+    offers = versions.where(F.col("step") == new_step).selectExpr(
+        "review_id", "date AS new_date", "line_digest AS new_digest", "step AS new_step"
+    )
+    stored = current.select("review_id", "date", "line_digest", "step")
     is_tie = "new_date <=> date AND new_digest != line_digest"
     is_newer = "new_date > date OR (date IS NULL AND new_date IS NOT NULL)"
     matches, totals = materialize_with_totals(
-        stored.select(*keys).join(broadcast_if_small(offers), "review_id"),
+        stored.join(broadcast_if_small(measured(offers)), "review_id"),
         "matches",
         F.expr(f"collect_set(if({is_tie}, step, NULL)) AS tied_steps"),
     )
@@ -100,7 +101,11 @@ def _losing_versions(stored: DataFrame, offered: DataFrame) -> DataFrame:
     )
     if not totals["tied_steps"]:
         return by_date
-    tied = broadcast_if_small(measured(matches.where(is_tie).select("review_id")))
-    rivals = stored.where(F.col("step").isin(totals["tied_steps"])).unionByName(offered)
-    by_line = rivals.join(tied, "review_id").groupBy("review_id").agg(F.min_by("step", "line"))
+    rivals = matches.where(is_tie).selectExpr("review_id", "explode(array(step, new_step)) AS step")
+    by_line = (
+        versions.where(F.col("step").isin(*totals["tied_steps"], new_step))
+        .join(broadcast_if_small(measured(rivals)), ["review_id", "step"], "left_semi")
+        .groupBy("review_id")
+        .agg(F.min_by("step", "line"))
+    )
     return by_date.union(by_line)
