@@ -1,9 +1,11 @@
 """Spotting low ratings from a review's text and its day's weather.
 
 The model is naive Bayes over all words of the text, with the precipitation and temperature bands
-as two more words. Training it is one aggregation, where a gradient method would cache the texts
-and pass over them many times. Naive Bayes ranks well but is far too sure of itself, so a logistic
-curve turns its score into a probability (Platt, 1999).
+as two more words. Training it is a matter of counting, where a gradient method would pass over
+the texts many times. Naive Bayes ranks well but is far too sure of itself, so a logistic curve
+turns its score into a probability (Platt, 1999).
+
+Copies of a training review count once: a flood of them would otherwise drown all other evidence.
 """
 
 from datetime import date
@@ -45,7 +47,7 @@ def predict_low_ratings(reviews: DataFrame, first_held_out: date) -> DataFrame:
     others = rated.where(~is_counted).select("review_id", "date", "is_low", score)
     scored = materialize(others, "scores")
 
-    intercept, slope = _fit_curve(scored.where(is_training))
+    intercept, slope = _fit_curve(scored.where(is_training).distinct())
     probability = 1 / (1 + F.exp(-intercept - slope * F.col("score")))
     return scored.where(~is_training).withColumn("probability", probability).drop("score")
 
@@ -64,7 +66,8 @@ def _bucket(word: Column) -> Column:
 
 def _word_weights(reviews: DataFrame) -> list[int]:
     """Per bucket, the log of how much more common its words are in low reviews than in others."""
-    words = reviews.select("is_low", F.explode(_words()).alias("word"))
+    examples = reviews.select("text", "band", "temperature_max", "is_low").distinct()
+    words = examples.select("is_low", F.explode(_words()).alias("word"))
     buckets, low, other = _class_counts(words, _bucket(F.col("word")))
     weights = np.zeros(_BUCKETS)
     if low.any() and other.any():

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starcast.learning import demand, low_ratings, queries, regression
 from starcast.learning.queries import FIRST_HELD_OUT
+from starcast.operators.reshape import repeat_rows
 from starcast.plans.activity import reviews_with_weather
 from starcast.plans.sql import WITH_TABLES
 from starcast.sources.staging import Staging
@@ -64,6 +65,17 @@ def test_low_ratings_are_ranked_first_with_probabilities_that_mean_it(spark, sam
     assert low.sum() + other.sum() == pytest.approx(len(low), rel=0.2)
 
 
+def test_a_flood_of_copies_does_not_change_the_model(spark, sample_dir):
+    reviews = reviews_with_weather(Staging(spark, sample_dir), "review_id", "star", "text")
+    resent = reviews.where("star = 1 AND year(date) = 2016").withColumn("copies", F.lit(100))
+    plain, flooded = (
+        low_ratings.predict_low_ratings(rows, FIRST_HELD_OUT).collect()
+        for rows in (reviews, reviews.union(repeat_rows(resent)))
+    )
+    assert not resent.isEmpty()
+    assert_same_rows(flooded, plain)
+
+
 def test_held_out_stars_do_not_reach_the_model(spark, sample_dir):
     def probabilities(reviews):
         return low_ratings.predict_low_ratings(reviews, FIRST_HELD_OUT).drop("is_low").collect()
