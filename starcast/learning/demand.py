@@ -15,6 +15,9 @@ from starcast.operators.scratch import materialize_with_totals
 DISRUPTIONS = ((date(2020, 3, 15), date(2020, 5, 31)),)
 
 _PENALTY = 0.01
+# In training, a freak day counts as at most three times a very busy one.
+_FREAK_FACTOR = 3
+_VERY_BUSY_QUANTILE = 0.99
 _FEATURES = (
     "datediff(date, DATE '2020-01-01') / 365.25",
     *(f"weekday(date) = {weekday}" for weekday in range(1, 7)),
@@ -36,6 +39,7 @@ def predict_checkins(
     """
     features = (*_FEATURES, *(f"date BETWEEN '{start}' AND '{end}'" for start, end in disruptions))
     is_training = F.col("date") < first_held_out
+    training_count = F.when(is_training & (F.col("checkin_count") > 0), F.col("checkin_count"))
     described, totals = materialize_with_totals(
         days.selectExpr(
             "date",
@@ -43,14 +47,15 @@ def predict_checkins(
             f"array({', '.join(f'double({feature})' for feature in features)}) AS features",
         ),
         "demand",
-        F.count_if(is_training & (F.col("checkin_count") > 0)).alias("busy_days"),
+        F.percentile(training_count, _VERY_BUSY_QUANTILE).alias("very_busy"),
     )
     examples = described.withColumn("features", array_to_vector("features"))
     held_out = examples.where(~is_training)
-    if not totals["busy_days"]:
+    if totals["very_busy"] is None:
         return held_out.select("date", "checkin_count", F.lit(0.0).alias("predicted"))
+    label = F.least("checkin_count", F.lit(_FREAK_FACTOR * totals["very_busy"]))
     poisson = GeneralizedLinearRegression(
-        family="poisson", labelCol="checkin_count", predictionCol="predicted", regParam=_PENALTY
+        family="poisson", predictionCol="predicted", regParam=_PENALTY
     )
-    scored = poisson.fit(examples.where(is_training)).transform(held_out)
+    scored = poisson.fit(examples.where(is_training).withColumn("label", label)).transform(held_out)
     return scored.select("date", "checkin_count", "predicted")

@@ -125,3 +125,14 @@ def test_held_out_counts_do_not_reach_the_model(spark):
         return demand.predict_checkins(days, FIRST_HELD_OUT).drop("checkin_count").collect()
 
     assert_same_rows(predictions(0), predictions(1000))
+
+
+def test_one_day_with_a_third_of_all_checkins_does_not_bend_the_model(spark):
+    days = spark.range(1200).selectExpr(
+        "DATE '2018-01-01' + int(id) AS date",
+        "id % 30 AS temperature_max",
+        "id % 4 AS precipitation",
+        "if(id = 500, 60000, 100) AS checkin_count",
+    )
+    predicted = [row.predicted for row in demand.predict_checkins(days, FIRST_HELD_OUT).collect()]
+    assert predicted == pytest.approx([100] * 104, rel=0.05)
