@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,14 +13,15 @@ from pyspark.sql import SparkSession
 def spark_jobs(spark: SparkSession, threads: int) -> Iterator[Callable[..., Future]]:
     """Yield `start(function, *args)`, which runs the function in a thread of its own.
 
-    The threads inherit the caller's job group and tags. Leaving the block waits for all of them
-    and then raises the error of the first one that failed.
+    The threads inherit the caller's job group, tags and scratch scope. Leaving the block waits for
+    all of them and then raises the error of the first one that failed.
     """
     futures: list[Future] = []
     with ThreadPoolExecutor(max(threads, 1)) as pool:
 
         def start(function: Callable, *args) -> Future:
-            futures.append(pool.submit(inheritable_thread_target(spark)(function), *args))
+            target = inheritable_thread_target(spark)(function)
+            futures.append(pool.submit(copy_context().run, target, *args))
             return futures[-1]
 
         yield start

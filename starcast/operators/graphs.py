@@ -4,16 +4,15 @@ A node's neighbours are never gathered in one place: they meet only in sums and
 combine within each task, and in lookup joins, which spread the edges of a hub.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.concurrency import spark_jobs
 from starcast.operators.joins import Lookup, RepeatedLookup, lookup_join
-from starcast.operators.scratch import materialize, materialize_with_totals
+from starcast.operators.scratch import materialize, materialize_with_totals, scratch_scope
 
 _ITERATIONS_PER_CHECKPOINT = 5
+# These first passes rank nodes by number, which merges a star around its least node in one step.
+_PASSES_BY_NUMBER = 2
 
 
 def undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -23,23 +22,31 @@ def undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Replace the `node` of each stored row by a label that exactly its component shares.
+    """Replace the `node` of each stored row by one node that stands for its whole component."""
+    labelled = lookup_join(nodes, Lookup(component_leaders(edges), "node", "left"), stored=True)
+    return labelled.withColumn("node", F.coalesce("leader", "node")).drop("leader")
+
+
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """Each `node` that has edges, with a `leader` from its component that all others there share.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass all labels are
-    scrambled one to one, and every node takes the least label among itself and its neighbours.
-    The graph shrinks by a constant factor on average, so even a long chain needs few passes.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
+    follows the first-ranked among itself and its neighbours, and followers merge into their leader.
+    Under a random ranking the graph shrinks by a constant factor on average, so even a long chain
+    needs few passes. Only each pass's shrinking map is stored; the maps are composed at the end.
     """
-    for seed in count():
-        # On a single bigint, xxHash is a bijection: distinct labels stay distinct.
-        scrambled = f"xxhash64({seed}, {{}})".format
-        least = f"least({scrambled('node')}, min({scrambled('neighbour')}))"
-        leaders = _both_ways(edges).groupBy("node").agg(F.expr(f"{least} AS leader"))
-        with spark_jobs(nodes.sparkSession, 2) as start:
-            relabelled = start(_relabel, nodes, leaders, scrambled("node"))
-            contracted = start(_merge_nodes, edges, leaders)
-        nodes, (edges, edge_count) = relabelled.result(), contracted.result()
-        if edge_count == 0:
-            return nodes
+    with scratch_scope(edges.sparkSession) as keep:
+        passes, edge_count = [], None
+        while edge_count != 0:
+            passes.append(materialize(_leaders(edges, len(passes)), "leaders"))
+            edges, edge_count = _merge_nodes(edges, passes[-1])
+        leaders = passes.pop()
+        while passes:
+            onward = Lookup(leaders.toDF("leader", "later"), "leader", "left")
+            followed = lookup_join(passes.pop(), onward, stored=True)
+            leaders = followed.selectExpr("node", "coalesce(later, leader) AS leader")
+            leaders = materialize(leaders, "leaders") if passes else leaders
+        return keep(leaders, "components")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -62,10 +69,12 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
 
-def _relabel(nodes: DataFrame, leaders: DataFrame, alone: str) -> DataFrame:
-    led = lookup_join(nodes, Lookup(leaders, "node", "left"), stored=True)
-    relabelled = led.withColumn("node", F.expr(f"coalesce(leader, {alone})")).drop("leader")
-    return materialize(relabelled, "nodes")
+def _leaders(edges: DataFrame, done: int) -> DataFrame:
+    # On a single bigint, xxHash is a bijection: no two nodes tie in rank.
+    rank = ("{}" if done < _PASSES_BY_NUMBER else f"xxhash64({done}, {{}})").format
+    best = F.expr(f"min_by(neighbour, {rank('neighbour')}) AS best")
+    leader = f"if({rank('best')} < {rank('node')}, best, node) AS leader"
+    return _both_ways(edges).groupBy("node").agg(best).selectExpr("node", leader)
 
 
 def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> tuple[DataFrame, int]:

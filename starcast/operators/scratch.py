@@ -6,12 +6,16 @@ executor, its lineage is cut, and the optimizer knows its true size.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starcast.sources import files
 
 _APPLICATION_TOKEN = uuid.uuid4().hex
+_SCOPED_TABLES: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -23,10 +27,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, now, and read them from a scratch table from here on."""
-    path = scratch_dir(rows.sparkSession, label)
-    # Without dictionaries the write is faster, and the files' size is close to that in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, label, _SCOPED_TABLES.get())
 
 
 def materialize_with_totals(rows: DataFrame, label: str, *totals: Column) -> tuple[DataFrame, dict]:
@@ -36,6 +37,31 @@ def materialize_with_totals(rows: DataFrame, label: str, *totals: Column) -> tup
     return stored, observation.get
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables that `materialize` writes inside the block when the block ends.
+
+    It yields `keep(rows, label)`, which materializes a result that is to outlast the block.
+    """
+    outer, own = _SCOPED_TABLES.get(), []
+    token = _SCOPED_TABLES.set(own)
+    try:
+        yield lambda rows, label: _write(rows, label, outer)
+    finally:
+        _SCOPED_TABLES.reset(token)
+        for path in own:
+            files.remove_own(spark, path)
+
+
+def _write(rows: DataFrame, label: str, scope: list[str] | None) -> DataFrame:
+    path = scratch_dir(rows.sparkSession, label)
+    if scope is not None:
+        scope.append(path)
+    # Without dictionaries the write is faster, and the files' size is close to that in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

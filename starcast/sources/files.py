@@ -34,6 +34,12 @@ def make_temporary_dir(spark: SparkSession, folder: str) -> None:
         file_system.deleteOnExit(location)
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this application created, under a name of its own choosing."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+
+
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Create a small JSON file that appears whole or not at all."""
     file_system, location = _resolve(spark, path)
