@@ -6,8 +6,9 @@ Every entry point is a job. Its parameters become options and its docstring thei
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,22 +23,30 @@ from starcast.social import queries as social
 from starcast.sources import landing
 from starcast.streaming import queries as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (landing, loads, quality, olap, incremental, streaming, social, learning)
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(landing, loads, quality, olap, incremental, streaming, social, learning)
+
+
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, then write its result to `--output` or show its first rows."""
-    options = _parser().parse_args(argv)
+    options = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starcast").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session(options.master)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     result = job(spark, **{each.name: getattr(options, each.name) for each in _parameters(job)})
     if options.output:
         result.write.parquet(options.output)
@@ -45,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="the Spark master, unless spark-submit names it")
     shared.add_argument("--output", help="a new folder for the whole result, as Parquet")
@@ -53,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="starcast", description="Run one warehouse job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, parents=[shared], help=about.splitlines()[0], description=about
