@@ -65,7 +65,7 @@ CLASSES = (
 ALLOWED = (
     r"^[0-9+/_-]+$",
     r"^[A-Z]?[a-z+/_-]+$|^[A-Z+/_-]+$",
-    r"^(?:[A-Z]?[a-z]{3,}+|(?:[0-9]++|[a-z]++|[A-Z]++)(?![A-Za-z0-9])|[/_-])++$",
+    r"^(?:[A-Za-z][a-z]{2,}+|(?:[0-9]++|[a-z]++|[A-Z]++)(?![A-Za-z0-9])|[/_-])++$",
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"(?i:example|placeholder|changeme|redacted|xxxxxx)",
     r"(?i:abcdefgh|01234567)",
@@ -167,7 +167,7 @@ def _entropy_spans(
 
 def _span(rank: int, secret: Column, end: Column) -> Column:
     start = end - F.length(secret)
-    return F.struct(F.lit(rank).alias("rank"), start.alias("start"), end.alias("end"))
+    return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
 
 
 def _escaped(alphabet: str) -> str:
