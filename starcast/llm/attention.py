@@ -19,6 +19,10 @@ _WORD_BUCKETS = 2**15
 _EMBEDDING, _HIDDEN, _ATTENTION = 4, 24, 12
 _BAGS_PER_STEP = 48
 _LEARNING_RATE, _WEIGHT_DECAY = 0.02, 0.05
+# Adam's guard against small gradients. A wide one keeps rare words from being learnt by heart.
+_GUARD, _EMBEDDING_GUARD = 1e-6, 0.03
+# Brings the surface features, which are mostly small shares, to about unit size.
+_SURFACE_GAIN = 4
 
 # Kinds of words whose shares describe a passage: ends of sentences and of clauses, exclamations,
 # words with digits, with symbols, without letters, with runs of marks, capitalised, in capitals.
@@ -33,7 +37,7 @@ _WORD_SHAPES = (
     r"^\p{Lu}\p{Ll}",
     r"\p{Lu}{2}",
 )
-# Besides the shapes: word length, long words, immediate repeats, distinct words, passage length.
+# Besides the shapes: word length, long words, immediate repeats, all repeats, passage length.
 SURFACE_FEATURES = len(_WORD_SHAPES) + 5
 
 Weights = dict[str, np.ndarray]
@@ -145,8 +149,8 @@ def train(examples: Sequence[Bags], labels: np.ndarray, steps: int, seed: int =
         for name, gradient in forward.gradients(labels[drawn]).items():
             momentum[name] += 0.1 * (gradient - momentum[name])
             variance[name] += 0.01 * (gradient**2 - variance[name])
-            # The wide guard keeps the words of a single text from being learnt by heart.
-            spread = np.sqrt(variance[name] / (1 - 0.99**step)) + 1e-3
+            guard = _EMBEDDING_GUARD if name == "embedding" else _GUARD
+            spread = np.sqrt(variance[name] / (1 - 0.99**step)) + guard
             change = momentum[name] / (1 - 0.9**step) / spread
             weights[name] -= rate * (change + _WEIGHT_DECAY * weights[name])
     return weights
@@ -168,18 +172,18 @@ def _initial_weights(random: np.random.Generator) -> Weights:
 
 
 def _surface(words: Words, passage: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-    """The features of each passage that need no vocabulary, each about 0 to 1."""
+    """The features of each passage that need no vocabulary."""
     lengths = pc.utf8_length(words.vocabulary).to_numpy()
     shapes = [
         pc.match_substring_regex(words.vocabulary, shape).to_numpy(zero_copy_only=False)
         for shape in _WORD_SHAPES
     ]
-    per_word = [values[words.codes] for values in (*shapes, np.log1p(lengths) / 2, lengths > 12)]
+    per_word = [values[words.codes] for values in (*shapes, np.log(lengths / 5) / 2, lengths > 12)]
     placed = passage * len(words.vocabulary) + words.codes
-    per_word += [np.diff(placed, prepend=-1) == 0, np.diff(np.sort(placed), prepend=-1) != 0]
+    per_word += [np.diff(placed, prepend=-1) == 0, np.diff(np.sort(placed), prepend=-1) == 0]
     totals = np.column_stack([np.bincount(passage, each, len(word_counts)) for each in per_word])
     shares = totals / np.maximum(word_counts, 1)[:, None]
-    return np.column_stack([shares, word_counts / PASSAGE_WORDS])
+    return _SURFACE_GAIN * np.column_stack([shares, word_counts / PASSAGE_WORDS / 4])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
