@@ -35,7 +35,7 @@ def component_leaders(edges: DataFrame) -> DataFrame:
     Under a random ranking the graph shrinks by a constant factor on average, so even a long chain
     needs few passes. Only each pass's shrinking map is stored; the maps are composed at the end.
     """
-    with scratch_scope(edges.sparkSession) as keep:
+    with scratch_scope() as keep:
         passes, edge_count = [], None
         while edge_count != 0:
             passes.append(materialize(_leaders(edges, len(passes)), "leaders"))

@@ -1,21 +1,23 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A result that is read more than once is written there instead of cached: it then outlives any
-executor, its lineage is cut, and the optimizer knows its true size.
+executor, its lineage is cut, and the optimizer knows its true size. It is removed when the
+`scratch_scope` that it was made in ends, or else with the application.
 """
 
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starcast.sources import files
 
 _APPLICATION_TOKEN = uuid.uuid4().hex
-_SCOPED_TABLES: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -27,7 +29,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, now, and read them from a scratch table from here on."""
-    return _write(rows, label, _SCOPED_TABLES.get())
+    return _write(rows, label, _SCOPE.get())
 
 
 def materialize_with_totals(rows: DataFrame, label: str, *totals: Column) -> tuple[DataFrame, dict]:
@@ -37,26 +39,32 @@ def materialize_with_totals(rows: DataFrame, label: str, *totals: Column) -> tup
     return stored, observation.get
 
 
+def cached(rows: DataFrame) -> DataFrame:
+    """The rows, held on the executors' disks until the enclosing `scratch_scope` ends.
+
+    They keep their lineage and their partitions, so what a lost executor held is computed again.
+    """
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(rows.unpersist)
+    return rows.persist(StorageLevel.DISK_ONLY)
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Remove the tables that `materialize` writes inside the block when the block ends.
 
     It yields `keep(rows, label)`, which materializes a result that is to outlast the block.
     """
-    outer, own = _SCOPED_TABLES.get(), []
-    token = _SCOPED_TABLES.set(own)
-    try:
+    outer = _SCOPE.get()
+    with ExitStack() as own:
+        own.callback(_SCOPE.reset, _SCOPE.set(own))
         yield lambda rows, label: _write(rows, label, outer)
-    finally:
-        _SCOPED_TABLES.reset(token)
-        for path in own:
-            files.remove_own(spark, path)
 
 
-def _write(rows: DataFrame, label: str, scope: list[str] | None) -> DataFrame:
+def _write(rows: DataFrame, label: str, scope: ExitStack | None) -> DataFrame:
     path = scratch_dir(rows.sparkSession, label)
     if scope is not None:
-        scope.append(path)
+        scope.callback(files.remove_own, rows.sparkSession, path)
     # Without dictionaries the write is faster, and the files' size is close to that in memory.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
