@@ -61,7 +61,7 @@ def fit(
         .select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text")
         .distinct()
     )
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope():
         encoded = materialize(derive(texts, ["text"], _EXAMPLE, _encode), "examples")
         sample = _first_within(encoded, max_documents, max_passages).toArrow().sort_by("draw")
     examples = [
