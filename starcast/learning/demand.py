@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -14,15 +15,16 @@ from starcast.operators.scratch import materialize_with_totals
 # Spans, ends included, in which visits were far from normal for reasons other than the weather.
 DISRUPTIONS = ((date(2020, 3, 15), date(2020, 5, 31)),)
 
-_PENALTY = 0.01
-# In training, a freak day counts as at most three times a very busy one.
-_FREAK_FACTOR = 3
-_VERY_BUSY_QUANTILE = 0.99
+# Just enough to keep the fit defined where a feature never varies.
+_PENALTY = 1e-4
+# Beyond so many standard deviations, a day's loss grows only in proportion to its residual.
+_HUBER_DEVIATIONS = 4
+_MOST_REWEIGHTINGS, _SETTLED = 20, 0.02
 _FEATURES = (
     "datediff(date, DATE '2020-01-01') / 365.25",
     *(f"weekday(date) = {weekday}" for weekday in range(1, 7)),
-    # Clipped to the range of weather on Earth, so that one wild reading cannot overflow the model.
-    "greatest(-60, least(60, temperature_max)) / 10",
+    # Nearly linear over the weather on Earth, and slow enough beyond it not to overflow the model.
+    "4 * asinh(temperature_max / 40)",
     WET,
     "log1p(greatest(0, precipitation))",
 )
@@ -34,8 +36,9 @@ def predict_checkins(
     """Train on the days before `first_held_out`, and give each later day its `predicted` count.
 
     The model is a Poisson regression, in which growth, weekday and weather each scale demand by a
-    factor. Each disruption gets a factor of its own, so that it does not bend the trend. Without
-    a check-in to learn from, the prediction is 0.
+    factor. Each disruption gets a factor of its own, so that it does not bend the trend. Every day
+    enters with its true count, under Huber's loss, which lets no freak day dominate. Without a
+    check-in to learn from, the prediction is 0.
     """
     features = (*_FEATURES, *(f"date BETWEEN '{start}' AND '{end}'" for start, end in disruptions))
     is_training = F.col("date") < first_held_out
@@ -47,15 +50,35 @@ def predict_checkins(
             f"array({', '.join(f'double({feature})' for feature in features)}) AS features",
         ),
         "demand",
-        F.percentile(training_count, _VERY_BUSY_QUANTILE).alias("very_busy"),
+        F.median(training_count).alias("typical"),
     )
     examples = described.withColumn("features", array_to_vector("features"))
     held_out = examples.where(~is_training)
-    if totals["very_busy"] is None:
+    if totals["typical"] is None:
         return held_out.select("date", "checkin_count", F.lit(0.0).alias("predicted"))
-    label = F.least("checkin_count", F.lit(_FREAK_FACTOR * totals["very_busy"]))
     poisson = GeneralizedLinearRegression(
-        family="poisson", predictionCol="predicted", regParam=_PENALTY
+        family="poisson",
+        labelCol="checkin_count",
+        weightCol="weight",
+        predictionCol="predicted",
+        regParam=_PENALTY,
+        tol=1e-4,
     )
-    scored = poisson.fit(examples.where(is_training).withColumn("label", label)).transform(held_out)
-    return scored.select("date", "checkin_count", "predicted")
+    scored = examples.withColumn("predicted", F.lit(totals["typical"]))
+    before = np.inf
+    for _ in range(_MOST_REWEIGHTINGS):
+        fitted = poisson.fit(_with_huber_weights(scored.where(is_training)).drop("predicted"))
+        scored = fitted.transform(examples)
+        coefficients = np.append(fitted.coefficients.toArray(), fitted.intercept)
+        if np.abs(coefficients - before).max() < _SETTLED:
+            break
+        before = coefficients
+    return scored.where(~is_training).select("date", "checkin_count", "predicted")
+
+
+def _with_huber_weights(scored: DataFrame) -> DataFrame:
+    residual = F.expr("abs(checkin_count - predicted) / sqrt(predicted + 1e-9)")
+    # The median residual gives the standard deviation, which is at least Poisson's own.
+    deviation = max(1.0, scored.agg(F.median(residual)).first()[0] / 0.6745)
+    bend = F.lit(_HUBER_DEVIATIONS * deviation)
+    return scored.withColumn("weight", bend / F.greatest(residual, bend))

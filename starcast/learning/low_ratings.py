@@ -5,10 +5,12 @@ as two more words. Training it is a matter of counting, where a gradient method
 the texts many times. Naive Bayes ranks well but is far too sure of itself, so a logistic curve
 turns its score into a probability (Platt, 1999).
 
-Copies of a training review count once: a flood of them would otherwise drown all other evidence.
+Every training row is counted. Reviews are dealt to folds by their id, and the folds weigh the same,
+so a flood of copies of one review can sway its own fold but not drown the other evidence.
 """
 
 from datetime import date
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,8 +26,7 @@ _BUCKETS = 2**16
 _SMOOTHING = 100.0
 # Weights are whole multiples of this log-odds, so that scores add up exactly in any order.
 _WEIGHT_UNIT = 0.001
-# One in this many training texts fits the curve; the others give the word weights.
-_CALIBRATION_SHARE = 5
+_FOLDS = 16
 _NEWTON_STEPS = 25
 
 
@@ -37,19 +38,24 @@ def predict_low_ratings(reviews: DataFrame, first_held_out: date) -> DataFrame:
     """
     rated = reviews.where("star IS NOT NULL").withColumn("is_low", F.expr("star <= 2"))
     is_training = F.col("date").cast("date") < first_held_out
-    # Splitting by text keeps copies of a review on one side, where they cannot flatter the score.
-    is_counted = is_training & (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) > 0)
-
-    weights = integer_array(_word_weights(rated.where(is_counted)))
-    total = F.aggregate(_words(), F.expr("0L"), lambda sum_, word: sum_ + weights[_bucket(word)])
+    # A review without an id goes by its time, which its copies share.
+    identity = F.coalesce("review_id", F.col("date").cast("string"))
+    rated = rated.withColumn("fold", F.pmod(F.xxhash64(identity), F.lit(_FOLDS)))
+
+    words = rated.where(is_training).select("fold", "is_low", F.explode(_words()).alias("word"))
+    buckets, counts = _class_counts(words, _bucket(F.col("word")))
+    # The curve is fitted to scores from the other half of the folds, which cannot flatter a review.
+    choices = (counts[:, 1::2], counts[:, ::2], counts)
+    weights = integer_array(chain.from_iterable(_word_weights(buckets, each) for each in choices))
+    first = F.when(is_training, F.col("fold") % 2).otherwise(2) * _BUCKETS
+    total = F.aggregate(_words(), F.expr("0L"), lambda sum_, w: sum_ + weights[first + _bucket(w)])
     # Evidence grows more slowly than the number of words, which repeat each other's meaning.
     score = F.asinh(total * _WEIGHT_UNIT).alias("score")
-    others = rated.where(~is_counted).select("review_id", "date", "is_low", score)
-    scored = materialize(others, "scores")
+    scored = materialize(rated.select("review_id", "date", "is_low", "fold", score), "scores")
 
-    intercept, slope = _fit_curve(scored.where(is_training).distinct())
+    intercept, slope = _fit_curve(scored.where(is_training))
     probability = 1 / (1 + F.exp(-intercept - slope * F.col("score")))
-    return scored.where(~is_training).withColumn("probability", probability).drop("score")
+    return scored.where(~is_training).withColumn("probability", probability).drop("fold", "score")
 
 
 def _words() -> Column:
@@ -64,11 +70,9 @@ def _bucket(word: Column) -> Column:
     return F.pmod(F.hash(word), F.lit(_BUCKETS))
 
 
-def _word_weights(reviews: DataFrame) -> list[int]:
+def _word_weights(buckets: np.ndarray, counts: np.ndarray) -> list[int]:
     """Per bucket, the log of how much more common its words are in low reviews than in others."""
-    examples = reviews.select("text", "band", "temperature_max", "is_low").distinct()
-    words = examples.select("is_low", F.explode(_words()).alias("word"))
-    buckets, low, other = _class_counts(words, _bucket(F.col("word")))
+    low, other = _over_folds(counts)
     weights = np.zeros(_BUCKETS)
     if low.any() and other.any():
         floor = _SMOOTHING / (low.sum() + other.sum())
@@ -83,7 +87,8 @@ def _fit_curve(scored: DataFrame) -> list[float]:
     It works on a histogram of the scores, which their logarithmic scale keeps to a few thousand
     bins. A unit penalty keeps the fit finite where the score separates the classes perfectly.
     """
-    scores, low, other = _class_counts(scored, F.round("score", 2))
+    scores, counts = _class_counts(scored, F.round("score", 2))
+    low, other = _over_folds(counts)
     design = np.column_stack([np.ones_like(scores), scores])
     reviews, fit = low + other, np.zeros(2)
     for _ in range(_NEWTON_STEPS):
@@ -94,7 +99,18 @@ def _fit_curve(scored: DataFrame) -> list[float]:
     return fit.tolist()
 
 
-def _class_counts(rows: DataFrame, key: Column) -> np.ndarray:
-    """Three arrays: the values of a bounded numeric key, and their low and their other rows."""
-    counts = rows.groupBy(key).agg(F.count_if("is_low"), F.count_if(~F.col("is_low")))
-    return np.array(sorted(counts.collect()), dtype=float).reshape(-1, 3).T
+def _class_counts(rows: DataFrame, key: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a bounded numeric key, and for each value and fold its low and other rows."""
+    cell = F.expr("int(2 * fold + int(NOT is_low)) AS cell")
+    counted = rows.groupBy(key.alias("key"), cell).count().toArrow()
+    values, places = np.unique(counted["key"].to_numpy(), return_inverse=True)
+    counts = np.zeros((len(values), 2 * _FOLDS))
+    counts[places, counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return values, counts.reshape(-1, _FOLDS, 2)
+
+
+def _over_folds(counts: np.ndarray) -> np.ndarray:
+    """The low and the other counts of each value, with every fold brought to the median size."""
+    sizes = counts.sum(axis=(0, 2))
+    typical = np.median(sizes[sizes > 0]) if sizes.any() else 0
+    return np.einsum("vfc,f->cv", counts, typical / np.maximum(sizes, 1))

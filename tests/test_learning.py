@@ -65,15 +65,27 @@ def test_low_ratings_are_ranked_first_with_probabilities_that_mean_it(spark, sam
     assert low.sum() + other.sum() == pytest.approx(len(low), rel=0.2)
 
 
-def test_a_flood_of_copies_does_not_change_the_model(spark, sample_dir):
+def test_a_third_of_all_rows_as_copies_of_one_review_do_not_drown_the_rest(spark, sample_dir):
     reviews = reviews_with_weather(Staging(spark, sample_dir), "review_id", "star", "text")
-    resent = reviews.where("star = 1 AND year(date) = 2016").withColumn("copies", F.lit(100))
-    plain, flooded = (
-        low_ratings.predict_low_ratings(rows, FIRST_HELD_OUT).collect()
-        for rows in (reviews, reviews.union(repeat_rows(resent)))
+    one = reviews.where("star = 1 AND year(date) = 2016").orderBy(F.desc(F.length("text"))).limit(1)
+    flooded = reviews.union(repeat_rows(one.withColumn("copies", F.lit(reviews.count() // 2))))
+    scored = low_ratings.predict_low_ratings(flooded, FIRST_HELD_OUT).collect()
+    low, other = (np.array([row[3] for row in scored if row[2] is kind]) for kind in (True, False))
+    assert np.mean(low[:, None] > other) > 0.85
+
+
+@pytest.mark.parametrize("texts", [("Terrible food.", "Lovely place."), ("awful", "great")])
+def test_two_texts_that_all_reviews_share_are_told_apart(spark, texts):
+    reviews = spark.range(3500).selectExpr(
+        "string(id) AS review_id",
+        "DATE '2012-07-01' + int(id) AS date",
+        "if(id % 3 = 0, 1, 5) AS star",
+        "'dry' AS band",
+        "10 AS temperature_max",
+        "if(id % 3 = 0, '{}', '{}') AS text".format(*texts),
     )
-    assert not resent.isEmpty()
-    assert_same_rows(flooded, plain)
+    scored = low_ratings.predict_low_ratings(reviews, FIRST_HELD_OUT).collect()
+    assert scored and all(abs(row.probability - row.is_low) < 0.1 for row in scored)
 
 
 def test_held_out_stars_do_not_reach_the_model(spark, sample_dir):
@@ -136,3 +148,14 @@ def test_one_day_with_a_third_of_all_checkins_does_not_bend_the_model(spark):
     )
     predicted = [row.predicted for row in demand.predict_checkins(days, FIRST_HELD_OUT).collect()]
     assert predicted == pytest.approx([100] * 104, rel=0.05)
+
+
+def test_rare_days_of_tenfold_demand_are_learnt_at_their_true_size(spark):
+    days = spark.range(4400).selectExpr(
+        "DATE '2010-01-01' + int(id) AS date",
+        "id % 30 AS temperature_max",
+        "if(id % 150 = 0, 5, 0) AS precipitation",
+        "if(id % 150 = 0, 1000, 100) AS checkin_count",
+    )
+    for row in demand.predict_checkins(days, FIRST_HELD_OUT).collect():
+        assert row.predicted == pytest.approx(row.checkin_count, rel=0.05)
