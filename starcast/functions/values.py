@@ -9,8 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+) *"
-# How Spark spells very large and very small numbers when it turns them into text.
-_SCIENTIFIC = r"-?\d\.\d+E-?\d+"
 _TIMESTAMP = r" *(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?Z?)? *"
 _COMPACT_DAY = r"(?!0000)(\d{4})(\d\d)(\d\d)"
 _TIME_OF_DAY = r"(?:[01]?\d|2[0-3]):[0-5]?\d"
@@ -24,7 +22,7 @@ def matches(text: Column, pattern: str) -> Column:
 def whole_number(text: Column) -> Column:
     """A decimal number as a bigint, with halves rounded away from zero."""
     rounded = text.try_cast("decimal(38,0)").try_cast("bigint")
-    return F.when(matches(text, f"{_DECIMAL}|{_SCIENTIFIC}"), rounded)
+    return F.when(matches(text, _DECIMAL), rounded)
 
 
 def number(text: Column) -> Column:

@@ -7,6 +7,7 @@ from starcast.incremental.ledger import Ledger
 from starcast.model import Table
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.keys import number_days, number_rows
+from starcast.operators.scratch import scratch_scope
 from starcast.plans.facts import unmultiplied_facts
 from starcast.sources.staging import Staging
 from starcast.sources.store import Store
@@ -29,27 +30,43 @@ def load_delivery(staging: Staging, store: Store, delivery: int) -> bool:
     New facts and new days take the next free ids. The work depends on the delivery's size alone:
     the stored facts are neither read nor rewritten. Returns whether anything was loaded.
     """
-    ledger = Ledger(store, _LEDGER)
+    ledger = fact_ledger(store)
     if delivery in ledger.steps:
         return False
+    with scratch_scope():
+        _, counts = write_facts(unmultiplied_facts(staging), store, delivery)
+    ledger.record(delivery, **counts)
+    return True
+
+
+def fact_ledger(store: Store) -> Ledger:
+    return Ledger(store, _LEDGER)
+
+
+def write_facts(ratings: DataFrame, store: Store, delivery: int) -> tuple[DataFrame, dict]:
+    """Write ratings as a delivery's facts, and their new days, without making them visible yet.
+
+    Returns the ratings with their `fact_id`, and the counts to record in the ledger.
+    """
+    ledger = fact_ledger(store)
+    earlier = list(map(ledger.details, ledger.steps))
 
     def next_id(count: str) -> int:
-        return 1 + sum(step[count] for step in ledger.steps.values())
+        return 1 + sum(step[count] for step in earlier)
 
-    facts = number_rows(unmultiplied_facts(staging), "fact_id", next_id("fact_count"))
+    facts = number_rows(ratings, "fact_id", next_id("fact_count"))
     new_days = facts.select("date").distinct().join(ledger.read(DATES), "date", "left_anti")
     day_count = store.replace_partition(
         DATES, delivery, number_days(new_days, "id", next_id("day_count"))
     )
     dated = lookup_join(facts, Lookup(_days(ledger, delivery), "date"), stored=True)
-    fact_count = store.replace_partition(FACTS, delivery, dated.drop("date"))
-    ledger.record(delivery, fact_count=fact_count, day_count=day_count)
-    return True
+    fact_count = store.replace_partition(FACTS, delivery, dated.select(*FACTS.columns[:-1]))
+    return facts, {"fact_count": fact_count, "day_count": day_count}
 
 
 def loaded_facts(store: Store) -> DataFrame:
     """The facts of all finished deliveries, with the day that their `date_id` names."""
-    ledger = Ledger(store, _LEDGER)
+    ledger = fact_ledger(store)
     facts = lookup_join(ledger.read(FACTS), Lookup(_days(ledger), "date_id"), stored=True)
     keys = ("fact_id", "delivery", "review_id", "business_id", "date_id", "date")
     return facts.selectExpr(*keys, "cool", "funny", "star", "useful")

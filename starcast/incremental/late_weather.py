@@ -39,7 +39,7 @@ def load_reviews(staging: Staging, store: Store, delivery: int) -> bool:
     Returns False, and does nothing, if that delivery is loaded already.
     """
     ledger = Ledger(store, _LEDGER)
-    if any(step.get("delivery") == delivery for step in ledger.steps.values()):
+    if any(ledger.details(step).get("delivery") == delivery for step in ledger.steps):
         return False
     arrived = staging.review.records(*_FIELDS).where("date IS NOT NULL")
     waiting = _waiting(ledger).unionByName(_without_weather(arrived, staging))
@@ -68,8 +68,7 @@ def review_statuses(store: Store) -> DataFrame:
 
 
 def _waiting(ledger: Ledger) -> DataFrame:
-    is_latest = F.col("step") == ledger.last_step
-    return ledger.read(WAITING_REVIEW).where(is_latest).drop("step")
+    return ledger.read(WAITING_REVIEW, since=ledger.last_step).drop("step")
 
 
 def _admit(reviews: DataFrame, staging: Staging, status: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """A record of finished steps, which decides what readers of a partitioned table see."""
 
+import math
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starcast.incremental import NAMESPACE
 from starcast.model import Table
@@ -20,21 +21,25 @@ class Ledger:
         self._store = store
         self._folder = f"{store.root}/{NAMESPACE}/{name}"
         names = files.list_names(store.spark, self._folder)
-        numbers = (int(name.removesuffix(".json")) for name in names)
-        self.steps = {step: files.read_marker(store.spark, self._path(step)) for step in numbers}
+        self.steps = {int(name.removesuffix(".json")) for name in names}
 
     @property
     def last_step(self) -> int:
         """The highest finished step; 0 if there is none."""
         return max(self.steps, default=0)
 
+    def details(self, step: int) -> dict:
+        """What a step recorded; nothing if it is not finished. Only this reads a step's file."""
+        return files.read_marker(self._store.spark, self._path(step)) or {}
+
     def record(self, step: int, **details) -> None:
         files.write_marker(self._store.spark, self._path(step), details)
-        self.steps[step] = details
+        self.steps.add(step)
 
-    def read(self, table: Table, *also: int) -> DataFrame:
-        """The rows that finished steps wrote to the table, and those of the steps in `also`."""
-        return self._store.read(table).where(F.col(table.partition_by).isin(*self.steps, *also))
+    def read(self, table: Table, *also: int, since: float = -math.inf) -> DataFrame:
+        """The rows that the finished steps from `since` on wrote, and the steps in `also`."""
+        finished = (step for step in self.steps if step >= since)
+        return self._store.read_partitions(table, {*finished, *also})
 
     def _path(self, step: int) -> str:
         return f"{self._folder}/{step}.json"

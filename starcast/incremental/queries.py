@@ -1,12 +1,13 @@
 """Entry points for the incremental jobs.
 
-Each takes a session, a staging folder whose review table is the new delivery, and the store that
-the earlier deliveries went to. It returns the stored table as it is afterwards.
+Each takes a session, a staging folder that holds the new delivery, and the store that the earlier
+deliveries went to. It returns the stored table as it is afterwards.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.incremental import facts, late_weather, versions
+from starcast.incremental import facts, history, late_weather, replay, versions
+from starcast.sources.feeds import BUSINESS_VERSION
 from starcast.sources.staging import Staging
 from starcast.sources.store import Store
 
@@ -39,3 +40,47 @@ def release_held_reviews(spark: SparkSession, staging_dir: str, store_dir: str)
     store = Store(spark, store_dir)
     late_weather.backfill(Staging(spark, staging_dir), store)
     return late_weather.review_statuses(store)
+
+
+def load_or_quarantine_reviews(
+    spark: SparkSession, staging_dir: str, store_dir: str, delivery: int
+) -> DataFrame:
+    """Add a numbered delivery to the fact table, and quarantine the lines that yield no fact."""
+    store = Store(spark, store_dir)
+    replay.load_or_quarantine(Staging(spark, staging_dir), store, delivery)
+    return replay.outcomes(store)
+
+
+def replay_quarantined_reviews(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Load the quarantined lines that the staged repairs mend, and keep the rest with their reason.
+
+    A store without facts first gets the staged reviews as its first delivery.
+    """
+    staging, store = Staging(spark, staging_dir), Store(spark, store_dir)
+    if not facts.fact_ledger(store).steps:
+        replay.load_or_quarantine(staging, store, delivery=1)
+    replay.replay(staging, store)
+    return replay.outcomes(store)
+
+
+def merge_business_history(spark: SparkSession, staging_dir: str, store_dir: str) -> DataFrame:
+    """Merge the staged dated business documents into the history of names and places."""
+    store = Store(spark, store_dir)
+    history.merge_delivery(Staging(spark, staging_dir)[BUSINESS_VERSION], store)
+    return store.read(history.BUSINESS_HISTORY)
+
+
+def fact_rating_as_of(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Store each rating once, with the name and place that its business had on the review's day.
+
+    A store without a business history first gets one from staging.
+    """
+    staging, store = Staging(spark, staging_dir), Store(spark, store_dir)
+    if not store.is_finished(history.BUSINESS_HISTORY):
+        history.merge_delivery(staging[BUSINESS_VERSION], store)
+    history.write_facts_as_of(staging, store)
+    return history.facts_as_of(store)

@@ -4,28 +4,30 @@ The current version is the document with the latest date; among equal dates it i
 the greatest line. That is a maximum, so neither the order of deliveries nor a repeat matters.
 
 Edits are scattered over all stored files, and rewriting those files would rewrite the table. A
-merge therefore appends its versions and lists the rows that they retire; readers skip these.
+merge therefore appends its winners and lists the rows that they retire; readers skip these. Once
+that list is too long to broadcast, the table is compacted.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.text import digest
 from starcast.incremental import NAMESPACE
 from starcast.incremental.ledger import Ledger
 from starcast.model import Table
-from starcast.operators.documents import parse_lines
-from starcast.operators.scratch import materialize_with_totals
-from starcast.operators.sizing import broadcast_if_small, measured
+from starcast.operators.joins import Lookup, lookup_join
+from starcast.operators.reshape import union_all
+from starcast.operators.scratch import materialize, materialize_with_totals, scratch_scope
+from starcast.operators.sizing import broadcast_if_small, fits_broadcast, measured
 from starcast.sources.staging import StagedFeed
 from starcast.sources.store import Store
 
-# The line must be kept to break later ties. It holds the text, which is not stored a second time.
+# The line is kept to break later ties; readers never scan it.
 REVIEW_VERSION = Table(
     NAMESPACE,
     "review_version",
     """review_id string, business_id string, user_id string, date timestamp_ntz, star bigint,
-       useful bigint, line string, line_digest binary, step int""",
+       useful bigint, text string, line string, line_digest binary, step int""",
     partition_by="step",
 )
 RETIRED_VERSION = Table(
@@ -34,78 +36,108 @@ RETIRED_VERSION = Table(
     "review_id string, step int, retired_in int",
     partition_by="retired_in",
 )
-_FIELDS = ("review_id", "business_id", "user_id", "date", "star", "useful")
+_FIELDS = ("review_id", "business_id", "user_id", "date", "star", "useful", "text")
 _LEDGER = "version_steps"
+_AGE = "timestampdiff(MICROSECOND, date, TIMESTAMP_NTZ '2000-01-01')"
+_GREATEST_LINE = "max((date, line, line_digest)).line_digest AS greatest_digest"
 
 
 def merge_delivery(review: StagedFeed, store: Store) -> bool:
     """Insert the delivery's new reviews and update the stored ones that it supersedes.
 
-    The whole merge takes effect at once. Returns False if it would change nothing.
+    Winners are chosen by ids, dates and digests, and only they are written. The whole merge takes
+    effect at once. Returns False, having written nothing, if it would change nothing.
     """
     ledger = Ledger(store, _LEDGER)
     step = ledger.last_step + 1
-    offered_count = store.replace_partition(REVIEW_VERSION, step, _latest_versions(review))
-    matched_count = updated_count = 0
-    if ledger.steps:
-        losers = _losing_versions(store.read(REVIEW_VERSION), _current_versions(ledger), step)
-        updates = Observation()
-        retired = losers.observe(updates, F.count_if(F.col("step") < step).alias("count"))
-        matched_count = store.replace_partition(RETIRED_VERSION, step, retired)
-        updated_count = updates.get["count"]
-    inserted_count = offered_count - matched_count
-    if not inserted_count and not updated_count:
-        return False
-    ledger.record(step, inserted_count=inserted_count, updated_count=updated_count)
+    lines = review.rows.toDF("line").withColumn("line_digest", digest(F.col("line")))
+    with scratch_scope():
+        outlines = StagedFeed(review.feed, lines).records("review_id", "date")
+        offers = outlines.dropna(subset="review_id").groupBy(*outlines.columns).count()
+        offers = materialize(offers, "offers")
+        winners, totals = materialize_with_totals(
+            _new_winners(offers, lines, _current_versions(ledger)),
+            "winners",
+            F.count_if(F.isnull("stored_step")).alias("inserted_count"),
+            F.count("stored_step").alias("updated_count"),
+        )
+        if not any(totals.values()):
+            return False
+        winning = StagedFeed(review.feed, _winning_lines(lines, offers, winners))
+        typed = winning.typed_lines(*_FIELDS).dropna(subset="review_id").drop("is_broken")
+        store.replace_partition(REVIEW_VERSION, step, typed)
+        retired = winners.selectExpr("review_id", "stored_step AS step").dropna()
+        store.replace_partition(RETIRED_VERSION, step, retired)
+    ledger.record(step, base=_base_step(ledger), **totals)
+    if totals["updated_count"] and not fits_broadcast(_retired(ledger)):
+        compact(store)
     return True
 
 
+def compact(store: Store) -> None:
+    """Rewrite the current versions as one step. Readers then need none of the earlier steps."""
+    ledger = Ledger(store, _LEDGER)
+    step = ledger.last_step + 1
+    store.replace_partition(REVIEW_VERSION, step, _current_versions(ledger).drop("step"))
+    ledger.record(step, base=step)
+
+
 def current_reviews(store: Store) -> DataFrame:
     """One row per review id, from its current version."""
-    current = _current_versions(Ledger(store, _LEDGER))
-    return parse_lines(current, "struct<text: string>").select(*_FIELDS, "document.text")
+    return _current_versions(Ledger(store, _LEDGER)).select(*_FIELDS)
 
 
-def _current_versions(ledger: Ledger) -> DataFrame:
-    retired = broadcast_if_small(ledger.read(RETIRED_VERSION))
-    return ledger.read(REVIEW_VERSION).join(retired, ["review_id", "step"], "left_anti")
+def _base_step(ledger: Ledger) -> int:
+    return ledger.details(ledger.last_step).get("base", 1)
 
 
-def _latest_versions(review: StagedFeed) -> DataFrame:
-    """The delivery's latest version of each review. Copies combine before the shuffle."""
-    typed = review.typed_lines(*_FIELDS).where("review_id IS NOT NULL")
-    version = F.struct("date", "line", "business_id", "user_id", "star", "useful")
-    latest = typed.groupBy("review_id").agg(F.max(version).alias("version"))
-    return latest.select("review_id", "version.*").withColumn("line_digest", digest(F.col("line")))
+def _retired(ledger: Ledger) -> DataFrame:
+    return ledger.read(RETIRED_VERSION, since=_base_step(ledger) + 1)
 
 
-def _losing_versions(versions: DataFrame, current: DataFrame, new_step: int) -> DataFrame:
-    """For each current review that the new step offers too, the `step` whose version must go.
+def _current_versions(ledger: Ledger) -> DataFrame:
+    versions = ledger.read(REVIEW_VERSION, since=_base_step(ledger))
+    return versions.join(broadcast_if_small(_retired(ledger)), ["review_id", "step"], "left_anti")
 
-    Each side holds a review once, so no key is hot. Dates and digests decide nearly all cases;
-    lines are read only to break a tie.
+
+def _new_winners(offers: DataFrame, lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Each `review_id` that an offer wins, with its `line_digest` and any `stored_step` it beats.
+
+    Dates decide nearly all cases. Lines are read only for the reviews whose latest versions tie.
     """
-    offers = versions.where(F.col("step") == new_step).selectExpr(
-        "review_id", "date AS new_date", "line_digest AS new_digest", "step AS new_step"
-    )
-    stored = current.select("review_id", "date", "line_digest", "step")
-    is_tie = "new_date <=> date AND new_digest != line_digest"
-    is_newer = "new_date > date OR (date IS NULL AND new_date IS NOT NULL)"
-    matches, totals = materialize_with_totals(
-        stored.join(broadcast_if_small(measured(offers)), "review_id"),
-        "matches",
-        F.expr(f"collect_set(if({is_tie}, step, NULL)) AS tied_steps"),
-    )
-    by_date = matches.where(f"NOT ({is_tie})").selectExpr(
-        "review_id", f"if({is_newer}, step, new_step) AS step"
-    )
-    if not totals["tied_steps"]:
-        return by_date
-    rivals = matches.where(is_tie).selectExpr("review_id", "explode(array(step, new_step)) AS step")
-    by_line = (
-        versions.where(F.col("step").isin(*totals["tied_steps"], new_step))
-        .join(broadcast_if_small(measured(rivals)), ["review_id", "step"], "left_semi")
-        .groupBy("review_id")
-        .agg(F.min_by("step", "line"))
+    offered = broadcast_if_small(offers.select("review_id"))
+    stored = current.join(offered, "review_id", "left_semi")
+    rivals = union_all([offers, stored.select("review_id", "date", "line_digest", "step")])
+    ranked, totals = materialize_with_totals(
+        rivals.groupBy("review_id").agg(
+            F.expr("max((date, line_digest)) AS best"),
+            F.expr(f"min((date IS NULL, {_AGE}, line_digest)).line_digest AS other_digest"),
+            F.expr("max(step) AS stored_step"),
+            F.expr("max(line_digest) FILTER (WHERE step IS NOT NULL) AS stored_digest"),
+        ),
+        "ranked",
+        F.expr("count_if(best.line_digest != other_digest) AS ties"),
     )
-    return by_date.union(by_line)
+    ranked = ranked.select("*", "best.*")
+    if totals["ties"]:
+        tied = measured(ranked.where("line_digest != other_digest").select("review_id"))
+        tied_offers = measured(offers.join(tied, "review_id", "left_semi"))
+        contenders = [
+            lookup_join(lines, Lookup(tied_offers, "line_digest"), stored=True),
+            current.join(broadcast_if_small(tied), "review_id"),
+        ]
+        settled = union_all(contenders).groupBy("review_id").agg(F.expr(_GREATEST_LINE))
+        ranked = ranked.join(broadcast_if_small(measured(settled)), "review_id", "left")
+        ranked = ranked.withColumn("line_digest", F.coalesce("greatest_digest", "line_digest"))
+    is_new = "NOT line_digest <=> stored_digest"
+    return ranked.where(is_new).select("review_id", "line_digest", "stored_step")
+
+
+def _winning_lines(lines: DataFrame, offers: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each winning line once. In a delivery of mostly new reviews, few lines are shuffled."""
+    judged = offers.join(winners.selectExpr("line_digest", "true AS wins"), "line_digest", "left")
+    unusual = materialize(judged.where("wins IS NULL OR count > 1"), "unusual-lines")
+    plain = lookup_join(lines, Lookup(unusual, "line_digest", "left_anti"), stored=True)
+    resent = Lookup(measured(unusual.where("wins")), "line_digest", "left_semi")
+    once = plain.unionByName(lookup_join(lines, resent, stored=True).distinct())
+    return once.select("line", "line_digest")

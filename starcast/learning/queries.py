@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.learning import demand, effects, low_ratings, regression
 from starcast.olap.visits import observed_days
-from starcast.plans.activity import checkin_times, reviews_with_weather
+from starcast.plans.activity import checkin_times
 from starcast.plans.climate import climate_days
+from starcast.plans.operational import operational_layer
 from starcast.plans.summary import anonymous_facts
 from starcast.sources.staging import Staging
 
@@ -15,11 +16,14 @@ FIRST_HELD_OUT = date(2021, 1, 1)
 
 
 def rating_effects(
-    spark: SparkSession, staging_dir: str, iterations: int = effects.ITERATIONS
+    spark: SparkSession,
+    staging_dir: str,
+    store_dir: str | None = None,
+    iterations: int = effects.ITERATIONS,
 ) -> DataFrame:
     """Ratings split into business, user and weather effects."""
-    reviews = reviews_with_weather(Staging(spark, staging_dir), "business_id", "user_id", "star")
-    return effects.fit_effects(reviews, iterations)
+    layer = operational_layer(spark, staging_dir, store_dir)
+    return effects.fit_effects(layer.reviews("business_id", "user_id", "star"), iterations)
 
 
 def learn_weather_regression(
@@ -30,18 +34,27 @@ def learn_weather_regression(
 
 
 def learn_checkin_demand(
-    spark: SparkSession, staging_dir: str, first_held_out: date = FIRST_HELD_OUT
+    spark: SparkSession,
+    staging_dir: str,
+    first_held_out: date = FIRST_HELD_OUT,
+    disruption: tuple[date, date] = demand.DISRUPTIONS[0],
 ) -> DataFrame:
-    """Predicted beside true check-ins for the held-out days that have both weather readings."""
+    """Predicted beside true check-ins for the held-out days that have both weather readings.
+
+    `disruption` is the first and last day of a time when visits were unusual for other reasons.
+    """
     staging = Staging(spark, staging_dir)
     measured = climate_days(staging).dropna(subset=["temperature_max", "precipitation"])
     days = observed_days(checkin_times(staging.checkin), measured)
-    return demand.predict_checkins(days, first_held_out)
+    return demand.predict_checkins(days, first_held_out, [disruption])
 
 
 def learn_low_rating(
-    spark: SparkSession, staging_dir: str, first_held_out: date = FIRST_HELD_OUT
+    spark: SparkSession,
+    staging_dir: str,
+    store_dir: str | None = None,
+    first_held_out: date = FIRST_HELD_OUT,
 ) -> DataFrame:
     """For each held-out review, the predicted chance that it gives two stars or fewer."""
-    reviews = reviews_with_weather(Staging(spark, staging_dir), "review_id", "star", "text")
+    reviews = operational_layer(spark, staging_dir, store_dir).reviews("review_id", "star", "text")
     return low_ratings.predict_low_ratings(reviews, first_held_out)

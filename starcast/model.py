@@ -22,7 +22,12 @@ class Table:
         unique: Other columns whose values should not repeat.
         foreign_keys: For each referring column, the table whose primary key it names.
         sort_by: The order within each file, which lets readers skip pages.
-        partition_by: The column whose values become folders. It comes last in the schema.
+        partition_by: The column whose values become folders that are written one by one. It comes
+            last in the schema.
+        folders: Integers beside the declared columns, by which a table that is written whole is
+            laid out in folders. A filter on them reads only those folders.
+        generations: How many versions lie side by side. With more than one, readers keep the last
+            finished version while the next is being written.
     """
 
     namespace: str
@@ -34,6 +39,8 @@ class Table:
     foreign_keys: Mapping[str, "Table"] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
     partition_by: str | None = None
+    folders: tuple[str, ...] = ()
+    generations: int = 1
 
     @property
     def types(self) -> dict[str, str]:
@@ -196,6 +203,7 @@ FACT_RATING = Table(
         "review_id": DIM_REVIEW,
     },
     sort_by=("business_id", "date_id"),
+    folders=("year", "month"),
 )
 
 REJECTED_LINE = Table(QUALITY, "rejected_line", "feed string, line string")

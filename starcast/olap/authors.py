@@ -13,6 +13,26 @@ from starcast.functions.weighted import mean_of_star_totals
 
 RAIN_WORDS = ("rain", "rainy", "storm")
 
+# Facts are totalled per review, and then per reviewer, before each join, so that no key is hot.
+COHORT_RATINGS_STATEMENT = """
+WITH per_review AS (
+    SELECT f.review_id, year(d.date) AS year, count(*) AS facts,
+           count_if(w.precipitation >= 1) AS wet, sum(double(star)) AS stars, count(star) AS rated
+    FROM warehouse.fact_rating f
+    JOIN warehouse.dim_date d ON d.id = f.date_id
+    JOIN warehouse.dim_atmospheric_condition w ON w.id = f.atmospheric_condition_id
+    GROUP BY ALL),
+reviewers AS (SELECT review_id, min(user_id) AS user_id FROM ods.review GROUP BY ALL),
+per_reviewer AS (
+    SELECT user_id, year, sum(facts) AS facts, sum(wet) AS wet, sum(stars) AS stars,
+           sum(rated) AS rated
+    FROM per_review LEFT JOIN reviewers USING (review_id) GROUP BY ALL),
+cohorts AS (SELECT user_id, year(min(member_since)) AS cohort FROM ods.user GROUP BY ALL)
+SELECT cohort, year, sum(facts) AS fact_count, count(user_id) AS user_count,
+       sum(wet) AS wet_count, try_divide(sum(stars), sum(rated)) AS avg_star
+FROM per_reviewer LEFT JOIN cohorts USING (user_id) GROUP BY ALL
+"""
+
 
 def elite_ratings(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
     """Ratings per band by whether the author had elite status in the year of the review."""

@@ -1,7 +1,9 @@
 """The star's vocabulary of dimensions and measures, and queries put together from it."""
 
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,29 +23,73 @@ DIMENSIONS: dict[str, Callable[[], Column]] = {
     "anomaly": weather.temperature_anomaly,
 }
 
-MEASURES: dict[str, Callable[[], Column]] = {
-    "fact_count": weighted.count,
-    "wet_count": partial(weighted.count, WET),
-    "dry_count": partial(weighted.count, DRY),
-    "low_count": partial(weighted.count, "star <= 2"),
-    **{f"star_{star}": partial(weighted.count, f"star = {star}") for star in range(1, 6)},
-    "star_other": partial(weighted.count, "(star BETWEEN 1 AND 5) IS NOT TRUE"),
-    "business_count": partial(F.count_distinct, "business_id"),
-    "day_count": partial(F.count_distinct, "date"),
-    "avg_star": partial(weighted.mean, "star"),
-    "wet_avg_star": partial(weighted.mean, "star", WET),
-    "dry_avg_star": partial(weighted.mean, "star", DRY),
-    "avg_temperature_max": partial(weighted.mean, "temperature_max"),
-    "avg_precipitation": partial(weighted.mean, "precipitation"),
-    "useful_sum": partial(weighted.total, "useful"),
-    "funny_sum": partial(weighted.total, "funny"),
-    "cool_sum": partial(weighted.total, "cool"),
-    "first_day": partial(F.min, "date"),
-    "last_day": partial(F.max, "date"),
+
+class Measure(NamedTuple):
+    """A measure over facts, and how to get it from totals over finer groups of them.
+
+    Attributes:
+        parts: The aggregates to take in each finer group.
+        combine: SQL that gives the measure from those, which it names `{0}`, `{1}` and so on.
+        grain: Columns by which the finer groups must be told apart.
+    """
+
+    direct: Callable[[], Column]
+    parts: Sequence[Callable[[], Column]]
+    combine: str
+    grain: tuple[str, ...] = ()
+
+
+def _count(where: str = "true") -> Measure:
+    count = partial(weighted.count, where)
+    return Measure(count, [count], "sum({0})")
+
+
+def _total(value: str) -> Measure:
+    total = partial(weighted.total, value)
+    return Measure(total, [total], "sum({0})")
+
+
+def _mean(value: str, where: str = "true") -> Measure:
+    total = partial(weighted.total, f"double({value})", where)
+    count = partial(weighted.count, f"({where}) AND {value} IS NOT NULL")
+    mean = partial(weighted.mean, value, where)
+    return Measure(mean, [total, count], "try_divide(sum({0}), sum({1}))")
+
+
+def _distinct(column: str) -> Measure:
+    return Measure(partial(F.count_distinct, column), [], f"count(DISTINCT {column})", (column,))
+
+
+def _extreme_day(function: str) -> Measure:
+    extreme = partial(F.expr, f"{function}(date)")
+    return Measure(extreme, [extreme], f"{function}({{0}})")
+
+
+MEASURES = {
+    "fact_count": _count(),
+    "wet_count": _count(WET),
+    "dry_count": _count(DRY),
+    "low_count": _count("star <= 2"),
+    **{f"star_{star}": _count(f"star = {star}") for star in range(1, 6)},
+    "star_other": _count("(star BETWEEN 1 AND 5) IS NOT TRUE"),
+    "business_count": _distinct("business_id"),
+    "day_count": _distinct("date"),
+    "avg_star": _mean("star"),
+    "wet_avg_star": _mean("star", WET),
+    "dry_avg_star": _mean("star", DRY),
+    "avg_temperature_max": _mean("temperature_max"),
+    "avg_precipitation": _mean("precipitation"),
+    "useful_sum": _total("useful"),
+    "funny_sum": _total("funny"),
+    "cool_sum": _total("cool"),
+    "first_day": _extreme_day("min"),
+    "last_day": _extreme_day("max"),
 }
 
 SUBTOTALS = ("rollup", "cube")
 
+_QUOTED_TEXT = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\"""")
+
 
 def summarize(
     facts: DataFrame,
@@ -68,19 +114,22 @@ def summarize(
         raise ValueError("name at least one measure")
 
     needed = DIMENSIONS if where is not None else [name for name in by if name in DIMENSIONS]
-    described = facts.withColumns({name: DIMENSIONS[name]() for name in needed})
+    missing = [name for name in needed if name not in facts.columns]
+    described = facts.withColumns({name: DIMENSIONS[name]() for name in missing})
     chosen = described if where is None else described.where(where)
-    aggregates = [MEASURES[name]().alias(name) for name in measures]
     if not subtotals:
-        return chosen.groupBy(*by).agg(*aggregates)
-    grouped = chosen.rollup(*by) if subtotals == "rollup" else chosen.cube(*by)
-    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
-    return grouped.agg(rolled_up, *aggregates).select("rolled_up", *by, *measures)
+        return chosen.groupBy(*by).agg(*(MEASURES[name].direct().alias(name) for name in measures))
+    return _with_subtotals(chosen, by, measures, subtotals)
 
 
 def needs_ids(by: Sequence[str], measures: Sequence[str], where: str | None) -> bool:
     """Whether a question may use one of the facts' ids, which the rating summary leaves out."""
-    return "business_count" in measures or "_id" in " ".join([*by, where or ""]).lower()
+    return "business_count" in measures or _mentions("_id", by, where)
+
+
+def needs_names(by: Sequence[str], where: str | None) -> bool:
+    """Whether a question uses `business_name`, for which the business dimension is joined."""
+    return _mentions("business_name", by, where)
 
 
 def name_levels(rolled: DataFrame, hierarchy: Sequence[str]) -> DataFrame:
@@ -90,6 +139,27 @@ def name_levels(rolled: DataFrame, hierarchy: Sequence[str]) -> DataFrame:
     return named.withColumnRenamed("rolled_up", "level")
 
 
+def _with_subtotals(
+    facts: DataFrame, by: Sequence[str], measures: Sequence[str], subtotals: str
+) -> DataFrame:
+    """Total the finest groups first, so that they and not the facts are copied to each level."""
+    parts, combined, grain = [], [], dict.fromkeys(by)
+    for name in measures:
+        measure = MEASURES[name]
+        part_names = [f"{name}_{number}" for number in range(len(measure.parts))]
+        parts += [part().alias(part_name) for part, part_name in zip(measure.parts, part_names)]
+        combined.append(F.expr(measure.combine.format(*part_names)).alias(name))
+        grain |= dict.fromkeys(measure.grain)
+    finest = facts.groupBy(*grain).agg(*parts) if parts else facts.select(*grain).distinct()
+    grouped = finest.rollup(*by) if subtotals == "rollup" else finest.cube(*by)
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    return grouped.agg(rolled_up, *combined).select("rolled_up", *by, *measures)
+
+
+def _mentions(name: str, by: Sequence[str], where: str | None) -> bool:
+    return name in " ".join([*by, _QUOTED_TEXT.sub("", where or "")]).lower()
+
+
 def _require_known(kind: str, names: Sequence[str], known: Sequence[str]) -> None:
     for name in names:
         if name not in known:

@@ -5,12 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.reshape import repeat_rows
 from starcast.operators.scratch import materialize_with_totals
 
 # A sketch has 2**14 registers: 8 KB, and a standard error below 1%.
 _SKETCH_BITS = 14
-_HASH_RANGE = 2**40
 
 PERCENTS = (25, 50, 90, 99)
 # One review in this many is kept, per precipitation band.
@@ -78,23 +76,19 @@ def busiest_businesses(checkins: DataFrame, one_in: int = 500) -> DataFrame:
 
 
 def stratified_sample(
-    reviews: DataFrame, weights: Mapping[str, int] = SAMPLE_WEIGHTS, seed: int = 0
+    reviews: DataFrame,
+    identity: Sequence[str],
+    weights: Mapping[str, int] = SAMPLE_WEIGHTS,
+    seed: int = 0,
 ) -> DataFrame:
     """Keep each row with a chance of one in its band's `weight`, which becomes a column.
 
-    The choice is a hash of the row and the seed, so it does not depend on how the input is split
-    or ordered. Equal rows share a hash; they are counted and thinned together, so that a row sent
-    a million times is neither kept nor dropped as a whole.
+    The choice is a hash of the seed and of the `identity` columns, which tell even equal rows
+    apart. It is made where a row is read, and does not depend on how the input is split.
     """
     weight = F.create_map(*(F.lit(part) for entry in weights.items() for part in entry))
-    draw = F.pmod(F.xxhash64(F.lit(seed), *reviews.columns), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    thinned = (
-        reviews.groupBy(*reviews.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("weight", weight[F.col("band")].cast("bigint"))
-        .withColumn("copies", F.floor(F.expr("copies / weight") + draw))
-    )
-    return repeat_rows(thinned, evenly=True)
+    weighted = reviews.withColumn("weight", weight[F.col("band")].cast("bigint"))
+    return weighted.where(F.pmod(F.xxhash64(F.lit(seed), *identity), F.col("weight")) == 0)
 
 
 def _sketch(id_column: str) -> Column:

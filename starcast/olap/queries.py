@@ -1,7 +1,8 @@
 """Entry points for reports and analyses: each takes a session and the staging folder.
 
-Those that work on rating facts also take a `store_dir`, and then read the facts of the star stored
-there. Without it they compute the same facts from staging.
+Those that take a `store_dir` read the star and the operational tables stored there; without it they
+compute the same rows from staging. The others need what only staging has, such as the check-ins of
+days without weather.
 """
 
 from collections.abc import Sequence
@@ -10,18 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast import model
 from starcast.functions.weather import HEAVY_MILLIMETRES
-from starcast.olap import authors, estimates, reports, segments, visits, weather_effects
-from starcast.olap.cube import name_levels, needs_ids, summarize
-from starcast.plans import activity, businesses, climate, users
-from starcast.plans.activity import reviews_with_weather
-from starcast.plans.facts import rating_facts, stored_facts
+from starcast.olap import authors, estimates, marts, reports, segments, visits, weather_effects
+from starcast.olap.cube import name_levels, needs_ids, needs_names, summarize
+from starcast.plans import activity, businesses, climate
+from starcast.plans.facts import named_facts, rating_facts, stored_facts
 from starcast.plans.loads import ALL_TABLES, STAR_TABLES
+from starcast.plans.operational import operational_layer
 from starcast.plans.refresh import stored_or_built
 from starcast.plans.summary import anonymous_facts, summarized_facts
+from starcast.sources import catalog, feeds
 from starcast.sources.feeds import VOTES
 from starcast.sources.staging import Staging
-from starcast.sources.store import Store
 
 FEATURED_BUSINESS = "Hx7qLm2VcR9tBn4KdW0sZg"
 
@@ -49,21 +51,54 @@ def olap_adhoc_query(
     """The caller's own aggregation, drill-down, slice or dice of the star.
 
     `starcast.olap.cube` lists the dimensions and measures, and explains the arguments. Empty
-    `subtotals` mean none.
+    `subtotals` mean none. A question that groups or filters by `business_name` counts each fact
+    once under every name that its business has.
     """
     store = stored_or_built(spark, staging_dir, store_dir, STAR_TABLES)
-    facts = stored_facts(store) if needs_ids(by, measures, where) else summarized_facts(store)
+    if needs_names(by, where):
+        facts = named_facts(store)
+    else:
+        facts = stored_facts(store) if needs_ids(by, measures, where) else summarized_facts(store)
     return summarize(facts, by, measures, where, subtotals)
 
 
-def run_sql(spark: SparkSession, store_dir: str, statement: str) -> DataFrame:
-    """Run the caller's SQL over the stored tables, named like `ods.review` or `warehouse.dim_date`.
+def adhoc_by_business_name(
+    spark: SparkSession,
+    staging_dir: str,
+    store_dir: str | None = None,
+    by: Sequence[str] = ("business_name", "band"),
+    where: str | None = None,
+) -> DataFrame:
+    """Ratings by business name and precipitation band, with a chain's branches taken together."""
+    measures = ("fact_count", "avg_star", "useful_sum")
+    return olap_adhoc_query(spark, staging_dir, store_dir, by, measures, where, subtotals=None)
+
 
-    The tables are entered in the session's catalog, where they stay for later statements.
+def sql_named_schemas(
+    spark: SparkSession,
+    staging_dir: str,
+    store_dir: str | None = None,
+    statement: str = authors.COHORT_RATINGS_STATEMENT,
+) -> DataFrame:
+    """Run SQL over the stored tables, named like `ods.review` or `warehouse.dim_date`.
+
+    By default it gives each year's ratings by the year in which their reviewers joined. The tables
+    are entered in the session's catalog, where they stay for later statements.
     """
-    store = Store(spark, store_dir)
-    store.register(filter(store.is_finished, ALL_TABLES))
-    return spark.sql(statement)
+    store = stored_or_built(spark, staging_dir, store_dir, ALL_TABLES)
+    return catalog.run_sql(store, ALL_TABLES, statement)
+
+
+def business_mart(spark: SparkSession, staging_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store and return one wide row per business: its offers, and its ratings and visits."""
+    store = stored_or_built(spark, staging_dir, store_dir, marts.BUSINESS_SOURCES)
+    return marts.write_business_mart(store)
+
+
+def reviewer_mart(spark: SparkSession, staging_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store and return one wide row per user: standing, activity, and how the friends rate."""
+    store = stored_or_built(spark, staging_dir, store_dir, marts.REVIEWER_SOURCES)
+    return marts.write_reviewer_mart(store)
 
 
 def olap_rating_by_weather(
@@ -150,7 +185,10 @@ def olap_wet_spell_rating(
 ) -> DataFrame:
     """Whether ratings sink as a run of wet days goes on."""
     staging = Staging(spark, staging_dir)
-    conditions = climate.climate_days(staging).where(climate.HAS_WEATHER)
+    layer = operational_layer(spark, staging_dir, store_dir)
+    temperature = layer.rows(model.TEMPERATURE, "date", "max")
+    precipitation = layer.rows(model.PRECIPITATION, "date", "precipitation")
+    conditions = climate.daily_weather(temperature, precipitation).where(climate.HAS_WEATHER)
     return weather_effects.wet_spell_ratings(anonymous_facts(staging, store_dir), conditions)
 
 
@@ -159,7 +197,8 @@ def olap_weather_lag(
 ) -> DataFrame:
     """Ratings by the precipitation some days before the review, when the visit may have been."""
     staging = Staging(spark, staging_dir)
-    days = climate.precipitation_days(staging)
+    layer = operational_layer(spark, staging_dir, store_dir)
+    days = climate.daily_precipitation(layer.rows(model.PRECIPITATION, "date", "precipitation"))
     return weather_effects.lagged_ratings(anonymous_facts(staging, store_dir), days, max_lag)
 
 
@@ -186,7 +225,8 @@ def olap_top_businesses_by_weather(
 ) -> DataFrame:
     """The best-rated businesses in each precipitation band and year."""
     staging = Staging(spark, staging_dir)
-    names = staging.business.records("business_id", "name").toDF("business_id", "business_name")
+    layer = operational_layer(spark, staging_dir, store_dir)
+    names = layer.rows(model.BUSINESS, "business_id", "name").toDF("business_id", "business_name")
     return reports.best_rated(rating_facts(staging, store_dir), names, places, min_facts)
 
 
@@ -195,7 +235,8 @@ def olap_drilldown_place(
 ) -> DataFrame:
     """Wet-day and dry-day ratings in total, per state and per city."""
     staging = Staging(spark, staging_dir)
-    addresses = staging.business.records("business_id", "state", "city")
+    layer = operational_layer(spark, staging_dir, store_dir)
+    addresses = layer.rows(model.ADDRESS, "business_id", "state", "city")
     return segments.ratings_by_place(rating_facts(staging, store_dir), addresses)
 
 
@@ -204,14 +245,17 @@ def olap_category_weather(
 ) -> DataFrame:
     """Wet-day and dry-day ratings for every business category."""
     staging = Staging(spark, staging_dir)
-    listed = businesses.listed_categories(staging.business)
-    return segments.ratings_by_category(rating_facts(staging, store_dir), listed)
+    layer = operational_layer(spark, staging_dir, store_dir)
+    return segments.ratings_by_category(rating_facts(staging, store_dir), layer.categories())
 
 
 def olap_attribute_weather(
     spark: SparkSession, staging_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Wet-day and dry-day ratings for every value of every business attribute and flag."""
+    """Wet-day and dry-day ratings for every value of every business attribute and flag.
+
+    The attributes always come from staging, because the tables hold only the declared ones.
+    """
     staging = Staging(spark, staging_dir)
     attributes = businesses.attribute_rows(staging.business)
     return segments.ratings_by_attribute(rating_facts(staging, store_dir), attributes)
@@ -222,7 +266,8 @@ def olap_outdoor_seating_weather(
 ) -> DataFrame:
     """Whether rain weighs more on the ratings of businesses with outdoor seating."""
     staging = Staging(spark, staging_dir)
-    attributes = businesses.scalar_attributes(staging.business, "outdoor_seating")
+    layer = operational_layer(spark, staging_dir, store_dir)
+    attributes = layer.rows(model.OTHER_ATTRIBUTE, "business_id", "outdoor_seating")
     return segments.ratings_by_outdoor_seating(rating_facts(staging, store_dir), attributes)
 
 
@@ -234,28 +279,36 @@ def olap_covid_offer_rating(
 ) -> DataFrame:
     """Ratings before and during the pandemic for businesses with and without delivery."""
     staging = Staging(spark, staging_dir)
-    offers = staging.covid.records("business_id", "delivery_or_take_out")
+    layer = operational_layer(spark, staging_dir, store_dir)
+    offers = layer.rows(model.COVID, "business_id", "delivery_or_take_out")
     return segments.ratings_by_delivery(rating_facts(staging, store_dir), offers, pandemic_start)
 
 
-def olap_elite_weather(spark: SparkSession, staging_dir: str) -> DataFrame:
+def olap_elite_weather(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """How elite and other users rate in each precipitation band."""
-    staging = Staging(spark, staging_dir)
-    reviews = reviews_with_weather(staging, "user_id", "star")
-    return authors.elite_ratings(reviews, users.elite_years(staging.user))
+    layer = operational_layer(spark, staging_dir, store_dir)
+    years = layer.rows(model.USER_ELITE, "user_id", "elite")
+    return authors.elite_ratings(layer.reviews("user_id", "star"), years)
 
 
-def olap_user_weather_shift(spark: SparkSession, staging_dir: str) -> DataFrame:
+def olap_user_weather_shift(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Ratings in each precipitation band against the same users' usual ratings."""
-    reviews = reviews_with_weather(Staging(spark, staging_dir), "user_id", "star")
+    reviews = operational_layer(spark, staging_dir, store_dir).reviews("user_id", "star")
     return authors.shift_from_usual(reviews)
 
 
 def olap_weather_mentions(
-    spark: SparkSession, staging_dir: str, words: Sequence[str] = authors.RAIN_WORDS
+    spark: SparkSession,
+    staging_dir: str,
+    store_dir: str | None = None,
+    words: Sequence[str] = authors.RAIN_WORDS,
 ) -> DataFrame:
     """How often reviews speak of rain in each precipitation band, and how those reviews rate."""
-    reviews = reviews_with_weather(Staging(spark, staging_dir), "text", "star")
+    reviews = operational_layer(spark, staging_dir, store_dir).reviews("text", "star")
     return authors.ratings_by_mention(reviews, words)
 
 
@@ -292,17 +345,22 @@ def olap_business_month_activity(spark: SparkSession, staging_dir: str) -> DataF
     )
 
 
-def approx_reviewers_by_weather(spark: SparkSession, staging_dir: str) -> DataFrame:
+def approx_reviewers_by_weather(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Estimated distinct users and businesses per year and precipitation band."""
-    reviews = reviews_with_weather(Staging(spark, staging_dir), "user_id", "business_id")
+    reviews = operational_layer(spark, staging_dir, store_dir).reviews("user_id", "business_id")
     return estimates.distinct_authors_and_businesses(reviews)
 
 
 def approx_review_length_quantiles(
-    spark: SparkSession, staging_dir: str, percents: Sequence[int] = estimates.PERCENTS
+    spark: SparkSession,
+    staging_dir: str,
+    store_dir: str | None = None,
+    percents: Sequence[int] = estimates.PERCENTS,
 ) -> DataFrame:
     """How long reviews are in each precipitation band."""
-    reviews = reviews_with_weather(Staging(spark, staging_dir), "text")
+    reviews = operational_layer(spark, staging_dir, store_dir).reviews("text")
     return estimates.text_length_quantiles(reviews, percents)
 
 
@@ -316,6 +374,9 @@ def approx_busiest_businesses(
 
 def sample_reviews_by_weather(spark: SparkSession, staging_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable sample of reviews in which the rarer kinds of weather are over-represented."""
-    reviews = reviews_with_weather(Staging(spark, staging_dir), "review_id", "business_id", "star")
-    shown = reviews.selectExpr("review_id", "business_id", "date", "star", "band")
-    return estimates.stratified_sample(shown, seed=seed)
+    tables, read = Staging(spark, staging_dir), (feeds.REVIEW, *feeds.CLIMATE_FEEDS)
+    staging = Staging(spark, staging_dir, {feed: tables.positioned(feed) for feed in read})
+    reviews = activity.reviews_with_weather(staging, "review_id", "business_id", "star")
+    identity = [f"{feed.name}_position" for feed in read]
+    sample = estimates.stratified_sample(reviews, identity, seed=seed)
+    return sample.select("review_id", "business_id", "date", "star", "band", "weight")

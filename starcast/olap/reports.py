@@ -3,24 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast import model
 from starcast.functions import weighted
 from starcast.functions.weather import DRY, WET, band
 from starcast.olap.cube import summarize
-from starcast.operators.joins import Lookup, lookup_join
-from starcast.plans.facts import stored_facts
+from starcast.plans.facts import named_facts
 from starcast.sources.store import Store
 
 
 def business_report(store: Store, business_id: str) -> DataFrame:
     """Every stored rating of one business beside that day's weather, once per name it goes by.
 
-    Both the facts and the business dimension are sorted by business within their files, so the
-    filter skips nearly all of their pages.
+    Each month's facts are clustered and sorted by business, so the filter skips the files and
+    pages of the others.
     """
-    is_wanted = F.col("business_id") == business_id
-    names = Lookup(store.read(model.DIM_BUSINESS).where(is_wanted), "business_id")
-    return lookup_join(stored_facts(store).where(is_wanted), names).selectExpr(
+    return named_facts(store, business_id).select(
         "business_name",
         "date",
         "cool",

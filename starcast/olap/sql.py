@@ -1,8 +1,11 @@
 """The reports and analyses, at their default parameters, in DuckDB SQL for the tests."""
 
+from functools import partial
+
 from starcast.olap.queries import FEATURED_BUSINESS
-from starcast.plans.sql import BAND, WITH_TABLES
-from starcast.sources.sql import flag, text
+from starcast.plans.sql import BAND, SCALAR_ATTRIBUTES_SQL, WITH_TABLES
+from starcast.sources.feeds import FLAG_GROUPS
+from starcast.sources.sql import flag, text, timestamp
 
 _WET_AND_DRY_MEANS = """avg(star) FILTER (precipitation >= 1) AS wet_avg_star,
        avg(star) FILTER (precipitation <= 0) AS dry_avg_star"""
@@ -282,3 +285,74 @@ SELECT business_id, count(*) AS checkin_estimate, (sum(count(*)) OVER ())::BIGIN
 FROM checkin_records WHERE business_id IS NOT NULL
 GROUP BY business_id QUALIFY checkin_estimate * 500 >= total_count
 """
+
+RATINGS_BY_NAME_SQL = f"""{WITH_TABLES}
+SELECT business_name, band, count(*) AS fact_count, avg(star) AS avg_star,
+       sum(useful)::BIGINT AS useful_sum
+FROM facts JOIN dim_business USING (business_id) GROUP BY ALL
+"""
+
+_MEMBERS = f"""(SELECT user_id, min({timestamp(text("member_since"))}) AS member_since
+               FROM user_records WHERE user_id IS NOT NULL GROUP BY user_id)"""
+
+COHORT_RATINGS_SQL = f"""{WITH_TABLES}
+SELECT year(member_since)::INT AS cohort, year, count(*) AS fact_count,
+       count(DISTINCT user_id) AS user_count, count(*) FILTER (precipitation >= 1) AS wet_count,
+       avg(star) AS avg_star
+FROM facts
+JOIN (SELECT review_id, min(user_id) AS user_id FROM reviews GROUP BY review_id) USING (review_id)
+LEFT JOIN {_MEMBERS} USING (user_id)
+GROUP BY ALL
+"""
+
+
+def _of(key: str, aggregate: str, rows: str, condition: str = "true") -> str:
+    return f"(SELECT {aggregate} FROM {rows} x WHERE x.{key} = m.{key} AND ({condition}))"
+
+
+_of_business, _of_user = partial(_of, "business_id"), partial(_of, "user_id")
+_IS_FEATURE = " OR ".join(
+    f"value AND key = '{group}' AND flag_key IN {keys}" for group, keys in FLAG_GROUPS.items()
+)
+
+BUSINESS_MART_SQL = f"""{WITH_TABLES},
+offers AS (SELECT business_id, {flag(text("delivery or takeout"))} AS offered FROM covid_records),
+open_days AS (FROM opening_hours WHERE opens IS NOT NULL AND closes IS NOT NULL),
+features AS (SELECT business_id, flag_key AS name FROM group_flags WHERE {_IS_FEATURE})
+SELECT m.*,
+       {_of_business("string_agg(DISTINCT name, ',' ORDER BY name)", "listed_categories")}
+           AS categories,
+       {_of_business("string_agg(DISTINCT name, ',' ORDER BY name)", "features")} AS features,
+       outdoor_seating, restaurants_price_range,
+       {_of_business("count(DISTINCT day_of_the_week)", "open_days")} AS open_day_count,
+       {_of_business("max(offered)", "offers")} AS delivery_or_take_out,
+       {_of_business("count(*)", "reviews")} AS review_count,
+       {_of_business("count(*)", "tip_records")} AS tip_count,
+       {_of_business("count(*)", "checkins")} AS checkin_count,
+       {_of_business("avg(star)", "reviews")} AS avg_star,
+       {_of_business("avg(star)", "reviews", "precipitation >= 1")} AS wet_avg_star,
+       {_of_business("count(*)", "checkins", "precipitation >= 1")} AS wet_checkin_count
+FROM (SELECT business_id, min(name) AS name, min(nullif({text("city")}, '')) AS city
+      FROM business_records WHERE business_id IS NOT NULL GROUP BY business_id) m
+LEFT JOIN ({SCALAR_ATTRIBUTES_SQL}) USING (business_id)
+"""
+
+REVIEWER_MART_SQL = f"""{WITH_TABLES},
+visits AS (SELECT user_id, business_id, date FROM reviews
+           UNION ALL SELECT user_id, business_id, date FROM tip_records),
+friends AS (SELECT DISTINCT user_id_1 AS user_id, trim(user_id_2, ' ') AS friend_id
+            FROM listed_friends
+            WHERE friend_id != user_id_1 AND friend_id IN (SELECT u.user_id FROM user_records u)),
+friend_stars AS (SELECT f.user_id, star FROM friends f JOIN reviews r ON r.user_id = f.friend_id)
+SELECT m.*,
+       {_of_user("count(DISTINCT elite)", "elite_years")} AS elite_year_count,
+       {_of_user("count(*)", "reviews")} AS review_count,
+       {_of_user("count(*)", "tip_records")} AS tip_count,
+       {_of_user("count(DISTINCT business_id)", "visits")} AS business_count,
+       {_of_user("max(date)", "visits")} AS last_active,
+       {_of_user("avg(star)", "reviews")} AS avg_star,
+       {_of_user("avg(star)", "reviews", "precipitation >= 1")} AS wet_avg_star,
+       {_of_user("count(*)", "friends")} AS friend_count,
+       {_of_user("avg(star)", "friend_stars")} AS friend_avg_star
+FROM {_MEMBERS} m
+"""

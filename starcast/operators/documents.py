@@ -12,21 +12,26 @@ _STRICT_JSON = {
     # A busy business's check-in list is one string, and must not be refused for its length.
     "maxStringLen": str(2**31 - 1),
 }
+_SEAL, _SEAL_VALUE = "line seal", "string(xxhash64(line))"
+_DOUBLE_AS_TEXT = r'\A(-?\d+\.\d+(E-?\d+)?|"-?Infinity")\z'
 
 
-def parse_lines(lines: DataFrame, document_type: str) -> DataFrame:
-    """Give each `line` its `document`, a struct or map of the given type; null for a broken line.
+def parse_lines(lines: DataFrame, types: Mapping[str, str] | None) -> DataFrame:
+    """Give each `line` its `document`; null for a broken line.
 
-    A line is a document only if it is exactly one JSON object. A field that cannot be read as its
-    type is null. Select from the result with `computed_once` before filtering it.
+    The document is a struct that has the given JSON keys as the given types, or without `types` a
+    map of all keys to variants. A line is a document only if it is exactly one JSON object. A field
+    that cannot be read as its type is null. Select from the result with `computed_once` before
+    filtering it.
     """
-    is_alone = F.expr("size(parsed.elements) = 2 AND parsed.elements[1] IS NULL")
+    ends = (f"string(parsed.elements[{end}]['{_SEAL}']) = {_SEAL_VALUE}" for end in (0, 2))
+    is_alone = F.expr(" AND ".join(["size(parsed.elements) = 3", *ends]))
     # Spark salvages the other fields both after a value of the wrong type and after bad syntax
     # inside a value. Reading the few faulty lines again, with no fields, tells the two apart.
-    is_sound = F.isnull("parsed.fault") | F.isnull(_parse_as_element("struct<>")["fault"])
+    is_sound = F.isnull("parsed.fault") | F.isnull(_parse_as_element({})["fault"])
     return (
-        lines.withColumn("parsed", _parse_as_element(document_type))
-        .withColumn("document", F.when(is_alone & is_sound, F.expr("parsed.elements[0]")))
+        lines.withColumn("parsed", _parse_as_element(types))
+        .withColumn("document", F.when(is_alone & is_sound, F.expr("parsed.elements[1]")))
         .drop("parsed")
     )
 
@@ -40,12 +45,45 @@ def computed_once(*columns: Column | str) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def struct_type(types: Mapping[str, str]) -> str:
-    """The document type that reads the given JSON keys as the given types and skips the rest."""
-    return "struct<" + ", ".join(f"`{key}`: {type_}" for key, type_ in types.items()) + ">"
+def as_written(key: str, value: str, is_number: str) -> str:
+    """SQL for the text `value`, parsed from under `key` in `line`, spelt as the line has it.
 
+    Spark passes a JSON number with a fraction or exponent through a double, which changes `1.50`
+    and loses digits. A value that may have come that way is looked up in the line. If it
+    `is_number`, that is needed only where the double could round differently, and an exponent is
+    written out.
+    """
+    quoted_key = rf"regexp_replace({key}, r'\p{{Punct}}', r'\\$0')"
+    pattern = rf"""concat('"', {quoted_key}, r'"\s*:\s*(-?\d[\d.eE+-]*)')"""
+    same = f"""token -> string(try_cast(token AS double)) = btrim({value}, '"')"""
+    tokens = f"filter(regexp_extract_all(line, {pattern}), {same})"
+    written = f"transform({tokens}, token -> if({is_number}, {without_exponent('token')}, token))"
+    is_doubtful = f"length({value}) > 15 OR contains({value}, 'E') OR endswith({value}, '.5')"
+    return f"""CASE WHEN octet_length({value}) < 26 AND (NOT ({is_number}) OR {is_doubtful})
+                         AND {value} RLIKE r'{_DOUBLE_AS_TEXT}'
+                    THEN coalesce(get({written}, 0), {value}) ELSE {value} END"""
+
+
+def without_exponent(text: str) -> str:
+    """SQL for a number's text, such as `-1.5E3`, in plain decimal notation."""
+    mantissa = f"ltrim('-', substring_index(upper({text}), 'E', 1))"
+    exponent = f"try_cast(substring_index(upper({text}), 'E', -1) AS smallint)"
+    zeros = f"repeat('0', abs(int({exponent})))"
+    digits = f"concat({zeros}, replace({mantissa}, '.'), {zeros})"
+    point = f"locate('.', {mantissa} || '.') + abs(int({exponent})) + {exponent}"
+    return f"""CASE WHEN NOT contains(upper({text}), 'E') THEN {text}
+                    ELSE if(startswith({text}, '-'), '-', '') || overlay({digits}, '.', {point}, 0)
+               END"""
 
-def _parse_as_element(document_type: str) -> Column:
-    """Parse `line` as the first of two array elements; by itself, text after it would go unseen."""
-    wrapped = F.expr("""concat('{"elements":[', line, ',null]}')""")
-    return F.from_json(wrapped, f"elements array<{document_type}>, fault string", _STRICT_JSON)
+
+def _parse_as_element(types: Mapping[str, str] | None) -> Column:
+    """Parse `line` as an array element between two seals; alone, text after it would go unseen.
+
+    A seal holds the line's hash, so no line can close the array and supply a seal of its own.
+    """
+    fields = ", ".join(f"`{key}`: {type_}" for key, type_ in (types or {}).items())
+    struct = f"struct<`{_SEAL}`: string{', ' if fields else ''}{fields}>"
+    seal = f"""'{{"{_SEAL}":"', {_SEAL_VALUE}, '"}}'"""
+    wrapped = F.expr(f"""concat('{{"elements":[', {seal}, ',', line, ',', {seal}, ']}}')""")
+    element = "map<string,variant>" if types is None else struct
+    return F.from_json(wrapped, f"elements array<{element}>, fault string", _STRICT_JSON)

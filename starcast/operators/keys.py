@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.literals import integer_array
-from starcast.operators.scratch import materialize
+from starcast.operators.scratch import cached, materialize, scratch_scope
 
 # `monotonically_increasing_id` keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -21,11 +21,7 @@ def number_rows(rows: DataFrame, name: str = "id", start: int = 1, step: int = 1
     executor or a different split of the input cannot open a gap or repeat an id.
     """
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), "numbering")
-    partition = F.expr(f"int(shiftright(_place, {_ROW_BITS}))")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
-    position = integer_array(offsets)[partition] + F.expr(f"_place % {2**_ROW_BITS}")
-    return placed.select((position * step + start).alias(name), *rows.columns)
+    return placed.select((_position(placed) * step + start).alias(name), *rows.columns)
 
 
 def number_rows_in_order(rows: DataFrame, order_by: Sequence[str], name: str = "id") -> DataFrame:
@@ -33,9 +29,23 @@ def number_rows_in_order(rows: DataFrame, order_by: Sequence[str], name: str = "
 
     A stored tie-breaker lets the sort cut even a huge run of equal keys into several ranges.
     """
-    tied = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()), "sorting")
-    ordered = tied.orderBy(*map(F.asc_nulls_last, order_by), "_tie").drop("_tie")
-    return number_rows(ordered, name)
+    with scratch_scope() as keep:
+        tied = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()), "sorting")
+        ordered = tied.orderBy(*map(F.asc_nulls_last, order_by), "_tie").drop("_tie")
+        placed = keep(ordered.withColumn("_place", F.monotonically_increasing_id()), "numbering")
+    return placed.select((_position(placed) + 1).alias(name), *rows.columns)
+
+
+def number_in_clusters(rows: DataFrame, name: str, cluster_by: Sequence[str]) -> DataFrame:
+    """Shuffle the rows into ranges of `cluster_by`, and number them from 1 without a stored copy.
+
+    Their column `tie` cuts a run of equal keys into several ranges and is dropped. It must come out
+    the same when a task is retried. Which range a row falls in then follows from the row alone, so
+    the ranges' sizes, which give the offsets, hold however often a range is computed.
+    """
+    ranges = cached(rows.repartitionByRange(*cluster_by, "tie").drop("tie"))
+    placed = ranges.withColumn("_place", F.monotonically_increasing_id())
+    return placed.select((_position(placed) + 1).alias(name), *ranges.columns)
 
 
 def number_days(days: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
@@ -46,3 +56,11 @@ def number_days(days: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
     order = ["date", *(column for column in days.columns if column != "date")]
     ordered = days.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order))
     return ordered.select((F.monotonically_increasing_id() + start).alias(name), "*")
+
+
+def _position(placed: DataFrame) -> Column:
+    """Each row's position from 0, given its `_place`. One count per partition is collected."""
+    partition = F.expr(f"int(shiftright(_place, {_ROW_BITS}))")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
+    return integer_array(offsets)[partition] + F.expr(f"_place % {2**_ROW_BITS}")

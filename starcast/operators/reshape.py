@@ -76,15 +76,21 @@ def split_to_rows_evenly(rows: DataFrame, column: str, separator: str = ",") ->
     return chunks.hint("rebalance").withColumn(column, F.explode(column))
 
 
-def repeat_rows(rows: DataFrame, evenly: bool = False) -> DataFrame:
+def repeat_rows(rows: DataFrame, evenly: bool = False, copy_column: str | None = None) -> DataFrame:
     """Replace the `copies` column by that many equal rows, without ever building a large array.
 
     With `evenly`, the copies of one row are produced by several tasks, at the cost of a shuffle.
+    A `copy_column` tells the copies of a row apart, by numbers from 1.
     """
     chunks = rows.where("copies > 0").withColumn(
         "copies", F.expr(f"explode(sequence(copies, 1, -{_CHUNK}))")
     )
     if evenly:
-        chunks = chunks.hint("rebalance")
-    copy = F.expr(f"explode(sequence(1, least(copies, {_CHUNK})))")
-    return chunks.withColumn("copies", copy).drop("copies")
+        # A fixed number of tasks: by their bytes, the few rows of many copies would all go to one.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        chunks = chunks.repartition(tasks, *chunks.columns)
+    copy = F.expr(f"explode(sequence(copies, greatest(1, copies - {_CHUNK - 1}), -1))")
+    repeated = chunks.withColumn("copies", copy)
+    if copy_column:
+        return repeated.withColumnRenamed("copies", copy_column)
+    return repeated.drop("copies")

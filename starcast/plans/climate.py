@@ -32,19 +32,23 @@ def with_weather(rows: DataFrame, staging: Staging) -> DataFrame:
     temperature = staging.temperature.records("date", "min", "max")
     return join_on_day(
         rows,
-        temperature.toDF("date", "temperature_min", "temperature_max"),
+        temperature.withColumnsRenamed({"min": "temperature_min", "max": "temperature_max"}),
         staging.precipitation.records("date", "precipitation"),
     )
 
 
 def climate_days(staging: Staging) -> DataFrame:
-    """Exactly one row per `date` of either climate feed, so a join to it multiplies nothing.
+    """`daily_weather` of the staged climate feeds."""
+    temperature = staging.temperature.records("date", "max")
+    return daily_weather(temperature, staging.precipitation.records("date", "precipitation"))
+
+
+def daily_weather(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
+    """Exactly one row per `date` of either climate table, so a join to it multiplies nothing.
 
-    It holds each feed's number of rows that day, and the greatest `temperature_max` and
+    It holds each table's number of rows that day, and the greatest `temperature_max` and
     `precipitation` among them.
     """
-    temperature = staging.temperature.records("date", "max")
-    precipitation = staging.precipitation.records("date", "precipitation")
     return (
         union_all([temperature.withColumn("is_temperature", F.lit(True)), precipitation])
         .where("date IS NOT NULL")
@@ -59,8 +63,13 @@ def climate_days(staging: Staging) -> DataFrame:
 
 
 def precipitation_days(staging: Staging) -> DataFrame:
+    """`daily_precipitation` of the staged feed."""
+    return daily_precipitation(staging.precipitation.records("date", "precipitation"))
+
+
+def daily_precipitation(precipitation: DataFrame) -> DataFrame:
     """The greatest `precipitation` of each `date`, for jobs that need no temperature."""
-    dated = staging.precipitation.records("date", "precipitation").where("date IS NOT NULL")
+    dated = precipitation.where("date IS NOT NULL")
     return dated.groupBy("date").agg(F.max("precipitation").alias("precipitation"))
 
 

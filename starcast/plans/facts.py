@@ -27,19 +27,31 @@ def rating_facts(staging: Staging, store_dir: str | None, *votes: str) -> DataFr
 
 
 def stored_facts(store: Store) -> DataFrame:
-    """The facts of a stored star, which also have their own id and those of their dimensions."""
-    dates = store.read(model.DIM_DATE).withColumnRenamed("id", "date_id")
+    """The facts of a stored star, which also have their own id and those of their dimensions.
+
+    A filter on their `year`, `month` or `date` reads only the folders of those months.
+    """
+    dates = star.with_month(store.read(model.DIM_DATE)).withColumnRenamed("id", "date_id")
     condition_id = "atmospheric_condition_id"
     conditions = store.read(model.DIM_ATMOSPHERIC_CONDITION).withColumnRenamed("id", condition_id)
     facts = lookup_join(
-        store.read(model.FACT_RATING),
-        Lookup(dates, "date_id"),
+        store.read(model.FACT_RATING, with_folders=True),
+        Lookup(dates, ["date_id", *model.FACT_RATING.folders]),
         Lookup(conditions.drop("date"), condition_id),
         stored=True,
     )
     return facts.withColumn("copies", F.expr("1L"))
 
 
+def named_facts(store: Store, business_id: str | None = None) -> DataFrame:
+    """The stored facts of one business or of all, once under each `business_name` that it has."""
+    facts, names = stored_facts(store), store.read(model.DIM_BUSINESS)
+    if business_id is not None:
+        is_wanted = F.col("business_id") == business_id
+        facts, names = facts.where(is_wanted), measured(names.where(is_wanted))
+    return lookup_join(facts, Lookup(names, "business_id"), stored=True)
+
+
 def staged_facts(staging: Staging, *votes: str) -> DataFrame:
     """The facts that a refresh would store, with only the named votes, without building the star.
 

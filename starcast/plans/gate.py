@@ -14,8 +14,8 @@ from starcast.functions.text import pieces
 from starcast.functions.values import timestamp
 from starcast.model import Table
 from starcast.operators.keys import number_days
-from starcast.operators.reshape import union_all
-from starcast.operators.scratch import materialize_with_totals
+from starcast.operators.reshape import split_to_rows_evenly, union_all
+from starcast.operators.scratch import materialize, materialize_with_totals, scratch_scope
 from starcast.plans.loads import OPERATIONAL_LOADS, Load
 from starcast.plans.refresh import run_loads
 from starcast.sources import feeds
@@ -51,60 +51,92 @@ def gated_load(
     A refused feed's tables stay as they are. If it is a climate feed, reviews and check-ins are
     tied to its earlier table; if there is none, they cannot be loaded and are left out too.
     """
-    store.replace(FEED_VERDICT, judge_feeds(staging, max_bad_share))
-    verdicts = store.read(FEED_VERDICT)
-    accepted = {verdict.feed for verdict in verdicts.collect() if verdict.accepted}
-    run_loads(_admitted_loads(store, accepted), store, staging)
+    with scratch_scope():
+        store.replace(FEED_VERDICT, judge_feeds(staging, max_bad_share))
+        verdicts = store.read(FEED_VERDICT)
+        accepted = {verdict.feed for verdict in verdicts.collect() if verdict.accepted}
+        run_loads(_admitted_loads(store, accepted), store, staging)
     return verdicts
 
 
 def _count_bad_rows(staged: StagedFeed) -> DataFrame:
     feed = staged.feed
     if feed is feeds.CHECKIN:
-        names = ["dates"]
-        unreadable = F.exists(pieces(F.col("dates")), lambda piece: timestamp(piece).isNull())
+        judged = _judged_checkins(staged)
     else:
         # Amounts such as T, for a trace, are normal in the precipitation feed.
         typed = [field.name for field in feed.fields if field.reader]
         names = ["date"] if feed is feeds.PRECIPITATION else typed
         unreadable = reduce(or_, (feed.field(name).is_unreadable for name in names))
-    return staged.lines(*names).select(
+        judged = staged.lines(*names).withColumn("is_unreadable", unreadable)
+    return judged.select(
         F.lit(feed.name).alias("feed"),
         F.count("*").alias("row_count"),
         F.count_if("is_broken").alias("broken_count"),
-        F.count_if(unreadable).alias("unreadable_count"),
+        F.count_if("is_unreadable").alias("unreadable_count"),
     )
 
 
+def _judged_checkins(checkin: StagedFeed) -> DataFrame:
+    """Per line, `is_broken` and `is_unreadable`. Many tasks share the pieces of a huge line."""
+    ordinary, huge = (part.lines("dates").drop("line") for part in checkin.by_size("dates"))
+    in_place = F.exists(pieces(F.col("dates")), lambda piece: timestamp(piece).isNull())
+    listed = materialize(huge.withColumn("number", F.monotonically_increasing_id()), "huge-lists")
+    spoilt = (
+        split_to_rows_evenly(listed, "dates")
+        .where(timestamp(F.col("dates")).isNull())
+        .selectExpr("number", "true AS is_unreadable")
+        .distinct()
+    )
+    dealt_out = listed.join(spoilt, "number", "left").select("is_broken", "is_unreadable")
+    return dealt_out.union(ordinary.select("is_broken", in_place))
+
+
 def _admitted_loads(store: Store, accepted: Collection[str]) -> list[Load]:
     admitted: dict[Table, Load] = {}
-    still_referred_to: set[Table] = set()
     for load in OPERATIONAL_LOADS:
-        has_inputs = all(table in admitted or store.is_finished(table) for table in load.inputs)
+        has_inputs = all(table in admitted or store.is_current(table) for table in load.inputs)
         if has_inputs and all(feed.name in accepted for feed in load.feeds):
             admitted[load.table] = load
-        elif store.is_finished(load.table):
-            still_referred_to.update(load.inputs)
     left_out = [load.table for load in OPERATIONAL_LOADS if load.table not in admitted]
     if left_out:
         _log.warning("not loaded, because a feed that they need was refused: %s", left_out)
-    return [
-        replace(load, number=partial(_number_as_before, store.read(table)))
-        if table in still_referred_to and store.is_finished(table)
-        else load
-        for table, load in admitted.items()
+    kept = list(filter(store.is_current, left_out))
+    return [_keeping_ids(load, kept, store) for load in admitted.values()]
+
+
+def _keeping_ids(load: Load, kept: Collection[Table], store: Store) -> Load:
+    """The load, made to preserve the meaning of its ids if tables that stay refer to them."""
+    table, key = load.table, load.table.surrogate_key
+    references = [
+        store.read(child).select(F.col(column).alias(key))
+        for child in kept
+        for column, parent in child.foreign_keys.items()
+        if parent is table and key
     ]
+    if not references:
+        return load
+    stamp = store.stamp(table)
+    earlier, totals = materialize_with_totals(store.read(table), "climate", F.max(key).alias("id"))
+    last_id = max(totals["id"] or 0, stamp.get("last_id", 0))
+    return replace(
+        load,
+        number=partial(_number_as_before, earlier, union_all(references).distinct(), last_id),
+        stamp={"numbering": stamp["numbering"], "last_id": last_id},
+    )
 
 
-def _number_as_before(earlier: DataFrame, days: DataFrame, key: str) -> DataFrame:
+def _number_as_before(
+    earlier: DataFrame, named: DataFrame, last_id: int, days: DataFrame, key: str
+) -> DataFrame:
     """Number climate rows so that the ids in tables which are not reloaded keep their day.
 
-    The nth row of a day takes the id of that day's nth earlier row; others get ids never used.
+    The nth row of a day takes the id of that day's nth earlier row; others get ids never used. An
+    earlier row that the feed no longer has stays for as long as its id is `named`.
     """
-    earlier, totals = materialize_with_totals(earlier, "climate", F.max(key).alias("last_id"))
     slot = F.struct("date", F.row_number().over(Window.partitionBy("date").orderBy(*days.columns)))
-    earlier_ids = earlier.select(key, slot.alias("slot"))
-    matched = days.withColumn("slot", slot).join(earlier_ids, "slot", "left").drop("slot")
-    new_days = matched.where(F.isnull(key)).drop(key)
-    first_new_id = (totals["last_id"] or 0) + 1
-    return matched.dropna(subset=key).unionByName(number_days(new_days, key, first_new_id))
+    earlier, days = earlier.withColumn("slot", slot), days.withColumn("slot", slot)
+    matched = days.join(earlier.select(key, "slot"), "slot", "left").drop("slot")
+    new_days = number_days(matched.where(F.isnull(key)).drop(key), key, last_id + 1)
+    withdrawn = earlier.join(days, "slot", "left_anti").join(named, key, "left_semi").drop("slot")
+    return union_all([matched.dropna(subset=key), new_days, withdrawn])

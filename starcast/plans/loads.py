@@ -1,14 +1,14 @@
 """Which function builds each table, and from what."""
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starcast import model
 from starcast.model import Table
-from starcast.operators.keys import number_days, number_rows
+from starcast.operators.keys import number_days, number_in_clusters, number_rows
 from starcast.plans import activity, businesses, climate, star, users
 from starcast.sources import feeds
 from starcast.sources.feeds import Feed
@@ -23,12 +23,14 @@ class Load:
         build: Takes one argument per source, a `StagedFeed` for a feed and a DataFrame for a
             table, and returns the table's rows without the surrogate key.
         number: Adds the surrogate key, given the rows and the key's name.
+        stamp: Further entries for the table's stamp.
     """
 
     table: Table
     build: Callable[..., DataFrame]
     sources: tuple[Feed | Table, ...]
     number: Callable[[DataFrame, str], DataFrame] = number_rows
+    stamp: Mapping[str, str | int] = field(default_factory=dict)
 
     @property
     def feeds(self) -> list[Feed]:
@@ -55,6 +57,7 @@ _DIMENSIONS = (
     model.DIM_ATMOSPHERIC_CONDITION,
     model.DIM_REVIEW,
 )
+_number_facts = partial(number_in_clusters, cluster_by=(*model.FACT_RATING.folders, "business_id"))
 
 # In both layers, a load comes after the loads of its inputs.
 OPERATIONAL_LOADS = (
@@ -83,7 +86,7 @@ STAR_LOADS = (
     Load(model.DIM_DATE, star.dim_date, (model.REVIEW,), number_days),
     Load(model.DIM_ATMOSPHERIC_CONDITION, star.dim_atmospheric_condition, _CLIMATE, number_days),
     Load(model.DIM_REVIEW, star.dim_review, (model.REVIEW,)),
-    Load(model.FACT_RATING, star.fact_rating, (model.REVIEW, *_DIMENSIONS)),
+    Load(model.FACT_RATING, star.fact_rating, (model.REVIEW, *_DIMENSIONS), _number_facts),
 )
 
 REJECT_LOAD = Load(model.REJECTED_LINE, broken_lines, feeds.JSON_FEEDS)

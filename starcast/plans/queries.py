@@ -1,10 +1,12 @@
 """Entry points for the loads: each takes a session and the staging folder.
 
 Those that write do so under `store_dir`, by default a scratch folder, and answer from what they
-wrote. A load also writes the tables whose ids it refers to. Since it numbers all of them anew,
-keep a store that others read up to date with a whole refresh rather than with single loads.
+wrote. A load also writes the tables that it is built from, unless the store has them. Tables that
+were built from the one it replaces cannot be read until they are rebuilt too.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast import model
@@ -14,8 +16,10 @@ from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.keys import number_rows_in_order
 from starcast.plans import activity, businesses, climate, facts, gate, refresh, summary
 from starcast.plans.loads import ALL_TABLES, LOAD_OF, OPERATIONAL_TABLES, STAR_TABLES
+from starcast.plans.operational import StoredLayer
 from starcast.quality.constraints import row_counts
-from starcast.quality.validation import validate_tables
+from starcast.quality.validation import refresh_report, validate_tables
+from starcast.sources.feeds import feed_named
 from starcast.sources.staging import Staging
 from starcast.sources.store import Store
 
@@ -240,6 +244,18 @@ def end_to_end_refresh(
     return yearly_business_summary(facts.stored_facts(store))
 
 
+def refresh_feeds(
+    spark: SparkSession, staging_dir: str, store_dir: str, changed: Sequence[str] = ()
+) -> DataFrame:
+    """Rebuild only what depends on the named feeds, or is stale, and report on every table."""
+    store = Store(spark, store_dir)
+    readable = store.read_all(filter(store.is_current, ALL_TABLES))
+    before = dict(row_counts(readable).collect()) if readable else {}
+    changed_feeds = list(map(feed_named, changed))
+    rebuilt = refresh.refresh_changed(Staging(spark, staging_dir), store, changed_feeds)
+    return refresh_report(store, before, rebuilt)
+
+
 def _load(spark: SparkSession, staging_dir: str, store_dir: str | None, table: Table) -> DataFrame:
     return refresh.build_tables(spark, staging_dir, store_dir, [table]).read(table)
 
@@ -254,16 +270,5 @@ def _load_with_readings(
     spark: SparkSession, staging_dir: str, store_dir: str | None, table: Table
 ) -> DataFrame:
     store = refresh.build_tables(spark, staging_dir, store_dir, [table])
-    temperature = store.read(model.TEMPERATURE).selectExpr(
-        "id AS temperature_id", "max AS temperature_max"
-    )
-    precipitation = store.read(model.PRECIPITATION).selectExpr(
-        "id AS precipitation_id", "precipitation"
-    )
-    shown = lookup_join(
-        store.read(table),
-        Lookup(temperature, "temperature_id"),
-        Lookup(precipitation, "precipitation_id"),
-        stored=True,
-    )
+    shown = StoredLayer(store).with_readings(table)
     return shown.select(*table.columns, "temperature_max", "precipitation")

@@ -2,13 +2,14 @@
 
 import logging
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import Future
 
 from pyspark.sql import SparkSession
 
 from starcast.model import Table
 from starcast.operators.concurrency import spark_jobs
+from starcast.operators.scratch import scratch_scope
 from starcast.plans.loads import (
     OPERATIONAL_LOADS,
     REJECT_LOAD,
@@ -33,13 +34,8 @@ def refresh_operational(staging: Staging, store: Store, run_id: str | None = Non
 
 
 def refresh_star(staging: Staging, store: Store, run_id: str | None = None) -> list[Table]:
-    """Rebuild the star from the four operational tables under it, loading these if one is missing.
-
-    They are loaded together because reviews hold the ids of climate rows.
-    """
-    loads = loads_for(STAR_TABLES)
-    is_ready = all(store.is_finished(load.table) for load in loads if load not in STAR_LOADS)
-    return run_loads(STAR_LOADS if is_ready else loads, store, staging, run_id)
+    """Rebuild the star from the operational tables, loading those that are missing or stale."""
+    return run_loads(_with_missing_inputs(STAR_TABLES, store), store, staging, run_id)
 
 
 def refresh_all(staging: Staging, store: Store, run_id: str | None = None) -> list[Table]:
@@ -47,17 +43,33 @@ def refresh_all(staging: Staging, store: Store, run_id: str | None = None) -> li
     return run_loads((*OPERATIONAL_LOADS, REJECT_LOAD, *STAR_LOADS), store, staging, run_id)
 
 
+def refresh_changed(staging: Staging, store: Store, changed: Collection[Feed]) -> list[Table]:
+    """Rebuild the tables that depend on the changed feeds, and any that are missing or stale.
+
+    All other tables stay as they are, ids included. If it stops, run it again with the same feeds.
+    """
+
+    def is_due(load: Load) -> bool:
+        return any(feed in changed for feed in load.feeds) or not store.is_current(load.table)
+
+    due = _with_dependants((*OPERATIONAL_LOADS, REJECT_LOAD, *STAR_LOADS), is_due)
+    return run_loads(due, store, staging)
+
+
 def build_tables(
-    spark: SparkSession, staging_dir: str, store_dir: str | None, tables: Iterable[Table]
+    spark: SparkSession, staging_dir: str, store_dir: str | None, tables: Collection[Table]
 ) -> Store:
-    """Rebuild just the given tables and those under them, and return the store that holds them."""
+    """Rebuild the given tables, and return the store that holds them.
+
+    The tables under them are kept, ids included, unless they are missing or stale.
+    """
     store = Store(spark, store_dir)
-    run_loads(loads_for(tables), store, Staging(spark, staging_dir))
+    run_loads(_with_missing_inputs(tables, store), store, Staging(spark, staging_dir))
     return store
 
 
 def stored_or_built(
-    spark: SparkSession, staging_dir: str, store_dir: str | None, tables: Iterable[Table]
+    spark: SparkSession, staging_dir: str, store_dir: str | None, tables: Collection[Table]
 ) -> Store:
     """The store under `store_dir` as it is, or without one a scratch store with the tables."""
     return Store(spark, store_dir) if store_dir else build_tables(spark, staging_dir, None, tables)
@@ -86,11 +98,14 @@ def run_loads(
         return outcome if isinstance(source, Feed) else store.read(source)
 
     def run(load: Load) -> None:
-        rows = load.rows(*map(await_source, load.sources))
-        store.replace(load.table, rows, run_id=run_id, inputs=_input_versions(load, store))
+        sources = list(map(await_source, load.sources))
+        inputs = store.input_versions(load.table, load.inputs)
+        with scratch_scope():
+            rows = load.rows(*sources)
+            store.replace(load.table, rows, run_id=run_id, inputs=inputs, **load.stamp)
         _log.info("finished %s", load.table)
 
-    with spark_jobs(store.spark, len(readers) + len(pending)) as start:
+    with scratch_scope(), spark_jobs(store.spark, len(readers) + len(pending)) as start:
         for feed in readers:
             started[feed] = start(open_feed, feed)
         for load in pending:
@@ -99,17 +114,22 @@ def run_loads(
 
 
 def _unfinished(loads: Sequence[Load], store: Store, run_id: str) -> list[Load]:
-    pending: list[Load] = []
+    def is_due(load: Load) -> bool:
+        return not store.is_current(load.table) or store.stamp(load.table).get("run_id") != run_id
+
+    return _with_dependants(loads, is_due)
+
+
+def _with_missing_inputs(tables: Collection[Table], store: Store) -> list[Load]:
+    def is_due(load: Load) -> bool:
+        return load.table in tables or not store.is_current(load.table)
+
+    return _with_dependants(loads_for(tables), is_due)
+
+
+def _with_dependants(loads: Iterable[Load], is_due: Callable[[Load], bool]) -> list[Load]:
+    due: dict[Table, Load] = {}
     for load in loads:
-        stamp = store.stamp(load.table) or {}
-        if (
-            stamp.get("run_id") != run_id
-            or stamp.get("inputs") != _input_versions(load, store)
-            or any(earlier.table in load.inputs for earlier in pending)
-        ):
-            pending.append(load)
-    return pending
-
-
-def _input_versions(load: Load, store: Store) -> dict[str, str | None]:
-    return {table.name: store.version(table) for table in load.inputs}
+        if any(table in due for table in load.inputs) or is_due(load):
+            due[load.table] = load
+    return list(due.values())

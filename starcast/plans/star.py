@@ -1,12 +1,13 @@
 """The star's four dimensions and its facts, from the operational tables, without surrogate keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast import model
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.reshape import repeat_rows
-from starcast.operators.sizing import measured
+from starcast.operators.scratch import materialize
+from starcast.operators.sizing import fits_broadcast, measured
 from starcast.sources.feeds import VOTES
 
 TEMPERATURE_COLUMNS = {
@@ -42,8 +43,18 @@ def fact_rating(
     conditions: DataFrame,
     texts: DataFrame,
 ) -> DataFrame:
-    """One fact per stored review and combination of the dimension rows that match it."""
-    ratings = review.selectExpr("review_id", "business_id", "date(date) AS date", "star", *VOTES)
+    """One fact per stored review and combination of the dimension rows that match it.
+
+    Each also has the `year` and `month` of its folder, and a `tie` that tells equal facts apart.
+    """
+    ratings = review.selectExpr(
+        "review_id",
+        "business_id",
+        "date(date) AS date",
+        "star",
+        *VOTES,
+        "monotonically_increasing_id() AS place",
+    )
     matched = match_dimensions(
         ratings.where("review_id IS NOT NULL"),
         businesses,
@@ -51,8 +62,14 @@ def fact_rating(
         Lookup(dates.selectExpr("date", "id AS date_id"), "date"),
         Lookup(conditions.selectExpr("date", "id AS atmospheric_condition_id"), "date"),
     )
-    facts = matched.selectExpr(*model.FACT_RATING.data_columns, "name_count * text_count AS copies")
-    return repeat_rows(facts)
+    columns = [*model.FACT_RATING.data_columns, *model.FACT_RATING.folders]
+    facts = with_month(matched).selectExpr(*columns, "place", "name_count * text_count AS copies")
+    repeated = repeat_rows(facts, evenly=True, copy_column="copy")
+    return repeated.selectExpr(*columns, "xxhash64(place, copy) AS tie")
+
+
+def with_month(dated: DataFrame) -> DataFrame:
+    return dated.withColumns({"year": F.year("date"), "month": F.month("date")})
 
 
 def match_dimensions(
@@ -65,13 +82,28 @@ def match_dimensions(
     text, which leaves only the few edited reviews to look up rather than a dimension as large as
     the ratings. `others` are joined as they are.
     """
-    names = businesses.groupBy("business_id").agg(F.expr("count(*) AS name_count"))
     versions = texts.groupBy("review_id").agg(F.expr("count(*) AS text_count"))
+    names, name_count = name_counts(ratings, businesses)
     matched = lookup_join(
         ratings,
         *others,
-        Lookup(measured(names), "business_id", "left"),
+        names,
         Lookup(measured(versions.where("text_count > 1")), "review_id", "left"),
         stored=True,
     )
-    return matched.fillna({"name_count": 0, "text_count": 1})
+    return matched.withColumn("name_count", name_count).fillna({"text_count": 1})
+
+
+def name_counts(rows: DataFrame, businesses: DataFrame) -> tuple[Lookup, Column]:
+    """A lookup for the rows, and after it the number of dimension rows that their business has.
+
+    Nearly every business has one. If the dimension is too large to broadcast, the rows' distinct
+    ids are matched against it instead, and only the few with no or several rows are looked up.
+    """
+    names = measured(businesses.groupBy("business_id").agg(F.expr("count(*) AS name_count")))
+    if fits_broadcast(names):
+        return Lookup(names, "business_id", "left"), F.expr("coalesce(name_count, 0)")
+    used = rows.select("business_id").distinct().join(names, "business_id", "left")
+    unusual = materialize(used.fillna({"name_count": 0}).where("name_count != 1"), "businesses")
+    usual = F.expr("coalesce(name_count, if(business_id IS NULL, 0, 1))")
+    return Lookup(unusual, "business_id", "left"), usual

@@ -25,16 +25,15 @@ RATING_SUMMARY = Table(
 
 def write_summary(store: Store) -> None:
     """Replace the summary, noting which version of the fact table it stands for."""
-    facts_version = store.version(model.FACT_RATING)
+    inputs = store.input_versions(RATING_SUMMARY, [model.FACT_RATING])
     grain = [column for column in RATING_SUMMARY.columns if column != "copies"]
     rows = stored_facts(store).groupBy(grain).agg(weighted.count().alias("copies"))
-    store.replace(RATING_SUMMARY, rows, facts_version=facts_version)
+    store.replace(RATING_SUMMARY, rows, inputs=inputs)
 
 
 def summarized_facts(store: Store) -> DataFrame:
     """The summary if it stands for the facts that are stored now, and otherwise those facts."""
-    stamp = store.stamp(RATING_SUMMARY)
-    is_current = stamp and stamp["facts_version"] == store.version(model.FACT_RATING)
+    is_current = store.is_current(RATING_SUMMARY) and store.is_current(model.FACT_RATING)
     return store.read(RATING_SUMMARY) if is_current else stored_facts(store)
 
 

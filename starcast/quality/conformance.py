@@ -1,15 +1,23 @@
 """Comparing the schemas in the stored files with the declared ones."""
 
+import json
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import zip_longest
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from starcast.model import Table
-from starcast.operators.concurrency import spark_jobs
-from starcast.operators.reshape import literal_rows
+from starcast.operators.reshape import literal_rows, union_all
 from starcast.sources.store import SchemaMismatch, Store
 
+_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
 _REPORT_SCHEMA = """table_name string, position int, declared_name string, declared_type string,
                     stored_name string, stored_type string, conforms boolean"""
 
@@ -18,6 +26,7 @@ def compare_schemas(store: Store, tables: Sequence[Table]) -> DataFrame:
     """One row per table and column position: what is declared, what is stored, and if they agree.
 
     A column that one side lacks is null on that side. An unfinished table has no stored columns.
+    Where the files of a table disagree, a position has one row for each column found there.
     """
     return literal_rows(store.spark, _compare(store, tables), _REPORT_SCHEMA)
 
@@ -37,13 +46,7 @@ def require_declared_schemas(store: Store, tables: Sequence[Table]) -> DataFrame
 
 
 def _compare(store: Store, tables: Sequence[Table]) -> list[dict]:
-    def stored_columns(table: Table) -> list[tuple[str, str]]:
-        if not store.is_finished(table):
-            return []
-        return store.spark.read.parquet(store.path(table)).dtypes
-
-    with spark_jobs(store.spark, len(tables)) as start:
-        found = {table: start(stored_columns, table) for table in tables}
+    found = _stored_schemas(store, [table for table in tables if store.is_finished(table)])
     return [
         {
             "table_name": table.name,
@@ -55,7 +58,41 @@ def _compare(store: Store, tables: Sequence[Table]) -> list[dict]:
             "conforms": declared == stored,
         }
         for table in tables
-        for position, (declared, stored) in enumerate(
-            zip_longest(table.types.items(), found[table].result(), fillvalue=(None, None)), 1
+        for position, (declared, stored) in dict.fromkeys(
+            column
+            for schema in found.get(str(table), [()])
+            for column in enumerate(
+                zip_longest(table.types.items(), schema, fillvalue=(None, None)), 1
+            )
         )
     ]
+
+
+def _stored_schemas(store: Store, tables: Sequence[Table]) -> dict[str, list[list[tuple]]]:
+    """The distinct schemas among each table's files. The executors read every file's footer."""
+
+    def read_footers(batches):
+        for batch in batches:
+            schemas = []
+            for uri in batch["uri"].to_pylist():
+                file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+                footer = pq.read_schema(path, filesystem=file_system)
+                fields = from_arrow_schema(footer, prefer_timestamp_ntz=True)
+                if stated := (footer.metadata or {}).get(_SPARK_SCHEMA):
+                    fields = StructType.fromJson(json.loads(stated))
+                schemas.append(json.dumps([(f.name, f.dataType.simpleString()) for f in fields]))
+            yield batch.set_column(1, "schema", pa.array(schemas, pa.string()))
+
+    if not tables:
+        return {}
+    reader = store.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listed = union_all(
+        reader.load(store.path(each)).selectExpr(f"'{each}' AS name", "_metadata.file_path AS uri")
+        for each in tables
+    )
+    spread = listed.coalesce(store.spark.sparkContext.defaultParallelism)
+    footers = spread.mapInArrow(read_footers, "name string, schema string")
+    found = defaultdict(list)
+    for name, schema in sorted(footers.distinct().collect()):
+        found[name].append(list(map(tuple, json.loads(schema))))
+    return found

@@ -4,7 +4,7 @@ Each function takes the tables' rows by declaration, so it works on stored table
 are not loaded yet. All tables go through the same few shuffles, after counting within each task.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +29,16 @@ def checked_keys(table: Table) -> list[str]:
     return [column for column in (table.natural_key, *table.unique) if column]
 
 
-def duplicate_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
+def duplicate_keys(
+    tables: Mapping[Table, DataFrame], keys: Callable[[Table], list[str]] = checked_keys
+) -> DataFrame:
     """Each `key_value` that breaks a key, with `table_name`, `key_column` and its `row_count`.
 
     A null breaks a primary key even on its own, and never breaks a unique column.
     """
 
     def key_values(table: Table, column: str) -> DataFrame:
-        rows = tables[table] if column == table.natural_key else tables[table].dropna(subset=column)
+        rows = tables[table] if column == table.primary_key else tables[table].dropna(subset=column)
         return rows.selectExpr(
             f"'{table.name}' AS table_name",
             f"'{column}' AS key_column",
@@ -44,7 +46,7 @@ def duplicate_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
         )
 
     return (
-        union_all(key_values(table, column) for table in tables for column in checked_keys(table))
+        union_all(key_values(table, column) for table in tables for column in keys(table))
         .groupBy("table_name", "key_column", "key_value")
         .agg(F.count("*").alias("row_count"))
         .where("row_count > 1 OR key_value IS NULL")

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.values import number, whole_number
+from starcast.functions.values import flag, number, whole_number
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.reshape import totals_as_rows, union_all
-from starcast.operators.scratch import materialize
 from starcast.operators.sizing import measured
+from starcast.plans import businesses
 from starcast.sources import feeds
 from starcast.sources.feeds import Feed, Field
 from starcast.sources.staging import StagedFeed, Staging
@@ -69,23 +69,42 @@ def range_violations(staging: Staging) -> DataFrame:
     return union_all(of_feed(feed, *rules) for feed, rules in _RANGE_RULES.items())
 
 
-def conflicting_values(staged: StagedFeed, key: str) -> DataFrame:
-    """Per key and `field` with several stated values: their number, the least and the greatest.
+def business_conflicts(business: StagedFeed) -> DataFrame:
+    """Per business and `field` with several values: their number, the least and the greatest.
 
-    A re-sent document does no harm, but each of these makes a load choose or multiply. Values are
-    compared once typed, so `4` agrees with `"4.0"`, and are shown as text.
+    A re-sent document does no harm, but each of these makes a load choose or multiply. Null is a
+    value like any other, except that a document says nothing about an attribute, flag or day that
+    it leaves out. These are named like `attributes.WiFi`, `attributes.Ambience.casual` and
+    `hours.MONDAY`. Declared fields are compared once typed, so `4` agrees with `"4.0"`.
     """
-    names = [field.name for field in staged.feed.fields if not field.is_object]
-    texts = (F.col(name).cast("string") for name in names)
-    records = materialize(staged.records(*names).select(*texts), staged.feed.name)
-    repeated = measured(records.groupBy(key).count().where("count > 1"))
+    parsed = business.parsed_once()
+    names = [field.name for field in business.feed.fields if not field.is_object]
+    records = parsed.records(*names).select(*(F.col(name).cast("string") for name in names))
+
+    value = F.col("value")
+    for reader in (flag, whole_number):
+        keys = [field.key for field in feeds.SCALAR_ATTRIBUTES if field.reader is reader]
+        typed = reader(F.col("value")).cast("string")
+        value = F.when(F.col("attribute").isin(keys), typed).otherwise(value)
+    attributes = businesses.attribute_rows(parsed).select(
+        "business_id", F.expr("concat_ws('.', 'attributes', attribute, flag_key)"), value
+    )
+    hours = businesses.opening_hours(parsed).selectExpr(
+        "business_id",
+        "'hours.' || day_of_the_week",
+        "coalesce(open_time, '?') || '-' || coalesce(close_time, '?')",
+    )
+    stated = records.unpivot("business_id", None, "field", "value").union(attributes)
+    documents = parsed.records("business_id").groupBy("business_id").count()
+    repeated = measured(documents.where("count > 1"))
     return (
-        lookup_join(records, Lookup(repeated, key, "left_semi"), stored=True)
-        .unpivot(key, None, "field", "value")
-        .dropna()
-        .groupBy(key, "field")
+        lookup_join(stated, Lookup(repeated, "business_id", "left_semi"), stored=True)
+        # Even one document can state a day twice, in different case.
+        .union(hours)
+        .distinct()
+        .groupBy("business_id", "field")
         .agg(
-            F.count_distinct("value").alias("value_count"),
+            F.count("*").alias("value_count"),
             F.min("value").alias("least_value"),
             F.max("value").alias("greatest_value"),
         )

@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegralType, StructField
 
 from starcast.functions.text import digest
 from starcast.operators.documents import computed_once, parse_lines
-from starcast.operators.reshape import flatten_object, literal_rows, union_all
+from starcast.operators.reshape import flatten_object, literal_rows, totals_as_rows, union_all
 from starcast.sources.staging import StagedFeed
 
 _DIGEST_BYTES = 32
@@ -22,7 +22,7 @@ def json_keys(*staged: StagedFeed) -> DataFrame:
     lines = union_all(
         each.rows.toDF("line").withColumn("feed", F.lit(each.feed.name)) for each in staged
     )
-    documents = parse_lines(lines, "map<string,variant>").select("feed", computed_once("document"))
+    documents = parse_lines(lines, None).select("feed", computed_once("document"))
     return (
         flatten_object(documents, "feed", "document", "json_key", "value")
         .withColumn("spark_type", F.schema_of_variant("value"))
@@ -57,6 +57,16 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def column_profile_with_all_ranges(rows: DataFrame) -> DataFrame:
+    """Like `column_profile`, with the least and greatest value of every column, shown as text."""
+    ranges = {
+        name: {"min_value": F.min(name).cast("string"), "max_value": F.max(name).cast("string")}
+        for name in rows.columns
+    }
+    counts = column_profile(rows).drop("min_value", "max_value")
+    return counts.join(totals_as_rows(rows, "column_name", ranges), "column_name")
+
+
 def _cell(field: StructField) -> Column:
     integer = other = F.lit(None)
     if isinstance(field.dataType, IntegralType):

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from starcast import model
 from starcast.model import Table
 from starcast.operators.joins import Lookup, lookup_join
+from starcast.operators.scratch import scratch_scope
 from starcast.plans import climate
-from starcast.plans.facts import known_businesses
-from starcast.sources.staging import Staging
+from starcast.plans.star import name_counts
+from starcast.sources.staging import StagedFeed, Staging
 from starcast.sources.store import Store
 
 QUARANTINED_REVIEW = Table(model.QUALITY, "quarantined_review", "line string, reason string")
@@ -17,19 +18,35 @@ _REASON = """CASE WHEN is_broken THEN 'broken'
                   WHEN date IS NULL THEN 'bad_date'
                   WHEN has_weather IS NULL THEN 'no_weather'
                   WHEN review_id IS NULL THEN 'no_review_id'
-                  WHEN has_business IS NULL THEN 'unknown_business' END"""
+                  WHEN name_count = 0 THEN 'unknown_business' END"""
 
 
 def quarantine_reviews(staging: Staging, store: Store) -> DataFrame:
     """Replace the quarantine table by the lines that yield no fact, each with the first reason."""
+    with scratch_scope():
+        store.replace(QUARANTINED_REVIEW, rejected_lines(staging))
+    return store.read(QUARANTINED_REVIEW)
+
+
+def rejected_lines(staging: Staging) -> DataFrame:
+    """Each staged review `line` that yields no fact, with its `reason`."""
+    judged = with_reasons(staging.review, staging)
+    return judged.where("reason IS NOT NULL").select("line", "reason")
+
+
+def with_reasons(review: StagedFeed, staging: Staging, *fields: str) -> DataFrame:
+    """The lines with their ids, day and named fields, and the `reason`, if any, for no fact.
+
+    Only small tables are looked up, so the lines are judged where they are read.
+    """
     days = climate.climate_days(staging).where(climate.HAS_WEATHER)
-    businesses = known_businesses(staging).withColumn("has_business", F.lit(True))
-    lines = staging.review.typed_lines("review_id", "business_id", "date")
+    known = staging.business.records("business_id").distinct()
+    businesses, name_count = name_counts(review.records("business_id"), known)
+    lines = review.typed_lines("review_id", "business_id", "date", *fields)
     marked = lookup_join(
         lines.withColumn("date", F.expr("date(date)")),
         Lookup(days.selectExpr("date", "true AS has_weather"), "date", "left"),
-        Lookup(businesses, "business_id", "left"),
+        businesses,
     )
-    rejected = marked.selectExpr("line", f"{_REASON} AS reason").where("reason IS NOT NULL")
-    store.replace(QUARANTINED_REVIEW, rejected)
-    return store.read(QUARANTINED_REVIEW)
+    judged = marked.withColumn("name_count", name_count).withColumn("reason", F.expr(_REASON))
+    return judged.drop("is_broken", "has_weather", "name_count")

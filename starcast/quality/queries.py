@@ -1,17 +1,15 @@
 """Entry points for audits, validation and profiles: each takes a session and the staging folder.
 
-Those that check stored tables read them under `store_dir` and record their findings there. Without
-it they first build the tables from staging, in a scratch folder. The others need only staging.
+Those that take a `store_dir` check the tables stored there, and validations record their findings
+there. Without it they work from staging, building tables in a scratch folder where they need them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast import model
-from starcast.plans import activity, users
-from starcast.plans.activity import reviews_with_weather
-from starcast.plans.climate import with_weather
 from starcast.plans.facts import staged_facts, stored_facts
-from starcast.plans.loads import ALL_TABLES, STAR_TABLES, table_named
+from starcast.plans.loads import ALL_TABLES, OPERATIONAL_TABLES, STAR_TABLES, table_named
+from starcast.plans.operational import operational_layer
 from starcast.plans.refresh import stored_or_built
 from starcast.quality import (
     conformance,
@@ -34,6 +32,12 @@ def validate_warehouse(
     return validation.validate_star(stored_or_built(spark, staging_dir, store_dir, STAR_TABLES))
 
 
+def validate_ods(spark: SparkSession, staging_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Check every declared key and reference of the operational tables, and record which hold."""
+    store = stored_or_built(spark, staging_dir, store_dir, OPERATIONAL_TABLES)
+    return validation.validate_operational(store)
+
+
 def schema_conformance(
     spark: SparkSession, staging_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -56,12 +60,20 @@ def audit_star_drift(
 
 def audit_business_conflicts(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The fields in which documents with the same business id contradict each other."""
-    return plausibility.conflicting_values(Staging(spark, staging_dir).business, "business_id")
+    return plausibility.business_conflicts(Staging(spark, staging_dir).business)
 
 
-def audit_row_counts(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Row counts from staging to the facts, showing where rows are lost or multiplied."""
-    return reconciliation.flow_counts(Staging(spark, staging_dir))
+def audit_row_counts(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Row counts from staging to the facts, showing where rows are lost or multiplied.
+
+    With `store_dir`, the operational rows and the facts are those actually stored there.
+    """
+    counts = reconciliation.flow_counts(Staging(spark, staging_dir))
+    if store_dir:
+        return reconciliation.with_stored_counts(counts, Store(spark, store_dir))
+    return counts
 
 
 def audit_weather_gaps(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -79,35 +91,34 @@ def audit_business_totals(spark: SparkSession, staging_dir: str) -> DataFrame:
     return reconciliation.business_totals(Staging(spark, staging_dir))
 
 
-def audit_pk_duplicates(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """The ids and days that would break the natural keys of the operational tables."""
-    staging = Staging(spark, staging_dir)
-    keys = {
-        model.BUSINESS: staging.business.records("business_id"),
-        model.USER: staging.user.records("user_id"),
-        model.REVIEW: reviews_with_weather(staging, "review_id"),
-        model.TEMPERATURE: staging.temperature.records("date"),
-        model.PRECIPITATION: staging.precipitation.records("date"),
-    }
+def audit_pk_duplicates(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The ids and days that break the natural keys of the operational tables."""
+    layer = operational_layer(spark, staging_dir, store_dir)
+    tables = (model.BUSINESS, model.USER, model.REVIEW, model.TEMPERATURE, model.PRECIPITATION)
+    keys = {table: layer.rows(table, *constraints.checked_keys(table)) for table in tables}
     return constraints.duplicate_keys(keys).drop("key_column")
 
 
-def audit_fk_orphans(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """How many operational rows would name a business or user that no document describes.
+def audit_fk_orphans(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """How many operational rows name a business or user that no document describes.
 
     Ids that a table takes from its parent's own document cannot dangle and are left out.
     """
-    staging = Staging(spark, staging_dir)
+    layer = operational_layer(spark, staging_dir, store_dir)
     keys = {
-        model.BUSINESS: staging.business.records("business_id"),
-        model.USER: staging.user.records("user_id"),
-        model.REVIEW: reviews_with_weather(staging, "business_id", "user_id"),
-        model.CHECKIN: with_weather(activity.checkin_times(staging.checkin), staging),
-        model.TIP: staging.tip.records("business_id", "user_id"),
-        model.COVID: staging.covid.records("business_id"),
-        model.USER_FRIEND: users.listed_friends(staging.user).select("user_id_2"),
+        model.BUSINESS: ["business_id"],
+        model.USER: ["user_id"],
+        model.REVIEW: ["business_id", "user_id"],
+        model.CHECKIN: ["business_id"],
+        model.TIP: ["business_id", "user_id"],
+        model.COVID: ["business_id"],
+        model.USER_FRIEND: ["user_id_2"],
     }
-    return constraints.orphan_counts(keys)
+    return constraints.orphan_counts({table: layer.rows(table, *keys[table]) for table in keys})
 
 
 def audit_coercion_loss(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -133,10 +144,12 @@ def profile_json_keys(spark: SparkSession, staging_dir: str) -> DataFrame:
     return profiles.json_keys(*(staging[feed] for feed in JSON_FEEDS))
 
 
-def profile_review_table(spark: SparkSession, staging_dir: str) -> DataFrame:
+def profile_review_table(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Nulls, distinct values and ranges of the review table's own columns."""
     fields = ("review_id", "business_id", "user_id", "text", "cool", "funny", "star", "useful")
-    reviews = reviews_with_weather(Staging(spark, staging_dir), *fields)
+    reviews = operational_layer(spark, staging_dir, store_dir).reviews(*fields)
     return profiles.column_profile(reviews.selectExpr(*fields, "date"))
 
 
@@ -146,4 +159,4 @@ def profile_stored_table(
     """Nulls, distinct values and ranges of every column of one operational or star table."""
     table = table_named(table_name)
     store = stored_or_built(spark, staging_dir, store_dir, [table])
-    return profiles.column_profile(store.read(table))
+    return profiles.column_profile_with_all_ranges(store.read(table))

@@ -6,15 +6,19 @@ Most read staging alone, so they can run before a refresh as well as explain one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast import model
 from starcast.functions import weighted
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.reshape import literal_rows, union_all
 from starcast.operators.scratch import materialize
 from starcast.plans import activity, climate, facts
 from starcast.plans.climate import HAS_WEATHER
+from starcast.plans.loads import table_named
 from starcast.sources import feeds
 from starcast.sources.staging import Staging
+from starcast.sources.store import Store
 
+_ROW_COUNT = "count(*) AS row_count"
 _PLAIN_FEEDS = (feeds.BUSINESS, feeds.USER, feeds.TIP, feeds.COVID)
 _STAGES = {
     **{feed.name: ("lines", "documents", "operational") for feed in _PLAIN_FEEDS},
@@ -73,6 +77,17 @@ def flow_counts(staging: Staging) -> DataFrame:
     )
 
 
+def with_stored_counts(counts: DataFrame, store: Store) -> DataFrame:
+    """Replace the `flow_counts` of the stages that are tables by the rows that a store holds."""
+    tables = {(flow, "operational"): table_named(flow) for flow in _STAGES}
+    tables["review", "facts"] = model.FACT_RATING
+    stored = (
+        store.read(table).selectExpr(f"'{flow}' AS flow", f"'{stage}' AS stage", _ROW_COUNT)
+        for (flow, stage), table in tables.items()
+    )
+    return union_all([counts.where("stage NOT IN ('operational', 'facts')"), *stored])
+
+
 def weather_gaps(staging: Staging) -> DataFrame:
     """The days whose reviews and check-ins are dropped or multiplied by the climate feeds."""
     events = union_all(

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from starcast.plans.sql import USER_PROFILES_SQL, WITH_TABLES
-from starcast.sources.feeds import USER_NUMBERS
-from starcast.sources.sql import LINE_COLUMNS, day, number, text, timestamp, whole
+from starcast.functions import values
+from starcast.plans.sql import ATTRIBUTE_ROWS_SQL, USER_PROFILES_SQL, WITH_TABLES
+from starcast.sources.feeds import SCALAR_ATTRIBUTES, USER_NUMBERS
+from starcast.sources.sql import LINE_COLUMNS, day, flag, number, text, timestamp, whole
 
 
 def _stacked(selects) -> str:
@@ -182,14 +183,14 @@ JSON_KEYS_SQL = _stacked(
 )
 
 
-def _profile(rows: str, integers: Sequence[str], others: Sequence[str]) -> str:
+def _profile(rows: str, ranged: Sequence[str], others: Sequence[str], shown_as: str) -> str:
     return _stacked(
         f"""SELECT '{column}' AS column_name, count(*) AS row_count,
                    count(*) - count({column}) AS null_count,
                    count(DISTINCT {column}) AS distinct_count,
-                   min({integer})::BIGINT AS min_value, max({integer})::BIGINT AS max_value
+                   min({value})::{shown_as} AS min_value, max({value})::{shown_as} AS max_value
             FROM {rows}"""
-        for column, integer in (*zip(integers, integers), *((name, "NULL") for name in others))
+        for column, value in (*zip(ranged, ranged), *((name, "NULL") for name in others))
     )
 
 
@@ -197,10 +198,11 @@ REVIEW_PROFILE_SQL = _profile(
     "reviews",
     ("cool", "funny", "star", "useful"),
     ("review_id", "business_id", "user_id", "text", "date"),
+    "BIGINT",
 )
 
 USER_COLUMN_PROFILE_SQL = _profile(
-    f"({USER_PROFILES_SQL})", USER_NUMBERS, ("user_id", "name", "member_since")
+    f"({USER_PROFILES_SQL})", (*USER_NUMBERS, "user_id", "name", "member_since"), (), "VARCHAR"
 )
 
 FRESH_STAR_DRIFT_SQL = f"""{WITH_TABLES}
@@ -208,11 +210,8 @@ SELECT date, count(*) AS stored_count, count(*) AS staged_count, true AS in_step
 FROM facts GROUP BY date
 """
 
-BUSINESS_CONFLICTS_SQL = _stacked(
-    f"""SELECT business_id, '{field}' AS field, count(DISTINCT value) AS value_count,
-               min(value) AS least_value, max(value) AS greatest_value
-        FROM (SELECT business_id, ({value})::VARCHAR AS value FROM business_records)
-        WHERE business_id IS NOT NULL GROUP BY business_id HAVING value_count > 1"""
+_TOP_LEVEL_VALUES = " UNION ALL ".join(
+    f"SELECT business_id, '{field}' AS field, ({value})::VARCHAR AS value FROM business_records"
     for field, value in {
         **{key: text(key) for key in ("name", "categories")},
         **{key: f"nullif({text(key)}, '')" for key in ("city", "postal_code", "state")},
@@ -222,3 +221,83 @@ BUSINESS_CONFLICTS_SQL = _stacked(
         "star": number(text("stars")),
     }.items()
 )
+_FLAG_KEYS = tuple(field.key for field in SCALAR_ATTRIBUTES if field.reader is values.flag)
+
+BUSINESS_CONFLICTS_SQL = f"""{WITH_TABLES}
+SELECT business_id, field, count(*) AS value_count, min(value) AS least_value,
+       max(value) AS greatest_value
+FROM ({_TOP_LEVEL_VALUES}
+      UNION SELECT business_id, concat_ws('.', 'attributes', attribute, flag_key),
+                   CASE WHEN attribute IN {_FLAG_KEYS} THEN ({flag("value")})::VARCHAR
+                        WHEN attribute = 'RestaurantsPriceRange2' THEN {whole("value")}::VARCHAR
+                        ELSE value END
+            FROM ({ATTRIBUTE_ROWS_SQL})
+      UNION SELECT business_id, 'hours.' || day_of_the_week,
+                   coalesce(opens::VARCHAR, '?') || '-' || coalesce(closes::VARCHAR, '?')
+            FROM opening_hours)
+WHERE business_id IS NOT NULL GROUP BY ALL HAVING value_count > 1
+"""
+
+
+def _check(table: str, column: str, name: str, offending: str = "(SELECT 1 WHERE false)") -> str:
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{name}' AS check_name,
+                      count(*) AS violations, count(*) = 0 AS passed FROM {offending}"""
+
+
+def _shared(rows: str, column: str, if_null: str) -> str:
+    is_shared = f"count(*) OVER (PARTITION BY {column}) > 1"
+    return f"(SELECT 1 FROM {rows} QUALIFY if({column} IS NULL, {if_null}, {is_shared}))"
+
+
+def _dangling(rows: str, column: str) -> str:
+    key = column.rstrip("_12")
+    parent = f"{key.removesuffix('_id')}_records"
+    return f"""{rows} c WHERE {column} IS NOT NULL
+               AND NOT EXISTS (FROM {parent} p WHERE p.{key} = c.{column})"""
+
+
+_BUSINESS_DETAILS = """address category_business ambience_attribute good_for_meal_attribute
+                       business_parking_attribute other_attribute open_and_close_time""".split()
+_OTHER_NUMBERED = "precipitation temperature category checkin covid tip user_elite user_friend"
+
+OPERATIONAL_CHECKS_SQL = _stacked(
+    [
+        *(_check(t, "id", "primary_key") for t in _BUSINESS_DETAILS + _OTHER_NUMBERED.split()),
+        *(
+            _check(table, f"{table}_id", "primary_key", _shared(rows, f"{table}_id", "true"))
+            for table, rows in (
+                ("business", "business_records"),
+                ("user", "user_records"),
+                ("review", "reviews"),
+            )
+        ),
+        *(
+            _check(table, "date", "unique", _shared(f"{table}_records", "date", "false"))
+            for table in ("precipitation", "temperature")
+        ),
+        _check(
+            "address", "business_id", "unique", _shared("business_records", "business_id", "false")
+        ),
+        _check("category", "name", "unique"),
+        *(_check(table, "business_id", "foreign_key") for table in _BUSINESS_DETAILS),
+        _check("category_business", "category_id", "foreign_key"),
+        *(
+            _check(table, column, "foreign_key", _dangling(rows, column))
+            for table, rows, *columns in (
+                ("checkin", "checkins", "business_id"),
+                ("covid", "covid_records", "business_id"),
+                ("review", "reviews", "business_id", "user_id"),
+                ("tip", "tip_records", "business_id", "user_id"),
+                ("user_elite", "elite_years", "user_id"),
+                ("user_friend", "listed_friends", "user_id_1", "user_id_2"),
+            )
+            for column in columns
+        ),
+        *(
+            _check(table, column, name)
+            for table in ("review", "checkin")
+            for column in ("temperature_id", "precipitation_id")
+            for name in ("foreign_key", "weather_day")
+        ),
+    ]
+)

@@ -1,6 +1,7 @@
 """Validation of stored tables. Failed checks are recorded; they do not stop a refresh."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from starcast import model
 from starcast.model import Table
 from starcast.operators.concurrency import spark_jobs
 from starcast.operators.joins import Lookup, lookup_join
-from starcast.operators.reshape import totals_as_rows, union_all
+from starcast.operators.reshape import literal_rows, totals_as_rows, union_all
 from starcast.plans.facts import stored_facts
+from starcast.plans.loads import ALL_TABLES, OPERATIONAL_TABLES
+from starcast.plans.operational import StoredLayer
 from starcast.quality import constraints
 from starcast.quality.conformance import require_declared_schemas
 from starcast.sources.store import Store
@@ -30,25 +33,66 @@ ORPHAN_COUNT = Table(
 STAR_CHECK = Table(
     model.QUALITY, "star_check", "check_name string, violations bigint, passed boolean"
 )
+OPERATIONAL_CHECK = Table(
+    model.QUALITY,
+    "operational_check",
+    "table_name string, column_name string, check_name string, violations bigint, passed boolean",
+)
 
 
 def validate_tables(store: Store, tables: Sequence[Table]) -> None:
-    """Refuse tables that differ from their schema, then store row counts, duplicates and orphans.
+    """Store row counts, duplicates and orphans, and refuse tables that differ from their schema.
 
     `tables` must include the parents of their foreign keys.
     """
-    require_declared_schemas(store, tables)
     rows = store.read_all(tables)
     findings = {
         ROW_COUNT: constraints.row_counts,
         DUPLICATE_KEY: constraints.duplicate_keys,
         ORPHAN_COUNT: constraints.orphan_counts,
     }
-    with spark_jobs(store.spark, len(findings)) as start:
+    with spark_jobs(store.spark, len(findings) + 1) as start:
+        start(require_declared_schemas, store, tables)
         for table, find in findings.items():
             start(store.replace, table, find(rows))
 
 
+def validate_operational(store: Store) -> DataFrame:
+    """Count the rows that break each declared key and reference; store and return the result.
+
+    A `weather_day` check counts the rows whose climate id names no row of their own day.
+    """
+    tables = store.read_all(OPERATIONAL_TABLES)
+    kinds = [
+        {"table_name": table.name, "column_name": column, "check_name": kind}
+        for table in tables
+        for kind, columns in (("primary_key", [table.primary_key]), ("unique", table.unique))
+        for column in columns
+    ]
+    repeated = (
+        constraints.duplicate_keys(tables, lambda table: [table.primary_key, *table.unique])
+        .groupBy("table_name", F.col("key_column").alias("column_name"))
+        .agg(F.sum("row_count").alias("violations"))
+    )
+    declared = literal_rows(store.spark, kinds, ", ".join(f"{name} string" for name in kinds[0]))
+    keys = declared.join(repeated, ["table_name", "column_name"], "left")
+    references = constraints.orphan_counts(tables).selectExpr(
+        "substring_index(reference, '.', 1) AS table_name",
+        "substring_index(reference, '.', -1) AS column_name",
+        "'foreign_key' AS check_name",
+        "orphan_count AS violations",
+    )
+    days = (
+        _wrong_days(table, tables[table], column, tables[parent])
+        for table in tables
+        for column, parent in table.foreign_keys.items()
+        if parent in (model.TEMPERATURE, model.PRECIPITATION)
+    )
+    checks = union_all([keys, references, *days]).fillna({"violations": 0})
+    store.replace(OPERATIONAL_CHECK, checks.selectExpr("*", "violations = 0 AS passed"))
+    return store.read(OPERATIONAL_CHECK)
+
+
 def validate_star(store: Store) -> DataFrame:
     """Check that the stored star has the grain it is meant to have; store and return the result."""
     facts = store.read(model.FACT_RATING)
@@ -76,6 +120,44 @@ def daily_control_totals(store: Store) -> DataFrame:
     )
 
 
+def refresh_report(store: Store, before: Mapping[str, int], rebuilt: Sequence[Table]) -> DataFrame:
+    """Per table: its rows before and after a refresh, and whether the refresh wrote it.
+
+    Where a table names weather by id, `precipitation_sum` totals what the ids lead to. It is a
+    control figure: a stale reference would change it.
+    """
+
+    def precipitation_sum(table: Table, rows: DataFrame) -> DataFrame:
+        name = f"'{table.name}' AS table_name"
+        return rows.selectExpr(name, "sum(precipitation) AS precipitation_sum")
+
+    layer = StoredLayer(store)
+    with_weather = {table: layer.with_readings(table) for table in (model.REVIEW, model.CHECKIN)}
+    with_weather[model.FACT_RATING] = stored_facts(store)
+    known = [
+        {"table_name": each.name, "rows_before": before.get(each.name), "rebuilt": each in rebuilt}
+        for each in ALL_TABLES
+    ]
+    return (
+        literal_rows(store.spark, known, "table_name string, rows_before bigint, rebuilt boolean")
+        .join(constraints.row_counts(store.read_all(ALL_TABLES)), "table_name")
+        .join(union_all(starmap(precipitation_sum, with_weather.items())), "table_name", "left")
+        .selectExpr(
+            "table_name", "rows_before", "row_count AS rows_after", "rebuilt", "precipitation_sum"
+        )
+    )
+
+
+def _wrong_days(table: Table, rows: DataFrame, column: str, climate: DataFrame) -> DataFrame:
+    named = rows.groupBy(F.col(column).alias("id"), F.expr("date(date) AS date")).count()
+    return named.join(climate, ["id", "date"], "left_anti").selectExpr(
+        f"'{table.name}' AS table_name",
+        f"'{column}' AS column_name",
+        "'weather_day' AS check_name",
+        "sum(count) AS violations",
+    )
+
+
 def _rows_without_own_key(rows: DataFrame, key: str, check_name: str) -> DataFrame:
     shared = rows.groupBy(key).count().where(f"count > 1 OR {key} IS NULL")
     return shared.selectExpr(

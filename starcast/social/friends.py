@@ -7,22 +7,22 @@ user themselves, are ignored.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast import model
 from starcast.operators import graphs
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.scratch import materialize
 from starcast.operators.sizing import measured
-from starcast.plans.users import listed_friends
-from starcast.sources.staging import StagedFeed
+from starcast.plans.operational import Layer
 
 ITERATIONS = 10
 DAMPING = 0.85
 
 
-def links(user: StagedFeed) -> DataFrame:
+def links(layer: Layer) -> DataFrame:
     """Each linked pair once, lesser id first, and whether the link is `mutual`."""
-    known = Lookup(measured(_user_ids(user)).toDF("friend_id"), "friend_id", "left_semi")
+    known = Lookup(measured(_user_ids(layer)).toDF("friend_id"), "friend_id", "left_semi")
     return (
-        lookup_join(_mentions(user), known)
+        lookup_join(mentions(layer), known)
         .groupBy(
             F.expr("least(user_id, friend_id) AS user_a"),
             F.expr("greatest(user_id, friend_id) AS user_b"),
@@ -31,40 +31,40 @@ def links(user: StagedFeed) -> DataFrame:
     )
 
 
-def circles(user: StagedFeed) -> DataFrame:
+def circles(layer: Layer) -> DataFrame:
     """Each user's connected `component`, named after its least user id, and its size."""
-    members = graphs.label_components(*_numbered_graph(user))
+    members = graphs.label_components(*_numbered_graph(layer))
     components = members.groupBy("node").agg(
         F.min("user_id").alias("component"), F.count("*").alias("component_size")
     )
     return lookup_join(members, Lookup(components, "node"), stored=True).drop("node")
 
 
-def influence(
-    user: StagedFeed, iterations: int = ITERATIONS, damping: float = DAMPING
-) -> DataFrame:
+def influence(layer: Layer, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Each user's number of links and PageRank `score`, which averages 1 over linked users."""
-    nodes, edges = _numbered_graph(user)
+    nodes, edges = _numbered_graph(layer)
     return nodes.join(graphs.page_rank(edges, iterations, damping), "node", "left").selectExpr(
         "user_id", "coalesce(degree, 0) AS link_count", f"coalesce(score, 1 - {damping:f}) AS score"
     )
 
 
-def _user_ids(user: StagedFeed) -> DataFrame:
-    return user.records("user_id").where("user_id IS NOT NULL").distinct()
+def _user_ids(layer: Layer) -> DataFrame:
+    return layer.rows(model.USER, "user_id").where("user_id IS NOT NULL").distinct()
 
 
-def _mentions(user: StagedFeed) -> DataFrame:
-    listed = listed_friends(user).selectExpr("user_id_1 AS user_id", "trim(user_id_2) AS friend_id")
-    return listed.where("user_id != friend_id")
+def mentions(layer: Layer) -> DataFrame:
+    """Each `user_id` with each other `friend_id` on its list, known or not, repeats included."""
+    listed = layer.rows(model.USER_FRIEND, "user_id_1", "user_id_2")
+    trimmed = listed.selectExpr("user_id_1 AS user_id", "trim(user_id_2) AS friend_id")
+    return trimmed.where("user_id != friend_id")
 
 
-def _numbered_graph(user: StagedFeed) -> tuple[DataFrame, DataFrame]:
+def _numbered_graph(layer: Layer) -> tuple[DataFrame, DataFrame]:
     """The users with a bigint `node` each, and their links as edges. Numbers shuffle lighter."""
-    numbered = _user_ids(user).withColumn("node", F.monotonically_increasing_id())
+    numbered = _user_ids(layer).withColumn("node", F.monotonically_increasing_id())
     nodes = materialize(numbered, "nodes")
     pairs = lookup_join(
-        _mentions(user),
+        mentions(layer),
         Lookup(nodes, "user_id"),
         Lookup(nodes.toDF("friend_id", "friend_node"), "friend_id"),
     )

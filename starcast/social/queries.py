@@ -1,23 +1,31 @@
-"""Entry points for the friend graph: each takes a session and the staging folder."""
+"""Entry points for the friend graph: each takes a session and the staging folder.
+
+Given a `store_dir`, they read the operational tables stored there instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.plans.operational import operational_layer
 from starcast.social import friends
-from starcast.sources.staging import Staging
 
 
-def friend_links(spark: SparkSession, staging_dir: str) -> DataFrame:
+def friend_links(spark: SparkSession, staging_dir: str, store_dir: str | None = None) -> DataFrame:
     """Undirected links between known users, marking those that both sides confirm."""
-    return friends.links(Staging(spark, staging_dir).user)
+    return friends.links(operational_layer(spark, staging_dir, store_dir))
 
 
-def friend_components(spark: SparkSession, staging_dir: str) -> DataFrame:
+def friend_components(
+    spark: SparkSession, staging_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Every user's connected circle of friends."""
-    return friends.circles(Staging(spark, staging_dir).user)
+    return friends.circles(operational_layer(spark, staging_dir, store_dir))
 
 
 def friend_influence(
-    spark: SparkSession, staging_dir: str, iterations: int = friends.ITERATIONS
+    spark: SparkSession,
+    staging_dir: str,
+    store_dir: str | None = None,
+    iterations: int = friends.ITERATIONS,
 ) -> DataFrame:
     """Every user's influence in the friend graph."""
-    return friends.influence(Staging(spark, staging_dir).user, iterations)
+    return friends.influence(operational_layer(spark, staging_dir, store_dir), iterations)

@@ -33,6 +33,10 @@ class Field:
     def source_key(self) -> str:
         return self.key or self.name
 
+    @property
+    def is_number(self) -> bool:
+        return self.reader in (number, whole_number)
+
     @property
     def raw_type(self) -> str:
         return "map<string,string>" if self.is_object else "string"
@@ -196,6 +200,25 @@ JSON_FEEDS = (BUSINESS, CHECKIN, COVID, REVIEW, TIP, USER)
 CLIMATE_FEEDS = (PRECIPITATION, TEMPERATURE)
 ALL_FEEDS = JSON_FEEDS + CLIMATE_FEEDS
 
+# Two further tables, which only the incremental jobs read.
+REVIEW_REPAIR = Feed(
+    "review_repair",
+    "line string, repaired_line string, repaired_at string",
+    (Field("original_line", key="line"), Field("repaired_line"), Field("repaired_at", timestamp)),
+    is_json=False,
+)
+
+BUSINESS_VERSION = Feed(
+    "business_version",
+    "versionjson string, delivery bigint",
+    (
+        Field("business_id"),
+        Field("business_name", key="name"),
+        *map(BUSINESS.field, ("street", "city", "state", "postal_code")),
+        Field("valid_from", timestamp),
+    ),
+)
+
 # The keys of a business's `attributes` object that hold one value each.
 SCALAR_ATTRIBUTES = tuple(
     Field(name, reader, key, placeholder="None")
@@ -235,3 +258,11 @@ FLAG_GROUPS = {
     "GoodForMeal": ("dessert", "latenight", "lunch", "dinner", "brunch", "breakfast"),
     "BusinessParking": ("garage", "street", "validated", "lot", "valet"),
 }
+
+
+def feed_named(name: str) -> Feed:
+    """The one of the eight feeds that has this name."""
+    by_name = {feed.name: feed for feed in ALL_FEEDS}
+    if name not in by_name:
+        raise ValueError(f"unknown feed {name!r}; choose from {', '.join(by_name)}")
+    return by_name[name]

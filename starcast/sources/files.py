@@ -3,6 +3,7 @@
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -58,7 +59,13 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
+    try:
+        stream = file_system.open(location)
+    except Py4JJavaError:
+        # A writer may have voided the marker just now.
+        if file_system.exists(location):
+            raise
+        return None
     try:
         return json.loads(bytes(stream.readAllBytes()))
     finally:

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.documents import computed_once, parse_lines, struct_type
+from starcast.operators.documents import as_written, computed_once, parse_lines, without_exponent
 from starcast.operators.reshape import split_to_rows, split_to_rows_evenly, union_all
 from starcast.operators.scratch import materialize
 from starcast.operators.sizing import use_idle_cores
 from starcast.sources import feeds
-from starcast.sources.feeds import Feed
+from starcast.sources.feeds import Feed, Field
 
 _HUGE_LIST_BYTES = 2**20
 
@@ -21,23 +21,29 @@ def table_path(staging_dir: str, feed: Feed) -> str:
 
 
 class StagedFeed:
-    """The rows of one feed, batch or streaming. Only the fields that are asked for are parsed."""
+    """The rows of one feed, batch or streaming. Only the fields that are asked for are parsed.
+
+    A JSON feed's line is the first column. Columns beside it, or beside a climate feed's own, are
+    carried along.
+    """
 
     def __init__(self, feed: Feed, rows: DataFrame):
         self.feed = feed
         self.rows = rows
+        self._carried = rows.columns[1 if feed.is_json else len(feed.columns) :]
 
     def lines(self, *names: str) -> DataFrame:
         """Every row: its `line`, whether it `is_broken`, and the named fields as text.
 
         Climate rows have no line and are never broken.
         """
-        return self._parse(names).select("line", computed_once("is_broken", *names))
+        return self._parse(names).select("line", computed_once("is_broken", *names), *self._carried)
 
     def typed_lines(self, *names: str) -> DataFrame:
         """Like `lines`, with the fields as typed values; unreadable values are null."""
         values = (self.feed.field(name).value.alias(name) for name in names)
-        return self._parse(names).select("line", computed_once("is_broken", *values))
+        typed = computed_once("is_broken", *values)
+        return self._parse(names).select("line", typed, *self._carried)
 
     def documents(self, *names: str) -> DataFrame:
         """Just the named fields as text, one row per document."""
@@ -53,7 +59,7 @@ class StagedFeed:
         Ordinary lists are split where they are read. Only the few huge ones, each of which would
         hold up its task, are dealt out over the cluster first.
         """
-        ordinary, huge = (part.records(key, listed) for part in self._by_size(listed))
+        ordinary, huge = (part.records(key, listed) for part in self.by_size(listed))
         return split_to_rows(ordinary, listed).union(split_to_rows_evenly(huge, listed))
 
     def parsed_once(self) -> "StagedFeed":
@@ -68,14 +74,28 @@ class StagedFeed:
     def _parse(self, names: Sequence[str]) -> DataFrame:
         fields = [self.feed.field(name) for name in names]
         if not self.feed.is_json:
-            texts = (f"string({field.source_key}) AS {field.name}" for field in fields)
-            return self.rows.selectExpr("string(NULL) AS line", "false AS is_broken", *texts)
+            texts = (f"{self._column_text(field.source_key)} AS {field.name}" for field in fields)
+            no_line = ("string(NULL) AS line", "false AS is_broken")
+            return self.rows.selectExpr(*no_line, *texts, *self._carried)
         types = {field.source_key: field.raw_type for field in fields}
-        parsed = parse_lines(self.rows.toDF("line"), struct_type(types))
-        texts = (f"document.`{field.source_key}` AS {field.name}" for field in fields)
-        return parsed.selectExpr("line", "document IS NULL AS is_broken", *texts)
-
-    def _by_size(self, listed: str) -> list["StagedFeed"]:
+        parsed = parse_lines(self.rows.toDF("line", *self._carried), types)
+        scalars = [field for field in fields if not field.is_object]
+        texts = (
+            f"{_entries_as_written(field)} AS {field.name}"
+            if field.is_object
+            else f"scalars[{scalars.index(field)}] AS {field.name}"
+            for field in fields
+        )
+        return parsed.withColumn("scalars", F.expr(_scalars_as_written(scalars))).selectExpr(
+            "line", "document IS NULL AS is_broken", *texts, *self._carried
+        )
+
+    def _column_text(self, column: str) -> str:
+        is_double = (column, "double") in self.rows.dtypes
+        return without_exponent(f"string({column})") if is_double else f"string({column})"
+
+    def by_size(self, listed: str) -> list["StagedFeed"]:
+        """The rows whose field `listed` is of ordinary size, and those in which it is huge."""
         # The line's size stands in for the list's, so that no line is parsed twice.
         parts = _ordinary_and_huge(self.rows, self.rows.columns[0])
         return [StagedFeed(self.feed, part) for part in parts]
@@ -89,7 +109,7 @@ class _ParsedFeed(StagedFeed):
     def _parse(self, names: Sequence[str]) -> DataFrame:
         return self._parsed.selectExpr("line", "is_broken", *names)
 
-    def _by_size(self, listed: str) -> list[StagedFeed]:
+    def by_size(self, listed: str) -> list[StagedFeed]:
         parts = _ordinary_and_huge(self._parsed, listed)
         return [_ParsedFeed(self.feed, self.rows, part) for part in parts]
 
@@ -102,6 +122,24 @@ def broken_lines(*staged: StagedFeed) -> DataFrame:
     )
 
 
+def _scalars_as_written(fields: Sequence[Field]) -> str:
+    """SQL for an array of the fields' texts. One expression for all keeps the plan small."""
+    entries = (f"('{f.source_key}', string(document.`{f.source_key}`))" for f in fields)
+    listed = f"CAST(array({', '.join(entries)}) AS array<struct<key: string, value: string>>)"
+    written = as_written("entry.key", "entry.value", _is_number("entry.key", fields))
+    return f"transform({listed}, entry -> {written})"
+
+
+def _entries_as_written(field: Field) -> str:
+    written = as_written("key", "value", _is_number("key", feeds.SCALAR_ATTRIBUTES))
+    return f"transform_values(document.`{field.source_key}`, (key, value) -> {written})"
+
+
+def _is_number(key: str, fields: Sequence[Field]) -> str:
+    keys = ", ".join(f"'{field.source_key}'" for field in fields if field.is_number)
+    return f"{key} IN ({keys})" if keys else "false"
+
+
 def _ordinary_and_huge(rows: DataFrame, column: str) -> list[DataFrame]:
     is_huge = f"octet_length({column}) > {_HUGE_LIST_BYTES}"
     return [rows.where(f"NOT {is_huge}"), rows.where(is_huge)]
@@ -123,10 +161,17 @@ class Staging:
 
     def __getitem__(self, feed: Feed) -> StagedFeed:
         if feed not in self._rows:
-            path = table_path(self.staging_dir, feed)
-            self._rows[feed] = use_idle_cores(self.spark.read.schema(feed.schema).parquet(path))
+            self._rows[feed] = use_idle_cores(self._scan(feed))
         return StagedFeed(feed, self._rows[feed])
 
+    def positioned(self, feed: Feed) -> DataFrame:
+        """A feed's table with `<feed>_position`: a hash of each row's file name and place there."""
+        position = f"xxhash64(_metadata.file_name, _metadata.row_index) AS {feed.name}_position"
+        return self._scan(feed).selectExpr("*", position)
+
+    def _scan(self, feed: Feed) -> DataFrame:
+        return self.spark.read.schema(feed.schema).parquet(table_path(self.staging_dir, feed))
+
     def reopened(self) -> "Staging":
         """The tables as they are now. Otherwise a table's files are listed once, on first use."""
         return Staging(self.spark, self.staging_dir, self._replaced)

@@ -5,7 +5,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starcast.model import Table
 from starcast.operators.scratch import scratch_dir
@@ -22,12 +21,17 @@ class UnfinishedTable(RuntimeError):
     """A table was never written, or its last write did not finish."""
 
 
+class StaleTable(RuntimeError):
+    """A table was built from tables that have been replaced since, so its ids may mislead."""
+
+
 class Store:
     """Reads and writes declared tables under one folder; by default a scratch folder.
 
     A namespace is a subfolder, created with its first table. A table without partitions is always
-    replaced whole and gets a stamp once its write has finished. The stamp lies in the table's
-    folder, so the next write voids it on starting.
+    replaced whole and gets a stamp once its write has finished. The stamp lies beside the table's
+    files, so the write that replaces them voids it on starting. It records the versions of the
+    tables that this one was built from, and the table can be read only while those are current.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -35,36 +39,71 @@ class Store:
         self.root = root.rstrip("/") if root else scratch_dir(spark, "store")
 
     def path(self, table: Table) -> str:
-        return f"{self.root}/{table.namespace}/{table.name}"
+        """The folder of the table's files; of several generations, that of the latest."""
+        return self._generations(table)[-1]
 
     def stamp(self, table: Table) -> dict | None:
         """What the table's last write recorded, or None unless that write finished."""
-        return files.read_marker(self.spark, f"{self.path(table)}/{_STAMP}")
+        return self._stamp_in(self.path(table)) or None
 
     def version(self, table: Table) -> str | None:
         """A token that changes with every finished write of the table."""
         return (self.stamp(table) or {}).get("version")
 
+    def input_versions(self, table: Table, inputs: Iterable[Table]) -> dict[str, list]:
+        """What `replace` is to record as the `inputs` of a table that is built from these now.
+
+        Of an input that it only refers to by id, just the `numbering` must stay the same.
+        """
+        recorded = {}
+        for source in inputs:
+            token = "numbering" if source in table.foreign_keys.values() else "version"
+            value = (self.stamp(source) or {}).get(token)
+            recorded[str(source)] = [source.generations, token, value]
+        return recorded
+
     def is_finished(self, table: Table) -> bool:
-        return files.exists(self.spark, f"{self.path(table)}/{_STAMP}")
+        return self.stamp(table) is not None
+
+    def is_current(self, table: Table) -> bool:
+        """Whether the table is finished, and the tables that it was built from are unchanged."""
+        stamp = self.stamp(table)
+        return stamp is not None and not self._changed_inputs(stamp)
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, with_folders: bool = False) -> DataFrame:
         """The table's rows. A partitioned table is empty until a partition is written."""
+        path = self.path(table)
         if table.partition_by:
-            if not files.exists(self.spark, self.path(table)):
+            if not files.exists(self.spark, path):
                 return self._no_rows(table)
-        elif not self.is_finished(table):
+        elif not (stamp := self._stamp_in(path)):
             raise UnfinishedTable(f"{table} has not been written completely under {self.root}")
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        elif changed := self._changed_inputs(stamp):
+            raise StaleTable(f"{table} must be rebuilt, because {' and '.join(changed)} changed")
+        rows = self.spark.read.schema(schema_with_folders(table)).parquet(path)
+        return rows.drop(*table.folders) if table.folders and not with_folders else rows
+
+    def read_partitions(self, table: Table, values: Iterable[int]) -> DataFrame:
+        """The rows of just these partitions. The files of others are not even listed."""
+        folder = self.path(table)
+        wanted = {f"{table.partition_by}={value}" for value in values}
+        present = wanted.intersection(files.list_names(self.spark, folder))
+        paths = [f"{folder}/{name}" for name in sorted(present)]
+        if not paths:
+            return self._no_rows(table)
+        return self.spark.read.schema(table.schema).option("basePath", folder).parquet(*paths)
 
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
 
     def replace(self, table: Table, rows: DataFrame, **stamp) -> None:
         """Replace the whole table, then stamp it with a new `version` and the given entries."""
-        conform(table, rows).write.parquet(self.path(table), mode="overwrite")
-        stamp = {"version": uuid.uuid4().hex, **stamp}
-        files.write_marker(self.spark, f"{self.path(table)}/{_STAMP}", stamp)
+        oldest, *_ = generations = self._generations(table)
+        generation = self._generation_in(generations[-1]) + 1
+        conform(table, rows).write.parquet(oldest, "overwrite", list(table.folders) or None)
+        version = uuid.uuid4().hex
+        stamp = {"version": version, "numbering": version, "generation": generation, **stamp}
+        files.write_marker(self.spark, f"{oldest}/{_STAMP}", stamp)
 
     def replace_partition(self, table: Table, value: int, rows: DataFrame) -> int:
         """Make the rows, if any, the whole content of one partition, and return their number."""
@@ -75,24 +114,28 @@ class Store:
         counted.write.parquet(f"{self.path(table)}/{column}={value}", mode="overwrite")
         return written.get["rows"]
 
-    def register(self, tables: Iterable[Table]) -> None:
-        """Make tables available to SQL as `<namespace>.<table>`, creating missing namespaces.
+    def _generations(self, table: Table) -> list[str]:
+        """The folders that take turns in holding the table, unfinished and older ones first."""
+        folder = f"{self.root}/{table.namespace}/{table.name}"
+        if table.generations == 1:
+            return [folder]
+        slots = (f"{folder}/slot-{slot}" for slot in range(table.generations))
+        return sorted(slots, key=self._generation_in)
 
-        A name that the catalog already uses for another location is an error, not taken over.
-        """
-        catalog = self.spark.catalog
-        for table in tables:
-            name = f"`{table.namespace}`.`{table.name}`"
-            location = files.qualified(self.spark, self.path(table))
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.namespace}`")
-            if not catalog.tableExists(name):
-                catalog.createTable(name, location, "parquet", StructType.fromDDL(table.schema))
-                continue
-            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-            known = (files.qualified(self.spark, row[1]) for row in details if row[0] == "Location")
-            if location not in known:
-                raise ValueError(f"the catalog already has a {table} that is not at {location}")
-            catalog.refreshTable(name)
+    def _stamp_in(self, folder: str) -> dict:
+        stamp = files.read_marker(self.spark, f"{folder}/{_STAMP}") or {}
+        # A stamp in an older format does not say enough to trust the table's ids.
+        return stamp if "numbering" in stamp else {}
+
+    def _generation_in(self, folder: str) -> int:
+        return self._stamp_in(folder).get("generation", 0)
+
+    def _changed_inputs(self, stamp: dict) -> list[str]:
+        def has_changed(name: str, generations: int, token: str, value: str) -> bool:
+            now = self.stamp(Table(*name.split("."), schema="", generations=generations))
+            return now is None or now[token] != value
+
+        return [name for name, was in stamp.get("inputs", {}).items() if has_changed(name, *was)]
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = (f"CAST(NULL AS {type_}) AS {name}" for name, type_ in table.types.items())
@@ -101,7 +144,13 @@ class Store:
 
 def conform(table: Table, rows: DataFrame) -> DataFrame:
     """The rows in the table's column and sort order. Other columns or types are refused."""
-    if sorted(rows.dtypes) != sorted(table.types.items()):
-        raise SchemaMismatch(f"{table} is declared as {table.types}, got {dict(rows.dtypes)}")
-    ordered = rows.selectExpr(*table.columns)
-    return ordered.sortWithinPartitions(*table.sort_by) if table.sort_by else ordered
+    declared = table.types | dict.fromkeys(table.folders, "int")
+    if sorted(rows.dtypes) != sorted(declared.items()):
+        raise SchemaMismatch(f"{table} is declared as {declared}, got {dict(rows.dtypes)}")
+    ordered = rows.selectExpr(*declared)
+    order = (*table.folders, *table.sort_by)
+    return ordered.sortWithinPartitions(*order) if order else ordered
+
+
+def schema_with_folders(table: Table) -> str:
+    return ", ".join([table.schema, *(f"{name} int" for name in table.folders)])

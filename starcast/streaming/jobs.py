@@ -18,6 +18,8 @@ from starcast.sources.store import Store
 from starcast.streaming.runner import arriving, drop_repeats, start
 
 NAMESPACE = "live"
+# Whoever starts reading a live table has the time of two more batches to finish.
+_LIVE_GENERATIONS = 3
 
 REVIEW_WEATHER = Table(
     NAMESPACE,
@@ -40,11 +42,13 @@ DAILY_RATING = Table(
     NAMESPACE,
     "daily_rating",
     "date date, review_count bigint, avg_star double, temperature_max bigint, precipitation bigint",
+    generations=_LIVE_GENERATIONS,
 )
 HOURLY_CHECKINS = Table(
     NAMESPACE,
     "hourly_checkins",
     "hour_start timestamp_ntz, checkin_count bigint, precipitation bigint",
+    generations=_LIVE_GENERATIONS,
 )
 
 

@@ -195,7 +195,20 @@ COVID = [
     *BROKEN_LINES,
 ]
 
+BUSINESS_VERSION = [
+    ('{"business_id": "b3", "name": "Old", "city": "", "valid_from": "2019-01-01"}', 3),
+    ('{"business_id": "b3", "name": "New", "valid_from": "2020-06-07 23:00:00"}', 1),
+    ('{"business_id": "b3", "name": "Old", "valid_from": "2020-06-07 01:00:00"}', None),
+    ('{"business_id": "b3", "name": "Old", "valid_from": "2019-05-01"}', 2),
+    ('{"business_id": "b2", "postal_code": 1010, "valid_from": "2021-01-01"}', 1),
+    ('{"business_id": "b2", "valid_from": "soon"}', 1),
+    ('{"valid_from": "2020-01-01"}', 1),
+    ('{"business_id": "b2"', 3),
+    (None, None),
+]
+
 FEEDS = {
+    "business_version": BUSINESS_VERSION,
     "temperature": TEMPERATURE,
     "precipitation": PRECIPITATION,
     "business": BUSINESS,

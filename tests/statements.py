@@ -1,5 +1,7 @@
 """Which SQL statement gives each entry point's result."""
 
+from starcast.incremental import queries as incremental
+from starcast.incremental import sql as incremental_sql
 from starcast.learning import queries as learning
 from starcast.learning import sql as learning_sql
 from starcast.olap import queries as olap
@@ -82,6 +84,12 @@ FULLY_STATED = {
     social.friend_components: social_sql.CIRCLES_SQL,
     social.friend_influence: social_sql.INFLUENCE_SQL,
     learning.rating_effects: learning_sql.RATING_EFFECTS_SQL,
+    incremental.fact_rating_as_of: incremental_sql.FACTS_AS_OF_SQL,
+    quality.validate_ods: quality_sql.OPERATIONAL_CHECKS_SQL,
+    olap.business_mart: olap_sql.BUSINESS_MART_SQL,
+    olap.reviewer_mart: olap_sql.REVIEWER_MART_SQL,
+    olap.sql_named_schemas: olap_sql.COHORT_RATINGS_SQL,
+    olap.adhoc_by_business_name: olap_sql.RATINGS_BY_NAME_SQL,
 }
 
 NUMBERED_IN_ANY_ORDER = {

@@ -19,6 +19,7 @@ from starcast.sources import feeds
 from starcast.sources.staging import table_path
 
 STAGING_KINDS = ("sample_dir", "awkward_dir", "empty_dir")
+STAGED_TABLES = (*feeds.ALL_FEEDS, feeds.REVIEW_REPAIR, feeds.BUSINESS_VERSION)
 NOTHING_IS_SMALL = {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
@@ -53,15 +54,15 @@ def weather_on(*days: int) -> dict[str, list[tuple]]:
 
 def write_staging(folder, **rows_by_feed) -> str:
     """Make a staging folder; feeds that are not named are empty."""
-    for feed in feeds.ALL_FEEDS:
+    for feed in STAGED_TABLES:
         add_staging_file(folder, feed, rows_by_feed.pop(feed.name, []))
     assert not rows_by_feed, f"no such feeds: {list(rows_by_feed)}"
     return str(folder)
 
 
 def add_staging_file(folder, feed, rows) -> None:
-    """Add one file to a staging table. JSON rows are dicts or raw lines, climate rows tuples."""
-    if feed.is_json:
+    """Add one file to a staging table. JSON rows are dicts or raw lines, all others tuples."""
+    if feed in feeds.JSON_FEEDS:
         rows = [(json.dumps(row) if isinstance(row, dict) else row,) for row in rows]
     columns = [column.split() for column in feed.schema.split(",")]
     schema = pa.schema([(name, _ARROW_TYPES[type_]) for name, type_ in columns])
@@ -76,7 +77,7 @@ def add_staging_file(folder, feed, rows) -> None:
 def run_sql(sql: str, staging_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and rows that DuckDB gives over a staging folder."""
     with duckdb.connect() as connection:
-        for feed in feeds.ALL_FEEDS:
+        for feed in STAGED_TABLES:
             path = table_path(staging_dir, feed)
             source = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.read_parquet(source).create_view(f"stg_{feed.name}")

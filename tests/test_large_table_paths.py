@@ -1,18 +1,35 @@
 """The paths that only large tables take, forced onto small ones: no dimension is broadcast."""
 
 import re
+import uuid
+from pathlib import Path
 
 import pytest
 
+from starcast import model
 from starcast.learning import queries as learning
 from starcast.olap import queries as olap
+from starcast.operators.sizing import BROADCAST_LIMIT
 from starcast.plans import queries as loads
 from starcast.quality import queries as quality
+from starcast.quality.quarantine import rejected_lines
 from starcast.social import queries as social
+from starcast.sources.staging import Staging
 from starcast.streaming import queries as streaming
 from tests import awkward_data
 from tests.statements import FULLY_STATED
-from tests.support import NOTHING_IS_SMALL, assert_matches_sql, plan_of, settings, write_staging
+from tests.support import (
+    NOTHING_IS_SMALL,
+    assert_matches_sql,
+    assert_numbered,
+    bag,
+    plan_of,
+    settings,
+    weather_on,
+    write_staging,
+)
+
+FEW_BYTES = NOTHING_IS_SMALL | {BROADCAST_LIMIT: "50000"}
 
 # Between them, these run every lookup join of the batch and streaming jobs.
 JOINING = [
@@ -54,3 +71,52 @@ def test_results_are_the_same_when_no_dimension_is_broadcast(spark, skewed_dir,
     broadcast_columns = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)
     assert set(broadcast_columns) <= {"_hash"}, "only the bounded list of hot keys may be broadcast"
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+@pytest.fixture(scope="module")
+def many_businesses_dir(tmp_path_factory) -> str:
+    """Three months of reviews of so many businesses that they exceed `FEW_BYTES`."""
+    ids = [uuid.uuid4().hex for _ in range(6000)]
+    return write_staging(
+        tmp_path_factory.mktemp("businesses"),
+        business=[{"business_id": each} for each in ids[10:] + [olap.FEATURED_BUSINESS]],
+        review=[
+            {"review_id": each, "business_id": each, "date": f"2020-0{5 + number % 3}-01"}
+            for number, each in enumerate([*ids, olap.FEATURED_BUSINESS])
+        ],
+        **weather_on(20200501, 20200601, 20200701),
+    )
+
+
+def test_lines_are_judged_where_they_are_read_however_many_businesses(spark, many_businesses_dir):
+    with settings(spark, FEW_BYTES):
+        rejected = rejected_lines(Staging(spark, many_businesses_dir))
+        plan = plan_of(rejected)
+        assert bag(rejected, "reason") == {("unknown_business",): 10}
+    assert any("stg_review" in file for file in rejected.inputFiles())
+    assert not any("stg_business" in file for file in rejected.inputFiles())
+    assert not re.search(r"\) Exchange\nInput .*(line|reviewjson)", plan)
+
+
+def test_stored_facts_are_pruned_by_month_and_reported_without_a_shuffle(
+    spark, many_businesses_dir, store
+):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("*.parquet"))
+    with settings(spark, FEW_BYTES):
+        loads.warehouse_full_build(spark, many_businesses_dir, store.root)
+        assert set(scratch.rglob("*.parquet")) <= before, "finished scratch tables are freed"
+        report = olap.report_business(spark, "no staging", store.root)
+        assert report.count() == 1 and ") Exchange" not in plan_of(report)
+    assert_numbered(store.read(model.FACT_RATING), "fact_id")
+
+    for file in Path(store.path(model.FACT_RATING), "year=2020", "month=5").glob("*.parquet"):
+        file.write_bytes(b"corrupted on purpose: the dice must not open this month")
+    dice = olap.olap_dice(spark, "no staging", store.root, min_temperature=0, max_precipitation=9)
+    assert bag(dice, "month") == {(6,): 1, (7,): 1}
+
+
+def test_the_cube_totals_before_it_expands(spark, awkward_store):
+    plan = plan_of(olap.olap_cube(spark, "no staging", awkward_store.root))
+    operators = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert "HashAggregate" in operators[: operators.index("Expand")]

@@ -5,7 +5,9 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from starcast import model
 from starcast.olap import estimates, queries, sql
 from starcast.olap.cube import summarize
 from starcast.plans.facts import stored_facts
@@ -14,19 +16,29 @@ from starcast.plans.refresh import build_tables
 from starcast.plans.sql import WITH_TABLES
 from starcast.plans.summary import write_summary
 from tests.statements import FULLY_STATED
-from tests.support import assert_matches_sql, bag, plan_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    plan_of,
+    run_sql,
+    settings,
+    weather_on,
+    write_staging,
+)
 
-ON_FACTS = [
+ON_STORED_TABLES = [
     query
     for query in FULLY_STATED
-    if query.__module__ == queries.__name__ and "store_dir" in inspect.signature(query).parameters
+    if query.__module__.split(".")[1] in ("olap", "quality", "social", "learning")
+    and "store_dir" in inspect.signature(query).parameters
 ]
+NEED_STAGING_TOO = "olap_attribute_weather audit_row_counts audit_star_drift quarantine_reviews"
 
 
-@pytest.mark.parametrize("query", ON_FACTS)
-def test_a_stored_star_gives_the_same_answer(spark, awkward_dir, awkward_store, query):
-    result = query(spark, awkward_dir, awkward_store.root)
-    assert_matches_sql(result, FULLY_STATED[query], awkward_dir)
+@pytest.mark.parametrize("query", ON_STORED_TABLES)
+def test_a_filled_store_gives_the_same_answer(spark, awkward_dir, copy, query):
+    staging_dir = awkward_dir if query.__name__ in NEED_STAGING_TOO.split() else "no staging"
+    assert_matches_sql(query(spark, staging_dir, copy.root), FULLY_STATED[query], awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -56,7 +68,7 @@ def test_the_summary_is_passed_over_when_it_is_too_coarse_or_stale(spark, empty_
     write_summary(copy)
     assert ask("business_count") == 3
     assert ask("fact_count", "BUSINESS_ID = 'b3'") == 2
-    build_tables(spark, empty_dir, copy.root, STAR_TABLES)
+    build_tables(spark, empty_dir, copy.root, [model.REVIEW, *STAR_TABLES])
     assert ask("fact_count") == 0
 
 
@@ -95,10 +107,28 @@ def test_a_malformed_question_is_refused(awkward_store, by, measures, subtotals,
 def test_sql_sees_both_layers_by_name_and_takes_no_name_over(spark, awkward_store, copy):
     statement = """SELECT count(*) FROM warehouse.fact_rating JOIN ods.business USING (business_id)
                    WHERE name = 'Two'"""
-    for _ in range(2):
-        assert queries.run_sql(spark, awkward_store.root, statement).first()[0] == 25
+
+    def ask(store, text=statement):
+        return queries.sql_named_schemas(spark, "no staging", store.root, text)
+
+    assert ask(awkward_store).first()[0] == ask(copy).first()[0] == 25
+    assert ask(copy, "TABLE warehouse.fact_rating").columns == model.FACT_RATING.columns
+
+    copy.replace(model.DIM_DATE, awkward_store.read(model.DIM_DATE))
+    with pytest.raises(AnalysisException, match="fact_rating"):
+        ask(copy)
+
+    spark.sql("CREATE VIEW warehouse.fact_rating AS SELECT 1 AS other")
     with pytest.raises(ValueError, match="already has"):
-        queries.run_sql(spark, copy.root, statement)
+        ask(awkward_store)
+    spark.sql("DROP VIEW warehouse.fact_rating")
+
+
+def test_a_question_can_group_and_filter_by_business_name(spark, awkward_store):
+    answer = queries.adhoc_by_business_name(
+        spark, "no staging", awkward_store.root, ["year"], "business_name = 'Two'"
+    )
+    assert bag(answer, "year", "fact_count") == {(2020, 24): 1, (2021, 1): 1}
 
 
 def test_distinct_estimates_are_close_to_the_exact_counts(spark, staging_dir):
@@ -130,9 +160,12 @@ def test_the_sample_holds_real_rows_at_each_bands_rate(spark, staging_dir):
         assert abs(sizes[band, weight] - expected) <= 2 + 4 * math.sqrt(expected)
 
 
-def test_the_sample_depends_on_the_seed_alone_and_thins_copies(spark):
-    reviews = spark.range(3000).selectExpr("greatest(id, 999) AS review_id", "'dry' AS band")
-    sample = bag(estimates.stratified_sample(reviews))
-    assert sample[999, "dry", 20] == 1000 / 20
-    assert bag(estimates.stratified_sample(reviews.repartition(5))) == sample
-    assert bag(estimates.stratified_sample(reviews, seed=1)) != sample
+def test_the_sample_depends_on_the_seed_alone_and_thins_copies(spark, tmp_path):
+    copies = [{"review_id": f"r{max(n, 999)}", "date": "2020-06-01"} for n in range(3000)]
+    staging_dir = write_staging(tmp_path, review=copies, **weather_on(20200601))
+    sample = queries.sample_reviews_by_weather(spark, staging_dir)
+    assert 70 <= bag(sample, "review_id")["r999",] <= 130
+    assert ") Exchange" not in plan_of(sample)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert bag(queries.sample_reviews_by_weather(spark, staging_dir)) == bag(sample)
+    assert bag(queries.sample_reviews_by_weather(spark, staging_dir, seed=1)) != bag(sample)

@@ -4,10 +4,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starcast.model import Table
+from starcast.operators.concurrency import spark_jobs
 from starcast.sources.store import SchemaMismatch, UnfinishedTable
 from tests.support import bag
 
 NAMES = Table("trial", "names", "id bigint, name string")
+LIVE = Table("trial", "live", "id bigint, name string", generations=3)
 PARTS = Table("trial", "parts", "id bigint, part int", partition_by="part")
 
 
@@ -42,3 +44,21 @@ def test_writing_a_partition_again_replaces_only_that_one(spark, store):
     store.replace_partition(PARTS, 2, spark.range(5))
     store.replace_partition(PARTS, 2, spark.range(1))
     assert set(bag(store.read(PARTS))) == {(0, 1), (1, 1), (0, 2)}
+
+
+def test_a_table_of_several_generations_can_be_read_at_any_moment(spark, store):
+    def write(name: str) -> None:
+        store.replace(LIVE, spark.range(8).selectExpr("id", f"{name} AS name"))
+
+    write("'old'")
+    with pytest.raises(PySparkException):
+        write("if(id = 7, raise_error('stop'), 'lost')")
+    begun_before = store.read(LIVE)
+    with spark_jobs(spark, 1) as start:
+        writing = start(write, "'new'")
+        while not writing.done():
+            assert bag(store.read(LIVE), "name") in ({("old",): 8}, {("new",): 8})
+    assert bag(begun_before, "name") == {("old",): 8}
+    for number in range(4):
+        write(f"'{number}'")
+        assert bag(store.read(LIVE), "name") == {(str(number),): 8}

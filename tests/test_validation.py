@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,25 @@ def test_a_table_with_other_columns_is_refused(spark, awkward_dir, awkward_store
         queries.schema_conformance(spark, awkward_dir, copy.root)
 
 
+@pytest.mark.parametrize("columns", [["string(id) AS id", "id AS other"], ["id"]])
+def test_one_deviating_file_is_enough_to_refuse_a_table(spark, awkward_store, copy, columns):
+    stray = awkward_store.read(model.DIM_DATE).selectExpr(*columns)
+    pq.write_table(stray.toArrow(), f"{copy.path(model.DIM_DATE)}/z stray.parquet")
+    with pytest.raises(SchemaMismatch, match="dim_date column 2"):
+        queries.schema_conformance(spark, "no staging", copy.root)
+
+
+def test_climate_ids_that_name_another_day_fail_the_check(spark, awkward_store, copy):
+    shifted = awkward_store.read(model.TEMPERATURE).withColumn("date", F.date_add("date", 100))
+    copy.replace(model.TEMPERATURE, shifted, **copy.stamp(model.TEMPERATURE))
+    checks = queries.validate_ods(spark, "no staging", copy.root)
+    assert checks.count() == 47
+    assert set(bag(checks.where("check_name = 'weather_day' AND NOT passed").drop("passed"))) == {
+        (table.name, "temperature_id", "weather_day", copy.read(table).count())
+        for table in (model.REVIEW, model.CHECKIN)
+    }
+
+
 def test_validation_records_counts_duplicates_and_orphans(copy):
     validation.validate_tables(copy, ALL_TABLES)
     assert {("business", 8), ("tip", 3)} <= set(bag(copy.read(validation.ROW_COUNT)))
@@ -49,14 +69,15 @@ def test_validation_records_counts_duplicates_and_orphans(copy):
 
 
 def test_facts_without_a_dimension_row_fail_the_check(spark, awkward_dir, awkward_store, copy):
-    copy.replace(model.DIM_DATE, awkward_store.read(model.DIM_DATE).where("date != '2020-06-04'"))
+    damaged = awkward_store.read(model.DIM_DATE).where("date != '2020-06-04'")
+    copy.replace(model.DIM_DATE, damaged, **copy.stamp(model.DIM_DATE))
     checks = bag(queries.validate_warehouse(spark, awkward_dir, copy.root))
     assert ("fact_references", 24, False) in checks
     assert bag(copy.read(validation.STAR_CHECK)) == checks
 
 
 def test_drift_shows_lost_facts_and_changed_values(spark, awkward_dir, awkward_store, copy):
-    facts = awkward_store.read(model.FACT_RATING).where("review_id != 'multiplied'")
+    facts = awkward_store.read(model.FACT_RATING, True).where("review_id != 'multiplied'")
     star = F.expr("if(review_id = 'ten stars', 5, star)")
     copy.replace(model.FACT_RATING, facts.withColumn("star", star))
     drift = queries.audit_star_drift(spark, awkward_dir, copy.root).where("NOT in_step")

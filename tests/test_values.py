@@ -26,8 +26,8 @@ def test_whole_numbers_round_halves_away_from_zero(spark):
     assert_reads(
         spark,
         values.whole_number,
-        {"0.05": 0, "0.5": 1, "2.5": 3, "-2.5": -3, " 4 ": 4, "+.5": 1, "1.0E7": 10**7},
-        ["T", "n/a", "1,2", "NaN", "Infinity", "1d", "0x10", "4\n", "\t4", "٤", "1.0E30"],
+        {"0.05": 0, "0.5": 1, "2.5": 3, "-2.5": -3, " 4 ": 4, "+.5": 1},
+        ["T", "n/a", "1,2", "NaN", "Infinity", "1d", "0x10", "4\n", "\t4", "٤", "1.0E1", "1e1"],
     )
 
 
