@@ -4,7 +4,9 @@ The pages are scanned twice, to deduce the templates and to apply them. Their ma
 only if the templates are too many to broadcast, and a large host is then spread over many tasks.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from enum import IntEnum
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +26,17 @@ _MENU_LINK_SHARE = 0.8
 _ROTATING_FRESHNESS = 0.3
 # What text weighs in choosing the article: inside `article` or `main`, and in a list of records.
 _DECLARED_WEIGHT, _RECORD_WEIGHT = 10, 0.2
+# Text between a headline and the body is a lead, and no byline or date, from this length on.
+_LEAD_CHARS = 80
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+
+
+class _Box(IntEnum):
+    """Running text, a box that comes once, or a box that repeats, as comments and teasers do."""
+
+    NONE = 0
+    SINGLE = 1
+    RECORD = 2
 
 
 class _Slot(NamedTuple):
@@ -44,8 +57,9 @@ def extract_articles(
 
     The article is the element whose slots carry the most text that changes from page to page, with
     its headline. Left out are the template's fixed texts, slots of links or of rotating notices,
-    and whatever the markup declares a menu, advert, form, comment or the like. Character references
-    are decoded, white space within a block becomes one space, and an empty line separates blocks.
+    boxes before and after the running text, and whatever the markup declares a menu, advert, form,
+    comment or the like. Character references are decoded, white space within a block becomes one
+    space, and an empty line separates blocks.
 
     Where no template is known, as for a null or unreadable URL or a host with few pages, the page's
     own texts stand in for the host's. Null or empty markup, or markup without an article, gives an
@@ -84,32 +98,62 @@ def _article(page: Page, fixed: set[int], template: dict[int, _Slot]) -> list[Bl
     blocks = [each for each in page.blocks if each.element not in chrome]
     slots = _own_slots(page) | template
     body, richest = _richest_container(page, {block.element for block in blocks}, slots)
-
-    inside, boxed = {body}, set()
-    for element in page.elements[1:]:
-        if element.parent in inside:
-            inside.add(element)
-            if element.parent in boxed or element.name or element.tag == "div":
-                boxed.add(element)
+    boxes = _boxes(page, body, richest, slots)
 
     def is_content(block: Block) -> bool:
-        slot, tag = slots[block.element.token], block.element.tag
-        if slot is richest or tag == "h1":
-            return block.token not in fixed
+        element, slot = block.element, slots[block.element.token]
         is_menu = slot.link_chars >= _MENU_LINK_SHARE * slot.chars > 0
-        is_rotating = slot.freshness < _ROTATING_FRESHNESS * richest.freshness
-        is_plain = block.element in inside and block.element not in boxed and tag != "li"
-        is_noise = is_menu or is_rotating and tag != "li"
-        return block.token not in fixed and (is_plain or not is_noise)
+        is_rotating = slot.freshness < _ROTATING_FRESHNESS * slots[richest.token].freshness
+        if block.token in fixed:
+            return False
+        if element.token == richest.token or element.tag in _HEADINGS:
+            return True
+        if boxes.get(element) is _Box.NONE and not element.name:
+            return not (is_menu and element.tag == "li")
+        return not (is_menu or is_rotating)
+
+    def can_end_it(element: Element) -> bool:
+        most = _Box.SINGLE if body.tag == "article" or element.tag == "h1" else _Box.NONE
+        return element in boxes and boxes[element] <= most
 
     blocks = list(filter(is_content, blocks))
-    places = [place for place, block in enumerate(blocks) if block.element in inside]
-    if not places:
+    ends = [place for place, block in enumerate(blocks) if can_end_it(block.element)]
+    article = blocks[ends[0] : ends[-1] + 1] if ends else []
+    if not article or any(block.element.tag == "h1" for block in article):
+        return article
+    return _opening(blocks[: ends[0]], body, slots) + article
+
+
+def _boxes(
+    page: Page, body: Element, richest: Element, slots: dict[int, _Slot]
+) -> dict[Element, _Box]:
+    """How each element of the body is set off from the running text."""
+    running = {element.token for element in _lineage(richest)}
+    boxes = {body: _Box.NONE}
+    for element in page.elements:
+        if element.parent in boxes:
+            box = _Box.SINGLE if slots[element.token].once else _Box.RECORD
+            is_plain = element.tag in PROSE_TAGS or not (element.name or element.tag == "div")
+            own = _Box.NONE if is_plain or element.token in running else box
+            boxes[element] = max(boxes[element.parent], own)
+    return boxes
+
+
+def _opening(before: list[Block], body: Element, slots: dict[int, _Slot]) -> list[Block]:
+    """The last headline before the body, and any lead that stands between the two as a sibling."""
+    headlines = [place for place, block in enumerate(before) if block.element.tag == "h1"]
+    if not headlines:
         return []
-    article = blocks[places[0] : places[-1] + 1]
-    headlines = [block for block in blocks[: places[0]] if block.element.tag == "h1"]
-    has_headline = any(block.element.tag == "h1" for block in article)
-    return article if has_headline else headlines[-1:] + article
+    headline, *between = before[headlines[-1] :]
+    if body.parent not in _lineage(headline.element):
+        return [headline]
+    return [headline, *(b for b in between if slots[b.element.token].fresh_chars >= _LEAD_CHARS)]
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
 def _declared_chrome(page: Page) -> set[Element]:
@@ -147,27 +191,28 @@ def _own_slots(page: Page) -> dict[int, _Slot]:
 
 def _richest_container(
     page: Page, filled: set[Element], slots: dict[int, _Slot]
-) -> tuple[Element, _Slot]:
-    """The element whose slots carry the most fresh text, and the richest slot of the page.
+) -> tuple[Element, Element]:
+    """The element whose slots carry the most fresh text, and an element of the richest of them.
 
-    A slot counts for the `article` around it, or else for the nearest named box that occurs once.
+    A slot counts for the `article` around it, or else for the nearest box that occurs once.
     """
     root = page.elements[0]
     holders = {root: (root, 1.0)}
     for element in page.elements[1:]:
         holder, weight = holders[element.parent]
-        is_declared = element.tag in ("article", "main")
-        if holder.tag != "article" and element.tag not in PROSE_TAGS:
-            if not slots[element.token].once:
-                weight *= _RECORD_WEIGHT
-            elif is_declared or element.name or element not in filled:
-                holder = element
-        holders[element] = holder, weight * (_DECLARED_WEIGHT if is_declared else 1)
-
-    totals, by_slot = Counter({root: 0}), {root.token: 0}
-    for element in filter(filled.__contains__, page.elements):
-        if not by_slot.get(element.token):
-            holder, weight = holders[element]
-            by_slot[element.token] = weight * slots[element.token].fresh_chars
-            totals[holder] += by_slot[element.token]
-    return max(totals, key=totals.get), slots[max(by_slot, key=by_slot.get)]
+        is_box = element.tag not in PROSE_TAGS and (element.name or element not in filled)
+        if not slots[element.token].once:
+            is_record = element.tag in ("div", "article", "li") or is_box and element.name
+            weight *= _RECORD_WEIGHT if is_record else 1
+        elif element.tag in ("article", "main"):
+            holder, weight = element, weight * _DECLARED_WEIGHT
+        elif is_box and holder.tag != "article":
+            holder = element
+        holders[element] = holder, weight
+
+    credits = defaultdict(dict, {root: {root: 0}})
+    for element in {each.token: each for each in page.elements if each in filled}.values():
+        holder, weight = holders[element]
+        credits[holder][element] = weight * slots[element.token].fresh_chars
+    body = max(credits, key=lambda holder: sum(credits[holder].values()))
+    return body, max(credits[body], key=credits[body].get)

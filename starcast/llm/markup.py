@@ -50,6 +50,8 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _UNSEEN_TAGS}
 _SERIAL_NUMBER = re.compile(r"[-_]\d+\b")
+# A class such as `has-sidebar` or `tag-cookies` does not say what the element itself is.
+_SIDE_REMARK = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -129,11 +131,13 @@ class Page:
         while self._open[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
             self._close()
         name, is_chrome = _described(attributes) if attributes else ("", False)
-        self.elements.append(Element(self._open[-1], tag, name, is_chrome or tag in _CHROME_TAGS))
+        in_article = self._open_tags["article"] > 0
+        # An article within an article is a comment on it.
+        is_chrome |= tag in _CHROME_TAGS or tag == "article" and in_article
+        is_chrome |= "header" in (tag, name) and not in_article and not self._open_tags["main"]
+        self.elements.append(Element(self._open[-1], tag, name, is_chrome))
         self._open.append(self.elements[-1])
         self._open_tags[tag] += 1
-        if tag == "header" and not self._open_tags["article"] + self._open_tags["main"]:
-            self.elements[-1].is_declared_chrome = True
 
     def _close(self) -> str:
         tag = self._open.pop().tag
@@ -166,7 +170,7 @@ def _described(attributes: str) -> tuple[str, bool]:
     """An element's name without serial numbers, and whether its attributes set it aside."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, id_, role = (values.get(key, "") for key in ("class", "id", "role"))
-    words = map(str.lower, _NAME_WORD.findall(f"{classes} {id_} {role}"))
+    words = map(str.lower, _NAME_WORD.findall(_SIDE_REMARK.sub("", f"{classes} {id_} {role}")))
     is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
     name = _SERIAL_NUMBER.sub("", classes.strip() or id_)
     return name, is_hidden or not _CHROME_WORDS.isdisjoint(words)

@@ -21,8 +21,8 @@ from starcast.operators.sizing import measured
 MIN_PAGES = 5
 MIN_SHARE = 0.1
 
-# A class is ordered if its tokens come in one order on this share of the pages that have it.
-_ORDERED_SHARE = 0.9
+# The share of pages on which a regularity must hold, so that a few broken ones do not undo it.
+_NEARLY_ALL = 0.9
 _TOKENS = (
     "tokens array<struct<token: bigint, parent: bigint, is_text: boolean, occurrences: int,"
     " chars: int, link_chars: int>>"
@@ -56,7 +56,8 @@ def deduce_templates(
 
         valid = _nested(frequent).join(_ordered(occurrences, frequent), ["host", "class"])
         amounts = (F.expr(f"{c} / pages AS {c}") for c in ("chars", "link_chars", "fresh_chars"))
-        slot = F.struct("token", F.expr("occurrences = pages AS once"), *amounts)
+        once = F.col("pages") >= _NEARLY_ALL * F.col("occurrences")
+        slot = F.struct("token", once.alias("once"), *amounts)
         templates = valid.groupBy("host").agg(
             F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("fixed"),
             F.collect_list(F.when(~F.col("is_text"), slot)).alias("slots"),
@@ -144,6 +145,6 @@ def _ordered(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
         .count()
         .groupBy("host", "class")
         .agg((F.max("count") / F.sum("count")).alias("agreement"))
-        .where(F.col("agreement") >= _ORDERED_SHARE)
+        .where(F.col("agreement") >= _NEARLY_ALL)
         .drop("agreement")
     )

@@ -31,6 +31,11 @@ LAYOUTS = {
         </div><div>{comments}</div><div>{fixed}</div>""",
     "table": """{title}<table><tr><td class=a>{menu}<td class=b>{first}{rest}<td class=c>{advert}
         <tr><td class=d>{fixed}</table>""",
+    "lead": """<div class=p>{title}<div class=q>By writer {number}</div><div class=r>{first}</div>
+        <div class=s>{rest}</div><div class=t>{comments}</div></div>""",
+    "flat": "<div class=a>{teaser}</div>{title}{first}{rest}{comments}<div class=b>{fixed}</div>",
+    "sections": """<div class=a><article>{teaser}</article><article>{advert}</article></div>
+        <article>{title}<section>{first}</section><section>{rest}</section>{comments}</article>""",
 }
 
 
