@@ -8,6 +8,7 @@ nulls, empty texts, ties and repeated rows; an empty table passes through every
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.cli import main
 from starcast.llm import bpe, decontamination, line_dedup, near_dedup, quality
 from starcast.llm.corpus import read_table, unused_name
 from starcast.operators.scratch import scratch_scope
@@ -70,3 +71,7 @@ def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, (name, stage) = stages
     with scratch_scope() as keep:
         return keep(stage(spark, _after(earlier, spark, sf_dir), sf_dir), name)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
