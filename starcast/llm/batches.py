@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 # Working arrays take some tens of bytes for each byte of text.
-_SLICE_BYTES = 2**20
+SLICE_BYTES = 2**20
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
 
 
 class Words(NamedTuple):
@@ -43,11 +44,13 @@ def starts_of(counts: np.ndarray) -> np.ndarray:
     return np.cumsum(counts) - counts
 
 
-def small_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices that hold about a mebibyte of `column`. No row is ever cut."""
+def small_slices(
+    batches: Iterable[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices that hold about so many bytes of `column`. No row is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
-        firsts = np.flatnonzero(np.diff(starts_of(sizes) // _SLICE_BYTES, prepend=-1))
+        firsts = np.flatnonzero(np.diff(starts_of(sizes) // slice_bytes, prepend=-1))
         for first, end in zip(firsts, [*firsts[1:], len(sizes)]):
             yield batch.slice(first, end - first)
 
@@ -57,11 +60,12 @@ def derive(
     inputs: Sequence[str],
     outputs: str,
     compute: Callable[..., Iterable[Sequence]],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace the `inputs` columns by the `outputs`, a DDL schema, keeping all other columns.
 
     `compute` gets an Arrow array for each input and returns the values of each output, one for each
-    row. The first input is the bulky one: its size decides how many rows a call gets.
+    row. The first input is the bulky one: a call gets about `slice_bytes` of it.
     """
     kept = [field for field in rows.schema if field.name not in inputs]
     added = StructType.fromDDL(outputs).fields
@@ -69,9 +73,20 @@ def derive(
     names = [field.name for field in kept + added]
 
     def derived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, inputs[0]):
+        for batch in small_slices(batches, inputs[0], slice_bytes):
             values = compute(*(batch[name] for name in inputs))
             columns = [batch[field.name] for field in kept] + list(map(pa.array, values, types))
             yield pa.record_batch(columns, names=names)
 
-    return rows.mapInArrow(derived, StructType(kept + added))
+    return map_batches(rows, derived, StructType(kept + added))
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` in small batches, unless the session has been given a size for them.
+
+    By default a batch has 10,000 rows, which as texts fill buffers outside the executor's heap.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_LIMIT, None) is None:
+        conf.set(_BATCH_LIMIT, str(_BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
