@@ -8,7 +8,9 @@
    forest and never the pairs. Most neighbourhoods are one tile. A larger one is dealt out over
    several, each with the centre, which settles a family of near copies in linear work.
 4. If members of a dealt-out neighbourhood are then still apart, an exact prefix filter finds those
-   that could yet be linked, and every two blocks of them meet in a tile. No candidate is dropped.
+   that could yet be linked, and any two of them that are apart meet in some tile.
+
+No candidate is ever dropped.
 """
 
 from collections.abc import Iterator
@@ -19,11 +21,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from starcast.llm.batches import derive, small_slices
+from starcast.llm.batches import derive, map_batches, small_slices
 from starcast.llm.corpus import keyed_texts, with_finding
 from starcast.llm.shingles import band_keys, shingle_sets, signature, similar_groups
 from starcast.operators.graphs import component_leaders
@@ -33,6 +35,11 @@ from starcast.operators.sizing import broadcast_if_small, measured
 
 _EDGES_PER_BATCH = 10_000
 
+# The tiles in which the member of a block takes part.
+_WITH_THE_CENTRE = "if(node = centre, sequence(0, blocks - 1), array(block))"
+_WITH_EVERY_OPEN_BLOCK = """transform(sequence(0, if(block < open_blocks, blocks, open_blocks) - 1),
+                                      b -> least(b, block) * blocks + greatest(b, block))"""
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -73,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
     A hash of the text breaks a tie between ids, and of a document's repeated rows one stays.
     """
-    with scratch_scope(docs.sparkSession) as keep:
+    with scratch_scope() as keep:
         firsts = _components(docs, settings).where("document = first")
         firsts = keep(firsts.groupBy("document").count(), "kept-documents")
     marked, name = with_finding(docs, firsts)
@@ -87,7 +94,7 @@ def _components(docs: DataFrame, settings: MinHash) -> DataFrame:
     """For each row its `document`, `n_shingles` and the `first` document of its component."""
     texts = keyed_texts(docs)
     earliest = F.min_by("document", F.struct(F.isnull("document.doc_id"), "document"))
-    with scratch_scope(docs.sparkSession) as keep:
+    with scratch_scope() as keep:
         sketches = materialize(_sketches(texts, settings), "sketches")
         nodes = (
             sketches.where("n_shingles > 0")
@@ -135,8 +142,7 @@ def _link(texts: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFrame:
     blocks, totals = materialize_with_totals(
         _in_blocks(members, settings), "blocks", F.max("blocks").alias("most")
     )
-    with_centre = "if(node = centre, sequence(0, blocks - 1), array(block))"
-    edges = materialize(_verify(blocks, with_centre, candidates, settings), "edges")
+    edges = materialize(_verify(blocks, _WITH_THE_CENTRE, candidates, settings), "edges")
     leaders = component_leaders(edges)
     if (totals["most"] or 0) <= 1:
         return leaders
@@ -145,11 +151,8 @@ def _link(texts: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFrame:
     if unsettled.isEmpty():
         return leaders
     suspects = _prefix_groups(candidates.join(broadcast_if_small(unsettled), "node"), settings)
-    every_pairing = (
-        "transform(sequence(0, blocks - 1), b -> least(b, block) * blocks + greatest(b, block))"
-    )
-    blocks = _in_blocks(materialize(suspects, "suspects"), settings)
-    late_edges = _verify(materialize(blocks, "blocks"), every_pairing, candidates, settings)
+    blocks = materialize(_open_blocks_first(materialize(suspects, "suspects"), settings), "blocks")
+    late_edges = _verify(blocks, _WITH_EVERY_OPEN_BLOCK, candidates, settings)
     early_edges = leaders.where("node != leader").toDF("a", "b")
     return component_leaders(materialize(late_edges.union(early_edges).distinct(), "edges"))
 
@@ -172,15 +175,40 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 
 def _in_blocks(members: DataFrame, settings: MinHash) -> DataFrame:
     """Give the stored members of each `centre` a `block` out of as many `blocks` as they need."""
-    needed = F.greatest(
-        F.count("*") / settings.block_nodes,
-        F.sum(F.least("n_shingles", F.lit(settings.block_shingles))) / settings.block_shingles,
-    )
-    sizes = members.groupBy("centre").agg(F.ceil(needed).alias("blocks"))
+    sizes = members.groupBy("centre").agg(F.ceil(F.sum(_block_share(settings))).alias("blocks"))
     sized = lookup_join(members, Lookup(sizes, "centre"), stored=True)
     return sized.selectExpr("centre", "node", "blocks", "pmod(xxhash64(node), blocks) AS block")
 
 
+def _open_blocks_first(members: DataFrame, settings: MinHash) -> DataFrame:
+    """Like `_in_blocks`, with the largest component of a large group in the last blocks.
+
+    Those need not meet each other, only the `open_blocks` before them. A few strays around a huge
+    family thus cost one pass over the family.
+    """
+    shares = members.groupBy("centre", "leader").agg(F.sum(_block_share(settings)).alias("share"))
+    sizes = shares.groupBy("centre").agg(
+        F.expr("if(sum(share) > 1, max_by(leader, share), NULL) AS settled"),
+        F.expr("if(sum(share) > 1, ceil(max(share)), 0) AS settled_blocks"),
+        F.expr("greatest(1, ceil(sum(share) - max(share))) AS open_blocks"),
+    )
+    sized = lookup_join(members, Lookup(materialize(sizes, "groups"), "centre"), stored=True)
+    return sized.selectExpr(
+        "centre",
+        "node",
+        "open_blocks",
+        "open_blocks + settled_blocks AS blocks",
+        """if(leader = settled, open_blocks + pmod(xxhash64(node), settled_blocks),
+              pmod(xxhash64(node), open_blocks)) AS block""",
+    )
+
+
+def _block_share(settings: MinHash) -> Column:
+    """How much of a block a node fills, as a binary fraction so that sums are exact."""
+    by_shingles = F.least(F.col("n_shingles") / settings.block_shingles, F.lit(1))
+    return F.ceil(F.greatest(by_shingles, F.lit(1 / settings.block_nodes)) * 4096) / 4096
+
+
 def _verify(blocks: DataFrame, tiles: str, candidates: DataFrame, settings: MinHash) -> DataFrame:
     """Edges `a`, `b` that connect exactly what the true links within each tile connect."""
     width, threshold = settings.shingle_words, settings.threshold
@@ -202,14 +230,13 @@ def _verify(blocks: DataFrame, tiles: str, candidates: DataFrame, settings: MinH
         while some := list(islice(stream, _EDGES_PER_BATCH)):
             yield pa.record_batch(list(map(pa.array, zip(*some))), names=["a", "b"])
 
-    return (
+    tiled = (
         candidates.join(broadcast_if_small(blocks), "node")
         .select("centre", F.explode(F.expr(tiles)).alias("tile"), "node", "text")
         .repartition("centre", "tile")
         .sortWithinPartitions("centre", "tile", "node")
-        .mapInArrow(edge_batches, "a bigint, b bigint")
-        .distinct()
     )
+    return map_batches(tiled, edge_batches, "a bigint, b bigint").distinct()
 
 
 def _unsettled(dealt_out: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -267,4 +294,4 @@ def _prefix_groups(unsettled: DataFrame, settings: MinHash) -> DataFrame:
         F.min("node").alias("centre"), F.expr("min(leader) < max(leader) AS is_mixed")
     )
     grouped = lookup_join(possible, Lookup(centres.where("is_mixed"), "shingle"), stored=True)
-    return grouped.select("centre", "node", "n_shingles").distinct()
+    return grouped.select("centre", "node", "leader", "n_shingles").distinct()
