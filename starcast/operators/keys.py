@@ -61,6 +61,9 @@ def number_days(days: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
 def _position(placed: DataFrame) -> Column:
     """Each row's position from 0, given its `_place`. One count per partition is collected."""
     partition = F.expr(f"int(shiftright(_place, {_ROW_BITS}))")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
-    return integer_array(offsets)[partition] + F.expr(f"_place % {2**_ROW_BITS}")
+    counted = dict(placed.groupBy(partition).count().collect())
+    sizes = (counted.get(i, 0) for i in range(max(counted, default=0) + 1))
+    offsets = integer_array(accumulate(sizes, initial=0))
+    position = F.get(offsets, partition) + F.expr(f"_place % {2**_ROW_BITS}")
+    moved = F.raise_error("the rows changed their partitions between counting and numbering")
+    return F.when(position < F.get(offsets, partition + 1), position).otherwise(moved)
