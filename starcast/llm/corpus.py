@@ -7,13 +7,23 @@ different documents if their texts differ; rows equal in both are repeats of one
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.sizing import broadcast_if_small, use_idle_cores
+from starcast.operators.sizing import broadcast_if_small, estimated_bytes
+
+# Spark gives a task at least 4 MiB of a file, while these operators take a second for far less.
+_SMALLEST_SPLIT_BYTES, _BYTES_WORTH_A_TASK = 2**22, 2**18
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to give each core a split. Others are not shuffled."""
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return table.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else table
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
@@ -25,7 +35,7 @@ def document_key() -> Column:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Each row's `document` key and its `text`, null as empty. No other column can interfere."""
-    return use_idle_cores(docs).select(
+    return spread(docs).select(
         document_key().alias("document"), text_or_empty().alias("text")
     )
 

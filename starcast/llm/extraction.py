@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import derive
-from starcast.llm.corpus import text_or_empty
+from starcast.llm.corpus import spread, text_or_empty
 from starcast.llm.markup import PROSE_TAGS, Block, Element, Page
 from starcast.llm.page_templates import MIN_PAGES, MIN_SHARE, deduce_templates
 from starcast.operators.joins import Lookup, lookup_join
-from starcast.operators.sizing import use_idle_cores
 
 # A slot with this share of its text in links is a menu.
 _MENU_LINK_SHARE = 0.8
@@ -66,7 +65,7 @@ def extract_articles(
     empty text. Of elements that tie, the first is the article. Repeated rows get the same result,
     ids may be null, other columns are ignored, and no rows give no rows.
     """
-    hosted = use_idle_cores(pages).select(
+    hosted = spread(pages).select(
         "page_id", "url", _host(F.col("url")).alias("host"), text_or_empty("html").alias("html")
     )
     templates = Lookup(deduce_templates(hosted, min_pages, min_share), "host", "left")

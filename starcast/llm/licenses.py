@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import derive
-from starcast.llm.corpus import text_or_empty
+from starcast.llm.corpus import spread, text_or_empty
 from starcast.llm.license_templates import TEMPLATES, Template
-from starcast.operators.sizing import use_idle_cores
 
 MIN_COVERAGE = 0.75
 
@@ -71,7 +70,7 @@ def find_licenses(
     def scan(texts: pa.Array):
         return [[_matches(text, wordings) for text in texts.to_pylist()]]
 
-    texts = use_idle_cores(docs).select("doc_id", text_or_empty().alias("text"))
+    texts = spread(docs).select("doc_id", text_or_empty().alias("text"))
     licenses = F.sort_array(F.array_distinct("matches.license")).alias("licenses")
     return derive(texts, ["text"], _MATCHES, scan).select("doc_id", licenses, "matches")
 

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from starcast.llm.attention import SURFACE_FEATURES, Bags, Forward, Weights, train
 from starcast.llm.batches import derive
-from starcast.llm.corpus import text_or_empty
+from starcast.llm.corpus import spread, text_or_empty
 from starcast.operators.scratch import materialize, scratch_scope
-from starcast.operators.sizing import use_idle_cores
 
 THRESHOLD = 0.3
 
@@ -80,14 +79,14 @@ def score(docs: DataFrame, weights: Weights, threshold: float = THRESHOLD) -> Da
     attention; the first of several that tie. Only the text decides, so equal texts score alike. A
     null or empty text is one empty passage. Other columns are ignored, and no rows give no rows.
     """
-    scored = _with_scores(use_idle_cores(docs).select("doc_id", "text"), weights)
+    scored = _with_scores(spread(docs).select("doc_id", "text"), weights)
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", "score", predicted, "n_passages", "key_passage")
 
 
 def accepted(docs: DataFrame, weights: Weights, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score at least the threshold, with all their columns as they are."""
-    rows = use_idle_cores(docs).select(F.struct("*").alias("row"), "text")
+    rows = spread(docs).select(F.struct("*").alias("row"), "text")
     return _with_scores(rows, weights).where(F.col("score") >= threshold).select("row.*")
 
 

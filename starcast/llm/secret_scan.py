@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.literals import integer_array
-from starcast.llm.corpus import text_or_empty
+from starcast.llm.corpus import spread, text_or_empty
 from starcast.llm.expressions import let, located_matches, numbers_below
-from starcast.operators.sizing import use_idle_cores
 
 ENTROPY_KIND = "entropy"
 
@@ -105,7 +104,7 @@ def find_secrets(
             ),
         )
 
-    texts = use_idle_cores(docs).select("doc_id", text_or_empty().alias("text"))
+    texts = spread(docs).select("doc_id", text_or_empty().alias("text"))
     return texts.select("doc_id", let(F.sort_array(F.concat(*ranked)), named_once).alias("spans"))
 
 
