@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.functions.weather import BANDS
 from starcast.operators.joins import RepeatedLookup
 from starcast.operators.reshape import literal_rows, union_all
-from starcast.operators.scratch import materialize, materialize_with_totals
+from starcast.operators.scratch import materialize, materialize_with_totals, scratch_scope
 
 ITERATIONS = 5
 SHRINKAGE = 5
@@ -31,12 +31,14 @@ def fit_effects(
     unexplained_totals = [F.expr(f"coalesce(sum({band}), 0) AS {band}") for band in BANDS]
     rest = stars
     with (
+        scratch_scope() as keep,
         RepeatedLookup(stars, "business_id") as by_business,
         RepeatedLookup(stars, "user_id") as by_user,
     ):
         for done in range(1, iterations + 1):
             businesses = _refit(rest, "business_id", band_effects, shrinkage)
-            businesses = materialize(businesses.drop(*BANDS), "business-effects")
+            store = keep if done == iterations else materialize
+            businesses = store(businesses.drop(*BANDS), "business-effects")
             users = _refit(_without(by_business, businesses), "user_id", band_effects, shrinkage)
             users, unexplained = materialize_with_totals(users, "user-effects", *unexplained_totals)
             band_effects = [
@@ -45,6 +47,7 @@ def fit_effects(
             ]
             if done < iterations:
                 rest = _without(by_user, users)
+        users = keep(users.drop(*BANDS), "user-effects")
 
     bands = [
         {"kind": "band", "member": band, "review_count": count, "effect": effect}

@@ -55,12 +55,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     degree = F.count("*").alias("degree")
     score = (1 - damping + damping * F.sum("share")).alias("score")
     scores = arcs.groupBy("node").agg(degree, F.lit(1.0).alias("score"))
-    with RepeatedLookup(arcs, "node") as outgoing:
+    with scratch_scope() as keep, RepeatedLookup(arcs, "node") as outgoing:
         for done in range(1, iterations + 1):
             shares = outgoing.join(scores.selectExpr("node", "score / degree AS share"))
             # Each edge runs both ways, so the shares that reach a node also count its degree.
             scores = shares.groupBy(F.expr("neighbour AS node")).agg(degree, score)
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+            if done == iterations:
+                scores = keep(scores, "scores")
+            elif done % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores, "scores")
     return scores
 

@@ -11,7 +11,14 @@ import pytest
 from starcast.incremental import facts, late_weather, queries, versions
 from starcast.incremental.ledger import Ledger
 from starcast.sources.staging import Staging
-from tests.support import assert_numbered, bag, weather_on, write_staging
+from tests.support import (
+    NOTHING_IS_SMALL,
+    assert_numbered,
+    bag,
+    settings,
+    weather_on,
+    write_staging,
+)
 
 
 @pytest.fixture
@@ -93,6 +100,14 @@ def test_the_latest_version_wins_in_any_order_of_deliveries(spark, store, delive
     assert bag(current, "review_id", "text") == dict.fromkeys(expected, 1)
 
 
+def test_a_retired_list_too_long_to_broadcast_is_compacted_away(spark, store, deliver):
+    with settings(spark, NOTHING_IS_SMALL):
+        for lines in VERSION_DELIVERIES:
+            current = queries.merge_reviews(spark, deliver(*lines), store.root)
+    assert sorted(row.text for row in current.collect()) == ["c", "dated", "last", "z"]
+    assert len({file.rpartition("/")[0] for file in current.inputFiles()}) == 1
+
+
 def test_merging_again_or_stopping_midway_changes_nothing(spark, store, deliver):
     first, edit = deliver(review("a", 1, "old"), review("b", 1)), deliver(review("a", 2, "new"))
     before = bag(queries.merge_reviews(spark, first, store.root))

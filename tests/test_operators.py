@@ -2,6 +2,8 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators import keys, reshape
 from starcast.operators.concurrency import spark_jobs
-from starcast.operators.scratch import materialize, materialize_with_totals
+from starcast.operators.scratch import materialize, materialize_with_totals, scratch_scope
 from tests.support import assert_numbered, bag, settings, table_of
 
 
@@ -47,6 +49,33 @@ def test_tasks_that_fail_midway_leave_no_gap_and_are_counted_once(spark):
     assert totals == {"rows": 40_000}
 
 
+def test_clusters_split_a_dominant_key_and_keep_their_numbers_under_retries(spark):
+    @F.udf("bigint")
+    def fails_at_first(value):
+        if value % 500 == 0 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+        return value
+
+    rows = spark.range(4000).selectExpr("least(id, 1000) AS key", "id AS tie")
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, uncoalesced), scratch_scope():
+        numbered = keys.number_in_clusters(rows, "id", ["key"])
+        assert max(bag(numbered, F.spark_partition_id()).values()) < 1000
+        assert_numbered(materialize(numbered.withColumn("id", fails_at_first("id")), "ids"), "id")
+
+
+def test_a_scope_removes_its_tables_but_for_those_that_it_keeps(spark):
+    def exists(table) -> bool:
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    with scratch_scope():
+        with scratch_scope() as keep, spark_jobs(spark, 1) as start:
+            passing = start(materialize, spark.range(3), "passing").result()
+            kept = keep(passing, "kept")
+        assert not exists(passing) and kept.count() == 3
+    assert not exists(kept)
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_ordered_numbering_is_a_global_sort_even_with_one_dominant_key(spark, partitions):
     names = ["same"] * 3000 + [None, "", "Z", "a", "\uffff", "\U0001f327"] * 50
