@@ -9,7 +9,7 @@ Where texts and ids have to be shuffled to meet, they travel compressed.
 """
 
 import os
-from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -65,20 +65,13 @@ def encode(
     codec = _SharedCodec(docs.sparkSession, tokenizer_path)
     texts = keyed_texts(docs)
 
-    def chunk_ids(text: str, reused: dict[int, bytes]) -> Iterator[tuple[int, bytes]]:
-        ends = chunk_ends(text, chunk_chars)
-        for start, end in zip([0, *ends], ends):
-            yield end, reused[start] if start in reused else codec.value.encode(text[start:end])
-
     def assemble(packed: pa.Array, reused: pa.Array):
         unpack = zstandard.ZstdDecompressor().decompress
-        ids = []
-        for blob, chunks in zip(packed.to_pylist(), reused.to_pylist()):
-            text = unpack(blob).decode(errors="replace")
-            known = {chunk["start"]: unpack(chunk["ids"]) for chunk in chunks or ()}
-            ids.append(codec.value.join(text, chunk_ids(text, known)))
+        batch = [unpack(blob).decode(errors="replace") for blob in packed.to_pylist()]
+        known = [{c["start"]: unpack(c["ids"]) for c in each or ()} for each in reused.to_pylist()]
+        ids = _whole_texts(codec.value, batch, known, chunk_chars)
         columns = [[len(each) // ID_BYTES for each in ids], ids]
-        return [*columns, list(map(codec.value.decode, ids))] if decoded else columns
+        return [*columns, codec.value.decode(ids)] if decoded else columns
 
     reused = _reused_chunks(texts, codec, chunk_chars)
     together = _packed(texts).join(broadcast_if_small(reused), "document", "left")
@@ -95,11 +88,24 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     codec = _SharedCodec(encoded.sparkSession, tokenizer_path)
 
     def texts(ids: pa.Array):
-        return [[codec.value.decode(each or b"") for each in ids.to_pylist()]]
+        return [codec.value.decode([each or b"" for each in ids.to_pylist()])]
 
     return derive(encoded.select("doc_id", "token_ids"), ["token_ids"], "text string", texts)
 
 
+def _whole_texts(
+    codec: ChunkCodec, texts: list[str], known: list[dict[int, bytes]], chunk_chars: int
+) -> list[bytes]:
+    """Each text's ids, given those of its chunks that are `known` by their start."""
+    spans = [list(pairwise([0, *chunk_ends(text, chunk_chars)])) for text in texts]
+    rows = list(zip(texts, spans, known))
+    fresh = iter(codec.encode([t[a:b] for t, cuts, ids in rows for a, b in cuts if a not in ids]))
+    return [
+        codec.join(text, [(b, ids[a] if a in ids else next(fresh)) for a, b in cuts])
+        for text, cuts, ids in rows
+    ]
+
+
 def _packed(texts: DataFrame) -> DataFrame:
     def pack(batch: pa.Array):
         compress = zstandard.ZstdCompressor(level=1).compress
@@ -120,11 +126,10 @@ def _reused_chunks(texts: DataFrame, codec: _SharedCodec, chunk_chars: int) -> D
 
     def encode_owned(batch: pa.Array, owned: pa.Array):
         pack = zstandard.ZstdCompressor(level=1).compress
-        encoded = [
-            [(c["digest"], pack(codec.value.encode(text[c["start"] : c["end"]]))) for c in chunks]
-            for text, chunks in zip(batch.to_pylist(), owned.to_pylist())
-        ]
-        return [encoded]
+        rows = list(zip(batch.to_pylist(), owned.to_pylist()))
+        pieces = [text[chunk["start"] : chunk["end"]] for text, chunks in rows for chunk in chunks]
+        ids = map(pack, codec.value.encode(pieces))
+        return [[[(chunk["digest"], next(ids)) for chunk in chunks] for _, chunks in rows]]
 
     with scratch_scope() as keep:
         places = derive(texts, ["text"], _CHUNKS, cut).select("document", F.inline("chunks"))
@@ -140,9 +145,9 @@ def _reused_chunks(texts: DataFrame, codec: _SharedCodec, chunk_chars: int) -> D
         owned = shared.groupBy("document").agg(
             F.collect_list(F.struct("digest", "start", "end")).alias("owned")
         )
-        owners = texts.join(broadcast_if_small(owned), "document")
+        owners = texts.join(broadcast_if_small(owned), "document").drop("document")
         outputs = "encoded array<struct<digest: binary, ids: binary>>"
-        encoded = derive(owners.drop("document"), ["text", "owned"], outputs, encode_owned)
+        encoded = derive(owners, ["text", "owned"], outputs, encode_owned)
         encoded = encoded.select(F.inline("encoded")).dropDuplicates(["digest"])
         encoded = materialize(encoded, "chunk-ids")
 

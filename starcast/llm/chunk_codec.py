@@ -5,22 +5,26 @@ Token ids are packed as little-endian unsigned 32-bit integers throughout.
 
 import re
 import struct
-from collections.abc import Iterable
-from functools import cached_property, lru_cache, partial
-from itertools import takewhile
+from collections.abc import Iterable, Sequence
+from functools import cached_property
+from itertools import pairwise, takewhile
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
 _ROLLING_WINDOW = 24
 _SYMBOL_VALUES = np.random.Generator(np.random.PCG64(0)).integers(2**32, size=4096, dtype=np.uint32)
-_CACHED_WORDS, _LONGEST_CACHED_WORD = 400_000, 64
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 300_000, 64
 
 # A seam lies before a space or line feed that follows a word. No token reaches across one.
 _SEAM = re.compile(r"[ \n](?<=\S.)", re.DOTALL)
 _WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+# A word between two seams in Latin script, whose offsets no Unicode normalisation can shift.
+_PLAIN_WORD = re.compile(r"[ \n][!-~\xa1-\u024f]+")
 _PROBE = "It's  a\ttest: 12,5\xa0€\xa0  é \u0301x\n\n  ΟΔΟΣ <|endoftext|> 日本...\r\n 'll "
 
 
@@ -44,29 +48,62 @@ def chunk_ends(text: str, mean_chars: int) -> list[int]:
     return [*ends, len(text)] if text else []
 
 
-class ChunkCodec:
-    """Encodes and decodes with a `tokenizers` BPE file in which no token reaches across a seam.
+class _WordIds(dict):
+    """The library's ids for a word. The first short words, among them all common ones, are kept."""
 
-    It remembers the ids of a bounded number of short words.
-    """
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return self._remembered(word, struct.pack(f"<{len(ids)}I", *ids))
+
+    def of_all(self, words: Sequence[str]) -> list[bytes]:
+        """Like a lookup of each word. New words that can stand side by side share one call."""
+        found = list(map(self.get, words))
+        new = [(place, words[place]) for place, ids in enumerate(found) if ids is None]
+        spaced = [(place, word) for place, word in new if _PLAIN_WORD.fullmatch(word)]
+        joined = self._tokenizer.encode("".join(w for _, w in spaced), add_special_tokens=False)
+        packed = np.array(joined.ids, "<u4").tobytes()
+        word_starts = np.cumsum([0, *(len(word) for _, word in spaced)])
+        cuts = ID_BYTES * np.searchsorted([start for start, _ in joined.offsets], word_starts)
+        for (place, word), (first, end) in zip(spaced, pairwise(cuts.tolist())):
+            found[place] = self._remembered(word, packed[first:end])
+        for place, word in new:
+            if found[place] is None:
+                found[place] = self[word]
+        return found
+
+    def _remembered(self, word: str, ids: bytes) -> bytes:
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
+            self[word] = ids
+        return ids
+
+
+class ChunkCodec:
+    """Encodes and decodes with a `tokenizers` BPE file in which no token reaches across a seam."""
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._encode_whole = partial(_library_ids, self._tokenizer)
-        self._encode_word = lru_cache(_CACHED_WORDS)(self._encode_whole)
+        self._word_ids = _WordIds(self._tokenizer)
 
     def check(self) -> None:
         """Refuse a tokenizer for which pieces of a text do not add up to the whole."""
-        if self.encode(_PROBE) != self._encode_whole(_PROBE):
+        apart = _WordIds(self._tokenizer)
+        word_by_word = b"".join(apart[word] for word in _WORD.findall(_PROBE))
+        if not word_by_word == apart[_PROBE] == self.encode([_PROBE])[0]:
             raise ValueError("this tokenizer lets a word's ids depend on its neighbours")
 
-    def encode(self, text: str) -> bytes:
-        words = _WORD.findall(text)
-        if max(map(len, words), default=0) > _LONGEST_CACHED_WORD:
-            return self._encode_whole(text)
-        return b"".join(map(self._encode_word, words))
+    def encode(self, chunks: Sequence[str]) -> list[bytes]:
+        """The ids that each chunk has on its own. Each distinct word is looked up once."""
+        words, firsts = _split_at_seams(chunks)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._word_ids.of_all(distinct), pa.large_binary()).take(coded.indices)
+        by_chunk = pa.LargeListArray.from_arrays(firsts, ids)
+        return pc.binary_join(by_chunk, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def join(self, text: str, chunks: Iterable[tuple[int, bytes]]) -> bytes:
         """The ids of the whole text, from each chunk's end and the ids that it has on its own."""
@@ -76,12 +113,15 @@ class ChunkCodec:
             start = end
         return bytes(ids)
 
-    def decode(self, ids: bytes) -> str:
-        """The text that the tokenizer's own `decode` gives, special tokens included."""
-        numbers = np.frombuffer(ids, "<u4")
-        if self._tokenizer.decoder is None and numbers.max(initial=0) < len(self._tokens):
-            return " ".join(self._tokens[numbers].tolist())
-        return self._tokenizer.decode(numbers.tolist(), skip_special_tokens=False)
+    def decode(self, encoded: Sequence[bytes]) -> list[str]:
+        """The texts that the tokenizer's own `decode` gives, special tokens included."""
+        ids = np.frombuffer(b"".join(encoded), "<u4")
+        firsts = np.cumsum([0, *map(len, encoded)]) // ID_BYTES
+        if self._tokenizer.decoder is None and ids.max(initial=0) < len(self._tokens):
+            tokens = pa.LargeListArray.from_arrays(firsts, self._tokens.take(ids))
+            return pc.binary_join(tokens, pa.scalar(" ", pa.large_string())).to_pylist()
+        texts = (ids[first:end].tolist() for first, end in zip(firsts, firsts[1:]))
+        return [self._tokenizer.decode(each, skip_special_tokens=False) for each in texts]
 
     def _append(self, ids: bytearray, chunk_ids: bytes, text: str, join: int, end: int) -> None:
         """Add a chunk, re-encoding ever more words around the join until old and new ids agree.
@@ -94,8 +134,10 @@ class ChunkCodec:
             first = _seam_before(text, first - (join - first))
             seam = _SEAM.search(text, last + (last - join) + 1, end)
             last = seam.start() if seam else end
-            tail, head = self.encode(text[first:join]), self.encode(text[join:last])
-            both = self.encode(text[first:last])
+            tail, head, both = (
+                b"".join(map(self._word_ids.__getitem__, _WORD.findall(text[part])))
+                for part in (slice(first, join), slice(join, last), slice(first, last))
+            )
             left_agrees = ids.endswith(tail) and both[:ID_BYTES] == tail[:ID_BYTES]
             right_agrees = chunk_ids.startswith(head) and both[-ID_BYTES:] == head[-ID_BYTES:]
             if (left_agrees or first == 0) and (right_agrees or last == end):
@@ -105,15 +147,26 @@ class ChunkCodec:
         ids += chunk_ids
 
     @cached_property
-    def _tokens(self) -> np.ndarray:
+    def _tokens(self) -> pa.Array:
         """The tokens by id, as far as the ids have no gap."""
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        return np.array(list(takewhile(lambda token: token is not None, tokens)), object)
-
-
-def _library_ids(tokenizer: Tokenizer, text: str) -> bytes:
-    ids = tokenizer.encode(text, add_special_tokens=False).ids
-    return struct.pack(f"<{len(ids)}I", *ids)
+        return pa.array(takewhile(lambda token: token is not None, tokens), pa.large_string())
+
+
+def _split_at_seams(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, and the number of words before each text and in all."""
+    encoded = [text.encode() for text in texts]
+    data = b"".join(encoded)
+    padded = np.frombuffer(b"   " + data + b" ", np.uint8)
+    third, second, before, here = (padded[i : i + len(data) + 1] for i in range(4))
+    # White space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
+    after_word = (before > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    is_start = after_word & ((here == ord(" ")) | (here == ord("\n")))
+    bounds = np.cumsum([0, *map(len, encoded)])
+    is_start[bounds] = True
+    starts = np.flatnonzero(is_start)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
+    return words, np.searchsorted(starts, bounds)
 
 
 def _seam_before(text: str, position: int) -> int:
