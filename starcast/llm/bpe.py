@@ -74,7 +74,8 @@ def encode(
         return [*columns, codec.value.decode(ids)] if decoded else columns
 
     reused = _reused_chunks(texts, codec, chunk_chars)
-    together = _packed(texts).join(broadcast_if_small(reused), "document", "left")
+    # As a broadcast join, packing and assembling would share a task and need two Python workers.
+    together = _packed(texts).join(reused.hint("merge"), "document", "left")
     outputs = "n_tokens bigint, token_ids binary" + (", decoded string" if decoded else "")
     rows = together.select("document.doc_id", "packed", "reused")
     return derive(rows, ["packed", "reused"], outputs, assemble)
