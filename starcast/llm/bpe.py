@@ -28,6 +28,8 @@ from starcast.operators.sizing import broadcast_if_small
 TOKENIZER_FILE = "word_bpe_49k.json"
 CHUNK_CHARS = 1024
 
+# Bytes of input. Encoding takes over a hundred bytes of working memory for each byte of text.
+_ENCODED_AT_ONCE = 2**18
 _CHUNKS = "chunks array<struct<digest: binary, start: int, end: int>>"
 
 
@@ -78,7 +80,7 @@ def encode(
     together = _packed(texts).join(reused.hint("merge"), "document", "left")
     outputs = "n_tokens bigint, token_ids binary" + (", decoded string" if decoded else "")
     rows = together.select("document.doc_id", "packed", "reused")
-    return derive(rows, ["packed", "reused"], outputs, assemble)
+    return derive(rows, ["packed", "reused"], outputs, assemble, _ENCODED_AT_ONCE)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -148,7 +150,7 @@ def _reused_chunks(texts: DataFrame, codec: _SharedCodec, chunk_chars: int) -> D
         )
         owners = texts.join(broadcast_if_small(owned), "document").drop("document")
         outputs = "encoded array<struct<digest: binary, ids: binary>>"
-        encoded = derive(owners, ["text", "owned"], outputs, encode_owned)
+        encoded = derive(owners, ["text", "owned"], outputs, encode_owned, _ENCODED_AT_ONCE)
         encoded = encoded.select(F.inline("encoded")).dropDuplicates(["digest"])
         encoded = materialize(encoded, "chunk-ids")
 
