@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.expressions import let
-from starcast.llm.reply_trees import best_branches
+from starcast.llm.reply_trees import ReplyTrees, best_branches
 
 TRAINED_ROLE = "assistant"
 
@@ -20,11 +20,11 @@ _ROLE_START, _ROLE_END, _TURN_END = "<|", "|>\n", "</s>\n"
 CONTROL_STRINGS = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]")
 
 
-def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
+def format_conversations(trees: ReplyTrees, branches: int = 1) -> DataFrame:
     """One row for each of the best `branches` of each reply tree, as `best_branches` picks them.
 
     It has `conv_id`, `branch`, `leaf_id`, `branch_score`, the `formatted` text and its `loss_mask`:
-    the `start` and `end`, in code points, of each assistant text. `best_branches` says what happens
+    the `start` and `end`, in code points, of each assistant text. `reply_trees` says what happens
     to nulls, ties, repeated rows and other columns. An empty text keeps its turn.
     """
     branch = ["conv_id", "branch", "leaf_id", "branch_score"]
@@ -37,8 +37,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     turns = F.sort_array(F.collect_list(F.struct("turn", "written")))
     mask = F.sort_array(F.collect_list(F.when(F.col("role") == TRAINED_ROLE, span)))
     return (
-        best_branches(messages, branches)
-        .repartition(*branch)
+        best_branches(trees, branches)
         .withColumn("content", escape(F.col("text")))
         .withColumn("written", written)
         .withColumn("end", end)

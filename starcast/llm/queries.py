@@ -57,7 +57,7 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Write each conversation as one training text, with a loss mask over the assistant's part."""
     turns = read_table(spark, corpus_dir, "conversations")
-    return chat.format_conversations(reply_trees.thread_turns(turns))
+    return chat.format_conversations(reply_trees.ReplyTrees.of_turns(turns))
 
 
 def document_fingerprints(

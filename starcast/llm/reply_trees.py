@@ -1,10 +1,12 @@
 """The best root-to-leaf paths of reply trees, by iterative self-joins in Spark expressions.
 
 Each self-join doubles the distance that a message's pointer to an ancestor spans, so depth d takes
-log2(d) rounds. The rounds carry ids and score sums only. Branches are ranked before their messages
+log2(d) joins. They carry ids and score sums only. Branches are ranked before their messages
 are listed, so the work stays near linear even where thousands of leaves share one long trunk.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,59 +14,103 @@ from starcast.llm.corpus import text_or_empty
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.reshape import union_all
 from starcast.operators.scratch import materialize, materialize_with_totals, scratch_scope
-from starcast.operators.sizing import broadcast_if_small
+from starcast.operators.sizing import broadcast_if_small, measured
+
+# Of a tree with more rows, only the messages of the chosen branches are brought together.
+LARGE_TREE_ROWS = 1000
 
 _MESSAGE = ["tree", "message_id"]
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """Plain conversations as trees of one branch: each row replies to the one before it.
+class ReplyTrees(NamedTuple):
+    """The `outline` of all messages, apart from the `texts` that its `content` hashes stand for.
 
-    Rows have a `conv_id`, `turn`, `role` and `text`. They are ordered by turn with nulls last, then
-    by role and text. Every row is a message, a repeated one too.
+    In both ways of making it, a null role or text is empty, a null `conv_id` is a conversation like
+    any other, and other columns are ignored.
     """
-    rows = turns.select("conv_id", "turn", *(text_or_empty(c).alias(c) for c in ("role", "text")))
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return rows.withColumn("message_id", F.row_number().over(order)).selectExpr(
-        "conv_id", "message_id", "message_id - 1 AS parent_id", "role", "text", "0D AS score"
-    )
 
+    outline: DataFrame
+    texts: DataFrame
+
+    @classmethod
+    def of_replies(cls, messages: DataFrame) -> "ReplyTrees":
+        """From rows of `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`.
+
+        A null or NaN score is 0, and a message without an id is left out. Of rows that share an id,
+        the greatest by score, parent and content hash stands.
+        """
+        texts = _with_content(messages, "message_id", "parent_id", "score")
+        score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+        outline = (
+            texts.where("message_id IS NOT NULL")
+            .groupBy(_MESSAGE)
+            .agg(F.max(F.struct(score.alias("score"), "parent_id", "content")).alias("message"))
+        )
+        return cls(outline.select(*_MESSAGE, "message.*"), texts)
+
+    @classmethod
+    def of_turns(cls, turns: DataFrame) -> "ReplyTrees":
+        """From rows of `conv_id`, `turn`, `role` and `text`: each replies to the one before it.
+
+        Rows are ordered by turn with nulls last, then by role and text. Every row is a message, a
+        repeated one too.
+        """
+        texts = _with_content(turns, "turn").withColumn("slot", F.struct("tree", "turn"))
+        tied = materialize(texts.groupBy("slot").count().where("count > 1"), "tied-turns")
+        ranked = lookup_join(texts, Lookup(tied, "slot", "left"), stored=True).selectExpr(
+            "tree", "turn", "content", "if(count > 1, (role, text), NULL) AS tie_breaker"
+        )
+        order = Window.partitionBy("tree").orderBy(F.asc_nulls_last("turn"), "tie_breaker")
+        outline = ranked.withColumn("message_id", F.row_number().over(order)).selectExpr(
+            *_MESSAGE, "message_id - 1 AS parent_id", "0D AS score", "content"
+        )
+        return cls(outline, texts)
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """A row for each message on the best `branches` of each conversation.
 
-    Messages have a `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. The result has
-    `conv_id`, `branch` (its rank from 1), `leaf_id`, `branch_score` (the sum along the path),
-    `turn` (from 0 at the root), `role` and `text`. Ties go to the longer branch, then to the lesser
-    leaf id.
+def best_branches(trees: ReplyTrees, branches: int = 1) -> DataFrame:
+    """A row for each message on the best `branches` of each conversation, partitioned by it.
 
-    A null or NaN score is 0, and a null role or text is empty. A null `conv_id` is a conversation
-    like any other. A message whose parent is null or missing is a root. One without an id, or whose
-    ancestors form a circle, is on no path. Of rows that share a message id, the greatest by score,
-    parent, role and text stands. Other columns are ignored, and no rows give no rows.
+    It has `conv_id`, `branch` (its rank from 1), `leaf_id`, `branch_score` (the sum along the
+    path), `turn` (from 0 at the root), `role` and `text`. Ties go to the longer branch, then to the
+    lesser leaf id. A message whose parent is null or missing is a root, and one whose ancestors
+    form a circle is on no path. No rows give no rows.
     """
-    unique = materialize(_one_per_id(messages), "messages")
     with scratch_scope() as keep:
-        links = materialize(_links(unique), "links")
-        levels = _doubled_pointers(links)
-        steps = keep(_descend(_ranked_leaves(levels, branches), levels), "paths")
-    # A trunk's messages are on many paths; Spark's skew handling splits those of the stored steps.
-    texts = broadcast_if_small(unique.select(*_MESSAGE, "role", "text"))
-    return steps.join(texts, _MESSAGE).select(
-        "tree.conv_id", "branch", "leaf_id", "branch_score", "turn", "role", "text"
+        outline = materialize(trees.outline, "outline")
+        levels = _doubled_pointers(materialize(_links(outline), "links"))
+        contents = Lookup(outline.select(*_MESSAGE, "content"), _MESSAGE)
+        steps = lookup_join(_descend(_ranked_leaves(levels, branches), levels), contents)
+        place = F.struct("branch", "leaf_id", "branch_score", "turn").alias("place")
+        steps = keep(steps.select("tree", "content", place), "paths")
+    # The only shuffle of the texts both finds their places and gathers the conversations.
+    return (
+        union_all([_needed_texts(trees.texts, steps), steps])
+        .select("tree.conv_id", "content", "said", "place")
+        .repartition("conv_id")
+        .groupBy("conv_id", "content")
+        .agg(F.any_value("said", True).alias("said"), F.collect_list("place").alias("places"))
+        .select("conv_id", F.inline("places"), "said.*")
     )
 
 
-def _one_per_id(messages: DataFrame) -> DataFrame:
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    texts = (text_or_empty(name).alias(name) for name in ("role", "text"))
+def _with_content(rows: DataFrame, *kept: str) -> DataFrame:
     # Wrapped in a struct, a null conversation id is equal to itself in joins.
-    return (
-        messages.where("message_id IS NOT NULL")
-        .groupBy("conv_id", "message_id")
-        .agg(F.max(F.struct(score.alias("score"), "parent_id", *texts)).alias("message"))
-        .select(F.struct("conv_id").alias("tree"), "message_id", "message.*")
-    )
+    texts = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    known = rows.select(F.struct("conv_id").alias("tree"), *texts, *kept)
+    return known.withColumn("content", F.xxhash64("role", "text"))
+
+
+def _needed_texts(texts: DataFrame, steps: DataFrame) -> DataFrame:
+    """What is `said` in all messages of ordinary trees, and in the chosen ones of large trees."""
+    said = texts.select("tree", "content", F.struct("role", "text").alias("said"))
+    sizes = texts.groupBy("tree").count()
+    large = materialize(sizes.where(F.col("count") > LARGE_TREE_ROWS), "large-trees")
+    if large.isEmpty():
+        return said
+    chosen = measured(lookup_join(steps, Lookup(large, "tree", "left_semi"), stored=True))
+    of_large = lookup_join(said, Lookup(chosen, ["tree", "content"], "left_semi"), stored=True)
+    of_others = lookup_join(said, Lookup(large, "tree", "left_anti"), stored=True)
+    return of_others.unionByName(of_large.distinct())
 
 
 def _links(messages: DataFrame) -> DataFrame:
@@ -100,7 +146,7 @@ def _doubled_pointers(links: DataFrame) -> list[DataFrame]:
             "length + above.length AS length",
         )
         level, totals = materialize_with_totals(climbed, "level", F.count("ancestor").alias("open"))
-        # While any message below a root is pending, the topmost of them finishes in each round.
+        # While any message below a root is pending, the topmost of them finishes in each join.
         if totals["open"] == pending:
             break
         levels.append(level)

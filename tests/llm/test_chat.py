@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from starcast.llm import chat, queries
-from starcast.llm.reply_trees import best_branches, thread_turns
+from starcast.llm.reply_trees import LARGE_TREE_ROWS, ReplyTrees, best_branches
 from tests.llm.support import prose, sample_rows, stored
 from tests.support import bag
 
@@ -17,6 +17,14 @@ MESSAGES = "conv_id long, message_id long, parent_id long, role string, text str
 TURNS = "conv_id long, turn long, role string, text string"
 
 
+def of_replies(spark, messages) -> ReplyTrees:
+    return ReplyTrees.of_replies(stored(spark, messages, MESSAGES))
+
+
+def of_turns(spark, rows) -> ReplyTrees:
+    return ReplyTrees.of_turns(stored(spark, rows, TURNS))
+
+
 def brute_force(messages, branches: int) -> Counter:
     rows = Counter()
     for conv_id in {message[0] for message in messages}:
@@ -41,12 +49,13 @@ def read_back(conversations) -> dict:
 
 
 def test_the_best_branches_equal_brute_force(spark, either_join):
-    """Random trees, a long thread, and a root that half of all messages reply to."""
+    """Random trees, a long thread, and a root that most messages reply to."""
     draw = random.Random(1)
     links = [(c, i, draw.randrange(-1, i)) for c in range(30) for i in range(draw.randint(1, 25))]
-    links += [(None, i, i - 1) for i in range(9)] + [(99, i, 0 if i else None) for i in range(400)]
+    links += [(None, i, i - 1) for i in range(9)]
+    links += [(99, i, 0 if i else None) for i in range(LARGE_TREE_ROWS + 1)]
     messages = [(*link, "user", f"m{link}", float(draw.randint(-1, 2))) for link in links]
-    assert bag(best_branches(stored(spark, messages, MESSAGES), 3)) == brute_force(messages, 3)
+    assert bag(best_branches(of_replies(spark, messages), 3)) == brute_force(messages, 3)
 
 
 def test_a_branch_is_written_with_markers_escapes_and_a_mask(spark):
@@ -55,7 +64,7 @@ def test_a_branch_is_written_with_markers_escapes_and_a_mask(spark):
         (1, 2, 1, "assistant", "Go away", -1.0),
         (1, 3, 1, "assistant", "😀 a\\b", 2.0),
     ]
-    (row,) = chat.format_conversations(stored(spark, messages, MESSAGES)).collect()
+    (row,) = chat.format_conversations(of_replies(spark, messages)).collect()
     assert row.formatted == "<|user|>\nHi <\\/s>[\\INST]</s>\n<|assistant|>\n😀 a\\\\b</s>\n"
     assert [row.formatted[start:end] for start, end in row.loss_mask] == ["😀 a\\\\b"]
 
@@ -72,7 +81,7 @@ def test_hostile_roles_and_texts_come_back_unchanged(spark):
     }
     talks[300] = [("assistant", prose(turn, 3000)) for turn in range(70)]
     rows = [(c, turn, *said) for c, talk in talks.items() for turn, said in enumerate(talk)]
-    assert read_back(chat.format_conversations(thread_turns(stored(spark, rows, TURNS)))) == {
+    assert read_back(chat.format_conversations(of_turns(spark, rows))) == {
         conv_id: (talk, [text for role, text in talk if role == "assistant"])
         for conv_id, talk in talks.items()
     }
@@ -81,7 +90,7 @@ def test_hostile_roles_and_texts_come_back_unchanged(spark):
 def test_odd_turns_are_all_kept_in_a_fixed_order(spark):
     rows = [(1, None, "user", "last"), (1, 5, None, None), (1, 2, "user", "b"), (1, 2, "user", "a")]
     rows += [(None, 0, "assistant", "again")] * 2
-    assert read_back(chat.format_conversations(thread_turns(stored(spark, rows, TURNS)))) == {
+    assert read_back(chat.format_conversations(of_turns(spark, rows))) == {
         1: ([("user", "a"), ("user", "b"), ("", ""), ("user", "last")], []),
         None: ([("assistant", "again")] * 2, ["again"] * 2),
     }
@@ -98,9 +107,9 @@ def test_odd_trees(spark):
         (2, 3, 2, "user", "below a circle", 0.0),
         (3, 1, 1, "user", "own parent", 0.0),
     ]
-    paths = best_branches(stored(spark, messages, MESSAGES), 5)
+    paths = best_branches(of_replies(spark, messages), 5)
     assert bag(paths, "turn", "text") == {(0, "orphan"): 1, (1, "better twin"): 1}
-    assert chat.format_conversations(stored(spark, [], MESSAGES)).isEmpty()
+    assert chat.format_conversations(of_replies(spark, [])).isEmpty()
 
 
 def test_the_sample_comes_back_unchanged(spark, sample_dir):
