@@ -1,6 +1,6 @@
 """Parsing of JSON lines."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ _STRICT_JSON = {
     "maxStringLen": str(2**31 - 1),
 }
 _SEAL, _SEAL_VALUE = "line seal", "string(xxhash64(line))"
+_LONGEST_DOUBLE = 25
 _DOUBLE_AS_TEXT = r'\A(-?\d+\.\d+(E-?\d+)?|"-?Infinity")\z'
 
 
@@ -50,30 +51,32 @@ def as_written(key: str, value: str, is_number: str) -> str:
 
     Spark passes a JSON number with a fraction or exponent through a double, which changes `1.50`
     and loses digits. A value that may have come that way is looked up in the line. If it
-    `is_number`, that is needed only where the double could round differently, and an exponent is
-    written out.
+    `is_number`, an exponent is written out.
     """
     quoted_key = rf"regexp_replace({key}, r'\p{{Punct}}', r'\\$0')"
     pattern = rf"""concat('"', {quoted_key}, r'"\s*:\s*(-?\d[\d.eE+-]*)')"""
-    same = f"""token -> string(try_cast(token AS double)) = btrim({value}, '"')"""
+    same = f"""token -> string(try_cast(token AS double)) = replace({value}, '"')"""
     tokens = f"filter(regexp_extract_all(line, {pattern}), {same})"
     written = f"transform({tokens}, token -> if({is_number}, {without_exponent('token')}, token))"
-    is_doubtful = f"length({value}) > 15 OR contains({value}, 'E') OR endswith({value}, '.5')"
-    return f"""CASE WHEN octet_length({value}) < 26 AND (NOT ({is_number}) OR {is_doubtful})
-                         AND {value} RLIKE r'{_DOUBLE_AS_TEXT}'
-                    THEN coalesce(get({written}, 0), {value}) ELSE {value} END"""
+    is_double = f"octet_length({value}) <= {_LONGEST_DOUBLE} AND {value} RLIKE r'{_DOUBLE_AS_TEXT}'"
+    return f"coalesce(if({is_double}, get({written}, 0), NULL), {value})"
+
+
+def may_be_respelt(texts: Iterable[str], numbers: Iterable[str]) -> str:
+    """SQL for a quick test that spares nearly all rows `as_written` for these parsed values.
+
+    A number matters only if it has an exponent, or its double could round differently.
+    """
+    short = "".join(f", if(octet_length({t}) <= {_LONGEST_DOUBLE}, {t}, '')" for t in texts)
+    listed = "".join(f", {number}" for number in numbers)
+    return rf"""concat_ws(' '{short}) RLIKE '[."]'
+               OR concat_ws(' '{listed}) RLIKE r'E|\.5\b|\S{{16}}'"""
 
 
 def without_exponent(text: str) -> str:
-    """SQL for a number's text, such as `-1.5E3`, in plain decimal notation."""
-    mantissa = f"ltrim('-', substring_index(upper({text}), 'E', 1))"
-    exponent = f"try_cast(substring_index(upper({text}), 'E', -1) AS smallint)"
-    zeros = f"repeat('0', abs(int({exponent})))"
-    digits = f"concat({zeros}, replace({mantissa}, '.'), {zeros})"
-    point = f"locate('.', {mantissa} || '.') + abs(int({exponent})) + {exponent}"
-    return f"""CASE WHEN NOT contains(upper({text}), 'E') THEN {text}
-                    ELSE if(startswith({text}, '-'), '-', '') || overlay({digits}, '.', {point}, 0)
-               END"""
+    """SQL for a number's text in plain notation; one such as `-1.5E3` gets 18 decimal places."""
+    plain = f"try_cast(try_cast({text} AS decimal(38, 18)) AS string)"
+    return f"coalesce(if({text} ILIKE '%e%', {plain}, NULL), {text})"
 
 
 def _parse_as_element(types: Mapping[str, str] | None) -> Column:

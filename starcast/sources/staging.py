@@ -5,7 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.documents import as_written, computed_once, parse_lines, without_exponent
+from starcast.operators.documents import (
+    as_written,
+    computed_once,
+    may_be_respelt,
+    parse_lines,
+    without_exponent,
+)
 from starcast.operators.reshape import split_to_rows, split_to_rows_evenly, union_all
 from starcast.operators.scratch import materialize
 from starcast.operators.sizing import use_idle_cores
@@ -80,15 +86,16 @@ class StagedFeed:
         types = {field.source_key: field.raw_type for field in fields}
         parsed = parse_lines(self.rows.toDF("line", *self._carried), types)
         scalars = [field for field in fields if not field.is_object]
-        texts = (
-            f"{_entries_as_written(field)} AS {field.name}"
+        texts = {
+            field.name: _entries_as_written(field)
             if field.is_object
-            else f"scalars[{scalars.index(field)}] AS {field.name}"
+            else f"coalesce(respelt[{scalars.index(field)}], {_parsed(field)})"
             for field in fields
-        )
-        return parsed.withColumn("scalars", F.expr(_scalars_as_written(scalars))).selectExpr(
-            "line", "document IS NULL AS is_broken", *texts, *self._carried
-        )
+        }
+        if scalars:
+            parsed = parsed.withColumn("respelt", F.expr(_scalars_as_written(scalars)))
+        named = (f"{text} AS {name}" for name, text in texts.items())
+        return parsed.selectExpr("line", "document IS NULL AS is_broken", *named, *self._carried)
 
     def _column_text(self, column: str) -> str:
         is_double = (column, "double") in self.rows.dtypes
@@ -122,17 +129,28 @@ def broken_lines(*staged: StagedFeed) -> DataFrame:
     )
 
 
+def _parsed(field: Field) -> str:
+    return f"document.`{field.source_key}`"
+
+
 def _scalars_as_written(fields: Sequence[Field]) -> str:
-    """SQL for an array of the fields' texts. One expression for all keeps the plan small."""
-    entries = (f"('{f.source_key}', string(document.`{f.source_key}`))" for f in fields)
-    listed = f"CAST(array({', '.join(entries)}) AS array<struct<key: string, value: string>>)"
-    written = as_written("entry.key", "entry.value", _is_number("entry.key", fields))
-    return f"transform({listed}, entry -> {written})"
+    """SQL for an array of the fields' texts, or null if none can differ from what was parsed.
+
+    One expression for all fields keeps the plan small.
+    """
+    is_needed = may_be_respelt(
+        (_parsed(field) for field in fields if not field.is_number),
+        (_parsed(field) for field in fields if field.is_number),
+    )
+    keys = ", ".join(f"'{field.source_key}'" for field in fields)
+    values = ", ".join(map(_parsed, fields))
+    written = as_written("k", "v", _is_number("k", fields))
+    return f"if({is_needed}, zip_with(array({keys}), array({values}), (k, v) -> {written}), NULL)"
 
 
 def _entries_as_written(field: Field) -> str:
     written = as_written("key", "value", _is_number("key", feeds.SCALAR_ATTRIBUTES))
-    return f"transform_values(document.`{field.source_key}`, (key, value) -> {written})"
+    return f"transform_values({_parsed(field)}, (key, value) -> {written})"
 
 
 def _is_number(key: str, fields: Sequence[Field]) -> str:

@@ -67,7 +67,7 @@ def test_filters_do_not_repeat_the_parse_or_the_readers(spark, sample_dir):
     plan = plan_of(reviews.where("star > 2 AND date IS NOT NULL"))
     assert plan.count("StructField(stars") == 1
     assert plan.count("from_json") == plan_of(reviews).count("from_json")
-    assert plan.count("RLIKE") == 3, "one for each reader, and one for the spelling of all numbers"
+    assert plan.count("RLIKE") == 2 + 3, "one for each reader, and three for all spellings"
 
 
 @pytest.mark.parametrize("parsed_once", [False, True])
