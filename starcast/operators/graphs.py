@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.joins import Lookup, RepeatedLookup, lookup_join
 from starcast.operators.scratch import materialize, materialize_with_totals, scratch_scope
+from starcast.operators.sizing import fits_broadcast, measured
 
 _ITERATIONS_PER_CHECKPOINT = 5
 # These first passes rank nodes by number, which merges a star around its least node in one step.
@@ -33,20 +34,14 @@ def component_leaders(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
     follows the first-ranked among itself and its neighbours, and followers merge into their leader.
     Under a random ranking the graph shrinks by a constant factor on average, so even a long chain
-    needs few passes. Only each pass's shrinking map is stored; the maps are composed at the end.
+    needs few passes. Only each pass's shrinking map is kept; the maps are composed at the end.
     """
     with scratch_scope() as keep:
         passes, edge_count = [], None
         while edge_count != 0:
-            passes.append(materialize(_leaders(edges, len(passes)), "leaders"))
+            passes.append(measured(_leaders(edges, len(passes))))
             edges, edge_count = _merge_nodes(edges, passes[-1])
-        leaders = passes.pop()
-        while passes:
-            onward = Lookup(leaders.toDF("leader", "later"), "leader", "left")
-            followed = lookup_join(passes.pop(), onward, stored=True)
-            leaders = followed.selectExpr("node", "coalesce(later, leader) AS leader")
-            leaders = materialize(leaders, "leaders") if passes else leaders
-        return keep(leaders, "components")
+        return keep(_composed(*passes), "components")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -79,6 +74,17 @@ def _leaders(edges: DataFrame, done: int) -> DataFrame:
     return _both_ways(edges).groupBy("node").agg(best).selectExpr("node", leader)
 
 
+def _composed(leaders: DataFrame, *later: DataFrame) -> DataFrame:
+    """Follow each leader through the later maps. Large ones are first composed among themselves."""
+    if len(later) > 1 and not fits_broadcast(later[0]):
+        later = [materialize(_composed(*later), "leaders")]
+    for onward in later:
+        step = Lookup(onward.toDF("leader", "later"), "leader", "left")
+        followed = lookup_join(leaders, step, stored=True)
+        leaders = followed.selectExpr("node", "coalesce(later, leader) AS leader")
+    return leaders
+
+
 def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> tuple[DataFrame, int]:
     ends = (Lookup(leaders.toDF(end, f"leader_{end}"), end) for end in ("a", "b"))
     merged = undirected(lookup_join(edges, *ends, stored=True), "leader_a", "leader_b")
