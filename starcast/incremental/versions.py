@@ -15,6 +15,7 @@ from starcast.functions.text import digest
 from starcast.incremental import NAMESPACE
 from starcast.incremental.ledger import Ledger
 from starcast.model import Table
+from starcast.operators.concurrency import spark_jobs
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.reshape import union_all
 from starcast.operators.scratch import materialize, materialize_with_totals, scratch_scope
@@ -39,6 +40,7 @@ RETIRED_VERSION = Table(
 _FIELDS = ("review_id", "business_id", "user_id", "date", "star", "useful", "text")
 _LEDGER = "version_steps"
 _AGE = "timestampdiff(MICROSECOND, date, TIMESTAMP_NTZ '2000-01-01')"
+_LEAST_LATEST_DIGEST = f"min((date IS NULL, {_AGE}, line_digest)).line_digest"
 _GREATEST_LINE = "max((date, line, line_digest)).line_digest AS greatest_digest"
 
 
@@ -55,19 +57,15 @@ def merge_delivery(review: StagedFeed, store: Store) -> bool:
         outlines = StagedFeed(review.feed, lines).records("review_id", "date")
         offers = outlines.dropna(subset="review_id").groupBy(*outlines.columns).count()
         offers = materialize(offers, "offers")
-        winners, totals = materialize_with_totals(
-            _new_winners(offers, lines, _current_versions(ledger)),
-            "winners",
-            F.count_if(F.isnull("stored_step")).alias("inserted_count"),
-            F.count("stored_step").alias("updated_count"),
-        )
+        winners, totals = _new_winners(offers, lines, _current_versions(ledger))
         if not any(totals.values()):
             return False
         winning = StagedFeed(review.feed, _winning_lines(lines, offers, winners))
         typed = winning.typed_lines(*_FIELDS).dropna(subset="review_id").drop("is_broken")
-        store.replace_partition(REVIEW_VERSION, step, typed)
         retired = winners.selectExpr("review_id", "stored_step AS step").dropna()
-        store.replace_partition(RETIRED_VERSION, step, retired)
+        with spark_jobs(store.spark, 2) as start:
+            start(store.replace_partition, REVIEW_VERSION, step, typed)
+            start(store.replace_partition, RETIRED_VERSION, step, retired)
     ledger.record(step, base=_base_step(ledger), **totals)
     if totals["updated_count"] and not fits_broadcast(_retired(ledger)):
         compact(store)
@@ -100,44 +98,50 @@ def _current_versions(ledger: Ledger) -> DataFrame:
     return versions.join(broadcast_if_small(_retired(ledger)), ["review_id", "step"], "left_anti")
 
 
-def _new_winners(offers: DataFrame, lines: DataFrame, current: DataFrame) -> DataFrame:
-    """Each `review_id` that an offer wins, with its `line_digest` and any `stored_step` it beats.
+def _new_winners(offers: DataFrame, lines: DataFrame, current: DataFrame) -> tuple[DataFrame, dict]:
+    """Each `review_id` that an offer wins, with its `line_digest` and `stored_step`; and counts.
 
     Dates decide nearly all cases. Lines are read only for the reviews whose latest versions tie.
     """
-    offered = broadcast_if_small(offers.select("review_id"))
-    stored = current.join(offered, "review_id", "left_semi")
-    rivals = union_all([offers, stored.select("review_id", "date", "line_digest", "step")])
-    ranked, totals = materialize_with_totals(
-        rivals.groupBy("review_id").agg(
-            F.expr("max((date, line_digest)) AS best"),
-            F.expr(f"min((date IS NULL, {_AGE}, line_digest)).line_digest AS other_digest"),
+
+    def stored_with_counts(ranked: DataFrame) -> tuple[DataFrame, dict]:
+        return materialize_with_totals(
+            ranked.withColumn("is_new", F.expr("NOT line_digest <=> stored_digest")),
+            "winners",
+            F.expr("count_if(is_new AND stored_step IS NULL) AS inserted_count"),
+            F.expr("count_if(is_new AND stored_step IS NOT NULL) AS updated_count"),
+            F.expr("count_if(is_tied) AS ties"),
+        )
+
+    stored = current.join(broadcast_if_small(offers.select("review_id")), "review_id", "left_semi")
+    ranked, totals = stored_with_counts(
+        union_all([offers, stored.select("review_id", "date", "line_digest", "step")])
+        .groupBy("review_id")
+        .agg(
+            F.expr("max((date, line_digest)).line_digest AS line_digest"),
+            F.expr(f"max((date, line_digest)).line_digest != {_LEAST_LATEST_DIGEST} AS is_tied"),
             F.expr("max(step) AS stored_step"),
             F.expr("max(line_digest) FILTER (WHERE step IS NOT NULL) AS stored_digest"),
-        ),
-        "ranked",
-        F.expr("count_if(best.line_digest != other_digest) AS ties"),
+        )
     )
-    ranked = ranked.select("*", "best.*")
     if totals["ties"]:
-        tied = measured(ranked.where("line_digest != other_digest").select("review_id"))
-        tied_offers = measured(offers.join(tied, "review_id", "left_semi"))
-        contenders = [
-            lookup_join(lines, Lookup(tied_offers, "line_digest"), stored=True),
-            current.join(broadcast_if_small(tied), "review_id"),
-        ]
+        tied = broadcast_if_small(measured(ranked.where("is_tied").select("review_id")))
+        tied_offers = Lookup(measured(offers.join(tied, "review_id", "left_semi")), "line_digest")
+        contenders = (lookup_join(lines, tied_offers, stored=True), current.join(tied, "review_id"))
         settled = union_all(contenders).groupBy("review_id").agg(F.expr(_GREATEST_LINE))
-        ranked = ranked.join(broadcast_if_small(measured(settled)), "review_id", "left")
-        ranked = ranked.withColumn("line_digest", F.coalesce("greatest_digest", "line_digest"))
-    is_new = "NOT line_digest <=> stored_digest"
-    return ranked.where(is_new).select("review_id", "line_digest", "stored_step")
+        digest_of_winner = F.coalesce("greatest_digest", "line_digest")
+        ranked = ranked.join(settled, "review_id", "left")
+        ranked, totals = stored_with_counts(ranked.withColumn("line_digest", digest_of_winner))
+    del totals["ties"]
+    return ranked.where("is_new"), totals
 
 
 def _winning_lines(lines: DataFrame, offers: DataFrame, winners: DataFrame) -> DataFrame:
     """Each winning line once. In a delivery of mostly new reviews, few lines are shuffled."""
-    judged = offers.join(winners.selectExpr("line_digest", "true AS wins"), "line_digest", "left")
-    unusual = materialize(judged.where("wins IS NULL OR count > 1"), "unusual-lines")
-    plain = lookup_join(lines, Lookup(unusual, "line_digest", "left_anti"), stored=True)
-    resent = Lookup(measured(unusual.where("wins")), "line_digest", "left_semi")
-    once = plain.unionByName(lookup_join(lines, resent, stored=True).distinct())
+    winning = broadcast_if_small(winners.select("line_digest"))
+    losing = measured(offers.join(winning, "line_digest", "left_anti"))
+    resent = measured(offers.where("count > 1").join(winning, "line_digest", "left_semi"))
+    others = Lookup(losing.unionByName(resent), "line_digest", "left_anti")
+    repeats = lookup_join(lines, Lookup(resent, "line_digest", "left_semi"), stored=True)
+    once = lookup_join(lines, others, stored=True).unionByName(repeats.distinct())
     return once.select("line", "line_digest")
