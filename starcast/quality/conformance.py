@@ -95,4 +95,5 @@ def _stored_schemas(store: Store, tables: Sequence[Table]) -> dict[str, list[lis
     found = defaultdict(list)
     for name, schema in sorted(footers.distinct().collect()):
         found[name].append(list(map(tuple, json.loads(schema))))
-    return found
+    # An empty table that lies in folders has no file, and so none that differs.
+    return {str(table): found[str(table)] or [list(table.types.items())] for table in tables}

@@ -160,7 +160,7 @@ def _is_number(key: str, fields: Sequence[Field]) -> str:
 
 def _ordinary_and_huge(rows: DataFrame, column: str) -> list[DataFrame]:
     is_huge = f"octet_length({column}) > {_HUGE_LIST_BYTES}"
-    return [rows.where(f"NOT {is_huge}"), rows.where(is_huge)]
+    return [rows.where(f"({is_huge}) IS NOT TRUE"), rows.where(is_huge)]
 
 
 class Staging:
