@@ -4,12 +4,18 @@ A node's neighbours are never gathered in one place: they meet only in sums and
 combine within each task, and in lookup joins, which spread the edges of a hub.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.edge_blocks import block_leaders
 from starcast.operators.joins import Lookup, RepeatedLookup, lookup_join
 from starcast.operators.scratch import materialize, materialize_with_totals, scratch_scope
-from starcast.operators.sizing import fits_broadcast, measured
+from starcast.operators.sizing import fits_broadcast
+
+# A task contracts this many edges at a time, in about 200 bytes of memory for each.
+BLOCK_EDGES = 2**18
 
 _ITERATIONS_PER_CHECKPOINT = 5
 # These first passes rank nodes by number, which merges a star around its least node in one step.
@@ -22,24 +28,32 @@ def undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.where(f"{one} != {other}").selectExpr(*ends).distinct()
 
 
-def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def label_components(
+    nodes: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGES
+) -> DataFrame:
     """Replace the `node` of each stored row by one node that stands for its whole component."""
-    labelled = lookup_join(nodes, Lookup(component_leaders(edges), "node", "left"), stored=True)
+    leaders = Lookup(component_leaders(edges, block_edges), "node", "left")
+    labelled = lookup_join(nodes, leaders, stored=True)
     return labelled.withColumn("node", F.coalesce("leader", "node")).drop("leader")
 
 
-def component_leaders(edges: DataFrame) -> DataFrame:
+def component_leaders(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each `node` that has edges, with a `leader` from its component that all others there share.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    follows the first-ranked among itself and its neighbours, and followers merge into their leader.
-    Under a random ranking the graph shrinks by a constant factor on average, so even a long chain
+    follows the first-ranked node that it reaches within any one block of edges, which includes all
+    its neighbours, and followers merge into their leader. Under a random ranking the graph shrinks
+    by a constant factor on average, and ever faster as the blocks get fewer, so even a long chain
     needs few passes. Only each pass's shrinking map is kept; the maps are composed at the end.
+
+    `block_edges` bounds a task's memory and never changes the components.
     """
+    if block_edges < 1:
+        raise ValueError("a block has at least one edge")
     with scratch_scope() as keep:
         passes, edge_count = [], None
         while edge_count != 0:
-            passes.append(measured(_leaders(edges, len(passes))))
+            passes.append(materialize(_leaders(edges, len(passes), block_edges), "leaders"))
             edges, edge_count = _merge_nodes(edges, passes[-1])
         return keep(_composed(*passes), "components")
 
@@ -66,18 +80,21 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
 
-def _leaders(edges: DataFrame, done: int) -> DataFrame:
+def _leaders(edges: DataFrame, done: int, block_edges: int) -> DataFrame:
     # On a single bigint, xxHash is a bijection: no two nodes tie in rank.
     rank = ("{}" if done < _PASSES_BY_NUMBER else f"xxhash64({done}, {{}})").format
-    best = F.expr(f"min_by(neighbour, {rank('neighbour')}) AS best")
-    leader = f"if({rank('best')} < {rank('node')}, best, node) AS leader"
-    return _both_ways(edges).groupBy("node").agg(best).selectExpr("node", leader)
+    return (
+        edges.selectExpr("a", "b", f"{rank('a')} AS rank_a", f"{rank('b')} AS rank_b")
+        .mapInArrow(partial(block_leaders, block_edges=block_edges), "node bigint, leader bigint")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(leader, {rank('leader')}) AS leader"))
+    )
 
 
 def _composed(leaders: DataFrame, *later: DataFrame) -> DataFrame:
     """Follow each leader through the later maps. Large ones are first composed among themselves."""
     if len(later) > 1 and not fits_broadcast(later[0]):
-        later = [materialize(_composed(*later), "leaders")]
+        later = [materialize(_composed(*later), "later-leaders")]
     for onward in later:
         step = Lookup(onward.toDF("leader", "later"), "leader", "left")
         followed = lookup_join(leaders, step, stored=True)

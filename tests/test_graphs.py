@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -34,7 +35,8 @@ def edges(request, spark, neighbours):
         yield materialize(graphs.undirected(listed, "one", "other"), "edges")
 
 
-def test_components_equal_a_flood_fill(spark, edges, neighbours):
+@pytest.mark.parametrize("block_edges", [64, graphs.BLOCK_EDGES])
+def test_components_equal_a_flood_fill(spark, edges, neighbours, block_edges):
     expected, unseen = set(), set(range(NODES))
     while unseen:
         component = frontier = {unseen.pop()}
@@ -44,11 +46,32 @@ def test_components_equal_a_flood_fill(spark, edges, neighbours):
 
     nodes = materialize(spark.range(NODES).selectExpr("id", "id AS node"), "nodes")
     found = defaultdict(set)
-    for row in graphs.label_components(nodes, edges).collect():
+    for row in graphs.label_components(nodes, edges, block_edges).collect():
         found[row.node].add(row.id)
     assert set(map(frozenset, found.values())) == expected
 
 
+def test_each_pass_writes_fewer_rows_than_the_last(spark, monkeypatch):
+    written = defaultdict(list)
+
+    def counted(rows, label):
+        stored = materialize(rows, label)
+        written[label].append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graphs, "materialize", counted)
+    chain = spark.range(300).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b").orderBy("a")
+    leaders = graphs.component_leaders(materialize(chain, "edges"), block_edges=16).collect()
+    assert len(leaders) == 301 and len({row.leader for row in leaders}) == 1
+    assert 2 < len(written["leaders"]) < 10
+    assert all(later < earlier for earlier, later in pairwise(written["leaders"]))
+
+
+def test_a_graph_without_edges_has_no_leaders(spark):
+    edges = materialize(table_of(spark, "a bigint, b bigint", []), "edges")
+    assert graphs.component_leaders(edges).isEmpty()
+
+
 def test_page_rank_equals_the_plain_iteration(edges, neighbours):
     scores = dict.fromkeys(neighbours, 1.0)
     for _ in range(7):
