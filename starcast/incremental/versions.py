@@ -39,9 +39,6 @@ RETIRED_VERSION = Table(
 )
 _FIELDS = ("review_id", "business_id", "user_id", "date", "star", "useful", "text")
 _LEDGER = "version_steps"
-_AGE = "timestampdiff(MICROSECOND, date, TIMESTAMP_NTZ '2000-01-01')"
-_LEAST_LATEST_DIGEST = f"min((date IS NULL, {_AGE}, line_digest)).line_digest"
-_GREATEST_LINE = "max((date, line, line_digest)).line_digest AS greatest_digest"
 
 
 def merge_delivery(review: StagedFeed, store: Store) -> bool:
@@ -52,17 +49,27 @@ def merge_delivery(review: StagedFeed, store: Store) -> bool:
     """
     ledger = Ledger(store, _LEDGER)
     step = ledger.last_step + 1
-    lines = review.rows.toDF("line").withColumn("line_digest", digest(F.col("line")))
+    lines = _with_digest(review.rows.toDF("line"))
     with scratch_scope():
         outlines = StagedFeed(review.feed, lines).records("review_id", "date")
-        offers = outlines.dropna(subset="review_id").groupBy(*outlines.columns).count()
-        offers = materialize(offers, "offers")
-        winners, totals = _new_winners(offers, lines, _current_versions(ledger))
+        offers, offered = materialize_with_totals(
+            outlines.dropna(subset="review_id"), "offers", F.expr("count(*) AS offers")
+        )
+        current = _current_versions(ledger)
+        contests, contested = _contests(offers, current)
+        winners, totals = materialize_with_totals(
+            _winners(contests, offers, lines, current),
+            "winners",
+            F.expr("count_if(step IS NULL) AS inserted_count"),
+            F.expr("count(step) AS updated_count"),
+        )
+        totals["inserted_count"] += offered["offers"] - contested["offers"]
         if not any(totals.values()):
             return False
-        winning = StagedFeed(review.feed, _winning_lines(lines, offers, winners))
-        typed = winning.typed_lines(*_FIELDS).dropna(subset="review_id").drop("is_broken")
-        retired = winners.selectExpr("review_id", "stored_step AS step").dropna()
+        winning = _uncontested(lines, offers, contests).union(winners.select("line"))
+        typed = StagedFeed(review.feed, _with_digest(winning)).typed_lines(*_FIELDS)
+        typed = typed.dropna(subset="review_id").drop("is_broken")
+        retired = winners.select("review_id", "step").dropna()
         with spark_jobs(store.spark, 2) as start:
             start(store.replace_partition, REVIEW_VERSION, step, typed)
             start(store.replace_partition, RETIRED_VERSION, step, retired)
@@ -98,50 +105,61 @@ def _current_versions(ledger: Ledger) -> DataFrame:
     return versions.join(broadcast_if_small(_retired(ledger)), ["review_id", "step"], "left_anti")
 
 
-def _new_winners(offers: DataFrame, lines: DataFrame, current: DataFrame) -> tuple[DataFrame, dict]:
-    """Each `review_id` that an offer wins, with its `line_digest` and `stored_step`; and counts.
+def _contests(offers: DataFrame, current: DataFrame) -> tuple[DataFrame, dict]:
+    """Each `review_id` that is stored already or offered twice, with its `latest` date.
 
-    Dates decide nearly all cases. Lines are read only for the reviews whose latest versions tie.
+    The total says how many `offers` these reviews have.
     """
-
-    def stored_with_counts(ranked: DataFrame) -> tuple[DataFrame, dict]:
-        return materialize_with_totals(
-            ranked.withColumn("is_new", F.expr("NOT line_digest <=> stored_digest")),
-            "winners",
-            F.expr("count_if(is_new AND stored_step IS NULL) AS inserted_count"),
-            F.expr("count_if(is_new AND stored_step IS NOT NULL) AS updated_count"),
-            F.expr("count_if(is_tied) AS ties"),
-        )
-
     stored = current.join(broadcast_if_small(offers.select("review_id")), "review_id", "left_semi")
-    ranked, totals = stored_with_counts(
-        union_all([offers, stored.select("review_id", "date", "line_digest", "step")])
+    contests = (
+        union_all([offers, stored.select(*offers.columns, "step")])
         .groupBy("review_id")
         .agg(
-            F.expr("max((date, line_digest)).line_digest AS line_digest"),
-            F.expr(f"max((date, line_digest)).line_digest != {_LEAST_LATEST_DIGEST} AS is_tied"),
-            F.expr("max(step) AS stored_step"),
-            F.expr("max(line_digest) FILTER (WHERE step IS NOT NULL) AS stored_digest"),
+            F.expr("count_if(step IS NULL) AS offered"),
+            F.expr("max(date) AS latest"),
+            F.expr("max((step, date, line_digest)) FILTER (WHERE step IS NOT NULL) AS stored"),
         )
+        .where("offered > 1 OR stored IS NOT NULL")
     )
-    if totals["ties"]:
-        tied = broadcast_if_small(measured(ranked.where("is_tied").select("review_id")))
-        tied_offers = Lookup(measured(offers.join(tied, "review_id", "left_semi")), "line_digest")
-        contenders = (lookup_join(lines, tied_offers, stored=True), current.join(tied, "review_id"))
-        settled = union_all(contenders).groupBy("review_id").agg(F.expr(_GREATEST_LINE))
-        digest_of_winner = F.coalesce("greatest_digest", "line_digest")
-        ranked = ranked.join(settled, "review_id", "left")
-        ranked, totals = stored_with_counts(ranked.withColumn("line_digest", digest_of_winner))
-    del totals["ties"]
-    return ranked.where("is_new"), totals
-
-
-def _winning_lines(lines: DataFrame, offers: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each winning line once. In a delivery of mostly new reviews, few lines are shuffled."""
-    winning = broadcast_if_small(winners.select("line_digest"))
-    losing = measured(offers.join(winning, "line_digest", "left_anti"))
-    resent = measured(offers.where("count > 1").join(winning, "line_digest", "left_semi"))
-    others = Lookup(losing.unionByName(resent), "line_digest", "left_anti")
-    repeats = lookup_join(lines, Lookup(resent, "line_digest", "left_semi"), stored=True)
-    once = lookup_join(lines, others, stored=True).unionByName(repeats.distinct())
-    return once.select("line", "line_digest")
+    total = F.expr("ifnull(sum(offered), 0) AS offers")
+    return materialize_with_totals(contests, "contests", total)
+
+
+def _winners(
+    contests: DataFrame, offers: DataFrame, lines: DataFrame, current: DataFrame
+) -> DataFrame:
+    """The offered `line` that wins each contest, if one does, and the `step` of the row it retires.
+
+    Dates and digests rule out all but the challengers, and only their lines are shuffled. A stored
+    line is fetched only where a challenger has the same date.
+    """
+    challengers = lookup_join(offers, Lookup(contests, "review_id"), stored=True).where(
+        "date <=> latest AND NOT line_digest <=> stored.line_digest"
+    )
+    is_tied = "stored IS NOT NULL AND stored.date <=> latest AS is_tied"
+    challengers = challengers.selectExpr("review_id", "line_digest", "stored.step", is_tied)
+    challengers, totals = materialize_with_totals(
+        challengers.distinct(), "challengers", F.expr("count_if(is_tied) AS ties")
+    )
+    strongest = (
+        lookup_join(lines, Lookup(challengers, "line_digest"), stored=True)
+        .groupBy("review_id")
+        .agg(F.max("line").alias("line"), F.max("step").alias("step"))
+    )
+    if not totals["ties"]:
+        return strongest
+    tied = broadcast_if_small(measured(challengers.where("is_tied").select("review_id")))
+    defending = current.join(tied, "review_id", "left_semi").selectExpr("review_id", "line AS held")
+    compared = strongest.join(defending, "review_id", "left")
+    return compared.where("held IS NULL OR line > held").drop("held")
+
+
+def _uncontested(lines: DataFrame, offers: DataFrame, contests: DataFrame) -> DataFrame:
+    """Each `line` that is in no contest. In a delivery of mostly new reviews, none is shuffled."""
+    entered = lookup_join(offers, Lookup(contests, "review_id", "left_semi"), stored=True)
+    others = Lookup(measured(entered.select("line_digest")), "line_digest", "left_anti")
+    return lookup_join(lines, others, stored=True).select("line")
+
+
+def _with_digest(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_digest", digest(F.col("line")))

@@ -122,6 +122,17 @@ def test_merging_again_or_stopping_midway_changes_nothing(spark, store, deliver)
     assert bag(versions.current_reviews(store)) == after
 
 
+def test_a_merge_records_what_it_inserted_and_updated(spark, store, deliver):
+    stored = (review("a", 1), review("b", 2), review("c", 1, "m"), review("d", None, "m"))
+    queries.merge_reviews(spark, deliver(*stored), store.root)
+    edits = (review("a", 2), review("b", 1), review("c", 1, "a"), review("d", None, "z"))
+    new = (review("e", 1), review("f", 1), review("f", 1), review("g", 1), review("g", 2))
+    queries.merge_reviews(spark, deliver(*edits, *new), store.root)
+    recorded = Ledger(store, "version_steps").details(2)
+    assert (recorded["inserted_count"], recorded["updated_count"]) == (3, 2)
+    assert store.read_partitions(versions.REVIEW_VERSION, [2]).count() == 5
+
+
 def test_a_tie_is_broken_by_the_whole_line(spark, store, deliver):
     texts = ["same " * 5000 + end for end in ("\U0001f327", "\uffff")]
     for text in texts:
