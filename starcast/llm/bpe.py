@@ -20,10 +20,10 @@ from xxhash import xxh3_128_digest
 
 from starcast.llm.batches import derive
 from starcast.llm.chunk_codec import ID_BYTES, ChunkCodec, chunk_ends
-from starcast.llm.corpus import keyed_texts
+from starcast.llm.corpus import keyed_texts, with_texts
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.scratch import materialize, scratch_scope
-from starcast.operators.sizing import broadcast_if_small
+from starcast.operators.sizing import measured
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CHUNK_CHARS = 1024
@@ -148,7 +148,7 @@ def _reused_chunks(texts: DataFrame, codec: _SharedCodec, chunk_chars: int) -> D
         owned = shared.groupBy("document").agg(
             F.collect_list(F.struct("digest", "start", "end")).alias("owned")
         )
-        owners = texts.join(broadcast_if_small(owned), "document").drop("document")
+        owners = with_texts(measured(owned), texts)
         outputs = "encoded array<struct<digest: binary, ids: binary>>"
         encoded = derive(owners, ["text", "owned"], outputs, encode_owned, _ENCODED_AT_ONCE)
         encoded = encoded.select(F.inline("encoded")).dropDuplicates(["digest"])

@@ -7,7 +7,8 @@ different documents if their texts differ; rows equal in both are repeats of one
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.sizing import broadcast_if_small, estimated_bytes
+from starcast.llm.bit_filter import maybe_among
+from starcast.operators.sizing import broadcast_if_small, estimated_bytes, fits_broadcast
 
 # Spark gives a task at least 4 MiB of a file, while these operators take a second for far less.
 _SMALLEST_SPLIT_BYTES, _BYTES_WORTH_A_TASK = 2**22, 2**18
@@ -35,9 +36,19 @@ def document_key() -> Column:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Each row's `document` key and its `text`, null as empty. No other column can interfere."""
-    return spread(docs).select(
-        document_key().alias("document"), text_or_empty().alias("text")
-    )
+    return spread(docs).select(document_key().alias("document"), text_or_empty().alias("text"))
+
+
+def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Replace the `document` of stored rows by its `text`, once for each of the `keyed_texts`.
+
+    If the rows are few, no text is shuffled. Otherwise a bit filter spares most of the texts that
+    are not wanted, and Spark's skew handling splits the repeats of one document.
+    """
+    if fits_broadcast(wanted):
+        return texts.join(F.broadcast(wanted), "document").drop("document")
+    likely = maybe_among(texts, wanted, F.xxhash64("document"))
+    return likely.join(wanted, "document").drop("document")
 
 
 def with_finding(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:

@@ -16,13 +16,12 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.bit_filter import maybe_among
 from starcast.llm.corpus import keyed_texts, text_or_empty, with_finding
 from starcast.operators.joins import Lookup, lookup_join
 from starcast.operators.scratch import materialize, scratch_scope
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
-# The filter has at most 2**20 rows of 64 bits, which bounds its broadcast.
-_FILTER_ROW_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -100,7 +99,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
             .agg(F.min("item_id").alias("item_id"), F.min(_needed(seeds)).alias("needed"))
         )
         passages = materialize(passages, "benchmark-seeds")
-        candidates = _passing(_seeded(keyed_texts(docs), seeds, padding=1), passages).select(
+        seeded = _seeded(keyed_texts(docs), seeds, padding=1)
+        candidates = maybe_among(seeded, passages, F.col("seed")).select(
             "document", "position", "seed", _context(seeds).alias("document_words")
         )
         hits = lookup_join(candidates, Lookup(passages, "seed"))
@@ -137,14 +137,6 @@ def _seeded(texts: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
     )
 
 
-def _passing(seeded: DataFrame, passages: DataFrame) -> DataFrame:
-    row = F.shiftrightunsigned("seed", 64 - _FILTER_ROW_BITS)
-    bit = F.expr("shiftleft(1L, int(seed & 63))")
-    bits = passages.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (row == F.col("row")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return seeded.join(F.broadcast(bits), is_set)
-
-
 def _context(seeds: SpacedSeeds) -> Column:
     """The words of all windows that can hold a seed at `position`."""
     return F.slice("words", F.col("position") - seeds.reach + 1, seeds.reach + seeds.window)
