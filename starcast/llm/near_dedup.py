@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from starcast.llm.batches import derive, map_batches, small_slices
-from starcast.llm.corpus import keyed_texts, with_finding
+from starcast.llm.corpus import keyed_texts, with_finding, with_texts
 from starcast.llm.shingles import band_keys, shingle_sets, signature, similar_groups
 from starcast.operators.graphs import component_leaders
 from starcast.operators.joins import Lookup, lookup_join
@@ -136,13 +136,10 @@ def _sketches(texts: DataFrame, settings: MinHash) -> DataFrame:
 def _link(texts: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFrame:
     """Each linked `node` with the `leader` of its component."""
     members = materialize(_neighbourhoods(nodes), "neighbourhoods")
-    wanted = nodes.join(members.select("node").distinct(), "node").select("document", "node")
-    candidates = texts.join(broadcast_if_small(measured(wanted)), "document").drop("document")
-
-    blocks, totals = materialize_with_totals(
-        _in_blocks(members, settings), "blocks", F.max("blocks").alias("most")
-    )
-    edges = materialize(_verify(blocks, _WITH_THE_CENTRE, candidates, settings), "edges")
+    documents = nodes.select("node", "document")
+    blocks = _in_blocks(members, settings).join(documents, "node")
+    blocks, totals = materialize_with_totals(blocks, "blocks", F.max("blocks").alias("most"))
+    edges = materialize(_verify(blocks, _WITH_THE_CENTRE, texts, settings), "edges")
     leaders = component_leaders(edges)
     if (totals["most"] or 0) <= 1:
         return leaders
@@ -150,9 +147,9 @@ def _link(texts: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFrame:
     unsettled = materialize(_unsettled(blocks.where("blocks > 1"), leaders), "unsettled")
     if unsettled.isEmpty():
         return leaders
-    suspects = _prefix_groups(candidates.join(broadcast_if_small(unsettled), "node"), settings)
-    blocks = materialize(_open_blocks_first(materialize(suspects, "suspects"), settings), "blocks")
-    late_edges = _verify(blocks, _WITH_EVERY_OPEN_BLOCK, candidates, settings)
+    suspects = _prefix_groups(with_texts(unsettled, texts), settings)
+    blocks = _open_blocks_first(materialize(suspects, "suspects"), settings).join(documents, "node")
+    late_edges = _verify(materialize(blocks, "blocks"), _WITH_EVERY_OPEN_BLOCK, texts, settings)
     early_edges = leaders.where("node != leader").toDF("a", "b")
     return component_leaders(materialize(late_edges.union(early_edges).distinct(), "edges"))
 
@@ -209,7 +206,7 @@ def _block_share(settings: MinHash) -> Column:
     return F.ceil(F.greatest(by_shingles, F.lit(1 / settings.block_nodes)) * 4096) / 4096
 
 
-def _verify(blocks: DataFrame, tiles: str, candidates: DataFrame, settings: MinHash) -> DataFrame:
+def _verify(blocks: DataFrame, tiles: str, texts: DataFrame, settings: MinHash) -> DataFrame:
     """Edges `a`, `b` that connect exactly what the true links within each tile connect."""
     width, threshold = settings.shingle_words, settings.threshold
 
@@ -231,7 +228,7 @@ def _verify(blocks: DataFrame, tiles: str, candidates: DataFrame, settings: MinH
             yield pa.record_batch(list(map(pa.array, zip(*some))), names=["a", "b"])
 
     tiled = (
-        candidates.join(broadcast_if_small(blocks), "node")
+        with_texts(blocks, texts)
         .select("centre", F.explode(F.expr(tiles)).alias("tile"), "node", "text")
         .repartition("centre", "tile")
         .sortWithinPartitions("centre", "tile", "node")
@@ -240,14 +237,14 @@ def _verify(blocks: DataFrame, tiles: str, candidates: DataFrame, settings: MinH
 
 
 def _unsettled(dealt_out: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Each `node` of a neighbourhood whose members are not all connected, with its `leader`."""
+    """Each `node`, `document` and `leader` of a neighbourhood that is not all connected."""
     led = dealt_out.join(broadcast_if_small(leaders), "node", "left").select(
-        "centre", "node", F.coalesce("leader", "node").alias("leader")
+        "centre", "node", "document", F.coalesce("leader", "node").alias("leader")
     )
     led = materialize(led, "dealt-out")
     mixed = led.groupBy("centre").agg(F.expr("min(leader) < max(leader) AS is_mixed"))
     unsettled = lookup_join(led, Lookup(mixed.where("is_mixed"), "centre"), stored=True)
-    return unsettled.select("node", "leader").distinct()
+    return unsettled.select("node", "document", "leader").distinct()
 
 
 def _prefix_groups(unsettled: DataFrame, settings: MinHash) -> DataFrame:
