@@ -103,7 +103,8 @@ class _Salting:
 
     def __init__(self, rows: DataFrame, keys: list[str]):
         # Both sides hash the key in the rows' types: an int and an equal bigint hash differently.
-        self._hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        fields = rows.schema.toNullable()
+        self._hash = F.xxhash64(*(F.col(key).try_cast(fields[key].dataType) for key in keys))
         self._hot = self._sample_hot_keys(rows)
         self.keys = keys if self._hot is None else [*keys, "_salt"]
 

@@ -77,3 +77,10 @@ def test_a_small_result_of_a_large_table_is_measured_and_then_fits(spark):
 def test_join_types_that_salting_would_change_are_refused(dimension):
     with pytest.raises(ValueError, match="full"):
         Lookup(dimension, "key", "full")
+
+
+def test_a_hot_struct_key_may_allow_nulls_on_one_side_only(spark):
+    rows = spark.range(3000).selectExpr("named_struct('part', least(id, 1)) AS key")
+    dimension = spark.range(2).selectExpr("named_struct('part', nullif(id, 0)) AS key")
+    with settings(spark, NOTHING_IS_SMALL):
+        assert lookup_join(rows, Lookup(dimension, "key"), stored=True).count() == 2999
