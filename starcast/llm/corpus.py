@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.bit_filter import maybe_among
+from starcast.operators.joins import Lookup, lookup_join
+from starcast.operators.scratch import materialize_with_totals
 from starcast.operators.sizing import broadcast_if_small, estimated_bytes, fits_broadcast
 
 # Spark gives a task at least 4 MiB of a file, while these operators take a second for far less.
@@ -39,6 +41,22 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return spread(docs).select(document_key().alias("document"), text_or_empty().alias("text"))
 
 
+def once_each(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `keyed_texts` without repeats, given stored `keys` with the `document` of each of them.
+
+    Repeats merge in the task that reads them, so a row that comes millions of times is no hot key.
+    """
+    counted = keys.groupBy("document").count().where("count > 1")
+    repeated, totals = materialize_with_totals(counted, "repeated", F.count("*").alias("documents"))
+    if not totals["documents"]:
+        return texts
+    single, repeats = (
+        lookup_join(texts, Lookup(repeated, "document", how), stored=True)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(repeats.distinct())
+
+
 def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Replace the `document` of stored rows by its `text`, once for each of the `keyed_texts`.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from starcast.llm.batches import derive, map_batches, small_slices
-from starcast.llm.corpus import keyed_texts, with_finding, with_texts
+from starcast.llm.corpus import keyed_texts, once_each, with_finding, with_texts
 from starcast.llm.shingles import band_keys, shingle_sets, signature, similar_groups
 from starcast.operators.graphs import component_leaders
 from starcast.operators.joins import Lookup, lookup_join
@@ -81,12 +81,14 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     A hash of the text breaks a tie between ids, and of a document's repeated rows one stays.
     """
     with scratch_scope() as keep:
-        firsts = _components(docs, settings).where("document = first")
-        firsts = keep(firsts.groupBy("document").count(), "kept-documents")
-    marked, name = with_finding(docs, firsts)
-    kept = marked.where(F.col(name)["count"] == 1)
-    if not firsts.where("count > 1").isEmpty():
-        kept = kept.union(marked.where(F.col(name)["count"] > 1).dropDuplicates([name]))
+        is_first = F.expr("document = first AS is_first")
+        counted = _components(docs, settings).groupBy("document", is_first).count()
+        # Most rows stay, so only the documents that lose some are looked up.
+        surplus = keep(counted.where("count > 1 OR NOT is_first").drop("count"), "surplus")
+    marked, name = with_finding(docs, surplus)
+    kept = marked.where(F.col(name).isNull())
+    if not surplus.where("is_first").isEmpty():
+        kept = kept.union(marked.where(F.col(name)["is_first"]).dropDuplicates([name]))
     return kept.drop(name)
 
 
@@ -103,7 +105,8 @@ def _components(docs: DataFrame, settings: MinHash) -> DataFrame:
             .withColumn("node", F.monotonically_increasing_id())
         )
         nodes = materialize(nodes, "nodes")
-        linked = nodes.join(broadcast_if_small(_link(texts, nodes, settings)), "node")
+        leaders = _link(once_each(texts, sketches), nodes, settings)
+        linked = nodes.join(broadcast_if_small(leaders), "node")
         linked = materialize(linked.select("digest", "document", "leader"), "linked")
         firsts = Lookup(linked.groupBy("leader").agg(earliest.alias("first")), "leader")
         named = lookup_join(linked, firsts, stored=True).select("digest", "first")

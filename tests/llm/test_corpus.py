@@ -23,3 +23,9 @@ def test_wanted_documents_get_their_texts(spark, either_join):
     found = corpus.with_texts(wanted, texts)
     assert bag(found, "doc_id", "text") == bag(short, "document.doc_id", "text")
     assert corpus.with_texts(wanted.where("doc_id = 0"), texts).isEmpty()
+
+
+def test_repeats_of_a_row_become_one(spark, either_join):
+    texts = corpus.keyed_texts(stored(spark, odd_documents() + [(None, "again")] * 3000))
+    single = corpus.once_each(texts, materialize(texts.select("document"), "keys"))
+    assert bag(single) == bag(texts.distinct())
