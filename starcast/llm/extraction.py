@@ -1,7 +1,9 @@
 """Extracting the article of each web page from the slots that its host's template leaves open.
 
-The pages are scanned twice, to deduce the templates and to apply them. Their markup is shuffled
-only if the templates are too many to broadcast, and a large host is then spread over many tasks.
+The pages are scanned three times: to draft the templates, to tell by the drafts which pages show the
+same article, and to apply the templates that one page of each article gives. Their markup is
+shuffled only if the templates are too many to broadcast, and a large host is then spread over many
+tasks.
 """
 
 from collections import Counter, defaultdict
@@ -12,12 +14,14 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from starcast.llm.batches import derive
 from starcast.llm.corpus import spread, text_or_empty
 from starcast.llm.markup import PROSE_TAGS, Block, Element, Page
-from starcast.llm.page_templates import MIN_PAGES, MIN_SHARE, deduce_templates
+from starcast.llm.page_templates import MIN_PAGES, MIN_SHARE, distinct_pages, page_key, templates_of
 from starcast.operators.joins import Lookup, lookup_join
+from starcast.operators.scratch import materialize, scratch_scope
 
 # A slot with this share of its text in links is a menu.
 _MENU_LINK_SHARE = 0.8
@@ -29,6 +33,11 @@ _DECLARED_WEIGHT, _RECORD_WEIGHT = 10, 0.2
 _LEAD_CHARS = 80
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
+# Articles are compared by so many of the least hashes of their runs of three words.
+_MARKS = 64
+# An article is no copy if this share of it is new, under a new headline and under a known one.
+_NEW_SHARE, _NEW_SHARE_SAME_HEADLINE = 0.25, 0.5
+
 
 class _Box(IntEnum):
     """Running text, a box that comes once, or a box that repeats, as comments and teasers do."""
@@ -60,15 +69,18 @@ def extract_articles(
     comment or the like. Character references are decoded, white space within a block becomes one
     space, and an empty line separates blocks.
 
-    Where no template is known, as for a null or unreadable URL or a host with few pages, the page's
-    own texts stand in for the host's. Null or empty markup, or markup without an article, gives an
-    empty text. Of elements that tie, the first is the article. Repeated rows get the same result,
-    ids may be null, other columns are ignored, and no rows give no rows.
+    Exact and near copies of an article count as one page towards `min_pages` and `min_share`, so a
+    text is fixed only if it stands beside that many different articles.
+
+    Where no template is known, as for a null or unreadable URL or a host with few articles, the
+    page's own texts stand in for the host's. Null or empty markup, or markup without an article,
+    gives an empty text. Of elements that tie, the first is the article. Repeated rows get the same
+    result, ids may be null, other columns are ignored, and no rows give no rows.
     """
     hosted = spread(pages).select(
         "page_id", "url", _host(F.col("url")).alias("host"), text_or_empty("html").alias("html")
     )
-    templates = Lookup(deduce_templates(hosted, min_pages, min_share), "host", "left")
+    templates = Lookup(_templates_without_copies(hosted, min_pages, min_share), "host", "left")
     matched = lookup_join(hosted, templates, stored=True)
     texts = derive(matched, ["html", "host", "fixed", "slots"], "text string", _articles)
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
@@ -79,15 +91,78 @@ def _host(url: Column) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def _articles(markups: pa.Array, hosts: pa.Array, fixed: pa.Array, slots: pa.Array):
-    templates, texts = {}, []
+def _templates_without_copies(hosted: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    with scratch_scope() as keep:
+        tokenised = distinct_pages(hosted)
+        drafts = Lookup(templates_of(tokenised, min_pages, min_share), "host", "left")
+        keyed = hosted.where("host IS NOT NULL").select(page_key(), "host", "html")
+        originals = materialize(_originals(lookup_join(keyed, drafts, stored=True)), "originals")
+        different = lookup_join(tokenised, Lookup(originals, "page", "left_semi"), stored=True)
+        different = materialize(different, "original-tokens")
+        return keep(templates_of(different, min_pages, min_share), "templates")
+
+
+def _originals(drafted: DataFrame) -> DataFrame:
+    """Each `page` whose article has enough text that no lesser page of its host has."""
+    inputs = ["html", "host", "fixed", "slots"]
+    marks = derive(drafted, inputs, "marks array<bigint>", _article_marks).selectExpr(
+        "page", "size(marks) - 1 AS body_marks", "posexplode(marks) AS (place, mark)"
+    )
+    firsts = marks.groupBy("mark", F.expr("place = 0 AS is_headline")).agg(
+        F.min("page").alias("page"), F.min_by("body_marks", "page").alias("body_marks")
+    )
+    needed = F.when(F.bool_or("is_headline"), _NEW_SHARE).otherwise(_NEW_SHARE_SAME_HEADLINE)
+    is_original = F.count_if(~F.col("is_headline")) >= needed * F.max("body_marks")
+    judged = firsts.groupBy("page").agg(is_original.alias("is_original"))
+    return judged.where("is_original").select("page")
+
+
+def _article_marks(markups: pa.Array, hosts: pa.Array, fixed: pa.Array, slots: pa.Array):
+    """For each page the mark of its headline, then those of its body. No two hosts share a mark."""
+    marks = []
+    for host, drafted in zip(hosts.to_pylist(), _parsed(markups, hosts, fixed, slots)):
+        blocks, seed = _drafted_article(*drafted), xxh3_64_intdigest(host.encode())
+        headline = " ".join(each.text for each in blocks if each.element.tag == "h1")
+        body = " ".join(each.text for each in blocks if each.element.tag != "h1") or headline
+        words = [b"", b"", *body.encode(errors="replace").split(), b""]
+        runs = {xxh3_64_intdigest(b" ".join(run), seed) for run in zip(words, words[1:], words[2:])}
+        least = [xxh3_64_intdigest(headline.encode(errors="replace"), seed), *sorted(runs)[:_MARKS]]
+        marks.append([each >> 1 for each in least])
+    return [marks]
+
+
+def _drafted_article(page: Page, fixed: set[int], draft: dict[int, _Slot]) -> list[Block]:
+    """The article where a draft places it, with the texts that copies may have made look fixed.
+
+    Among nothing but copies, the freshest text can be a date or a teaser beside the article.
+    """
+    blocks = _article(page, set(), draft)
+    if not any(each.element.tag == "h1" and each.token not in fixed for each in blocks):
+        alone = _article(page, set(), {})
+        headlines = (each.element for each in alone if each.element.tag == "h1")
+        is_declared = any(above.tag == "article" for each in headlines for above in _lineage(each))
+        if is_declared or sum(len(b.text) for b in blocks if b.element.tag != "h1") < _LEAD_CHARS:
+            return alone
+    return blocks
+
+
+def _parsed(
+    markups: pa.Array, hosts: pa.Array, fixed: pa.Array, slots: pa.Array
+) -> Iterator[tuple[Page, set[int], dict[int, _Slot]]]:
+    """Each page with the fixed texts and the slots of its host."""
+    templates = {}
     for row, (markup, host) in enumerate(zip(markups.to_pylist(), hosts.to_pylist())):
         if host not in templates:
             by_token = {each.pop("token"): _Slot(**each) for each in slots[row].as_py() or ()}
             templates[host] = set(fixed[row].as_py() or ()), by_token
-        page = Page(markup)
-        # If all pages of a host show one article, the template has swallowed it.
-        blocks = _article(page, *templates[host]) or _article(page, set(), {})
+        yield Page(markup), *templates[host]
+
+
+def _articles(markups: pa.Array, hosts: pa.Array, fixed: pa.Array, slots: pa.Array):
+    texts = []
+    for page, *template in _parsed(markups, hosts, fixed, slots):
+        # A page of which the template leaves nothing is read on its own.
+        blocks = _article(page, *template) or _article(page, set(), {})
         texts.append("\n\n".join(block.text for block in blocks))
     return [texts]
 

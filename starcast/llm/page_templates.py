@@ -9,7 +9,7 @@ the largest host count without ever being gathered.
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import derive
@@ -40,11 +40,28 @@ def deduce_templates(
 
     A class is valid if it is frequent: on `min_pages` pages and a `min_share` of the host's; if it
     is ordered; and if it is nested: it holds the markup around its texts and hangs in one other
-    class. The share also bounds a template, to the tokens of 1 / `min_share` average pages.
+    class. The share also bounds a template, to the tokens of 1 / `min_share` average pages. Rows of
+    a host with equal markup are one page.
     """
-    hosted = pages.where("host IS NOT NULL").selectExpr("host", "xxhash64(html) AS page", "html")
     with scratch_scope() as keep:
-        tokenised = materialize(derive(hosted, ["html"], _TOKENS, _tokenise), "page-tokens")
+        return keep(templates_of(distinct_pages(pages), min_pages, min_share), "templates")
+
+
+def page_key() -> Column:
+    """What identifies a page: its `host` together with its `html`."""
+    return F.xxhash64("host", "html").alias("page")
+
+
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """The stored `tokens` of each `page` that has a `host`, once however many rows repeat it."""
+    hosted = pages.where("host IS NOT NULL").select("host", page_key(), "html")
+    tokenised = derive(hosted, ["html"], _TOKENS, _tokenise)
+    return materialize(tokenised.dropDuplicates(["host", "page"]), "page-tokens")
+
+
+def templates_of(tokenised: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """What `deduce_templates` gives, from all or some of the `distinct_pages`."""
+    with scratch_scope() as keep:
         occurrences = tokenised.selectExpr("host", "page", "posexplode(tokens) AS (place, entry)")
         occurrences = occurrences.select("host", "page", "place", "entry.*")
 

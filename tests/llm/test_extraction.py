@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from starcast.llm import queries
 from starcast.llm.extraction import extract_articles
 from starcast.llm.markup import Page
 from starcast.llm.page_templates import deduce_templates
-from tests.llm.support import prose, sample_rows, stored
+from tests.llm.support import edited, prose, sample_rows, stored
 from tests.support import bag
 
 PAGES = "page_id bigint, url string, html string"
@@ -90,6 +91,39 @@ def test_the_articles_of_all_layouts_come_out_exactly(spark, either_join):
     assert found == {url: (text, len(text)) for url, (_, text) in made.items()}
 
 
+def test_copies_of_an_article_keep_all_its_text(spark, either_join):
+    def page(blocks: list[str], box: str = "div", closing: str = "", beside: str = "") -> tuple:
+        tags = ("h1", "p", "p", "blockquote", "p")
+        inner = "".join(f"<{tag}>{text}</{tag}>" for tag, text in zip(tags, blocks))
+        markup = f"<{box} class=a>{inner}{closing}</{box}><div class=b>{beside}</div>"
+        return markup, "\n\n".join(blocks)
+
+    quoting = [prose(f"quoting {i}", words) for i, words in enumerate((5, 60, 60, 15, 60))]
+    near = [[*quoting[:4], edited(quoting[4], [i % 60], i)] for i in range(200)]
+    thanks = "<p>Thanks for reading.</p>"
+    plain = [[prose(f"{i} {n}", n) for n in (5, 40, 50)] for i in range(20)]
+    others = [page(each, closing=thanks) for each in plain]
+    hosts = {
+        "third-exact": others + [page(quoting, closing=thanks)] * 10,
+        "third-near": others + [page(each, closing=thanks) for each in near[:10]],
+        "mostly-near": others[:6] + [page(each, closing=thanks) for each in near],
+        "all-near": [page(each) for each in near[:10]],
+        "retitled": [page([prose(i, 5), *quoting[1:]]) for i in range(10)],
+        "counted": [page(quoting, beside=f"Read {i} times") for i in range(200)],
+        "teased": [page(quoting, "article", beside=prose(i, 40)) for i in range(200)],
+        "long-closing": [page(each, closing=f"<p>{prose('terms', 120)}</p>") for each in plain],
+    }
+    made = {
+        f"https://{host}.example/{number}": each
+        for host, pages in hosts.items()
+        for number, each in enumerate(pages)
+    }
+    pages = stored(spark, [(0, url, markup) for url, (markup, _) in made.items()], PAGES)
+    found = dict(extract_articles(pages).select("url", "text").collect())
+    wrong = Counter(url.split("/")[2] for url, (_, text) in made.items() if found[url] != text)
+    assert not wrong, dict(wrong)
+
+
 def test_tokens_that_change_their_order_form_no_class(spark):
     parts = ["<div class=a>one</div>", "<div class=b>two</div>"]
     rows = [("steady", "".join(parts) + str(i)) for i in range(10)]
