@@ -66,13 +66,16 @@ def find_contamination(
     lower case. Where a window runs over the end of a text, each missing word counts as a
     substitution. An item too short for that is found if it occurs whole, and one shorter than every
     mask is too short to tell. `matched_words` counts the document's words that agree with an item
-    inside an overlap. A passage that several items share is credited to the least of their ids; a
-    null item id is not listed.
+    inside an overlap. A passage that several items share is credited to all of them; a null item id
+    is not listed.
 
     Null and empty texts match nothing, so all rows are clean under an empty benchmark. Repeated
     rows get the same result, repeated items count once, and other columns are ignored.
     """
-    marked, name = with_finding(docs.select("doc_id", "text"), _overlaps(docs, benchmark, seeds))
+    with scratch_scope() as keep:
+        passages = _passages(benchmark, seeds)
+        findings = keep(_with_item_ids(_overlaps(docs, passages, seeds), passages), "findings")
+    marked, name = with_finding(docs.select("doc_id", "text"), findings)
     finding = F.col(name)
     return marked.select(
         "doc_id",
@@ -86,33 +89,51 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows that `find_contamination` calls clean, with all their columns as they are."""
-    marked, name = with_finding(docs, _overlaps(docs, benchmark, seeds).select("document"))
+    with scratch_scope() as keep:
+        overlaps = _overlaps(docs, _passages(benchmark, seeds), seeds)
+        leaks = keep(overlaps.select("document"), "leaks")
+    marked, name = with_finding(docs, leaks)
     return marked.where(F.col(name).isNull()).drop(name)
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    with scratch_scope() as keep:
-        items = benchmark.select("item_id", text_or_empty().alias("text"))
-        passages = (
-            _seeded(items, seeds, padding=0)
-            .groupBy("seed", _context(seeds).alias("item_words"))
-            .agg(F.min("item_id").alias("item_id"), F.min(_needed(seeds)).alias("needed"))
-        )
-        passages = materialize(passages, "benchmark-seeds")
-        seeded = _seeded(keyed_texts(docs), seeds, padding=1)
-        candidates = maybe_among(seeded, passages, F.col("seed")).select(
-            "document", "position", "seed", _context(seeds).alias("document_words")
-        )
-        hits = lookup_join(candidates, Lookup(passages, "seed"))
-        overlaps = (
-            _verified_words(hits, seeds)
-            .groupBy("document")
-            .agg(
-                F.size(F.collect_set("word")).cast("bigint").alias("matched_words"),
-                F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            )
+def _passages(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each distinct seed and context, with the `item_ids` that have it and their hash, `owners`."""
+    items = benchmark.select("item_id", text_or_empty().alias("text"))
+    passages = (
+        _seeded(items, seeds, padding=0)
+        .groupBy("seed", _context(seeds).alias("item_words"), _needed(seeds).alias("needed"))
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    return materialize(passages.withColumn("owners", F.xxhash64("item_ids")), "benchmark-seeds")
+
+
+def _overlaps(docs: DataFrame, passages: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each contaminated `document` with its `matched_words` and the `owners` of what it quotes."""
+    seeded = _seeded(keyed_texts(docs), seeds, padding=1)
+    candidates = maybe_among(seeded, passages, F.col("seed")).select(
+        "document", "position", "seed", _context(seeds).alias("document_words")
+    )
+    hits = lookup_join(candidates, Lookup(passages.drop("item_ids"), "seed"))
+    return (
+        _verified_words(hits, seeds)
+        .groupBy("document")
+        .agg(
+            F.size(F.collect_set("word")).cast("bigint").alias("matched_words"),
+            F.collect_set("owners").alias("owners"),
         )
-        return keep(overlaps, "overlaps")
+    )
+
+
+def _with_item_ids(overlaps: DataFrame, passages: DataFrame) -> DataFrame:
+    """Replace `owners` by `item_ids`. However many items share a passage, it was verified once."""
+    quoted = materialize(overlaps.withColumn("owners", F.explode("owners")), "overlaps")
+    items = Lookup(passages.select("owners", "item_ids").distinct(), "owners")
+    return (
+        lookup_join(quoted, items, stored=True)
+        .withColumn("item_id", F.explode_outer("item_ids"))
+        .groupBy("document", "matched_words")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
 
 
 def _seeded(texts: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
@@ -165,5 +186,5 @@ def _verified_words(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         .withColumn("verified", verified)
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places[-1]))))
         .where("getbit(verified, place) = 1")
-        .select("document", "item_id", (F.col("position") + F.col("place")).alias("word"))
+        .select("document", "owners", (F.col("position") + F.col("place")).alias("word"))
     )

@@ -52,6 +52,15 @@ def test_overlaps_equal_brute_force(spark, either_join):
     assert not all(row.contaminated for row in found)
 
 
+def test_all_items_that_share_a_passage_are_listed(spark):
+    twin, shared = prose("twin", 20), prose("shared", 60)
+    items = [(1, twin), (2, twin), *((i, f"{prose(i, 9)} {shared}") for i in (3, 4, 5))]
+    inside = " ".join(shared.split()[20:35])
+    docs = stored(spark, enumerate([twin, inside, f"{twin} {inside}"]))
+    found = find_contamination(docs, stored(spark, [*items, (None, twin)], BENCHMARK))
+    assert [row.item_ids for row in sorted(found.collect())] == [[1, 2], [3, 4, 5], [1, 2, 3, 4, 5]]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(masks=("1111111",))
