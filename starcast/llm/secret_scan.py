@@ -6,7 +6,7 @@ A text is scanned within its row, so the scan needs no shuffle and no key can be
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_letters, digits, hexdigits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +33,16 @@ class Form:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of an `alphabet` are suspect if some `window` has so many `bits` for each character."""
+    """Runs of an `alphabet` are suspect if some `window` has so many `bits` for each character.
+
+    Keys of fewer symbols have less entropy. A run is therefore also suspect if a part of it is so
+    by one of the `narrower` classes. That part needs a digit, since names too clear the lower bars.
+    """
 
     alphabet: str
     window: int
     bits: float
+    narrower: tuple["CharacterClass", ...] = ()
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -53,10 +58,17 @@ FORMS = (
     Form("hex", "[0-9a-f]{16,}"),
 )
 
+# Base32, lower case with digits, and base62. Nearly all random windows of each clear its bar.
+KEY_CLASSES = (
+    CharacterClass(ascii_uppercase + "234567", window=16, bits=3.1),
+    CharacterClass(ascii_lowercase + digits, window=16, bits=3.15),
+    CharacterClass(ascii_letters + digits, window=16, bits=3.4),
+)
+
 # Hexadecimal digits, and both base64 alphabets. Random windows average 3.4 and 4.0 bits.
 CLASSES = (
     CharacterClass(hexdigits, window=20, bits=3.0),
-    CharacterClass(ascii_letters + digits + "+/_-", window=20, bits=3.8),
+    CharacterClass(ascii_letters + digits + "+/_-", window=20, bits=3.8, narrower=KEY_CLASSES),
 )
 
 # Harmless runs: numbers, words and paths in one case, identifiers made of words, UUIDs,
@@ -155,15 +167,28 @@ def _form_spans(text: Column, form: Form, rank: int) -> Column:
 def _entropy_spans(
     text: Column, characters: CharacterClass, allowed: Sequence[str], rank: int
 ) -> Column:
-    def is_suspect(match: Column) -> Column:
-        is_allowed = match["value"].rlike("|".join(allowed)) if allowed else F.lit(False)
-        return ~is_allowed & (peak_entropy(match["value"], characters) >= characters.bits)
-
-    runs = located_matches(text, f"[{_escaped(characters.alphabet)}]{{{characters.window},}}")
-    suspects = F.filter(runs, is_suspect)
+    runs = located_matches(text, _run_pattern(characters))
+    suspects = F.filter(runs, lambda run: _is_suspect(run["value"], characters, allowed))
     return F.transform(suspects, lambda run: _span(rank, run["value"], run["end"]))
 
 
+def _is_suspect(run: Column, characters: CharacterClass, allowed: Sequence[str]) -> Column:
+    def has_part(narrower: CharacterClass) -> Column:
+        parts = F.regexp_extract_all(run, F.lit(_run_pattern(narrower)), 0)
+        return F.exists(parts, lambda p: p.rlike("[0-9]") & _is_suspect(p, narrower, allowed))
+
+    is_allowed = run.rlike("|".join(allowed)) if allowed else F.lit(False)
+    is_random = peak_entropy(run, characters) >= characters.bits
+    for narrower in characters.narrower:
+        is_random |= has_part(narrower)
+    return ~is_allowed & is_random
+
+
+def _run_pattern(characters: CharacterClass) -> str:
+    least = min(each.window for each in (characters, *characters.narrower))
+    return f"[{_escaped(characters.alphabet)}]{{{least},}}"
+
+
 def _span(rank: int, secret: Column, end: Column) -> Column:
     start = end - F.length(secret)
     return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))

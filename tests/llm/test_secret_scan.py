@@ -8,6 +8,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,17 @@ def test_a_random_window_gives_away_a_run_that_is_dull_on_average(spark):
     ]
 
 
+def test_random_keys_of_narrow_alphabets_and_short_ones_are_found(spark):
+    draw, least_recall = random.Random(3), {16: 0.85, 20: 0.95, 32: 0.98}
+    alphabets = (ascii_uppercase + "234567", ascii_lowercase + digits, ascii_letters + digits)
+    cases = [(alphabet, length) for alphabet in alphabets for length in least_recall]
+    keys = ["".join(draw.choices(alphabet, k=length)) for alphabet, length in cases * 300]
+    scanned = zip(cases * 300, scan(spark, keys))
+    found = Counter(case for case, spans in scanned if ("entropy", 0, case[1]) in spans)
+    assert [case for case in cases if found[case] < 300 * least_recall[case[1]]] == []
+    assert scan(spark, ["getElementByIdOrNull", f"example_{RANDOM_KEY.lower()}"]) == [[], []]
+
+
 def test_the_allow_list_suppresses_entropy_spans_only(spark):
     harmless = [
         "thequickbrownfxjmpsvlazydg",
