@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A license's `text`, and its `key` words: those that tell it from others and must align."""
+    """A license's `text`, and its `key` words: those that tell it from others and must align.
+
+    Where copies often stop early, `opening` is the start of the text that is enough to name it.
+    """
 
     license: str
     text: str
     key: str = ""
+    opening: str = ""
 
 
 # How one-line notices name a license, and the words of each name that must be there.
@@ -39,7 +43,7 @@ _COMMONS_ELEMENTS = {
 _COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _COMMONS_VERSIONS = ("3.0", "4.0")
 
-# The standard texts and file headers, as their stewards publish them.
+# The standard texts and file headers, as their stewards publish them: each opening, then the rest.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -48,11 +52,26 @@ sublicense, and/or sell copies of the Software, and to permit persons to whom th
 furnished to do so, subject to the following conditions: The above copyright notice and this
 permission notice shall be included in all copies or substantial portions of the Software.
 """
+_MIT_REST = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all
 copies.
 """
+_ISC_REST = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
 _BSD = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the above
@@ -64,6 +83,16 @@ _BSD_THIRD_CLAUSE = """
 Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission.
 """
+_BSD_REST = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
 _APACHE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -81,6 +110,12 @@ This program is free software: you can redistribute it and/or modify it under th
 {0} Public License as published by the Free Software Foundation, either version {1} of the License,
 or (at your option) any later version.
 """
+_GNU_REST = """
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}
+Public License for more details. You should have received a copy of the GNU {0} Public License along
+with this program. If not, see <https://www.gnu.org/licenses/>.
+"""
 _GNU_LICENSES = (
     ("GPL-2.0", "General", "2"),
     ("GPL-3.0", "General", "3"),
@@ -89,6 +124,24 @@ _GNU_LICENSES = (
     ("AGPL-3.0", "Affero General", "3"),
 )
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
+_UNLICENSE_REST = """
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means. In jurisdictions that recognize copyright laws, the author or authors of this software
+dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE. For more information, please refer to <https://unlicense.org/>
+"""
+
+
+def _whole(spdx: str, opening: str, rest: str, key: str) -> Template:
+    return Template(spdx, opening + rest, key, opening)
 
 
 def _commons_names():
@@ -101,15 +154,18 @@ def _commons_names():
 
 
 TEMPLATES = (
-    Template("MIT", _MIT, "sublicense"),
-    Template("ISC", _ISC, "fee appear"),
-    Template("BSD-2-Clause", _BSD, "binary"),
-    Template("BSD-3-Clause", _BSD + _BSD_THIRD_CLAUSE, "endorse"),
+    _whole("MIT", _MIT, _MIT_REST, "sublicense"),
+    _whole("ISC", _ISC, _ISC_REST, "fee appear"),
+    _whole("BSD-2-Clause", _BSD, _BSD_REST, "binary"),
+    _whole("BSD-3-Clause", _BSD + _BSD_THIRD_CLAUSE, _BSD_REST, "endorse"),
     Template("Apache-2.0", _APACHE, "Apache"),
     Template("MPL-2.0", _MOZILLA, "Mozilla"),
-    Template("Unlicense", _UNLICENSE, "unencumbered"),
+    _whole("Unlicense", _UNLICENSE, _UNLICENSE_REST, "unencumbered"),
     Template("All-Rights-Reserved", "All rights reserved.", "all rights reserved"),
-    *(Template(spdx, _GNU.format(*parts), " ".join(parts)) for spdx, *parts in _GNU_LICENSES),
+    *(
+        _whole(spdx, _GNU.format(*parts), _GNU_REST.format(*parts), " ".join(parts))
+        for spdx, *parts in _GNU_LICENSES
+    ),
     *(
         Template(spdx, f"Licensed under {name}", key)
         for spdx, name, key in (*_NAMES, *_commons_names())

@@ -22,6 +22,8 @@ MIN_COVERAGE = 0.75
 
 # An aligned passage may be this many times as long as its template.
 _STRETCH = 1.5
+# So many words after an opening may agree with the rest of the license by chance.
+_CHANCE_WORDS = 3
 _WORD = re.compile(r"[Gg][Pp][Ll](?=[Vv]\d)|[^\W\d_]+|\d+(?:\.\d+)*")
 # Spellings that notices use interchangeably.
 _SAME_WORD = {
@@ -41,6 +43,7 @@ class _Wording(NamedTuple):
     counts: Counter
     key: frozenset[str]
     needed: int
+    rest: list[str]
 
 
 class _Alignment(NamedTuple):
@@ -57,10 +60,11 @@ def find_licenses(
     """For each row its `doc_id`, the sorted names of its `licenses`, and all `matches` in order.
 
     A match has a `license`, a `start` and `end` in code points, and a `coverage`: the share of the
-    template's words that align with the passage, regardless of case and punctuation. It needs
-    `min_coverage` and all the template's key words. Of overlapping matches the one with the most
-    aligned words stands; a tie goes to the higher coverage, the tighter passage, the earlier
-    passage, and last the name.
+    whole template's words that align with the passage, regardless of case and punctuation. It needs
+    all the key words, and `min_coverage` of the template or, if it has one, of its opening. A copy
+    without its disclaimer is thus named, with a coverage that shows the gap. Of overlapping matches
+    the one with the most aligned words stands; a tie goes to the higher coverage, the tighter
+    passage, the earlier passage, and last the name.
 
     A null or empty text has no matches. Each row, repeated or without an id, is scanned on its own,
     other columns are ignored, and no rows give no rows.
@@ -128,9 +132,11 @@ def _normalised(word: str) -> str:
 
 
 def _wording(template: Template, min_coverage: float) -> _Wording:
-    words, key = (list(map(_normalised, _WORD.findall(text))) for text in template[1:])
+    whole, key, opening = (list(map(_normalised, _WORD.findall(text))) for text in template[1:])
+    words = opening or whole
+    rest = whole[len(words) :]
     needed = max(1, math.ceil(min_coverage * len(words)))
-    return _Wording(template.license, words, Counter(words), frozenset(key), needed)
+    return _Wording(template.license, words, Counter(words), frozenset(key), needed, rest)
 
 
 def _matches(text: str, wordings: Sequence[_Wording]) -> list[tuple]:
@@ -150,12 +156,30 @@ def _matches(text: str, wordings: Sequence[_Wording]) -> list[tuple]:
 
 
 def _alignments(words: list[str], wording: _Wording) -> Iterator[_Alignment]:
+    continuations = {}
     for window in _promising_windows(words, wording):
         pairs = patience_alignment(words[window], wording.words)
         if len(pairs) >= wording.needed and wording.key <= {wording.words[j] for _, j in pairs}:
             first, last = window.start + pairs[0][0], window.start + pairs[-1][0]
-            coverage = len(pairs) / len(wording.words)
-            yield _Alignment(wording.license, len(pairs), coverage, first, last)
+            if last not in continuations:
+                continuations[last] = _continuation(words, last, wording.rest)
+            further, last = continuations[last]
+            aligned = len(pairs) + further
+            coverage = aligned / (len(wording.words) + len(wording.rest))
+            yield _Alignment(wording.license, aligned, coverage, first, last)
+
+
+def _continuation(words: list[str], last: int, rest: list[str]) -> tuple[int, int]:
+    """How many words of a license's `rest` follow the `last` of its opening, and where they end.
+
+    They end where the aligned words lead the others by most, so unrelated text is not drawn in.
+    """
+    following = words[last + 1 : last + 1 + math.ceil(_STRETCH * len(rest))]
+    most, best = _CHANCE_WORDS, (0, last)
+    for aligned, (i, _) in enumerate(patience_alignment(following, rest), 1):
+        if (lead := 2 * aligned - (i + 1)) > most:
+            most, best = lead, (aligned, last + 1 + i)
+    return best
 
 
 def _promising_windows(words: list[str], wording: _Wording) -> Iterator[slice]:

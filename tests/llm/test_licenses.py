@@ -70,6 +70,25 @@ def test_edits_lower_the_coverage_until_the_match_is_lost(spark):
     assert heavy == unordered == []
 
 
+def test_span_and_coverage_refer_to_the_whole_license(spark):
+    endings = {
+        "MIT": "DEALINGS IN THE SOFTWARE",
+        "ISC": "PERFORMANCE OF THIS SOFTWARE",
+        "BSD-2-Clause": "SUCH DAMAGE",
+        "BSD-3-Clause": "SUCH DAMAGE",
+        "Unlicense": "unlicense.org",
+        "GPL-3.0": "gnu.org/licenses",
+    }
+    texts = [" ".join(next(t.text for t in TEMPLATES if t.license == n).split()) for n in endings]
+    grant = texts[0].partition(". THE SOFTWARE IS PROVIDED")[0]
+    after = "The rest of this page is about a cat in the rain. All rights reserved."
+    *whole, (cut, notice) = scan(spark, *(f"{text} {after}" for text in [*texts, grant]))
+    for (name, ending), text, (match, _) in zip(endings.items(), texts, whole):
+        assert match[:3] == (name, 1.0, 0) and text[: match.end].endswith(ending)
+    assert (cut.license, cut.end, notice.license) == ("MIT", len(grant), "All-Rights-Reserved")
+    assert 0.4 < cut.coverage < 0.6
+
+
 def test_each_notice_is_placed_even_at_the_end_of_a_long_text(spark):
     text = f"😀 {prose(1, 100_000)} all RIGHTS reserved, All rights reserved; Licenced under GPLv3"
     (matches,) = scan(spark, text)
