@@ -2,12 +2,14 @@
 
 A spaced seed is the hash of the words under a mask's ones. The masks are chosen so that, wherever
 the tolerated substitutions fall in a window, some mask fits the window without touching them.
-Joining on seeds therefore misses no overlap, and each hit is verified on the words around it.
+Joining on seeds therefore misses no overlap, and each hit is verified on the words around it. An
+item that no mask fits has one seed, the hash of all its words.
 
 The documents' seeds first pass a bit filter of the benchmark's seeds, whose size is fixed. Only the
 few that pass are ever stored or shuffled, however large the benchmark is.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -51,10 +53,15 @@ class SpacedSeeds:
         """For each mask, the places of its ones."""
         return [[place for place, mark in enumerate(mask) if mark == "1"] for mask in self.masks]
 
+    @property
+    def shortest(self) -> int:
+        """The fewest words that a mask fits."""
+        return min(map(len, self.masks))
+
     @property
     def reach(self) -> int:
         """How far before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest
 
 
 def find_contamination(
@@ -64,10 +71,9 @@ def find_contamination(
 
     `benchmark` has an `item_id` and a `text` per item. Words are runs of letters and digits in
     lower case. Where a window runs over the end of a text, each missing word counts as a
-    substitution. An item too short for that is found if it occurs whole, and one shorter than every
-    mask is too short to tell. `matched_words` counts the document's words that agree with an item
-    inside an overlap. A passage that several items share is credited to all of them; a null item id
-    is not listed.
+    substitution. An item too short for that is found if it occurs whole, be it a single word.
+    `matched_words` counts the document's words that agree with an item inside an overlap. A passage
+    that several items share is credited to all of them; a null item id is not listed.
 
     Null and empty texts match nothing, so all rows are clean under an empty benchmark. Repeated
     rows get the same result, repeated items count once, and other columns are ignored.
@@ -97,23 +103,35 @@ def decontaminate(
 
 
 def _passages(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Each distinct seed and context, with the `item_ids` that have it and their hash, `owners`."""
-    items = benchmark.select("item_id", text_or_empty().alias("text"))
+    """Each distinct seed and context, with the `item_ids` that have it and their hash, `owners`.
+
+    For an item that no mask fits, `whole` is its number of words.
+    """
+    items = _worded(benchmark.select("item_id", text_or_empty().alias("text")), seeds, padding=0)
+    whole = F.col("whole")
+    short = (
+        items.withColumn("whole", F.size("words") - 2 * seeds.window)
+        .where(whole.between(1, seeds.shortest - 1))
+        .withColumn("position", F.lit(seeds.window))
+        .withColumn("seed", _solid_seed(whole))
+    )
     passages = (
-        _seeded(items, seeds, padding=0)
+        _seeded(items, seeds)
+        .unionByName(short, allowMissingColumns=True)
         .groupBy("seed", _context(seeds).alias("item_words"), _needed(seeds).alias("needed"))
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max(whole).alias("whole"))
     )
     return materialize(passages.withColumn("owners", F.xxhash64("item_ids")), "benchmark-seeds")
 
 
 def _overlaps(docs: DataFrame, passages: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Each contaminated `document` with its `matched_words` and the `owners` of what it quotes."""
-    seeded = _seeded(keyed_texts(docs), seeds, padding=1)
+    lengths = sorted(row.whole for row in passages.select("whole").dropna().distinct().collect())
+    seeded = _seeded(_worded(keyed_texts(docs), seeds, padding=1), seeds, lengths)
     candidates = maybe_among(seeded, passages, F.col("seed")).select(
         "document", "position", "seed", _context(seeds).alias("document_words")
     )
-    hits = lookup_join(candidates, Lookup(passages.drop("item_ids"), "seed"))
+    hits = lookup_join(candidates, Lookup(passages.drop("item_ids", "whole"), "seed"))
     return (
         _verified_words(hits, seeds)
         .groupBy("document")
@@ -136,26 +154,32 @@ def _with_item_ids(overlaps: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def _seeded(texts: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
-    """A row with the `seed` for each mask and `position` in the hashed and padded `words`.
+def _worded(texts: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
+    """The rows with their hashed and padded `words`.
 
     The two sides are padded differently, so that nothing beyond the end of a text can match.
     """
     found = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     margin = F.array_repeat(F.lit(padding).cast("bigint"), seeds.window)
     padded = F.concat(margin, F.transform(found, lambda word: F.xxhash64(word)), margin)
+    return texts.withColumn("words", padded)
+
+
+def _seeded(worded: DataFrame, seeds: SpacedSeeds, lengths: Sequence[int] = ()) -> DataFrame:
+    """At each `position`, a row with the `seed` for each mask and each of short items' lengths."""
     words, position = F.col("words"), F.col("position")
-    last = F.size(words) - seeds.window - min(map(len, seeds.masks))
+    last = F.size(words) - seeds.window - min([seeds.shortest, *lengths])
     positions = F.when(last >= seeds.window, F.sequence(F.lit(seeds.window), last))
     hashes = (
         F.xxhash64(F.lit(number), *(words[position + offset] for offset in offsets))
         for number, offsets in enumerate(seeds.offsets)
     )
-    return (
-        texts.withColumn("words", padded)
-        .withColumn("position", F.explode(positions))
-        .withColumn("seed", F.explode(F.array(*hashes)))
-    )
+    placed = worded.withColumn("position", F.explode(positions))
+    return placed.withColumn("seed", F.explode(F.array(*hashes, *map(_solid_seed, lengths))))
+
+
+def _solid_seed(length: Column | int) -> Column:
+    return F.xxhash64(F.lit(-1), F.slice("words", F.col("position") + 1, length))
 
 
 def _context(seeds: SpacedSeeds) -> Column:

@@ -19,7 +19,7 @@ def brute_force(text: str, items) -> tuple[int, tuple]:
     words, matched, ids = re.findall(r"\w+", text.lower()), set(), set()
     for item_id, item_text in items:
         item = re.findall(r"\w+", item_text.lower())
-        for shift in range(-len(item), len(words)) if len(item) >= 7 else ():
+        for shift in range(-len(item), len(words)):
             agreeing = [i for i, word in enumerate(words) if [word] == item[i - shift :][:1]]
             agreeing = [i for i in agreeing if i >= shift]
             for first in agreeing:
@@ -61,6 +61,17 @@ def test_all_items_that_share_a_passage_are_listed(spark):
     assert [row.item_ids for row in sorted(found.collect())] == [[1, 2], [3, 4, 5], [1, 2, 3, 4, 5]]
 
 
+def test_items_shorter_than_the_masks_are_found_whole(spark):
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in range(1, 8)]
+    frames = ("{}", f"{{}} {prose(1, 20)}", f"{prose(2, 20)} {{}}")
+    leaks = [(n, frame.format(text.upper())) for n, text in items for frame in frames]
+    clean = [(-n, f"{prose(3, 9)} {edited(text, [n - 1])}") for n, text in items]
+    docs, benchmark = stored(spark, leaks + clean), stored(spark, [*items, (8, "?")], BENCHMARK)
+    found = find_contamination(docs, benchmark).where("contaminated").collect()
+    assert sorted(map(tuple, found)) == [(n, True, n, [n]) for n, _ in leaks]
+    assert bag(decontaminate(docs, benchmark), "doc_id", "text") == Counter(clean)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(masks=("1111111",))
