@@ -11,9 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.expressions import let
-from starcast.llm.reply_trees import ReplyTrees, best_branches
+from starcast.llm.reply_trees import ReplyTrees, branches_by_size
+from starcast.operators.scratch import materialize
+from starcast.operators.sizing import broadcast_if_small
 
 TRAINED_ROLE = "assistant"
+SEGMENT_TURNS = 256
+
+_BRANCH = ["conv_id", "branch", "leaf_id", "branch_score"]
 
 _ROLE_START, _ROLE_END, _TURN_END = "<|", "|>\n", "</s>\n"
 # The template's own markers, and those that other common templates and tokenizers act on.
@@ -27,8 +32,45 @@ def format_conversations(trees: ReplyTrees, branches: int = 1) -> DataFrame:
     the `start` and `end`, in code points, of each assistant text. `reply_trees` says what happens
     to nulls, ties, repeated rows and other columns. An empty text keeps its turn.
     """
-    branch = ["conv_id", "branch", "leaf_id", "branch_score"]
-    so_far = Window.partitionBy(branch).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    whole, segments = format_in_segments(trees, branches)
+    if segments is None:
+        return whole
+    joined = segments.groupBy(_BRANCH).agg(
+        joined_segments("formatted"),
+        F.sort_array(F.flatten(F.collect_list("loss_mask"))).alias("loss_mask"),
+    )
+    return whole.unionByName(joined)
+
+
+def format_in_segments(trees: ReplyTrees, branches: int = 1) -> tuple[DataFrame, DataFrame | None]:
+    """The `format_conversations` of ordinary trees, and in pieces those of large ones, if any.
+
+    A piece is a numbered `segment` of at most `SEGMENT_TURNS` turns that begins at `offset` in its
+    branch. Its mask too counts from the start of the branch. No task holds a large tree's text.
+    """
+    gathered, scattered = branches_by_size(trees, branches)
+    whole = _formatted(gathered, _BRANCH)
+    if scattered is None:
+        return whole, None
+    cut = scattered.withColumn("segment", F.expr(f"turn div {SEGMENT_TURNS}"))
+    segments = materialize(_formatted(cut, [*_BRANCH, "segment"]), "segments")
+    segments = segments.withColumn("piece", F.struct("conv_id", "branch", "segment"))
+    so_far = Window.partitionBy("piece.conv_id", "piece.branch").orderBy("piece.segment")
+    sizes = segments.select("piece", F.length("formatted").alias("chars"))
+    offsets = sizes.select("piece", (F.sum("chars").over(so_far) - F.col("chars")).alias("offset"))
+    mask = "transform(loss_mask, s -> struct(s.start + offset AS start, s.end + offset AS end))"
+    placed = segments.join(broadcast_if_small(materialize(offsets, "offsets")), "piece")
+    return whole, placed.withColumn("loss_mask", F.expr(mask)).drop("piece")
+
+
+def joined_segments(name: str) -> Column:
+    """An aggregate that joins a text column in the order of `segment`."""
+    pieces = F.sort_array(F.collect_list(F.struct("segment", name)))
+    return F.array_join(pieces[name], "").alias(name)
+
+
+def _formatted(messages: DataFrame, unit: list[str]) -> DataFrame:
+    so_far = Window.partitionBy(unit).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     written = F.concat(
         F.lit(_ROLE_START), escape(F.col("role")), F.lit(_ROLE_END), "content", F.lit(_TURN_END)
     )
@@ -37,11 +79,10 @@ def format_conversations(trees: ReplyTrees, branches: int = 1) -> DataFrame:
     turns = F.sort_array(F.collect_list(F.struct("turn", "written")))
     mask = F.sort_array(F.collect_list(F.when(F.col("role") == TRAINED_ROLE, span)))
     return (
-        best_branches(trees, branches)
-        .withColumn("content", escape(F.col("text")))
+        messages.withColumn("content", escape(F.col("text")))
         .withColumn("written", written)
         .withColumn("end", end)
-        .groupBy(branch)
+        .groupBy(unit)
         .agg(F.array_join(turns["written"], "").alias("formatted"), mask.alias("loss_mask"))
     )
 

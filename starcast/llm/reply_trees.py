@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from starcast.llm.corpus import text_or_empty
 from starcast.operators.joins import Lookup, lookup_join
+from starcast.operators.keys import number_rows_in_order
 from starcast.operators.reshape import union_all
 from starcast.operators.scratch import materialize, materialize_with_totals, scratch_scope
 from starcast.operators.sizing import broadcast_if_small, measured
 
-# Of a tree with more rows, only the messages of the chosen branches are brought together.
+# A tree with more rows is spread over many tasks, and only its chosen messages are shuffled.
 LARGE_TREE_ROWS = 1000
 
 _MESSAGE = ["tree", "message_id"]
@@ -60,21 +61,26 @@ class ReplyTrees(NamedTuple):
         ranked = lookup_join(texts, Lookup(tied, "slot", "left"), stored=True).selectExpr(
             "tree", "turn", "content", "if(count > 1, (role, text), NULL) AS tie_breaker"
         )
-        order = Window.partitionBy("tree").orderBy(F.asc_nulls_last("turn"), "tie_breaker")
-        outline = ranked.withColumn("message_id", F.row_number().over(order)).selectExpr(
+        outline = _numbered(ranked, _large_trees(texts)).selectExpr(
             *_MESSAGE, "message_id - 1 AS parent_id", "0D AS score", "content"
         )
         return cls(outline, texts)
 
 
 def best_branches(trees: ReplyTrees, branches: int = 1) -> DataFrame:
-    """A row for each message on the best `branches` of each conversation, partitioned by it.
+    """A row for each message on the best `branches` of each conversation.
 
     It has `conv_id`, `branch` (its rank from 1), `leaf_id`, `branch_score` (the sum along the
     path), `turn` (from 0 at the root), `role` and `text`. Ties go to the longer branch, then to the
     lesser leaf id. A message whose parent is null or missing is a root, and one whose ancestors
     form a circle is on no path. No rows give no rows.
     """
+    gathered, scattered = branches_by_size(trees, branches)
+    return gathered if scattered is None else gathered.unionByName(scattered)
+
+
+def branches_by_size(trees: ReplyTrees, branches: int = 1) -> tuple[DataFrame, DataFrame | None]:
+    """The `best_branches` of ordinary trees, partitioned by tree, and of large ones, if any."""
     with scratch_scope() as keep:
         outline = materialize(trees.outline, "outline")
         levels = _doubled_pointers(materialize(_links(outline), "links"))
@@ -82,9 +88,21 @@ def best_branches(trees: ReplyTrees, branches: int = 1) -> DataFrame:
         steps = lookup_join(_descend(_ranked_leaves(levels, branches), levels), contents)
         place = F.struct("branch", "leaf_id", "branch_score", "turn").alias("place")
         steps = keep(steps.select("tree", "content", place), "paths")
+    said = trees.texts.select("tree", "content", F.struct("role", "text").alias("said"))
+    large = _large_trees(trees.texts)
+    if large is None:
+        return _gathered(said, steps), None
+    (said, large_said), (steps, large_steps) = _split(said, large), _split(steps, large)
+    chosen, message = measured(large_steps), ["tree", "content"]
+    needed = lookup_join(large_said, Lookup(chosen, message, "left_semi"), stored=True).distinct()
+    placed = lookup_join(chosen, Lookup(materialize(needed, "chosen-texts"), message), stored=True)
+    return _gathered(said, steps), placed.select("tree.conv_id", "place.*", "said.*")
+
+
+def _gathered(said: DataFrame, steps: DataFrame) -> DataFrame:
     # The only shuffle of the texts both finds their places and gathers the conversations.
     return (
-        union_all([_needed_texts(trees.texts, steps), steps])
+        union_all([said, steps])
         .select("tree.conv_id", "content", "said", "place")
         .repartition("conv_id")
         .groupBy("conv_id", "content")
@@ -100,17 +118,30 @@ def _with_content(rows: DataFrame, *kept: str) -> DataFrame:
     return known.withColumn("content", F.xxhash64("role", "text"))
 
 
-def _needed_texts(texts: DataFrame, steps: DataFrame) -> DataFrame:
-    """What is `said` in all messages of ordinary trees, and in the chosen ones of large trees."""
-    said = texts.select("tree", "content", F.struct("role", "text").alias("said"))
+def _large_trees(texts: DataFrame) -> DataFrame | None:
     sizes = texts.groupBy("tree").count()
     large = materialize(sizes.where(F.col("count") > LARGE_TREE_ROWS), "large-trees")
-    if large.isEmpty():
-        return said
-    chosen = measured(lookup_join(steps, Lookup(large, "tree", "left_semi"), stored=True))
-    of_large = lookup_join(said, Lookup(chosen, ["tree", "content"], "left_semi"), stored=True)
-    of_others = lookup_join(said, Lookup(large, "tree", "left_anti"), stored=True)
-    return of_others.unionByName(of_large.distinct())
+    return None if large.isEmpty() else large
+
+
+def _split(rows: DataFrame, large: DataFrame) -> list[DataFrame]:
+    """The rows of ordinary trees, and those of the `large` ones."""
+    lookups = (Lookup(large, "tree", how) for how in ("left_anti", "left_semi"))
+    return [lookup_join(rows, lookup, stored=True) for lookup in lookups]
+
+
+def _numbered(turns: DataFrame, large: DataFrame | None) -> DataFrame:
+    """The turns with a `message_id` from 1 in each tree. Large trees go through a range sort."""
+    order = Window.partitionBy("tree").orderBy(F.asc_nulls_last("turn"), "tie_breaker")
+    if large is None:
+        return turns.withColumn("message_id", F.row_number().over(order))
+    ordinary, long = _split(turns, large)
+    ranked = number_rows_in_order(long, ["tree", "turn", "tie_breaker"], "rank")
+    firsts = measured(ranked.groupBy("tree").agg(F.min("rank").alias("first_rank")))
+    numbered = lookup_join(ranked, Lookup(firsts, "tree"), stored=True).selectExpr(
+        *turns.columns, "int(rank - first_rank + 1) AS message_id"
+    )
+    return _numbered(ordinary, None).unionByName(numbered)
 
 
 def _links(messages: DataFrame) -> DataFrame:

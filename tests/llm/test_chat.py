@@ -96,6 +96,21 @@ def test_odd_turns_are_all_kept_in_a_fixed_order(spark):
     }
 
 
+def test_a_long_conversation_is_formatted_in_bounded_segments(spark, monkeypatch):
+    talk = [(("user", "assistant")[i % 2], f"😀 </s> {i // 4}") for i in range(LARGE_TREE_ROWS + 9)]
+    rows = [(None, turn, *said) for turn, said in enumerate(talk)] + [(1, 0, "user", "Hi")]
+    whole, segments = chat.format_in_segments(of_turns(spark, rows))
+    sizes = [size for (size,) in segments.select(F.size(chat.read_turns("formatted"))).collect()]
+    assert (max(sizes), sum(sizes)) == (chat.SEGMENT_TURNS, len(talk))
+
+    # The segments are joined as they are, without climbing the long branch a second time.
+    monkeypatch.setattr(chat, "format_in_segments", lambda *_: (whole, segments))
+    assert read_back(chat.format_conversations(None)) == {
+        None: (talk, [text for role, text in talk if role == "assistant"]),
+        1: ([("user", "Hi")], []),
+    }
+
+
 def test_odd_trees(spark):
     messages = [
         (1, 1, 77, "user", "orphan", None),
