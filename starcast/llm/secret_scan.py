@@ -23,7 +23,7 @@ _UNITS_PER_BIT = 2**30
 
 @dataclass(frozen=True)
 class Form:
-    """Secrets of one `kind`: the `group` that ends a match, if it has the `least` length."""
+    """Secrets of one `kind`: whole matches of a `pattern` whose `group` has the `least` length."""
 
     kind: str
     pattern: str
@@ -45,7 +45,7 @@ class CharacterClass:
     narrower: tuple["CharacterClass", ...] = ()
 
 
-# Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
+# Telling names with their assigned values, cloud access key ids, and long hexadecimal strings.
 FORMS = (
     Form(
         "assign",
@@ -156,12 +156,11 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
 
 
 def _form_spans(text: Column, form: Form, rank: int) -> Column:
-    def span(match: Column) -> Column:
-        secret = F.regexp_extract(match["value"], form.pattern, form.group)
-        return _span(rank, secret, match["end"])
+    def is_long_enough(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["value"], form.pattern, form.group)) >= form.least
 
-    spans = F.transform(located_matches(text, form.pattern), span)
-    return F.filter(spans, lambda each: each["end"] - each["start"] >= form.least)
+    matches = F.filter(located_matches(text, form.pattern), is_long_enough)
+    return F.transform(matches, lambda match: _span(rank, match["value"], match["end"]))
 
 
 def _entropy_spans(

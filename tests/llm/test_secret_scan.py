@@ -28,7 +28,7 @@ RANDOM_KEY = "q7Zp2LxV9mKd4TwR8sNb3YhG"
 
 def brute_force(text: str) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -95,7 +95,26 @@ def test_the_allow_list_suppresses_entropy_spans_only(spark):
         f"EXAMPLE{RANDOM_KEY}",
     ]
     assert all(scan(spark, harmless, allowed=()))
-    assert scan(spark, [*harmless, f"token={harmless[-1]}"]) == [[]] * 4 + [[("assign", 6, 37)]]
+    assert scan(spark, [*harmless, f"token={harmless[-1]}"]) == [[]] * 4 + [[("assign", 0, 37)]]
+
+
+def test_an_assignment_spans_name_and_value_but_only_the_value_counts_as_length(spark, tmp_path):
+    # Made-up credentials, each with its counts by kind and its spans.
+    cases = [
+        ("password=" + "z" * 12, (1, 0, 0), "assign:0:21"),
+        ("password=" + "z" * 11, (0, 0, 0), ""),
+        (f"😀 'Api_Key' : '{'0f' * 8}'", (1, 0, 1), "assign:3:31,hex:15:31"),
+        ("secret=AKIA" + "Z" * 14, (1, 1, 0), "assign:0:25,access:7:25"),
+        (f"{'0' * 15}apikey={'z' * 12}", (1, 0, 1), "hex:0:16,assign:15:34"),
+        (f"token=z token={'z' * 12}", (1, 0, 0), "assign:8:26"),
+        (None, (0, 0, 0), ""),
+    ]
+    documents = stored(spark, enumerate(text for text, _, _ in cases))
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in found] == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for _, counts, spans in cases
+    ]
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
